@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from macropanel.functions.dates import is_iso_date, year_from_date_text
 from macropanel.functions.numbers import finite, is_positive, percent_change
-from macropanel.operators.latest import latest
+from macropanel.operators.latest import latest, latest_in_series
 from macropanel.operators.skew import crowded_groups
 from macropanel.sources.schemas import QUOTE_ORDER
 
@@ -24,24 +24,10 @@ def valid_quotes(quotes: DataFrame) -> DataFrame:
     )
 
 
-def latest_quotes(valid: DataFrame) -> DataFrame:
-    """The latest of the valid quotes for each currency and day."""
-    return latest(valid, DAY_KEY, QUOTE_ORDER)
-
-
 def daily_rates(quotes: DataFrame) -> DataFrame:
-    """The latest valid quote for each currency and day, partitioned by currency and sorted by date.
-
-    One shuffle thus serves the choice of the quote and all later work per currency. Currencies with
-    too many quotes for that are first reduced to one per day across the cluster.
-    """
-    valid = valid_quotes(quotes)
+    """The latest valid quote for each currency and day, partitioned by currency and sorted by date."""
     crowded = crowded_groups(quotes, ["currency_code"])
-    if crowded is not None:
-        valid = valid.where(~crowded).unionByName(latest_quotes(valid.where(crowded)))
-    in_order = Window.partitionBy("currency_code").orderBy("rate_date", *QUOTE_ORDER)
-    superseded = F.lead("rate_date").over(in_order).eqNullSafe(F.col("rate_date"))
-    return valid.withColumn("superseded", superseded).where(~F.col("superseded")).drop("superseded")
+    return latest_in_series(valid_quotes(quotes), *DAY_KEY, QUOTE_ORDER, crowded)
 
 
 def with_moves(daily: DataFrame) -> DataFrame:
@@ -72,9 +58,10 @@ def yearly_rates(daily: DataFrame) -> DataFrame:
 def annual_means(quotes: DataFrame) -> DataFrame:
     """Yearly means by the load's lenient rules: any date text with a year, any finite rate."""
     dated = quotes.where(year_from_date_text("obs_date").isNotNull())
+    crowded = crowded_groups(quotes, ["currency_code"])
     rate = finite("fx_rate")
     return (
-        latest(dated, ["currency_code", "obs_date"], QUOTE_ORDER)
+        latest_in_series(dated, "currency_code", "obs_date", QUOTE_ORDER, crowded)
         .groupBy("currency_code", year_from_date_text("obs_date").alias("year"))
         .agg(
             F.avg(rate).alias("fx_rate"),
@@ -126,7 +113,8 @@ def most_used_currency(registry: DataFrame) -> str | None:
 def cross_rates(quotes: DataFrame, base_code: str | None, max_age_days: int = 7) -> DataFrame:
     """Yearly mean rates against another base, from the days on which the base has a recent rate."""
     base_code = F.lit(base_code).cast("string")
-    base_days = latest_quotes(valid_quotes(quotes.where(F.col("currency_code") == base_code)))
+    base_quotes = valid_quotes(quotes.where(F.col("currency_code") == base_code))
+    base_days = latest(base_quotes, DAY_KEY, QUOTE_ORDER)
     base = carried_forward(base_days, max_age_days).select(
         "rate_date", F.col("fx_rate").alias("base_rate")
     )

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macropanel.analytics.daily import in_date_order, with_moves
+from macropanel.functions import bind
 from macropanel.functions.numbers import array_median, percent_change
 
 DAYS_PER_YEAR = 365
@@ -84,20 +85,19 @@ def with_spike_flag(daily: DataFrame, reach: int = 5, factor: float = 3.0) -> Da
     fewer than `reach` rates, and where they lie too close together for a spike, which spares
     nearly every row the sort.
     """
-    shifts = [shift for shift in range(-reach, reach + 1) if shift]
-    others = {f"_near_{i}": F.lag("fx_rate", n).over(in_date_order()) for i, n in enumerate(shifts)}
-    near = ["fx_rate", *others]
     rate = F.col("fx_rate")
-    spread_out = (rate / F.least(*near) > factor) | (rate / F.greatest(*near) < 1 / factor)
-    size = sum(F.col(name).isNotNull().cast("int") for name in near)
-    present = F.slice(F.sort_array(F.array(*near), asc=False), 1, size)
-    ratio = rate / F.col("local_median")
+
+    def far_from(low: Column, high: Column) -> Column:
+        return (rate / low > factor) | (rate / high < 1 / factor)
+
+    near = F.collect_list(rate).over(in_date_order().rowsBetween(-reach, reach))
+    possible = (F.size("near") >= reach) & far_from(F.array_min("near"), F.array_max("near"))
+    median = F.col("local_median")
     return (
-        daily.withColumns(others)
-        .withColumn("_sorted", F.when(spread_out & (size >= reach), present))
-        .withColumn("local_median", array_median("_sorted"))
-        .withColumn("is_spike", ((ratio > factor) | (ratio < 1 / factor)).eqNullSafe(True))
-        .drop("_sorted", *others)
+        daily.withColumn("near", near)
+        .withColumn("local_median", F.when(possible, bind(F.sort_array("near"), array_median)))
+        .withColumn("is_spike", far_from(median, median).eqNullSafe(True))
+        .drop("near")
     )
 
 

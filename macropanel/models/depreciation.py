@@ -9,7 +9,7 @@ from macropanel.analytics.daily import in_date_order
 from macropanel.analytics.risk import DAYS_PER_YEAR
 from macropanel.analytics.yearly import in_year_order, years_earlier
 from macropanel.functions.numbers import clamp
-from macropanel.operators.regression import linear_score
+from macropanel.operators.regression import coefficient_array, linear_score
 from macropanel.session import materialize
 
 _FEATURES = ("carry", "drift", "long_drift", "spread")
@@ -83,4 +83,4 @@ def _fit(history: DataFrame) -> Column:
         outcome.cast("double").alias("label"), array_to_vector(F.array(*_FEATURES)).alias("features")
     )
     model = LogisticRegression(regParam=2 / (hits + misses), tol=1e-5).fit(examples)
-    return linear_score(model.intercept, model.coefficients, _FEATURES)
+    return linear_score(coefficient_array([model.intercept, *model.coefficients]), _FEATURES)

@@ -35,21 +35,28 @@ def outlook(facts: DataFrame, horizon: int = 3, coverage: float = 0.8) -> DataFr
     def error_quantiles(name: str) -> Column:
         error = (F.col(f"{name}_surprise") - F.col(f"{name}_fit")) / F.col(f"{name}_scatter")
         # Few distinct values keep the exact percentile small in memory, and repeatable.
-        coarse = F.round(clamp(error, -20.0, 20.0), 2)
+        coarse = F.rint(clamp(error, -20.0, 20.0) * 100) / 100
         return F.percentile(coarse, [(1 - coverage) / 2, (1 + coverage) / 2]).alias(f"{name}_band")
 
     def forecasts(name: str) -> list[Column]:
         centre = F.col(f"{name}_naive") + F.col(f"{name}_fit")
         default = 1.5 * F.sqrt("horizon")
-        below = F.least(F.coalesce(F.col(f"{name}_band")[0], -default), F.lit(0.0))
-        above = F.greatest(F.coalesce(F.col(f"{name}_band")[1], default), F.lit(0.0))
+        low, high = (F.col(f"{name}_band")[side] * F.col("widening") for side in (0, 1))
+        below = F.least(F.coalesce(low, -default), F.lit(0.0))
+        above = F.greatest(F.coalesce(high, default), F.lit(0.0))
         values = [centre + shift * F.col(f"{name}_scatter") for shift in (F.lit(0.0), below, above)]
         if name == "fx_rate":
             values = [F.when(F.col("is_base"), 1.0).otherwise(F.exp(value / 100)) for value in values]
         return [value.alias(name + end) for value, end in zip(values, ("", "_low", "_high"))]
 
+    # Countries share each year's shock, so the errors are only as many independent draws as there
+    # are years. Those of the fit understate those of a new year by this factor.
+    judged = F.coalesce(*(f"{name}_surprise" for name in MEASURES)).isNotNull()
+    n_years = F.size(F.collect_set(F.when(judged, F.col("year"))))
+    widening = F.when(n_years > 1, F.sqrt((n_years + 1) / (n_years - 1))).alias("widening")
     # There are two rows of bands per year ahead.
-    bands = F.broadcast(rows.groupBy("horizon", "pegged").agg(*map(error_quantiles, MEASURES)))
+    bands = rows.groupBy("horizon", "pegged").agg(widening, *map(error_quantiles, MEASURES))
+    bands = F.broadcast(bands)
     return (
         rows.where("is_latest")
         .join(bands, ["horizon", "pegged"])

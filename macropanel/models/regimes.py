@@ -21,6 +21,7 @@ JUMP_MIN_MOVE = 0.05
 JUMP_MIN_SIGMAS = 8.0
 
 _JUMP_CONTEXT = 15
+_MIN_JUMP_CONTEXT = 8
 _MIN_STRETCH_MOVES = 15
 _MIN_STRETCH_DAYS = 90
 _SPLIT_PENALTY = 3.0
@@ -67,18 +68,20 @@ def regime_breaks(daily: DataFrame) -> DataFrame:
 
 
 def _with_jump_flag(moves: DataFrame) -> DataFrame:
-    """Flags the moves that dwarf those around them and that no adjacent move takes back."""
+    """Flags the moves that dwarf those around them; drops them if an adjacent move undoes them."""
     move = F.col("move")
     rows = moves.withColumn("size", F.abs(move) / F.sqrt("span"))
     around = in_date_order().rowsBetween(-_JUMP_CONTEXT, _JUMP_CONTEXT)
-    typical = F.try_divide(F.sum("size").over(around) - F.col("size"), F.count("*").over(around) - 1)
+    n_others = F.count("*").over(around) - 1
+    typical = F.try_divide(F.sum("size").over(around) - F.col("size"), n_others)
     lasting = F.least(*(F.abs(move + F.lag(move, n, 0.0).over(in_date_order())) for n in (1, -1)))
-    is_jump = (
+    outsized = (
         (F.abs(move) >= JUMP_MIN_MOVE)
+        & (n_others >= _MIN_JUMP_CONTEXT)
         & (F.col("size") >= JUMP_MIN_SIGMAS * typical)
-        & (lasting >= F.abs(move) / 2)
     )
-    return rows.withColumn("is_jump", is_jump.eqNullSafe(True))
+    flagged = rows.withColumns({"is_jump": outsized, "undone": lasting < F.abs(move) / 2})
+    return flagged.where(~(F.col("is_jump") & F.col("undone")))
 
 
 def _stretch_numbers(moves: np.ndarray, spans: np.ndarray, jumps: np.ndarray) -> np.ndarray:
@@ -125,29 +128,31 @@ def _describe_stretches(moves: DataFrame) -> DataFrame:
         (100 * F.sqrt(DAYS_PER_YEAR * F.abs(F.try_divide(scatter, F.count(move))))).alias("volatility"),
     )
     drift, volatility = F.col("drift"), F.col("volatility")
-    needed = F.greatest(F.lit(TREND_MIN_DRIFT), TREND_MIN_ERRORS * volatility / F.sqrt("years"))
+    error = volatility / F.sqrt("years")
+    needed = F.greatest(F.lit(TREND_MIN_DRIFT), TREND_MIN_ERRORS * error)
     regime = (
         F.when((volatility < PEG_MAX_VOLATILITY) & (F.abs(drift) < PEG_MAX_DRIFT), "peg")
         .when(drift >= needed, "slide")
         .when(drift <= -needed, "rally")
         .when(drift.isNotNull(), "float")
     )
-    return summary.withColumn("after", F.struct(regime.alias("regime"), drift, volatility))
+    after = F.struct(regime.alias("regime"), drift, volatility, error.alias("error"))
+    return summary.withColumn("after", after)
 
 
 def _kind_of_break() -> Column:
     before, after = F.col("before.regime"), F.col("after.regime")
     old, new = F.col("before.volatility"), F.col("after.volatility")
-    change_of_regime = (
-        F.when(before == "peg", "peg_broken")
-        .when(after == "peg", "peg_adopted")
-        .when(after == "float", F.concat(before, F.lit("_end")))
-        .otherwise(F.concat(after, F.lit("_start")))
-    )
+    # A stretch can change its class merely by being shorter, so the drifts themselves must differ.
+    shift = F.abs(F.col("after.drift") - F.col("before.drift"))
+    new_trend = (before != after) & (shift > TREND_MIN_ERRORS * F.hypot("before.error", "after.error"))
     return (
         F.when(F.col("jump_pct") > 0, "devaluation")
         .when(F.col("jump_pct") < 0, "revaluation")
-        .when(before != after, change_of_regime)
+        .when((before == "peg") & (after != "peg"), "peg_broken")
+        .when((before != "peg") & (after == "peg"), "peg_adopted")
+        .when(new_trend & (after == "float"), F.concat(before, F.lit("_end")))
+        .when(new_trend, F.concat(after, F.lit("_start")))
         .when((after != "peg") & (new > VOLATILITY_FACTOR * old), "turbulence")
         .when((after != "peg") & (old > VOLATILITY_FACTOR * new), "calm")
     )

@@ -1,18 +1,38 @@
-"""One row per key. These are aggregations, so each task reduces its share of a hot key first."""
+"""One row per key of a log. No key, however hot, is sent whole to one task."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The whole row that comes last by `order` for each value of `keys`."""
+    """The whole row that comes last by `order` for each value of `keys`.
+
+    It is an aggregation, so each task reduces its share of a key before the shuffle.
+    """
     others = F.struct(*(name for name in rows.columns if name not in keys))
     winners = rows.groupBy(*keys).agg(F.max_by(others, F.struct(*order)).alias("_row"))
     return winners.select(*keys, "_row.*")
 
 
+def latest_in_series(
+    rows: DataFrame, series: str, period: str, order: Sequence[str], crowded: Column | None
+) -> DataFrame:
+    """The latest row per `series` and non-null `period`, partitioned by series and sorted by period.
+
+    Where most periods have a single row, aggregating first saves nothing, and this way one shuffle
+    serves both the choice of the row and all later work per series. Only the `crowded` series are
+    first reduced across the cluster, to one row per period.
+    """
+    if crowded is not None:
+        reduced = latest(rows.where(crowded), [series, period], order)
+        rows = rows.where(~crowded).unionByName(reduced)
+    next_period = F.lead(period).over(Window.partitionBy(series).orderBy(period, *order))
+    marked = rows.withColumn("_superseded", next_period.eqNullSafe(F.col(period)))
+    return marked.where(~F.col("_superseded")).drop("_superseded")
+
+
 def without_repeats(rows: DataFrame, ids: Sequence[str]) -> DataFrame:
     """A log with each row once, given that rows with equal `ids` are copies."""
     return rows.dropDuplicates(list(ids))

@@ -1,6 +1,6 @@
 """Ridge regression of several targets at once, from a single aggregation over the rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,10 +11,15 @@ from pyspark.sql import functions as F
 COEFFICIENT_DECIMALS = 8
 
 
-def linear_score(intercept: float, weights: Sequence[float], features: Sequence[str]) -> Column:
-    """`intercept` plus the weighted sum of the feature columns."""
-    terms = zip((intercept, *weights), ("1", *features))
-    return F.expr(" + ".join(f"{weight:.{COEFFICIENT_DECIMALS}f}D * {name}" for weight, name in terms))
+def linear_score(coefficients: Column, features: Sequence[str]) -> Column:
+    """The first of an array of coefficients plus the features weighted by the others."""
+    terms = (coefficients[index] * F.col(name) for index, name in enumerate(features, start=1))
+    return sum(terms, start=coefficients[0])
+
+
+def coefficient_array(values: Iterable[float]) -> Column:
+    """Fitted coefficients as a literal array."""
+    return F.expr(f"array({', '.join(f'{value:.{COEFFICIENT_DECIMALS}f}D' for value in values)})")
 
 
 @dataclass(frozen=True)
@@ -28,15 +33,12 @@ class LinearModel:
 
     def predict(self, target: str) -> Column:
         """The fitted value; zero in a segment that had no training rows."""
+        if not self.coefficients:
+            return F.lit(0.0)
         index = self.targets.index(target)
-        scores = (
-            F.when(
-                self.segment == segment,
-                linear_score(matrix[0, index], matrix[1:, index], self.features),
-            )
-            for segment, matrix in self.coefficients.items()
-        )
-        return F.coalesce(*scores, F.lit(0.0))
+        arrays = [coefficient_array(matrix[:, index]) for matrix in self.coefficients.values()]
+        by_segment = F.map_from_arrays(F.lit(list(self.coefficients)), F.array(*arrays))
+        return F.zeroifnull(linear_score(by_segment[self.segment], self.features))
 
 
 def fit_linear(

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from macropanel.analytics.daily import daily_rates
 from macropanel.plans import output_store
-from macropanel.quality import audits, natural_keys, responses
+from macropanel.quality import audits, names, natural_keys, responses
+from macropanel.sources.inputs import read_table, read_tables
 from macropanel.sources.response_log import response_log
 from macropanel.sources.schemas import (
+    DIM_COUNTRIES,
     FX_DAILY,
     FX_OVERRIDES,
     FX_RESPONSES,
@@ -15,25 +17,31 @@ from macropanel.sources.schemas import (
     STAGED_PANEL,
 )
 from macropanel.warehouse import facts, load
+from macropanel.warehouse.panel import Feeds
 from macropanel.warehouse.star import Star
 
 
 def fx_response_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed rate response with the reason why it is accepted or rejected."""
-    return responses.fx_gate(FX_RESPONSES.read(spark, data_dir))
+    return responses.fx_gate(read_table(spark, data_dir, FX_RESPONSES))
 
 
 def indicator_response_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed indicator response with the reason why it is accepted or rejected."""
-    return responses.indicator_gate(INDICATOR_RESPONSES.read(spark, data_dir))
+    return responses.indicator_gate(read_table(spark, data_dir, INDICATOR_RESPONSES))
 
 
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' stretches of failed requests, and when the service recovered."""
-    log = response_log(FX_RESPONSES.read(spark, data_dir), INDICATOR_RESPONSES.read(spark, data_dir))
+    log = response_log(read_table(spark, data_dir, FX_RESPONSES), read_table(spark, data_dir, INDICATOR_RESPONSES))
     return responses.outages(log)
 
 
+def refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The series to request again before the next load, and how many countries wait for each."""
+    return responses.refetch_list(Feeds.read(spark, data_dir))
+
+
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated or null keys in the lookup tables, the feeds, the staged rows and the facts."""
     return natural_keys.all_violations(spark, data_dir)
@@ -42,21 +50,26 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmapped_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantines the staged rows that a load would skip for want of a country or year key."""
     rejected = load.quarantine_unmapped(
-        output_store(spark, output_dir), STAGED_PANEL.read(spark, data_dir), Star.read(spark, data_dir)
+        output_store(spark, output_dir), read_table(spark, data_dir, STAGED_PANEL), Star.read(spark, data_dir)
     )
     return rejected.select("row_id", "staged_at", "wb_code", "country_name", "year", "reason")
 
 
+def unmapped_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known country that each unknown staged name probably means, for mending skipped rows."""
+    return names.suggest_names(*read_tables(spark, data_dir, STAGED_PANEL, DIM_COUNTRIES))
+
+
 def load_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the upsert: what it would insert, update or leave, and what it would erase."""
-    return facts.preview_upsert(STAGED_PANEL.read(spark, data_dir), Star.read(spark, data_dir))
+    return facts.preview_upsert(read_table(spark, data_dir, STAGED_PANEL), Star.read(spark, data_dir))
 
 
 def fallback_overwrite_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good stored rates that the next load would silently overwrite with the fallback rate."""
-    registry = REGISTRY.read(spark, data_dir)
+    registry = read_table(spark, data_dir, REGISTRY)
     causes = audits.fallback_causes(
-        registry, FX_RESPONSES.read(spark, data_dir), FX_OVERRIDES.read(spark, data_dir)
+        registry, read_table(spark, data_dir, FX_RESPONSES), read_table(spark, data_dir, FX_OVERRIDES)
     )
     return audits.fallback_overwrites(Star.read(spark, data_dir), registry, causes)
 
@@ -70,10 +83,15 @@ def stored_rate_reconciliation(
     spark: SparkSession, data_dir: str, tolerance: float = 0.02
 ) -> DataFrame:
     """The warehouse's yearly rates compared with the means of the daily quote feed."""
-    daily = daily_rates(FX_DAILY.read(spark, data_dir))
+    daily = daily_rates(read_table(spark, data_dir, FX_DAILY))
     return audits.reconcile_rates(Star.read(spark, data_dir), daily, tolerance)
 
 
+def override_drift(spark: SparkSession, data_dir: str, tolerance: float = 0.02) -> DataFrame:
+    """Hand-kept rates that have drifted from the daily feed, and the years that they leave out."""
+    return audits.override_drift(*read_tables(spark, data_dir, FX_OVERRIDES, FX_DAILY), tolerance)
+
+
 def panel_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How complete each country's history is for each measure."""
     return audits.coverage(Star.read(spark, data_dir))

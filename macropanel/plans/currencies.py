@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from macropanel.analytics import daily, risk, sketches
 from macropanel.models import depreciation, regimes, similarity, volatility
 from macropanel.settings import DEFAULT_SETTINGS
+from macropanel.sources.inputs import read_table
 from macropanel.sources.schemas import FX_DAILY, REGISTRY
 
 
 def fx_annual_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """One unweighted mean rate per currency and year."""
-    return daily.annual_means(FX_DAILY.read(spark, data_dir))
+    return daily.annual_means(read_table(spark, data_dir, FX_DAILY))
 
 
 def fx_calendar_fill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,8 +27,8 @@ def fx_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def fx_cross_rates(spark: SparkSession, data_dir: str, base_code: str | None = None) -> DataFrame:
     """Yearly mean rates against another base; by default the currency that most countries use."""
     if base_code is None:
-        base_code = daily.most_used_currency(REGISTRY.read(spark, data_dir))
-    return daily.cross_rates(FX_DAILY.read(spark, data_dir), base_code)
+        base_code = daily.most_used_currency(read_table(spark, data_dir, REGISTRY))
+    return daily.cross_rates(read_table(spark, data_dir, FX_DAILY), base_code)
 
 
 def fx_realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ def approx_fx_move_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct currencies and currency-days delivered per month, per year and overall."""
-    return sketches.feed_coverage(FX_DAILY.read(spark, data_dir))
+    return sketches.feed_coverage(read_table(spark, data_dir, FX_DAILY))
 
 
 def currency_blocs(spark: SparkSession, data_dir: str, tolerance_pct: float = 0.5) -> DataFrame:
@@ -85,4 +86,4 @@ def depreciation_risk(
 
 
 def _daily_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily.daily_rates(FX_DAILY.read(spark, data_dir))
+    return daily.daily_rates(read_table(spark, data_dir, FX_DAILY))

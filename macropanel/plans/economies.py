@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from macropanel.analytics import releases, yearly
 from macropanel.models import growth, inflation, outlook, similarity
+from macropanel.sources.inputs import read_table
 from macropanel.sources.schemas import INDICATOR_OBS
 from macropanel.warehouse.star import Star
 
@@ -14,17 +15,17 @@ def indicator_panel_as_of(
     spark: SparkSession, data_dir: str, cut_off: datetime = datetime(2025, 7, 1)
 ) -> DataFrame:
     """The wide indicator panel as it was known just before a past moment, for audits and back-tests."""
-    return releases.indicator_panel(INDICATOR_OBS.read(spark, data_dir), before=cut_off)
+    return releases.indicator_panel(read_table(spark, data_dir, INDICATOR_OBS), before=cut_off)
 
 
 def indicator_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how far published indicator values were revised."""
-    return releases.revisions(INDICATOR_OBS.read(spark, data_dir))
+    return releases.revisions(read_table(spark, data_dir, INDICATOR_OBS))
 
 
 def gdp_gap_imputation(spark: SparkSession, data_dir: str, first_year: int = 2024) -> DataFrame:
     """Recent growth estimated from the other indicators, for figures that are not yet published."""
-    return growth.impute_growth(INDICATOR_OBS.read(spark, data_dir), first_year)
+    return growth.impute_growth(read_table(spark, data_dir, INDICATOR_OBS), first_year)
 
 
 def fx_gap_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:

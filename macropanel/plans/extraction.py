@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from macropanel.operators.latest import without_repeats
+from macropanel.operators.skew import across_all_cores
 from macropanel.sources import fx_service, indicator_service
+from macropanel.sources.inputs import read_table, read_tables
 from macropanel.sources.schemas import (
     FX_OVERRIDES,
     FX_RESPONSES,
@@ -13,18 +15,20 @@ from macropanel.sources.schemas import (
 )
 from macropanel.warehouse import panel, series
 
+_RATE_TABLES = (REGISTRY, FX_RESPONSES, FX_OVERRIDES)
+
 
 def fx_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole archive of usable rate responses, as one row per response and day."""
-    responses = without_repeats(FX_RESPONSES.read(spark, data_dir), FX_RESPONSES.key)
+    responses = without_repeats(read_table(spark, data_dir, FX_RESPONSES), FX_RESPONSES.key)
     quotes = fx_service.response_quotes(responses)
     return quotes.select("response_id", "currency_code", "obs_date", "year", "fx_rate")
 
 
 def indicator_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole archive of usable indicator responses, as one row per reported value."""
-    responses = without_repeats(INDICATOR_RESPONSES.read(spark, data_dir), INDICATOR_RESPONSES.key)
-    named = responses.join(INDICATORS.read(spark, data_dir), "indicator_code", "left")
+    responses = without_repeats(read_table(spark, data_dir, INDICATOR_RESPONSES), INDICATOR_RESPONSES.key)
+    named = responses.join(read_table(spark, data_dir, INDICATORS), "indicator_code", "left")
     return indicator_service.response_values(named).select(
         "response_id", "item_no", "wb_code", "indicator_code", "indicator", "year", "value"
     )
@@ -32,16 +36,21 @@ def indicator_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fx_annual_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each registry currency's yearly rates from its overrides, its latest response or the fallback."""
-    rates = series.extract_rates(
-        FX_RESPONSES.read(spark, data_dir), FX_OVERRIDES.read(spark, data_dir)
-    )
-    return series.registry_rates(REGISTRY.read(spark, data_dir), rates)
+    registry, responses, overrides = read_tables(spark, data_dir, *_RATE_TABLES)
+    return series.registry_rates(registry, series.extract_rates(responses, overrides))
+
+
+def fx_last_good_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same series if the last good response stood in for a failed one, instead of the fallback."""
+    registry, responses, overrides = read_tables(spark, data_dir, *_RATE_TABLES)
+    feed = series.last_good_rates(across_all_cores(responses, "response_id"))
+    return series.registry_rates(registry, series.with_overrides(feed, overrides))
 
 
 def indicator_annual_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly values of every catalogued indicator from each series' latest response."""
     newest = series.latest_indicator_responses(
-        INDICATOR_RESPONSES.read(spark, data_dir), INDICATORS.read(spark, data_dir)
+        read_table(spark, data_dir, INDICATOR_RESPONSES), read_table(spark, data_dir, INDICATORS)
     )
     return series.indicator_values(newest)
 

@@ -11,6 +11,7 @@ from macropanel.plans import working_copy
 from macropanel.quality.responses import fx_gate, indicator_gate
 from macropanel.settings import DEFAULT_SETTINGS, STORED_INDICATORS
 from macropanel.sources import fx_service, indicator_service
+from macropanel.sources.inputs import read_table
 from macropanel.sources.response_log import SERIES_KEY, response_log
 from macropanel.sources.schemas import (
     DIM_COUNTRIES,
@@ -26,13 +27,13 @@ from macropanel.warehouse.star import Star
 
 def country_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country dimension that the registry would seed."""
-    return dimensions.build_countries(REGISTRY.read(spark, data_dir))
+    return dimensions.build_countries(read_table(spark, data_dir, REGISTRY))
 
 
 def year_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year dimension for a load whose years are widened to cover every indicator release."""
     first, last = (
-        INDICATOR_OBS.read(spark, data_dir)
+        read_table(spark, data_dir, INDICATOR_OBS)
         .agg(
             F.least(F.min("year"), F.lit(DEFAULT_SETTINGS.first_year)),
             F.greatest(F.max("year"), F.lit(DEFAULT_SETTINGS.last_year)),
@@ -45,7 +46,7 @@ def year_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def seed_if_empty(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The countries of a copy of the warehouse after initialising it: new ones only if it had none."""
     warehouse = working_copy(spark, data_dir, output_dir)
-    load.initialise(warehouse, REGISTRY.read(spark, data_dir))
+    load.initialise(warehouse, read_table(spark, data_dir, REGISTRY))
     return warehouse.read(DIM_COUNTRIES)
 
 
@@ -59,7 +60,7 @@ def accepted_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quote_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each date text in the quote feed, the year that a load reads from it, and its row count."""
-    texts = FX_DAILY.read(spark, data_dir).groupBy("obs_date").agg(F.count("*").alias("n_rows"))
+    texts = read_table(spark, data_dir, FX_DAILY).groupBy("obs_date").agg(F.count("*").alias("n_rows"))
     return texts.select("obs_date", year_from_date_text("obs_date").alias("year"), "n_rows")
 
 
@@ -79,7 +80,7 @@ def latest_response_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def releases_with_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicator releases that can give a panel row: those with a year and a value."""
-    return usable_releases(INDICATOR_OBS.read(spark, data_dir))
+    return usable_releases(read_table(spark, data_dir, INDICATOR_OBS))
 
 
 def overridden_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,16 +106,16 @@ def country_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staged_with_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged rows that have a year."""
-    return facts.with_year(STAGED_PANEL.read(spark, data_dir)).drop(*facts.STAGED_MEASURES)
+    return facts.with_year(read_table(spark, data_dir, STAGED_PANEL)).drop(*facts.STAGED_MEASURES)
 
 
 def staged_without_nan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged rows with their measures as a load stores them: null in place of NaN."""
-    return facts.without_nan(STAGED_PANEL.read(spark, data_dir))
+    return facts.without_nan(read_table(spark, data_dir, STAGED_PANEL))
 
 
 def staged_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country and time keys of every staged row that a load can map."""
-    rows = facts.classify_rows(STAGED_PANEL.read(spark, data_dir), Star.read(spark, data_dir))
+    rows = facts.classify_rows(read_table(spark, data_dir, STAGED_PANEL), Star.read(spark, data_dir))
     mapped = rows.where(F.col("reason").isNull())
     return mapped.select("row_id", "country_name", "year", "country_key", "time_key")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from macropanel.plans import output_store, working_copy
 from macropanel.reports.yoy import report_head, report_rows
+from macropanel.sources.inputs import read_table
 from macropanel.sources.schemas import FACTS, REGISTRY, STAGED_PANEL
 from macropanel.warehouse import backlog, history, load
 from macropanel.warehouse.panel import Feeds
@@ -15,7 +16,7 @@ def warehouse_init(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Creates and seeds the star schema, twice to show that it is idempotent; lists both dimensions."""
     warehouse = output_store(spark, output_dir)
     for _ in range(2):
-        load.initialise(warehouse, REGISTRY.read(spark, data_dir))
+        load.initialise(warehouse, read_table(spark, data_dir, REGISTRY))
     star = Star.of(warehouse.snapshot())
     countries = star.countries.select(F.lit("dim_countries").alias("dimension"), "*")
     years = star.years.select(F.lit("dim_time").alias("dimension"), "*")
@@ -50,7 +51,7 @@ def load_and_preview(
 def fact_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Inserts or replaces facts from the staged rows in a copy of the warehouse."""
     warehouse = working_copy(spark, data_dir, output_dir)
-    load.upsert_staged(warehouse, STAGED_PANEL.read(spark, data_dir))
+    load.upsert_staged(warehouse, read_table(spark, data_dir, STAGED_PANEL))
     return warehouse.read(FACTS)
 
 
@@ -59,7 +60,7 @@ def fact_upsert_guarded(
 ) -> DataFrame:
     """Merges the staged rows so that gaps and fallback rates never overwrite good stored values."""
     warehouse = working_copy(spark, data_dir, output_dir)
-    load.merge_staged(warehouse, STAGED_PANEL.read(spark, data_dir))
+    load.merge_staged(warehouse, read_table(spark, data_dir, STAGED_PANEL))
     return warehouse.read(FACTS)
 
 
@@ -68,7 +69,7 @@ def staged_runs_resume(
 ) -> DataFrame:
     """Applies half of the staged runs, stops, resumes from what is stored, and returns the run log."""
     warehouse = working_copy(spark, data_dir, output_dir)
-    staged = STAGED_PANEL.read(spark, data_dir)
+    staged = read_table(spark, data_dir, STAGED_PANEL)
     backlog.catch_up(warehouse, staged, backlog.pending_runs(warehouse, staged).count() // 2)
 
     reopened = output_store(spark, warehouse.path)
@@ -78,11 +79,11 @@ def staged_runs_resume(
 
 def fact_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stores every version that the load runs delivered for a country and year, with its validity."""
-    versions = history.fact_versions(STAGED_PANEL.read(spark, data_dir))
+    versions = history.fact_versions(read_table(spark, data_dir, STAGED_PANEL))
     return output_store(spark, output_dir).publish(history.FACT_HISTORY, versions)
 
 
 def dim_country_sync(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Brings a copy of the country dimension up to date with the registry, changing no key."""
     warehouse = working_copy(spark, data_dir, output_dir)
-    return load.sync_countries(warehouse, REGISTRY.read(spark, data_dir))
+    return load.sync_countries(warehouse, read_table(spark, data_dir, REGISTRY))

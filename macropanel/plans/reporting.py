@@ -6,6 +6,7 @@ from macropanel.plans import output_store
 from macropanel.reports import ledger, matrix, overview, regions, yoy
 from macropanel.settings import DEFAULT_SETTINGS, OVERVIEW_YEAR
 from macropanel.sources import csv_extract
+from macropanel.sources.inputs import read_tables
 from macropanel.sources.schemas import FX_DAILY, FX_OVERRIDES, INDICATOR_OBS, REGISTRY
 from macropanel.warehouse.star import Star
 
@@ -18,7 +19,7 @@ def yoy_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def flat_feeds_yoy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same report straight from the daily quotes and indicator releases, with no warehouse."""
     tables = (REGISTRY, FX_DAILY, FX_OVERRIDES, INDICATOR_OBS)
-    return yoy.report_from_flat_feeds(*(table.read(spark, data_dir) for table in tables))
+    return yoy.report_from_flat_feeds(*read_tables(spark, data_dir, *tables))
 
 
 def report_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -73,4 +74,4 @@ def region_year_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def region_weighted_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regional growth and inflation, weighted by national output converted to dollars."""
     tables = (REGISTRY, FX_DAILY, INDICATOR_OBS)
-    return regions.weighted_growth(*(table.read(spark, data_dir) for table in tables))
+    return regions.weighted_growth(*read_tables(spark, data_dir, *tables))

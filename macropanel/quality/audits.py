@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macropanel.analytics.daily import yearly_rates
+from macropanel.analytics.daily import daily_rates, yearly_rates
 from macropanel.functions.numbers import finite, is_positive
 from macropanel.operators.skew import lookup_join
 from macropanel.settings import BASE_CURRENCY, DEFAULT_SETTINGS, LoadSettings
@@ -148,3 +148,28 @@ def reconcile_rates(
         .otherwise("mismatch")
     )
     return rows.withColumns({"ratio": ratio, "verdict": verdict})
+
+
+def override_drift(overrides: DataFrame, quotes: DataFrame, tolerance: float = 0.02) -> DataFrame:
+    """Each year of an overridden currency beside the daily feed that its overrides hide.
+
+    A year that only the feed has is `not_overridden`: a load leaves it without a rate.
+    """
+    hidden = quotes.join(overrides.select("currency_code"), "currency_code", "left_semi")
+    feed = yearly_rates(daily_rates(hidden)).withColumnRenamed("fx_rate", "feed_rate")
+    manual = overrides.withColumn("override_rate", finite("fx_rate"))
+    ratio = F.col("override_rate") / F.col("feed_rate")
+    verdict = (
+        F.when(F.col("feed_rate").isNull(), "no_feed")
+        .when(F.col("override_rate").isNull(), "not_overridden")
+        .when(ratio.between(1 - tolerance, 1 + tolerance), "match")
+        .otherwise("drifted")
+    )
+    return manual.join(feed, ["currency_code", "year"], "full").select(
+        "currency_code",
+        "year",
+        "override_rate",
+        "feed_rate",
+        ratio.alias("ratio"),
+        verdict.alias("verdict"),
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from macropanel.operators.keys import has_null
 from macropanel.sources import schemas
+from macropanel.sources.inputs import read_table
 from macropanel.sources.tables import Table
 
 # What should occur once in each table, as SQL expressions.
@@ -44,5 +45,5 @@ def table_violations(rows: DataFrame, table: Table, natural_key: tuple[str, ...]
 
 def all_violations(spark: SparkSession, folder: str) -> DataFrame:
     """The violations of every natural key among the tables in `folder`."""
-    found = (table_violations(table.read(spark, folder), table, key) for table, key in NATURAL_KEYS)
+    found = (table_violations(read_table(spark, folder, table), table, key) for table, key in NATURAL_KEYS)
     return reduce(DataFrame.unionByName, found)

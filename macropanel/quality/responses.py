@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from macropanel.operators.latest import latest
 from macropanel.operators.ordering import with_count_before
 from macropanel.operators.skew import across_all_cores, crowded_groups
+from macropanel.settings import BASE_CURRENCY
 from macropanel.sources import fx_service, indicator_service
-from macropanel.sources.response_log import SERIES_KEY
+from macropanel.sources.response_log import SERIES_KEY, response_log
 from macropanel.sources.schemas import RESPONSE_ORDER, STATUS_OK
+from macropanel.warehouse import series
+from macropanel.warehouse.panel import Feeds
 
 
 def fx_gate(responses: DataFrame) -> DataFrame:
@@ -33,6 +36,38 @@ def _gate(
     return verdicts.distinct().join(flags, "response_id", "left").fillna({"is_latest": False})
 
 
+def refetch_list(feeds: Feeds) -> DataFrame:
+    """The series that a load needs but has no usable latest response for, with the `cause`.
+
+    Currencies with overrides need none, and neither does the one that rates are quoted against.
+    """
+
+    def needed(key: str) -> DataFrame:
+        return feeds.registry.groupBy(key).agg(F.count("*").alias("n_countries"))
+
+    currencies = needed("currency_code").where(F.col("currency_code") != BASE_CURRENCY)
+    currencies = currencies.join(feeds.overrides, "currency_code", "left_anti")
+    rates = fx_service.judge_responses(series.latest_fx_responses(feeds.fx_responses))
+
+    catalogue = series.stored_catalogue(feeds.catalogue)
+    codes = needed("wb_code").withColumn("codes", catalogue.agg(F.collect_list("indicator_code")).scalar())
+    codes = codes.withColumn("indicator_code", F.explode("codes"))
+    newest = series.latest_indicator_responses(feeds.indicator_responses, catalogue)
+    figures = indicator_service.judge_responses(newest)
+
+    log = response_log(
+        currencies.join(rates, "currency_code", "left"),
+        codes.join(figures, ["wb_code", "indicator_code"], "left"),
+    )
+    return log.where(~F.col("verdict").eqNullSafe("accepted")).select(
+        *SERIES_KEY,
+        F.coalesce("verdict", F.lit("no_response")).alias("cause"),
+        F.col("status").alias("last_status"),
+        F.col("fetched_at").alias("last_fetched_at"),
+        "n_countries",
+    )
+
+
 def outages(log: DataFrame) -> DataFrame:
     """Each series' runs of consecutive failed requests in a response log, and their recovery.
 

@@ -32,9 +32,8 @@ def write_extract(report: DataFrame, store: Store) -> str:
 
 def read_extract(store: Store) -> DataFrame:
     """The rows of the store's current extract."""
-    folders = store.snapshot().folders(EXTRACT)
-    if not folders:
-        raise FileNotFoundError(f"No extract has been written to {store.path}")
+    snapshot = store.snapshot()
+    snapshot.require(EXTRACT)
     reader = store.spark.read.schema(EXTRACT.ddl).options(**CSV_DIALECT, multiLine=True)
     # Spark reads a quoted empty field as null, and a country's name never is.
-    return reader.csv(folders).fillna({"country": ""})
+    return reader.csv(snapshot.folders(EXTRACT)).fillna({"country": ""})

@@ -20,8 +20,8 @@ from macropanel.operators.latest import latest
 from macropanel.sources import files
 from macropanel.sources.tables import Table
 
-# A table that has gathered this many folders is rewritten as one, to keep its reads cheap.
-MAX_FOLDERS = 16
+# A table that has gathered this many upserts is compacted, to keep its reads cheap.
+MAX_CHANGE_FOLDERS = 16
 
 
 class Snapshot:
@@ -42,6 +42,12 @@ class Snapshot:
         """Whether the table exists, with or without rows."""
         return bool(self._entry(table)["rows"])
 
+    def require(self, *tables: Table) -> None:
+        """Raises `FileNotFoundError` for absent tables, which would otherwise read as empty."""
+        missing = [table.name for table in tables if not self.has(table)]
+        if missing:
+            raise FileNotFoundError(f"{self._root} has no table {', '.join(missing)}")
+
     def folders(self, table: Table, kind: str = "rows") -> list[str]:
         """The full paths of the table's `rows` or `changes` folders."""
         listed = self._entry(table)[kind]
@@ -81,7 +87,9 @@ class Transaction(Snapshot):
         self.changed = False
 
     def manifest(self) -> dict:
-        return {"batch_id": self.batch_id, "tables": self._tables}
+        """What a commit records."""
+        tables = {name: entry for name, entry in self._tables.items() if entry["rows"]}
+        return {"batch_id": self.batch_id, "tables": tables}
 
     def mark_batch(self, batch_id: int) -> None:
         """Records the micro-batch of a stream that this transaction applies."""
@@ -106,7 +114,6 @@ class Transaction(Snapshot):
     def append(self, table: Table, rows: DataFrame) -> None:
         """Adds `rows` without reading or rewriting the stored ones."""
         table.conform(rows).write.parquet(self._add_folder(table, "rows"))
-        self._compact(table)
 
     def upsert(self, table: Table, rows: DataFrame, deleted: DataFrame | None = None) -> DataFrame:
         """Inserts or replaces `rows`, one per key, and removes the other keys in `deleted`.
@@ -120,22 +127,22 @@ class Transaction(Snapshot):
             change = change.unionByName(removals, allowMissingColumns=True)
         folder = self._add_folder(table, "changes" if existed else "rows")
         change.write.parquet(folder)
-        self._compact(table)
+        if len(self.folders(table, "changes")) >= MAX_CHANGE_FOLDERS:
+            self.compact(table)
         stored = self.spark.read.schema(change.schema).parquet(folder)
         return stored.where(F.col("_deleted").isNull()).drop("_deleted")
 
+    def compact(self, table: Table) -> None:
+        """Rewrites the table as one folder, sorted by key so that reads of a key range skip files."""
+        rows = self.read(table)
+        self.replace(table, rows.orderBy(*table.key) if table.key else rows)
+
     def _add_folder(self, table: Table, kind: str) -> str:
         folder = f"{table.name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
         self._entry(table)[kind].append(folder)
         self.changed = True
         return f"{self._root}/{folder}"
 
-    def _compact(self, table: Table) -> None:
-        """Sorting by key lets later reads of a key range skip most files by their statistics."""
-        if sum(map(len, self._entry(table).values())) >= MAX_FOLDERS:
-            rows = self.read(table)
-            self.replace(table, rows.orderBy(*table.key) if table.key else rows)
-
 
 class Store:
     """A folder of tables, such as a warehouse or the output of a stream."""

@@ -23,20 +23,6 @@ class Table:
         """Where the table lies in a folder of tables, as one Parquet file or a folder of them."""
         return f"{folder}/{self.name}.parquet"
 
-    def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        """The table in `folder`."""
-        return spark.read.schema(self.ddl).parquet(self.path_in(folder))
-
-    def stream(
-        self, spark: SparkSession, folder: str, files_per_batch: int | None = None
-    ) -> DataFrame:
-        """The table in `folder` as a stream of its files, oldest first."""
-        reader = spark.readStream.schema(self.ddl)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # The file source refuses the path of a single file but accepts a pattern that matches it.
-        return reader.parquet(f"{folder}/{{{self.name}}}.parquet")
-
     def conform(self, rows: DataFrame) -> DataFrame:
         """Exactly the table's columns of `rows`, in order and with the declared types."""
         return rows.selectExpr(

@@ -10,7 +10,7 @@ from macropanel.sources.schemas import DIM_COUNTRIES, DIM_TIME, FACTS, STAGED_PA
 from macropanel.sources.store import Store, Transaction
 from macropanel.sources.tables import Table
 from macropanel.warehouse import dimensions, facts, panel
-from macropanel.warehouse.star import STAR_TABLES, Star, require_star
+from macropanel.warehouse.star import STAR_TABLES, Star
 
 QUARANTINE = Table("staged_quarantine", {**STAGED_PANEL.columns, "reason": "string"}, ("row_id",))
 
@@ -21,7 +21,7 @@ def copy_warehouse(source: Store, target: Store) -> Store:
     No data is moved: the copy reads the source's files and writes its changes to its own folder.
     """
     original = source.snapshot()
-    require_star(original, source.path)
+    original.require(*STAR_TABLES)
     with target.transaction() as transaction:
         for table in STAR_TABLES:
             if not transaction.has(table):

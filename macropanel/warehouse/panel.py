@@ -8,8 +8,17 @@ from pyspark.sql import functions as F
 from macropanel.operators.skew import lookup_join
 from macropanel.settings import DEFAULT_SETTINGS, STORED_INDICATORS, LoadSettings
 from macropanel.sources import schemas
+from macropanel.sources.inputs import read_tables
 from macropanel.warehouse import series
 
+FEED_TABLES = (
+    schemas.REGISTRY,
+    schemas.INDICATORS,
+    schemas.FX_OVERRIDES,
+    schemas.FX_RESPONSES,
+    schemas.INDICATOR_RESPONSES,
+)
+
 
 class Feeds(NamedTuple):
     """Everything a load reads."""
@@ -22,13 +31,8 @@ class Feeds(NamedTuple):
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "Feeds":
-        return cls(
-            schemas.REGISTRY.read(spark, folder),
-            schemas.INDICATORS.read(spark, folder),
-            schemas.FX_OVERRIDES.read(spark, folder),
-            schemas.FX_RESPONSES.read(spark, folder),
-            schemas.INDICATOR_RESPONSES.read(spark, folder),
-        )
+        """The feeds in a folder of input tables."""
+        return cls(*read_tables(spark, folder, *FEED_TABLES))
 
     def rates(self) -> DataFrame:
         """The packed rate series."""

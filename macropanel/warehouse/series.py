@@ -44,6 +44,18 @@ def feed_rates(responses: DataFrame) -> DataFrame:
     return pack_rates(quotes.groupBy("currency_code", "year").agg(F.avg("fx_rate").alias("fx_rate")))
 
 
+def last_good_rates(responses: DataFrame) -> DataFrame:
+    """Packed yearly mean rates from each currency's latest response that was accepted.
+
+    All responses are parsed where they are read, and only their yearly means are shuffled.
+    """
+    response = ["currency_code", *RESPONSE_ORDER]
+    quotes = fx_service.response_quotes(responses)
+    means = quotes.groupBy(*response, "year").agg(F.avg("fx_rate").alias("fx_rate"))
+    packed = means.groupBy(response).agg(by_year(nan_to_null("fx_rate")).alias("rates"))
+    return latest(packed, FX_SERIES_KEY, RESPONSE_ORDER)
+
+
 def with_overrides(feed: DataFrame, overrides: DataFrame) -> DataFrame:
     """Packed rates with an `fx_source`. Any override replaces a currency's whole series."""
     manual = pack_rates(overrides).withColumnRenamed("rates", "manual")

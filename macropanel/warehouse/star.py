@@ -5,8 +5,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from macropanel.functions.numbers import finite
+from macropanel.sources.inputs import read_tables
 from macropanel.sources.schemas import DIM_COUNTRIES, DIM_TIME, FACTS, MEASURES
-from macropanel.sources.store import Snapshot, Store
+from macropanel.sources.store import Snapshot
 
 STAR_TABLES = (FACTS, DIM_COUNTRIES, DIM_TIME)
 
@@ -26,9 +27,7 @@ class Star(NamedTuple):
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "Star":
         """The star schema in a loaded warehouse or in a folder of plain Parquet tables."""
-        snapshot = Store(spark, folder).snapshot()
-        require_star(snapshot, folder)
-        return cls.of(snapshot)
+        return cls(*read_tables(spark, folder, *STAR_TABLES))
 
     def joined(self) -> DataFrame:
         """The facts whose keys both dimensions hold, with their attributes and finite measures.
@@ -37,10 +36,3 @@ class Star(NamedTuple):
         """
         facts = self.facts.withColumns({name: finite(name) for name in MEASURES})
         return facts.join(self.years, "time_key").join(self.countries, "country_key")
-
-
-def require_star(snapshot: Snapshot, folder: str) -> None:
-    """Fails on a folder that lacks a table, which would otherwise read as an empty warehouse."""
-    missing = [table.name for table in STAR_TABLES if not snapshot.has(table)]
-    if missing:
-        raise FileNotFoundError(f"{folder} is not a warehouse: it lacks {', '.join(missing)}")

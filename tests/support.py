@@ -1,15 +1,20 @@
 """Helpers for building small tables and comparing results."""
 
-from collections.abc import Iterable
+import itertools
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from macropanel.sources import schemas
+from macropanel.plans.equivalent_sql import sql_for
+from macropanel.sources import files, schemas
 from macropanel.sources.tables import Table
 
 INPUT_TABLES = (
@@ -35,6 +40,42 @@ _ARROW_TYPES = {
 }
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Changes session settings for the length of the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+class Stopped(Exception):
+    """Stands for the loss of the whole application."""
+
+
+@contextmanager
+def stop_at_commit(number: int, published: bool = False) -> Iterator[None]:
+    """Stops the block just before its `number`th commit, or just after it if `published`."""
+    create_text, commits = files.create_text, itertools.count(1)
+
+    def commit(*arguments) -> None:
+        stops = next(commits) == number
+        if published or not stops:
+            create_text(*arguments)
+        if stops:
+            raise Stopped
+
+    with mock.patch.object(files, "create_text", commit):
+        yield
+
+
 def arrow_rows(table: Table, rows: Iterable[tuple]) -> pa.Table:
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in table.columns.items()})
     return pa.Table.from_pylist([dict(zip(table.columns, row, strict=True)) for row in rows], schema)
@@ -58,11 +99,20 @@ def run_sql(folder: Path | str, sql: str) -> pa.Table:
         for table in INPUT_TABLES:
             path = Path(table.path_in(str(folder)))
             if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(table.name)
+                pattern = path / "*.parquet" if path.is_dir() else path
+                connection.read_parquet(str(pattern)).create_view(table.name)
         return connection.sql(sql).to_arrow_table()
 
 
+def sql_frame(folder: Path | str, name: str) -> pd.DataFrame:
+    """The result of one of the library's named SQL statements."""
+    return run_sql(folder, sql_for(name)).to_pandas()
+
+
+def assert_matches_sql(result: DataFrame, folder: Path | str, job: str) -> None:
+    assert_same_rows(result.toArrow(), run_sql(folder, sql_for(job)))
+
+
 def tuples(rows: DataFrame) -> list[tuple]:
     """The rows in a fixed order, nulls first."""
     return sorted(map(tuple, rows.collect()), key=lambda row: [(v is not None, v) for v in row])
@@ -86,3 +136,25 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         elif not got.equals(wanted):
             pairs = zip(got.to_pylist(), wanted.to_pylist())
             raise AssertionError(f"{name} differs: {[(a, b) for a, b in pairs if a != b][:5]}")
+
+
+def assert_good_clusters(points: np.ndarray, clusters: np.ndarray) -> None:
+    """Four stable clusters that cost little more than the best of many plain Lloyd runs."""
+    points = points / points.std(axis=0)
+
+    def distances(labels: np.ndarray) -> np.ndarray:
+        means = np.array([points[labels == label].mean(axis=0) for label in np.unique(labels)])
+        return ((points[:, None] - means) ** 2).sum(axis=2)
+
+    dice, costs = np.random.default_rng(0), []
+    remoteness = 1 + ((points - points.mean(axis=0)) ** 2).sum(axis=1)
+    for _ in range(30):
+        starts = dice.choice(points, 4, replace=False, p=remoteness / remoteness.sum())
+        labels = ((points[:, None] - starts) ** 2).sum(axis=2).argmin(axis=1)
+        for _ in range(20):
+            labels = distances(labels).argmin(axis=1)
+        costs.append(distances(labels).min(axis=1).sum())
+
+    assert set(clusters) == {0, 1, 2, 3}
+    assert (distances(clusters).argmin(axis=1) == clusters).mean() >= 0.99
+    assert distances(clusters)[np.arange(len(points)), clusters].sum() <= 1.1 * min(costs)
