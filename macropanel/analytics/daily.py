@@ -20,12 +20,15 @@ def in_date_order() -> WindowSpec:
 def valid_quotes(quotes: DataFrame) -> DataFrame:
     """The quotes with a finite positive rate and a proper date, which becomes `rate_date`."""
     return quotes.where(is_positive("fx_rate") & is_iso_date("obs_date")).select(
-        "currency_code", F.col("obs_date").try_cast("date").alias("rate_date"), "fx_rate", *QUOTE_ORDER
+        "currency_code",
+        F.col("obs_date").try_cast("date").alias("rate_date"),
+        "fx_rate",
+        *QUOTE_ORDER,
     )
 
 
 def daily_rates(quotes: DataFrame) -> DataFrame:
-    """The latest valid quote for each currency and day, partitioned by currency and sorted by date."""
+    """The latest valid quote per currency and day, partitioned by currency and sorted by date."""
     crowded = crowded_groups(quotes, ["currency_code"])
     return latest_in_series(valid_quotes(quotes), *DAY_KEY, QUOTE_ORDER, crowded)
 
@@ -77,12 +80,17 @@ def carried_forward(daily: DataFrame, max_age_days: int | None = None) -> DataFr
     With `max_age_days` no rate is carried further than that, and the last one is carried too.
     """
     until_next = F.datediff(F.lead("rate_date").over(in_date_order()), "rate_date") - 1
-    oldest = F.zeroifnull(until_next) if max_age_days is None else F.least(until_next, F.lit(max_age_days))
+    oldest = F.zeroifnull(until_next) if max_age_days is None else F.least(
+        until_next, F.lit(max_age_days)
+    )
     aged = daily.withColumn("oldest", oldest).withColumn(
         "age_days", F.explode(F.sequence(F.lit(0), "oldest"))
     )
     return aged.select(
-        "currency_code", F.date_add("rate_date", "age_days").alias("rate_date"), "fx_rate", "age_days"
+        "currency_code",
+        F.date_add("rate_date", "age_days").alias("rate_date"),
+        "fx_rate",
+        "age_days",
     )
 
 

@@ -62,7 +62,9 @@ def max_drawdown(daily: DataFrame) -> DataFrame:
     rows = daily.withColumn("ratio", rate / F.min(rate).over(so_far))
     worst = F.min_by(F.struct(day, rate, "ratio"), F.struct(-F.col("ratio"), day))
     rows = rows.withColumn("end", worst.over(currency))
-    starts_it = (day <= F.col("end.rate_date")) & (F.col("end.fx_rate") / rate == F.col("end.ratio"))
+    starts_it = (day <= F.col("end.rate_date")) & (
+        F.col("end.fx_rate") / rate == F.col("end.ratio")
+    )
     rows = rows.withColumn("start", F.min(F.when(starts_it, F.struct(day, rate))).over(currency))
 
     recovered = (
@@ -79,7 +81,7 @@ def max_drawdown(daily: DataFrame) -> DataFrame:
 
 
 def with_spike_flag(daily: DataFrame, reach: int = 5, factor: float = 3.0) -> DataFrame:
-    """Adds `is_spike`: the rate is over `factor` times, or under one `factor`th of, its local median.
+    """Adds `is_spike`: the rate is above or below its local median by more than `factor` times.
 
     `local_median` covers the rate and `reach` others on each side. It is null where there are
     fewer than `reach` rates, and where they lie too close together for a spike, which spares

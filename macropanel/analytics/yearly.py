@@ -62,13 +62,15 @@ def interpolate_gaps(star: Star) -> DataFrame:
 
 
 def index_levels(facts: DataFrame, base_year: int) -> DataFrame:
-    """Output, prices and the nominal and real exchange rate as indices that are 100 in `base_year`."""
+    """Output, prices and the nominal and real rate as indices that are 100 in `base_year`."""
     year = F.col("year")
 
     def chained(measure: str) -> Column:
         factor = F.when(year > base_year, 1 + F.col(measure) / 100)
         unbroken = F.count(factor).over(in_year_order()) == year - base_year
-        return F.when(unbroken, 100 * F.coalesce(F.product(factor).over(in_year_order()), F.lit(1.0)))
+        return F.when(
+            unbroken, 100 * F.coalesce(F.product(factor).over(in_year_order()), F.lit(1.0))
+        )
 
     base_rate = F.max(F.when(year == base_year, positive("fx_rate"))).over(in_year_order())
     levels = facts.where(year >= base_year).select(
@@ -99,7 +101,7 @@ def depreciation_streaks(facts: DataFrame, min_years: int = 3) -> DataFrame:
 
 
 def inflation_correlation(facts: DataFrame, min_pairs: int = 5) -> DataFrame:
-    """Per country, the correlation of the rate's change with that year's and next year's inflation."""
+    """Per country, the correlation of the rate's change with this and next year's inflation."""
 
     def measured(inflation: str, suffix: str) -> list[Column]:
         paired = F.col("change").isNotNull() & F.col(inflation).isNotNull()

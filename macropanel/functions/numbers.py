@@ -42,7 +42,7 @@ def percent_change(value: Column | str, earlier: Column | str) -> Column:
 
 
 def clamp(value: Column | str, low: Column | float, high: Column | float) -> Column:
-    """The value moved into the range from `low` to `high`. A null bound is open; null stays null."""
+    """The value moved to between `low` and `high`. A null bound is open; null stays null."""
     value = as_column(value)
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 

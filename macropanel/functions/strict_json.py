@@ -1,52 +1,49 @@
-"""Strict JSON parsing.
+"""Strict JSON parsing, as fragments of Spark SQL that can be nested inside lambdas.
 
-Spark's parsers stop after the first value and ignore whatever follows it. Both functions here put
-the text in front of a seal derived from it, and accept it only if the parser finds that seal next.
+Spark's parsers stop after the first value and ignore whatever follows it. Both parsers here put the
+text in front of a seal derived from it, and accept it only if that seal is the next value found.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+_STRICT_OPTIONS = """map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', '_damaged'
+)"""
 
-from macropanel.functions import bind
 
-_STRICT_OPTIONS = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "_damaged",
-}
+def let(result: str, **values: str) -> str:
+    """`result` with the named `values` in scope. Each is computed once, in the order given."""
+    for name, value in reversed(values.items()):
+        result = f"transform(array({value}), {name} -> {result})[0]"
+    return result
 
 
-def parse_object(text: Column, fields: str) -> Column:
+def parse_object(text: str, fields: str) -> str:
     """The text as a struct of the DDL `fields`; null unless it is one JSON object of that shape."""
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit('{"parts":['), text, F.lit(',{"_seal":'), seal, F.lit("}]}"))
+    sealed = f"""concat('{{"parts":[', {text}, ',{{"_seal":', xxhash64({text}), '}}]}}')"""
     shape = f"parts array<struct<{fields}, _seal bigint>>, _damaged string"
-    return bind(
-        F.from_json(sealed, shape, _STRICT_OPTIONS),
-        lambda parsed: F.when(
-            parsed["_damaged"].isNull() & (F.get(parsed["parts"], 1)["_seal"] == seal),
-            F.get(parsed["parts"], 0).dropFields("_seal"),
-        ),
+    intact = f"sealed._damaged IS NULL AND get(sealed.parts, 1)._seal = xxhash64({text})"
+    return let(
+        f"if({intact}, sealed.parts[0], NULL)",
+        sealed=f"from_json({sealed}, '{shape}', {_STRICT_OPTIONS})",
     )
 
 
-def parse_variant(text: Column) -> Column:
+def parse_variant(text: str) -> str:
     """The text as a variant of any shape; null unless it is exactly one JSON value."""
-    seal = F.xxhash64(text)
-    return bind(
-        F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))),
-        lambda parsed: F.when(
-            F.try_variant_get(parsed, "$[1]", "bigint") == seal,
-            F.try_variant_get(parsed, "$[0]", "variant"),
-        ),
+    intact = f"try_variant_get(sealed, '$[1]', 'bigint') = xxhash64({text})"
+    return let(
+        f"if({intact}, try_variant_get(sealed, '$[0]'), NULL)",
+        sealed=f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))",
     )
 
 
-def is_missing(value: Column) -> Column:
+def is_missing(variant: str) -> str:
     """Whether a variant is absent or a JSON null."""
-    return value.isNull() | F.is_variant_null(value)
+    return f"({variant} IS NULL OR is_variant_null({variant}))"
 
 
-def is_number(value: Column) -> Column:
+def is_number(variant: str) -> str:
     """Whether a variant is a JSON number. A cast would also take `"1.5"` and `true`."""
-    return F.substring_index(F.schema_of_variant(value), "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
+    kind = f"substring_index(schema_of_variant({variant}), '(', 1)"
+    return f"({kind} IN ('BIGINT', 'DECIMAL', 'DOUBLE'))"

@@ -19,7 +19,7 @@ _CALM_DAYS = 60
 
 
 def depreciation_risk(daily: DataFrame, target_years: range, threshold: float = 1.1) -> DataFrame:
-    """The chance, seen from the year before, that a year's mean rate is over `threshold` times higher.
+    """The chance, seen a year ahead, that the mean rate grows by a factor above `threshold`.
 
     A logistic regression learns it from the years before `target_years`.
     """
@@ -31,7 +31,9 @@ def depreciation_risk(daily: DataFrame, target_years: range, threshold: float =
         *_FEATURES,
     )
     rows = materialize(outcomes)
-    log_odds = _fit(rows.where((F.col("year") < target_years[0]) & F.col("depreciated").isNotNull()))
+    log_odds = _fit(
+        rows.where((F.col("year") < target_years[0]) & F.col("depreciated").isNotNull())
+    )
     return rows.where(F.col("year").between(target_years[0], target_years[-1])).select(
         "currency_code", "year", "depreciated", (1 / (1 + F.exp(-log_odds))).alias("probability")
     )
@@ -80,7 +82,8 @@ def _fit(history: DataFrame) -> Column:
     if not (hits and misses):
         return F.log(F.lit((hits + 1) / (misses + 1)))
     examples = history.select(
-        outcome.cast("double").alias("label"), array_to_vector(F.array(*_FEATURES)).alias("features")
+        outcome.cast("double").alias("label"),
+        array_to_vector(F.array(*_FEATURES)).alias("features"),
     )
     model = LogisticRegression(regParam=2 / (hits + misses), tol=1e-5).fit(examples)
     return linear_score(coefficient_array([model.intercept, *model.coefficients]), _FEATURES)

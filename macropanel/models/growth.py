@@ -98,17 +98,23 @@ def _solve_year_effects(countries: DataFrame) -> tuple[float, dict[int, float]]:
     years = sorted(year for (year,) in years.collect())
     if not years:
         return 0.0, {}
-    weighted = countries.withColumns({"weight": 1 / (F.size("growth") + 1), "total": _total("growth")})
+    weighted = countries.withColumns(
+        {"weight": 1 / (F.size("growth") + 1), "total": _total("growth")}
+    )
     shared = ", ".join(f"sum(if(map_contains_key(growth, {year}), weight, 0))" for year in years)
     sums = (
         weighted.select("*", F.explode("growth").alias("year", "value"))
         .groupBy("year")
-        .agg(F.count("*"), F.sum("value"), F.expr("sum(weight * total)"), F.expr(f"array({shared})"))
+        .agg(
+            F.count("*"), F.sum("value"), F.expr("sum(weight * total)"), F.expr(f"array({shared})")
+        )
     )
     _, counts, totals, absorbed, overlap = map(np.array, zip(*sorted(sums.collect())))
     mean = totals.sum() / counts.sum()
     system = np.diag(counts) - overlap
-    effects = np.linalg.solve(system + np.eye(len(years)), totals - absorbed - mean * system.sum(axis=1))
+    effects = np.linalg.solve(
+        system + np.eye(len(years)), totals - absorbed - mean * system.sum(axis=1)
+    )
     return float(mean), dict(zip(years, effects.tolist()))
 
 
@@ -137,9 +143,13 @@ def impute_growth(releases: DataFrame, first_year: int) -> DataFrame:
     rows = materialize(rows.withColumn("implied", plausible))
 
     yearly = rows.groupBy("year").agg(
-        F.avg("implied").alias("implied"), F.sum("known").alias("total"), F.count("known").alias("n")
+        F.avg("implied").alias("implied"),
+        F.sum("known").alias("total"),
+        F.count("known").alias("n"),
     )
-    overall, shocks = yearly.agg(F.try_divide(F.sum("total"), F.sum("n")), by_year("implied")).first()
+    overall, shocks = yearly.agg(
+        F.try_divide(F.sum("total"), F.sum("n")), by_year("implied")
+    ).first()
     overall = round(overall or 0.0, 8)
     shock = F.round(_year_lookup(shocks)[F.col("year")], 8)
 

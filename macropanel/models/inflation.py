@@ -68,7 +68,7 @@ def passthrough_by_region(facts: DataFrame, min_observations: int = 20) -> DataF
 
 
 def forecast_inflation(facts: DataFrame, target_years: range) -> DataFrame:
-    """Inflation in each of `target_years` as forecast a year before, trained on the years before all.
+    """Inflation in `target_years`, each forecast a year ahead by a model of the years before them.
 
     The model predicts the step from the last figure, out of that figure, its distance from the
     country's mean so far and the currency's last change. All three use earlier years only.
@@ -87,7 +87,9 @@ def forecast_inflation(facts: DataFrame, target_years: range) -> DataFrame:
         *(value.alias(name) for name, value in features.items()),
     )
     rows = rows.withColumn("step", F.col("actual_pct") - F.col("previous_pct"))
-    bounded = {name: clamp(name, -_MAX_FEATURE_PCT, _MAX_FEATURE_PCT) for name in (*features, "step")}
+    bounded = {
+        name: clamp(name, -_MAX_FEATURE_PCT, _MAX_FEATURE_PCT) for name in (*features, "step")
+    }
     rows = materialize(rows.where(F.col("previous_pct").isNotNull()).withColumns(bounded))
 
     model = fit_linear(rows.where(F.col("year") < target_years[0]), list(features), ["step"])

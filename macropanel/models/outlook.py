@@ -46,7 +46,9 @@ def outlook(facts: DataFrame, horizon: int = 3, coverage: float = 0.8) -> DataFr
         above = F.greatest(F.coalesce(high, default), F.lit(0.0))
         values = [centre + shift * F.col(f"{name}_scatter") for shift in (F.lit(0.0), below, above)]
         if name == "fx_rate":
-            values = [F.when(F.col("is_base"), 1.0).otherwise(F.exp(value / 100)) for value in values]
+            values = [
+                F.when(F.col("is_base"), 1.0).otherwise(F.exp(value / 100)) for value in values
+            ]
         return [value.alias(name + end) for value, end in zip(values, ("", "_low", "_high"))]
 
     # Countries share each year's shock, so the errors are only as many independent draws as there
@@ -98,7 +100,7 @@ def _history(facts: DataFrame) -> DataFrame:
 
 
 def _one_row_per_step(history: DataFrame, horizon: int) -> DataFrame:
-    """Per country, year and `horizon`: the naive forecast, and the outcome's surprise against it."""
+    """Per country, year and `horizon`: the naive forecast, and how far the outcome was from it."""
 
     def outcomes(ahead: int) -> Column:
         later = (years_earlier(name, -ahead).alias(f"{name}_outcome") for name in MEASURES)

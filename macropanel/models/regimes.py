@@ -105,10 +105,13 @@ def _stretch_numbers(moves: np.ndarray, spans: np.ndarray, jumps: np.ndarray) ->
     while pending:
         first, end = pending.pop()
         splits = np.arange(first + _MIN_STRETCH_MOVES, end - _MIN_STRETCH_MOVES + 1)
-        costs = cost(totals[:, splits] - totals[:, [first]]) + cost(totals[:, [end]] - totals[:, splits])
+        costs = cost(totals[:, splits] - totals[:, [first]]) + cost(
+            totals[:, [end]] - totals[:, splits]
+        )
         if not np.isfinite(costs).any():
             continue
-        if cost(totals[:, end] - totals[:, first]) - costs.min() > _SPLIT_PENALTY * np.log(len(moves)):
+        gain = cost(totals[:, end] - totals[:, first]) - costs.min()
+        if gain > _SPLIT_PENALTY * np.log(len(moves)):
             split = splits[costs.argmin()]
             starts[split] = True
             pending += [(first, split), (split, end)]
@@ -116,7 +119,7 @@ def _stretch_numbers(moves: np.ndarray, spans: np.ndarray, jumps: np.ndarray) ->
 
 
 def _describe_stretches(moves: DataFrame) -> DataFrame:
-    """Per stretch: its first date, its opening jump, and its regime, drift and volatility `after`."""
+    """Per stretch: its first date and opening jump; `after` holds regime, drift and volatility."""
     ordinary = ~F.col("is_jump")
     move, span = F.when(ordinary, F.col("move")), F.when(ordinary, F.col("span"))
     scatter = F.sum(move * move / span) - F.sum(move) ** 2 / F.sum(span)
@@ -125,7 +128,7 @@ def _describe_stretches(moves: DataFrame) -> DataFrame:
         (100 * F.expm1(F.max(F.when(~ordinary, F.col("move"))))).alias("jump_pct"),
         (F.sum(span) / DAYS_PER_YEAR).alias("years"),
         (100 * DAYS_PER_YEAR * F.sum(move) / F.sum(span)).alias("drift"),
-        (100 * F.sqrt(DAYS_PER_YEAR * F.abs(F.try_divide(scatter, F.count(move))))).alias("volatility"),
+        (100 * F.sqrt(DAYS_PER_YEAR * F.abs(scatter) / F.count(move))).alias("volatility"),
     )
     drift, volatility = F.col("drift"), F.col("volatility")
     error = volatility / F.sqrt("years")
@@ -145,7 +148,9 @@ def _kind_of_break() -> Column:
     old, new = F.col("before.volatility"), F.col("after.volatility")
     # A stretch can change its class merely by being shorter, so the drifts themselves must differ.
     shift = F.abs(F.col("after.drift") - F.col("before.drift"))
-    new_trend = (before != after) & (shift > TREND_MIN_ERRORS * F.hypot("before.error", "after.error"))
+    new_trend = (before != after) & (
+        shift > TREND_MIN_ERRORS * F.hypot("before.error", "after.error")
+    )
     return (
         F.when(F.col("jump_pct") > 0, "devaluation")
         .when(F.col("jump_pct") < 0, "revaluation")

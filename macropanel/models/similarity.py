@@ -18,7 +18,9 @@ def peer_economies(facts: DataFrame, years: range, peers: int = 5, reach: float
 
     The default `reach` finds about 99% of the true peers with far fewer visits; 1 finds all.
     """
-    values = [_in_year(name, year) for name in ("gdp_growth_pct", "inflation_rate_pct") for year in years]
+    values = [
+        _in_year(name, year) for name in ("gdp_growth_pct", "inflation_rate_pct") for year in years
+    ]
     recent = facts.where(F.col("year").between(years[0], years[-1]))
     profiles = _complete_points(recent, "country_key", values)
     found = nearest_neighbours(profiles, peers, reach)
@@ -26,8 +28,11 @@ def peer_economies(facts: DataFrame, years: range, peers: int = 5, reach: float
 
 
 def currency_blocs(daily: DataFrame, years: range, tolerance_pct: float = 0.5) -> DataFrame:
-    """Blocs of currencies whose yearly changes stay within the tolerance, directly or through others."""
-    changes = [percent_change(_in_year("fx_rate", year), _in_year("fx_rate", year - 1)) for year in years[1:]]
+    """Blocs of currencies whose yearly changes all but agree, directly or through others."""
+    changes = [
+        percent_change(_in_year("fx_rate", year), _in_year("fx_rate", year - 1))
+        for year in years[1:]
+    ]
     paths = _complete_points(yearly_rates(daily), "currency_code", changes)
     members = materialize(linked_groups(paths, len(changes), tolerance_pct))
     blocs = members.groupBy("group").agg(
@@ -47,7 +52,9 @@ def economy_clusters(facts: DataFrame, clusters: int = 4, min_years: int = 3) ->
     histories = (
         with_rate_change(facts)
         .groupBy("country_key")
-        .agg(*(F.sort_array(F.collect_list(source)).alias(name) for name, source in sources.items()))
+        .agg(
+            *(F.sort_array(F.collect_list(source)).alias(name) for name, source in sources.items())
+        )
         .where(F.least(*map(F.size, sources)) >= min_years)
     )
     medians = histories.withColumns({name: array_median(name) for name in sources})

@@ -1,4 +1,4 @@
-"""A GARCH(1, 1) model of each currency's moves, with the long-run variance fixed at the sample's."""
+"""A GARCH(1, 1) model of each currency's moves, whose long-run variance is the sample's."""
 
 import numpy as np
 import pandas as pd
@@ -11,9 +11,9 @@ _FIT_COLUMNS = ("alpha", "beta", "log_likelihood", "next_volatility")
 
 
 def fit_garch(daily: DataFrame, min_moves: int = 250) -> DataFrame:
-    """Per currency with enough moves: the fitted parameters and the next move's volatility in percent.
+    """Per currency with enough moves: the parameters and the next move's volatility in percent.
 
-    The recursion is sequential, so each currency's moves, one per day at most, go to numpy as an array.
+    The recursion is sequential, so a currency's moves, one a day at most, go to numpy as an array.
     """
 
     @F.pandas_udf(", ".join(f"{name} double" for name in _FIT_COLUMNS))
@@ -27,7 +27,7 @@ def fit_garch(daily: DataFrame, min_moves: int = 250) -> DataFrame:
         .agg(
             F.count("*").alias("n_moves"),
             F.avg("square").alias("mean_square"),
-            F.sort_array(F.collect_list(F.struct("rate_date", "square")))["square"].alias("squares"),
+            F.sort_array(F.collect_list(F.struct("rate_date", "square"))).square.alias("squares"),
         )
         .where((F.col("n_moves") >= min_moves) & (F.col("mean_square") > 0))
     )
@@ -68,5 +68,7 @@ def _best_on_grid(
             past = variances[:, :-1]
             likelihoods = -0.5 * (np.log(past) + squares / past).sum(axis=1)
             best = likelihoods.argmax()
-            candidates.append((allowed[best], beta, likelihoods[best], np.sqrt(variances[best, -1])))
+            candidates.append(
+                (allowed[best], beta, likelihoods[best], np.sqrt(variances[best, -1]))
+            )
     return max(candidates, key=lambda candidate: candidate[2])

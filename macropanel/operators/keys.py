@@ -4,9 +4,11 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from macropanel.operators.skew import crowded_groups
+
 _EXAMPLES_IN_MESSAGE = 5
 
 
@@ -19,6 +21,24 @@ def has_null(keys: Sequence[str]) -> Column:
     return reduce(operator.or_, (F.col(key).isNull() for key in keys))
 
 
+def repeated_or_null_keys(rows: DataFrame, keys: Sequence[str], ids: Sequence[str]) -> DataFrame:
+    """The offending values of `keys`, with their `n_rows` and `n_distinct_rows`.
+
+    Rows with equal `ids` are copies, so no other column is read. Most keys occur once, and a window
+    drops those ahead of the costly distinct count. Crowded keys skip it and are counted in parts.
+    """
+    crowded = crowded_groups(rows, keys)
+    ordinary = rows if crowded is None else rows.where(~crowded)
+    sized = ordinary.withColumn("_size", F.count("*").over(Window.partitionBy(*keys)))
+    suspects = sized.where((F.col("_size") > 1) | has_null(keys)).drop("_size")
+    if crowded is not None:
+        suspects = suspects.unionByName(rows.where(crowded))
+    counted = suspects.groupBy(*keys).agg(
+        F.count("*").alias("n_rows"), F.count_distinct(*ids).alias("n_distinct_rows")
+    )
+    return counted.where((F.col("n_rows") > 1) | has_null(keys))
+
+
 def require_unique_keys(rows: DataFrame, keys: Sequence[str], table_name: str) -> None:
     """Raises `KeyViolationError`, naming the worst keys, unless all are unique and non-null."""
     counted = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"))

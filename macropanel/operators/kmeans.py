@@ -19,7 +19,7 @@ _SETTLED_SHARE = 0.002
 
 
 def with_cluster(rows: DataFrame, id_column: str, features: Sequence[str], k: int) -> DataFrame:
-    """Adds `cluster`, from 0 to `k` - 1. `rows` is read several times and should be materialised."""
+    """Adds `cluster`, from 0 to `k` - 1. `rows` is read repeatedly and should be materialised."""
     n_rows, means, deviations = rows.agg(
         F.count("*"), F.array(*map(F.avg, features)), F.array(*map(F.stddev_pop, features))
     ).first()
@@ -81,7 +81,7 @@ def _best_start(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
 
 
 def _refine(points: DataFrame, axes: Sequence[str], centres: np.ndarray) -> np.ndarray:
-    """Centres whose clusters all but keep their rows when each centre moves to its cluster's mean."""
+    """Lloyd's algorithm over all rows, until next to none of them changes its cluster."""
     earlier = None
     for _ in range(_MAX_PASSES):
         before = F.lit(-1) if earlier is None else _nearest(axes, earlier)["cluster"]

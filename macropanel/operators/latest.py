@@ -19,7 +19,7 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
 def latest_in_series(
     rows: DataFrame, series: str, period: str, order: Sequence[str], crowded: Column | None
 ) -> DataFrame:
-    """The latest row per `series` and non-null `period`, partitioned by series and sorted by period.
+    """The latest row per `series` and non-null `period`, partitioned by series, in period order.
 
     Where most periods have a single row, aggregating first saves nothing, and this way one shuffle
     serves both the choice of the row and all later work per series. Only the `crowded` series are

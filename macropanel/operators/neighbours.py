@@ -39,7 +39,9 @@ def nearest_neighbours(
     copies = (
         lookup_join(points, kept.where(F.size("kept") > k), ["point"], "inner", spread_by="id")
         .where(F.col("id") > F.array_max("kept"))
-        .select("id", F.explode(F.slice("kept", 1, k)).alias("neighbour"), F.lit(0.0).alias("distance"))
+        .select(
+            "id", F.explode(F.slice("kept", 1, k)).alias("neighbour"), F.lit(0.0).alias("distance")
+        )
     )
 
     found = _search(searched.drop("copy_no"), k, reach, cell_rows).unionByName(copies)
@@ -74,7 +76,9 @@ def _search(points: DataFrame, k: int, reach: float, cell_rows: int) -> DataFram
         neighbours, distances = _closest(visitors, cell, k)
         useful = np.isfinite(distances) & (distances <= visitors["bound"].to_numpy()[:, None])
         ids = visitors["id"].to_numpy()[useful.nonzero()[0]]
-        return pd.DataFrame({"id": ids, "neighbour": neighbours[useful], "distance": distances[useful]})
+        return pd.DataFrame(
+            {"id": ids, "neighbour": neighbours[useful], "distance": distances[useful]}
+        )
 
     def by_cell():
         return points.withColumn("cell", home_cell("point")).groupBy("cell")
@@ -89,7 +93,7 @@ def _matrix(points: pd.Series) -> np.ndarray:
 
 
 def _closest(seekers: pd.DataFrame, cell: pd.DataFrame, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per seeker, the ids of its `k` nearest in the cell and their distances; infinite for itself."""
+    """Per seeker, the ids and distances of its `k` nearest in the cell; infinite for itself."""
     cell = cell.sort_values("id")
     ids, members, queries = cell["id"].to_numpy(), _matrix(cell["point"]), _matrix(seekers["point"])
     own_ids = seekers["id"].to_numpy()[:, None]
@@ -140,7 +144,7 @@ class _Tree(NamedTuple):
         return nodes
 
     def cells_within(self, points: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Row numbers and cells, for every cell whose box is within the radius of that row's point."""
+        """Pairs of a point's row number and a cell whose box lies within that point's radius."""
         rotated, rows = points @ self.rotation, np.arange(len(points))
         nodes, gaps = np.ones(len(points), dtype=np.int32), np.zeros_like(rotated)
         limits = (radii + 1e-9 * np.abs(rotated).max(axis=1)) ** 2
@@ -151,5 +155,6 @@ class _Tree(NamedTuple):
             cross = far_gaps.sum(axis=1) <= limits[rows]
             near_nodes = 2 * nodes + (offsets > 0)
             nodes = np.concatenate([near_nodes, near_nodes[cross] ^ 1])
-            rows, gaps = np.concatenate([rows, rows[cross]]), np.concatenate([gaps, far_gaps[cross]])
+            rows = np.concatenate([rows, rows[cross]])
+            gaps = np.concatenate([gaps, far_gaps[cross]])
         return rows, nodes

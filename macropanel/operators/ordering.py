@@ -13,7 +13,9 @@ from macropanel.session import materialize
 _ROW_BITS = 33
 
 
-def with_position(rows: DataFrame, order: Sequence[Column | str], name: str, first: int = 1) -> DataFrame:
+def with_position(
+    rows: DataFrame, order: Sequence[Column | str], name: str, first: int = 1
+) -> DataFrame:
     """Numbers all rows consecutively from `first` by `order`, which must have no ties.
 
     The sorted partitions count their own rows, and each adds the sizes of those before it.
@@ -69,7 +71,9 @@ def with_count_before(
     """
 
     def earlier(partition: Sequence[str], by: Sequence[str]):
-        return Window.partitionBy(*partition).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+        return Window.partitionBy(*partition).orderBy(*by).rowsBetween(
+            Window.unboundedPreceding, -1
+        )
 
     count = F.count_if(condition)
     if crowded is None:

@@ -2,7 +2,7 @@
 
 Space is cut into cubes whose side is the linking distance. The points of a cube are all linked and
 count as one node, and links can only lead to adjacent cubes. Most adjacent cubes are decided by
-their outermost points. Only undecided ones that no other chain connects are searched point by point.
+their outermost points. Only undecided ones that no other chain connects are searched in full.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -80,7 +80,7 @@ def _adjacent(cubes: DataFrame, dimensions: int) -> DataFrame:
 
 
 def _candidate_pairs(cubes: DataFrame, dimensions: int, distance: float) -> DataFrame:
-    """The adjacent cubes whose points come close enough on every axis, and if a link is `proven`."""
+    """The adjacent cubes that come close enough on every axis, and whether a link is `proven`."""
 
     def side(key: str, name: str) -> DataFrame:
         return cubes.select(F.col("cube").alias(key), F.struct(*cubes.columns).alias(name))
@@ -95,7 +95,9 @@ def _candidate_pairs(cubes: DataFrame, dimensions: int, distance: float) -> Data
     )
     proven = F.exists(
         outermost("here"),
-        lambda one: F.exists(outermost("there"), lambda other: _near(one, other, dimensions, distance)),
+        lambda one: F.exists(
+            outermost("there"), lambda other: _near(one, other, dimensions, distance)
+        ),
     )
     return (
         _adjacent(cubes, dimensions)
@@ -114,7 +116,7 @@ def _candidate_pairs(cubes: DataFrame, dimensions: int, distance: float) -> Data
 
 
 def _search(pairs: DataFrame, points: DataFrame, dimensions: int, distance: float) -> DataFrame:
-    """The pairs of cubes that hold a link. A full cube is searched in blocks, up to the first hit."""
+    """The pairs of cubes that hold a link. A cube is searched in blocks, up to the first hit."""
     sought = pairs.select(F.col("beside").alias("cube"), "blocks").distinct()
     targets = lookup_join(points, sought, ["cube"], "inner", spread_by="id").select(
         F.col("cube").alias("target_cube"),

@@ -33,7 +33,9 @@ def indicator_response_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' stretches of failed requests, and when the service recovered."""
-    log = response_log(read_table(spark, data_dir, FX_RESPONSES), read_table(spark, data_dir, INDICATOR_RESPONSES))
+    log = response_log(
+        read_table(spark, data_dir, FX_RESPONSES), read_table(spark, data_dir, INDICATOR_RESPONSES)
+    )
     return responses.outages(log)
 
 
@@ -50,7 +52,9 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmapped_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantines the staged rows that a load would skip for want of a country or year key."""
     rejected = load.quarantine_unmapped(
-        output_store(spark, output_dir), read_table(spark, data_dir, STAGED_PANEL), Star.read(spark, data_dir)
+        output_store(spark, output_dir),
+        read_table(spark, data_dir, STAGED_PANEL),
+        Star.read(spark, data_dir),
     )
     return rejected.select("row_id", "staged_at", "wb_code", "country_name", "year", "reason")
 
@@ -62,14 +66,18 @@ def unmapped_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the upsert: what it would insert, update or leave, and what it would erase."""
-    return facts.preview_upsert(read_table(spark, data_dir, STAGED_PANEL), Star.read(spark, data_dir))
+    return facts.preview_upsert(
+        read_table(spark, data_dir, STAGED_PANEL), Star.read(spark, data_dir)
+    )
 
 
 def fallback_overwrite_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good stored rates that the next load would silently overwrite with the fallback rate."""
     registry = read_table(spark, data_dir, REGISTRY)
     causes = audits.fallback_causes(
-        registry, read_table(spark, data_dir, FX_RESPONSES), read_table(spark, data_dir, FX_OVERRIDES)
+        registry, read_table(spark, data_dir, FX_RESPONSES), read_table(
+            spark, data_dir, FX_OVERRIDES
+        )
     )
     return audits.fallback_overwrites(Star.read(spark, data_dir), registry, causes)
 

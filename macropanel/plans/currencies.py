@@ -32,7 +32,7 @@ def fx_cross_rates(spark: SparkSession, data_dir: str, base_code: str | None = N
 
 
 def fx_realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly volatility measured from daily moves, which the report's signed change does not show."""
+    """Yearly volatility from daily moves, which the report's signed change does not show."""
     return risk.realized_volatility(_daily_rates(spark, data_dir))
 
 
@@ -52,7 +52,7 @@ def fx_quote_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_fx_move_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of each year's moves over all currencies, for setting alert thresholds."""
+    """Estimated percentiles of each year's moves over all currencies, to set alert thresholds."""
     return sketches.move_quantiles(_daily_rates(spark, data_dir))
 
 

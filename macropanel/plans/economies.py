@@ -14,7 +14,7 @@ from macropanel.warehouse.star import Star
 def indicator_panel_as_of(
     spark: SparkSession, data_dir: str, cut_off: datetime = datetime(2025, 7, 1)
 ) -> DataFrame:
-    """The wide indicator panel as it was known just before a past moment, for audits and back-tests."""
+    """The wide indicator panel as it was known before a past moment, for audits and back-tests."""
     return releases.indicator_panel(read_table(spark, data_dir, INDICATOR_OBS), before=cut_off)
 
 
@@ -39,7 +39,7 @@ def macro_index_levels(spark: SparkSession, data_dir: str, base_year: int = 2020
 
 
 def depreciation_streaks(spark: SparkSession, data_dir: str, min_years: int = 3) -> DataFrame:
-    """Spells in which a currency weakened year after year, with the inflation that came with them."""
+    """Spells in which a currency weakened year after year, and the inflation during them."""
     return yearly.depreciation_streaks(_facts(spark, data_dir), min_years)
 
 
@@ -56,7 +56,7 @@ def inflation_passthrough_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def inflation_forecast(
     spark: SparkSession, data_dir: str, first_year: int = 2023, last_year: int = 2026
 ) -> DataFrame:
-    """A back-test of inflation forecasts one year ahead, trained on the years before `first_year`."""
+    """A back-test of inflation forecasts a year ahead, trained on the years before `first_year`."""
     return inflation.forecast_inflation(_facts(spark, data_dir), range(first_year, last_year + 1))
 
 

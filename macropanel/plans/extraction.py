@@ -27,7 +27,9 @@ def fx_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indicator_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole archive of usable indicator responses, as one row per reported value."""
-    responses = without_repeats(read_table(spark, data_dir, INDICATOR_RESPONSES), INDICATOR_RESPONSES.key)
+    responses = without_repeats(
+        read_table(spark, data_dir, INDICATOR_RESPONSES), INDICATOR_RESPONSES.key
+    )
     named = responses.join(read_table(spark, data_dir, INDICATORS), "indicator_code", "left")
     return indicator_service.response_values(named).select(
         "response_id", "item_no", "wb_code", "indicator_code", "indicator", "year", "value"
@@ -35,13 +37,13 @@ def indicator_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fx_annual_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each registry currency's yearly rates from its overrides, its latest response or the fallback."""
+    """Each currency's yearly rates from its overrides, its latest response or the fallback."""
     registry, responses, overrides = read_tables(spark, data_dir, *_RATE_TABLES)
     return series.registry_rates(registry, series.extract_rates(responses, overrides))
 
 
 def fx_last_good_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same series if the last good response stood in for a failed one, instead of the fallback."""
+    """Each currency's yearly rates if its last good response stood in for a failed one."""
     registry, responses, overrides = read_tables(spark, data_dir, *_RATE_TABLES)
     feed = series.last_good_rates(across_all_cores(responses, "response_id"))
     return series.registry_rates(registry, series.with_overrides(feed, overrides))

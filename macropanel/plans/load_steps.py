@@ -1,4 +1,4 @@
-"""The single steps of a load, each over whole tables, for tracing where a stored figure came from."""
+"""The single steps of a load, for tracing where a stored figure came from."""
 
 from dataclasses import replace
 
@@ -40,11 +40,13 @@ def year_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .first()
     )
-    return dimensions.build_years(spark, replace(DEFAULT_SETTINGS, first_year=first, last_year=last))
+    return dimensions.build_years(
+        spark, replace(DEFAULT_SETTINGS, first_year=first, last_year=last)
+    )
 
 
 def seed_if_empty(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The countries of a copy of the warehouse after initialising it: new ones only if it had none."""
+    """The countries in a copy of the warehouse after initialising it; seeded if it had none."""
     warehouse = working_copy(spark, data_dir, output_dir)
     load.initialise(warehouse, read_table(spark, data_dir, REGISTRY))
     return warehouse.read(DIM_COUNTRIES)
@@ -60,7 +62,9 @@ def accepted_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quote_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each date text in the quote feed, the year that a load reads from it, and its row count."""
-    texts = read_table(spark, data_dir, FX_DAILY).groupBy("obs_date").agg(F.count("*").alias("n_rows"))
+    texts = read_table(spark, data_dir, FX_DAILY).groupBy("obs_date").agg(
+        F.count("*").alias("n_rows")
+    )
     return texts.select("obs_date", year_from_date_text("obs_date").alias("year"), "n_rows")
 
 
@@ -71,7 +75,7 @@ def latest_response_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_response_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each period in each indicator series' latest response, and the year that a load reads from it."""
+    """Each period in the latest indicator responses, and the year that a load reads from it."""
     feeds = Feeds.read(spark, data_dir)
     newest = series.latest_indicator_responses(feeds.indicator_responses, feeds.catalogue)
     items = indicator_service.response_values(newest)
@@ -84,14 +88,16 @@ def releases_with_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overridden_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All currencies' yearly rates once overrides have replaced their series, before any fallback."""
+    """All currencies' yearly rates with the overrides applied, before any fallback."""
     return series.unpack_rates(Feeds.read(spark, data_dir).rates())
 
 
 def fallback_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stand-in rates that a load gives the registry's currencies without a usable series."""
     feeds = Feeds.read(spark, data_dir)
-    return series.registry_rates(feeds.registry, feeds.rates()).where(F.col("fx_source") == "fallback")
+    return series.registry_rates(feeds.registry, feeds.rates()).where(
+        F.col("fx_source") == "fallback"
+    )
 
 
 def country_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +107,9 @@ def country_series(spark: SparkSession, data_dir: str) -> DataFrame:
     tall = entries.withColumnRenamed("rates", "fx_rate").unpivot(
         ["ordinal", "country_name"], ["fx_rate", *STORED_INDICATORS], "measure", "series"
     )
-    return tall.select("ordinal", "country_name", "measure", F.explode("series").alias("year", "value"))
+    return tall.select(
+        "ordinal", "country_name", "measure", F.explode("series").alias("year", "value")
+    )
 
 
 def staged_with_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,6 +124,8 @@ def staged_without_nan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staged_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country and time keys of every staged row that a load can map."""
-    rows = facts.classify_rows(read_table(spark, data_dir, STAGED_PANEL), Star.read(spark, data_dir))
+    rows = facts.classify_rows(
+        read_table(spark, data_dir, STAGED_PANEL), Star.read(spark, data_dir)
+    )
     mapped = rows.where(F.col("reason").isNull())
     return mapped.select("row_id", "country_name", "year", "country_key", "time_key")

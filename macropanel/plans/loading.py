@@ -13,7 +13,7 @@ from macropanel.warehouse.star import Star
 
 
 def warehouse_init(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Creates and seeds the star schema, twice to show that it is idempotent; lists both dimensions."""
+    """Creates and seeds the star schema, repeats that to no effect, and lists both dimensions."""
     warehouse = output_store(spark, output_dir)
     for _ in range(2):
         load.initialise(warehouse, read_table(spark, data_dir, REGISTRY))
@@ -26,13 +26,15 @@ def warehouse_init(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def warehouse_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turns the landed responses into a star schema of yearly facts and returns the stored facts."""
+    """Turns the landed responses into a star schema and returns its yearly facts."""
     warehouse = output_store(spark, output_dir)
     load.load(warehouse, Feeds.read(spark, data_dir))
     return warehouse.read(FACTS)
 
 
-def warehouse_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def warehouse_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Loads the latest responses into a copy of an existing warehouse, keeping its dimensions."""
     warehouse = working_copy(spark, data_dir, output_dir)
     load.load(warehouse, Feeds.read(spark, data_dir))
@@ -67,7 +69,7 @@ def fact_upsert_guarded(
 def staged_runs_resume(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Applies half of the staged runs, stops, resumes from what is stored, and returns the run log."""
+    """Applies half of the staged runs, stops, resumes from what is stored; returns the run log."""
     warehouse = working_copy(spark, data_dir, output_dir)
     staged = read_table(spark, data_dir, STAGED_PANEL)
     backlog.catch_up(warehouse, staged, backlog.pending_runs(warehouse, staged).count() // 2)
@@ -78,12 +80,14 @@ def staged_runs_resume(
 
 
 def fact_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stores every version that the load runs delivered for a country and year, with its validity."""
+    """Stores every version that load runs delivered for a country and year, with its validity."""
     versions = history.fact_versions(read_table(spark, data_dir, STAGED_PANEL))
     return output_store(spark, output_dir).publish(history.FACT_HISTORY, versions)
 
 
-def dim_country_sync(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dim_country_sync(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Brings a copy of the country dimension up to date with the registry, changing no key."""
     warehouse = working_copy(spark, data_dir, output_dir)
     return load.sync_countries(warehouse, read_table(spark, data_dir, REGISTRY))

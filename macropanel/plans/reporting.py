@@ -12,7 +12,7 @@ from macropanel.warehouse.star import Star
 
 
 def yoy_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's yearly rate and its change from the row before, beside growth and inflation."""
+    """Each country's yearly rate and its change from the row before, with growth and inflation."""
     return yoy.sorted_report(yoy.report_rows(Star.read(spark, data_dir)))
 
 
@@ -22,7 +22,9 @@ def flat_feeds_yoy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return yoy.report_from_flat_feeds(*read_tables(spark, data_dir, *tables))
 
 
-def report_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def report_csv_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Writes the full report as a CSV extract and returns what reading it back gives."""
     store = output_store(spark, output_dir)
     csv_extract.write_extract(yoy_report(spark, data_dir), store)
@@ -30,7 +32,7 @@ def report_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def kpi_snapshot(spark: SparkSession, data_dir: str, year: int = OVERVIEW_YEAR) -> DataFrame:
-    """The overview cards: each country's rate, change, growth and inflation in one year, as labels."""
+    """The overview cards: each country's rate, change, growth and inflation in a year as labels."""
     return overview.kpi_cards(yoy.report_rows(Star.read(spark, data_dir)), year)
 
 

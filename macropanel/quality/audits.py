@@ -118,7 +118,12 @@ def fallback_overwrites(
     loaded_years = star.years.where(F.col("year").between(settings.first_year, settings.last_year))
     good = star.facts.where(is_positive("fx_rate") & (F.col("fx_rate") != settings.fallback_rate))
     return entries.join(good.join(loaded_years, "time_key"), "country_key").select(
-        "ordinal", "year", "country_key", "currency_code", "cause", F.col("fx_rate").alias("stored_rate")
+        "ordinal",
+        "year",
+        "country_key",
+        "currency_code",
+        "cause",
+        F.col("fx_rate").alias("stored_rate"),
     )
 
 
@@ -128,7 +133,9 @@ def reconcile_rates(
     """Each stored yearly rate beside the mean of its currency's daily rates, with a verdict."""
     feed = yearly_rates(daily).groupBy("currency_code")
     feed = feed.agg(by_year(F.struct("fx_rate", "n_days")).alias("feed"))
-    countries = lookup_join(star.countries, feed, ["currency_code"], "left", spread_by="country_key")
+    countries = lookup_join(
+        star.countries, feed, ["currency_code"], "left", spread_by="country_key"
+    )
     facts = star._replace(countries=countries).joined()
 
     quoted = F.try_element_at("feed", F.col("year"))

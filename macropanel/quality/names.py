@@ -10,7 +10,9 @@ from macropanel.warehouse.dimensions import keys_by_name
 
 # The accented letters of the Latin, Greek and Cyrillic scripts, and the letters under the accents.
 _ACCENTED = "".join(
-    letter for letter in map(chr, range(0xC0, 0x500)) if not unicodedata.is_normalized("NFD", letter)
+    letter
+    for letter in map(chr, range(0xC0, 0x500))
+    if not unicodedata.is_normalized("NFD", letter)
 )
 _PLAIN = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
 

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macropanel.operators.keys import has_null
+from macropanel.operators.keys import has_null, repeated_or_null_keys
 from macropanel.sources import schemas
 from macropanel.sources.inputs import read_table
 from macropanel.sources.tables import Table
@@ -24,17 +24,11 @@ _PART_NAMES = ("key_1", "key_2", "key_3")
 
 
 def table_violations(rows: DataFrame, table: Table, natural_key: tuple[str, ...]) -> DataFrame:
-    """The values of `natural_key` that occur in several rows or have a null part.
-
-    Rows with the same `table.key` are copies, so distinct rows are counted without reading the
-    other columns.
-    """
+    """The values of `natural_key`, as text, that occur in several rows or have a null part."""
     parts = _PART_NAMES[: len(natural_key)]
-    counted = rows.groupBy(*(F.expr(sql).alias(name) for sql, name in zip(natural_key, parts))).agg(
-        F.count("*").alias("n_rows"), F.count_distinct(*table.key).alias("n_distinct_rows")
-    )
+    keyed = rows.selectExpr(*table.key, *map("{} AS {}".format, natural_key, parts))
     texts = (F.col(name) if name in parts else F.lit(None) for name in _PART_NAMES)
-    return counted.where((F.col("n_rows") > 1) | has_null(parts)).select(
+    return repeated_or_null_keys(keyed, parts, table.key).select(
         F.lit(table.name).alias("table_name"),
         *(text.cast("string").alias(name) for text, name in zip(texts, _PART_NAMES)),
         "n_rows",
@@ -45,5 +39,8 @@ def table_violations(rows: DataFrame, table: Table, natural_key: tuple[str, ...]
 
 def all_violations(spark: SparkSession, folder: str) -> DataFrame:
     """The violations of every natural key among the tables in `folder`."""
-    found = (table_violations(read_table(spark, folder, table), table, key) for table, key in NATURAL_KEYS)
+    found = (
+        table_violations(read_table(spark, folder, table), table, key)
+        for table, key in NATURAL_KEYS
+    )
     return reduce(DataFrame.unionByName, found)

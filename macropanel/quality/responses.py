@@ -50,7 +50,9 @@ def refetch_list(feeds: Feeds) -> DataFrame:
     rates = fx_service.judge_responses(series.latest_fx_responses(feeds.fx_responses))
 
     catalogue = series.stored_catalogue(feeds.catalogue)
-    codes = needed("wb_code").withColumn("codes", catalogue.agg(F.collect_list("indicator_code")).scalar())
+    codes = needed("wb_code").withColumn(
+        "codes", catalogue.agg(F.collect_list("indicator_code")).scalar()
+    )
     codes = codes.withColumn("indicator_code", F.explode("codes"))
     newest = series.latest_indicator_responses(feeds.indicator_responses, catalogue)
     figures = indicator_service.judge_responses(newest)

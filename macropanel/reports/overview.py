@@ -48,7 +48,7 @@ def latest_complete(star: Star) -> DataFrame:
 
 
 def top_depreciations(rows: DataFrame, size: int = 10) -> DataFrame:
-    """Each year's largest rises of the rate. Every task keeps only its own best before the shuffle."""
+    """Each year's largest rises of the rate. Every task keeps only its best before the shuffle."""
     ranking = Window.partitionBy("year").orderBy(F.desc("fx_yoy_volatility_pct"), "country_key")
     ranked = rows.where(F.col("fx_yoy_volatility_pct") > 0).select(
         "year",

@@ -19,7 +19,9 @@ def region_year_rollup(rows: DataFrame, max_rows: int) -> DataFrame:
     """
 
     def group(level: str, *kept: str) -> Column:
-        parts = (F.when(F.lit(name in kept), F.col(name)).alias(name) for name in ("region", "year"))
+        parts = (
+            F.when(F.lit(name in kept), F.col(name)).alias(name) for name in ("region", "year")
+        )
         return F.struct(F.lit(level).alias("level"), *parts)
 
     groups = F.array(
@@ -59,7 +61,9 @@ def weighted_growth(registry: DataFrame, quotes: DataFrame, releases: DataFrame)
     rates = pack_rates(yearly_rates(daily_rates(quotes)))
     figures = indicator_panel(releases, ["gdp", "inflation", "gdp_local"]).dropna()
     entries = lookup_join(registry, rates, ["currency_code"], "left", spread_by="ordinal")
-    entries = lookup_join(entries, figures, ["wb_code"], "inner", spread_by="ordinal", census=registry)
+    entries = lookup_join(
+        entries, figures, ["wb_code"], "inner", spread_by="ordinal", census=registry
+    )
 
     quoted = F.try_element_at("rates", F.col("year"))
     rate = F.when(F.col("currency_code") == BASE_CURRENCY, 1.0).otherwise(quoted)

@@ -80,7 +80,8 @@ def report_from_flat_feeds(
         F.col("inflation").alias("inflation_rate_pct"),
     )
     previous = F.lag("fx_rate").over(Window.partitionBy("ordinal").orderBy("year"))
-    return _with_changes(rows.withColumn("previous_rate", previous)).select("ordinal", *REPORT.columns)
+    changes = _with_changes(rows.withColumn("previous_rate", previous))
+    return changes.select("ordinal", *REPORT.columns)
 
 
 def _with_changes(rows: DataFrame) -> DataFrame:

@@ -36,4 +36,4 @@ def read_extract(store: Store) -> DataFrame:
     snapshot.require(EXTRACT)
     reader = store.spark.read.schema(EXTRACT.ddl).options(**CSV_DIALECT, multiLine=True)
     # Spark reads a quoted empty field as null, and a country's name never is.
-    return reader.csv(snapshot.folders(EXTRACT)).fillna({"country": ""})
+    return reader.csv(snapshot.folders(EXTRACT).rows).fillna({"country": ""})

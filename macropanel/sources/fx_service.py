@@ -1,85 +1,66 @@
 """Answers of the rate service: `{"rates": {"2024-05-09": {"EUR": 0.93}, ...}}`."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macropanel.functions import bind
 from macropanel.functions.dates import year_from_date_text
-from macropanel.functions.strict_json import is_missing, is_number, parse_object, parse_variant
+from macropanel.functions.strict_json import is_missing, is_number, let, parse_object, parse_variant
 from macropanel.sources.schemas import STATUS_OK
 
 BODY_SHAPE = "rates map<string, map<string, double>>"
 
+# Nearly all bodies fit the declared shape. The others are parsed again as variants, which takes
+# three times as long but tells what is wrong and whether it concerns this currency at all.
+_OWN_QUOTE = "quotes[currency_code]"
+_SALVAGED_RATES = f"""transform_values(
+    try_variant_get(loose, '$.rates', 'map<string, map<string, variant>>'),
+    (day, quotes) -> CASE
+        WHEN quotes IS NOT NULL AND ({is_missing(_OWN_QUOTE)} OR {is_number(_OWN_QUOTE)})
+        THEN map(currency_code, try_cast({_OWN_QUOTE} AS double))
+    END
+)"""
+
+_VERDICT = f"""CASE
+    WHEN status IS DISTINCT FROM {STATUS_OK} THEN 'bad_status'
+    WHEN typed IS NULL AND loose IS NULL THEN 'bad_json'
+    WHEN days IS NULL OR size(days) = 0 THEN 'no_rates'
+    WHEN exists(map_keys(days), day -> try_cast(substring_index(day, '-', 1) AS int) IS NULL)
+        THEN 'bad_year'
+    WHEN exists(map_values(days), quotes -> quotes IS NULL) THEN 'bad_quote'
+    ELSE 'accepted'
+END"""
 
-def judge_responses(responses: DataFrame) -> DataFrame:
-    """The responses with a `verdict`, and with `n_dates` and `n_quotes` where it is `accepted`.
-
-    The reasons for a rejection are, in order: `bad_status`, `bad_json`, `no_rates`, `bad_year` and
-    `bad_quote`.
-    """
-
-    def summary(body: Column) -> Column:
-        quoted = F.filter(F.map_values(body["rates"]), lambda day: quote_of(day).isNotNull())
-        counts = F.struct(F.size(body["rates"]).alias("n_dates"), F.size(quoted).alias("n_quotes"))
-        return F.struct(_verdict(body).alias("verdict"), counts.alias("counts"))
-
-    judged = responses.select("*", F.inline(F.array(bind(_parsed_body(), summary))))
-    counts = F.when(F.col("verdict") == "accepted", F.col("counts"))
-    return judged.withColumns({name: counts[name] for name in ("n_dates", "n_quotes")}).drop(
-        "body", "counts"
-    )
-
-
-def response_days(responses: DataFrame) -> DataFrame:
-    """One row per accepted response and date, with `obs_date` and that day's map of `quotes`.
-
-    A single bad date or quote rejects the whole response.
-    """
-    days = bind(_parsed_body(), lambda body: F.when(_verdict(body) == "accepted", body["rates"]))
-    return responses.select("*", F.explode(days).alias("obs_date", "quotes")).drop("status", "body")
 
-
-def response_quotes(responses: DataFrame) -> DataFrame:
-    """One row per accepted response and date, with `obs_date`, `year` and `fx_rate`."""
-    columns = {"year": year_from_date_text("obs_date"), "fx_rate": quote_of(F.col("quotes"))}
-    return response_days(responses).withColumns(columns).drop("quotes")
-
-
-def quote_of(day: Column) -> Column:
-    """The entry for the row's `currency_code` in one day's quotes; null if there is none."""
-    return F.try_element_at(day, F.col("currency_code"))
+def judge_responses(responses: DataFrame) -> DataFrame:
+    """The responses with a `verdict`, and with `n_dates` and `n_quotes` where it is `accepted`."""
+    n_quotes = f"size(filter(map_values(days), quotes -> {_OWN_QUOTE} IS NOT NULL))"
+    summary = _from_body(f"""struct(
+        verdict AS verdict,
+        if(verdict = 'accepted', size(days), NULL) AS n_dates,
+        if(verdict = 'accepted', {n_quotes}, NULL) AS n_quotes
+    )""")
+    return responses.selectExpr("* EXCEPT (body)", f"inline(array({summary}))")
 
 
-def _parsed_body() -> Column:
-    """The body as a struct of its `rates`, with null for a malformed day; null if it is not JSON.
+def response_quotes(responses: DataFrame, keep_rejected: bool = False) -> DataFrame:
+    """One row per accepted response and date, with `obs_date`, `year` and `fx_rate`.
 
-    Nearly all bodies fit the declared shape. Only the others are parsed again as variants, which
-    takes three times as long but tells what is wrong and whether it concerns this currency.
+    A day that lacks the response's own currency stays, with a null rate. A single bad date or quote
+    rejects the whole response, which gives no row, or one of nulls with `keep_rejected`.
     """
-    text = F.col("body")
-    parsed = F.coalesce(parse_object(text, BODY_SHAPE), bind(parse_variant(text), _salvaged))
-    return F.when(F.col("status") == STATUS_OK, parsed)
-
-
-def _salvaged(document: Column) -> Column:
-    def own_quote(_: Column, day: Column) -> Column:
-        quote = quote_of(day)
-        return F.when(
-            day.isNotNull() & (is_missing(quote) | is_number(quote)),
-            F.create_map("currency_code", quote.try_cast("double")),
-        )
-
-    days = F.try_variant_get(document, "$.rates", "map<string, map<string, variant>>")
-    return F.when(document.isNotNull(), F.struct(F.transform_values(days, own_quote).alias("rates")))
-
-
-def _verdict(body: Column) -> Column:
-    rates = body["rates"]
-    return (
-        F.when(~F.col("status").eqNullSafe(STATUS_OK), "bad_status")
-        .when(body.isNull(), "bad_json")
-        .when(rates.isNull() | (F.size(rates) == 0), "no_rates")
-        .when(F.exists(F.map_keys(rates), lambda day: year_from_date_text(day).isNull()), "bad_year")
-        .when(F.exists(F.map_values(rates), lambda day: day.isNull()), "bad_quote")
-        .otherwise("accepted")
+    accepted = _from_body("if(verdict = 'accepted', days, NULL)")
+    each_day = f"{'explode_outer' if keep_rejected else 'explode'}({accepted})"
+    days = responses.selectExpr("* EXCEPT (status, body)", f"{each_day} AS (obs_date, quotes)")
+    columns = {"year": year_from_date_text("obs_date"), "fx_rate": F.expr(_OWN_QUOTE)}
+    return days.withColumns(columns).drop("quotes")
+
+
+def _from_body(result: str) -> str:
+    """`result`, given the body's `verdict` and its map of `days`, with null for a malformed one."""
+    return let(
+        result,
+        typed=f"if(status = {STATUS_OK}, {parse_object('body', BODY_SHAPE)}, NULL)",
+        loose=f"if(status = {STATUS_OK} AND typed IS NULL, {parse_variant('body')}, NULL)",
+        days=f"coalesce(typed.rates, {_SALVAGED_RATES})",
+        verdict=_VERDICT,
     )

@@ -1,77 +1,60 @@
 """Answers of the indicator service: `[{"page": 1}, [{"date": "2023", "value": 2.4}, ...]]`."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from macropanel.functions import bind
-from macropanel.functions.dates import period_to_year
-from macropanel.functions.strict_json import is_missing, is_number, parse_variant
+from macropanel.functions.strict_json import is_missing, is_number, let, parse_variant
 from macropanel.sources.schemas import STATUS_OK
 
 # The envelope mixes an object and a list, so only its second element has a declared shape.
-ITEMS_PATH = "$[1]"
-ITEMS_SHAPE = "array<struct<date: string, value: variant>>"
+LIST_PATH = "$[1]"
+LIST_SHAPE = "array<struct<date: string, value: variant>>"
+
+# The listed items that have a value, with null in place of a bad year or value.
+_ITEMS = f"""array_compact(transform(listed, (item, index) -> CASE
+    WHEN NOT {is_missing("item.value")} THEN struct(
+        index + 1 AS item_no,
+        item.date AS period,
+        try_cast(item.date AS int) AS year,
+        if({is_number("item.value")}, try_cast(item.value AS double), NULL) AS value
+    )
+END))"""
+
+_VERDICT = f"""CASE
+    WHEN status IS DISTINCT FROM {STATUS_OK} THEN 'bad_status'
+    WHEN document IS NULL THEN 'bad_json'
+    WHEN listed IS NULL OR exists(listed, item -> item IS NULL) THEN 'no_list'
+    WHEN size(items) = 0 THEN 'no_values'
+    WHEN exists(items, item -> item.year IS NULL) THEN 'bad_year'
+    WHEN exists(items, item -> item.value IS NULL) THEN 'bad_value'
+    ELSE 'accepted'
+END"""
 
 
 def judge_responses(responses: DataFrame) -> DataFrame:
-    """The responses with a `verdict`, and with `n_values` where it is `accepted`.
-
-    The reasons for a rejection are, in order: `bad_status`, `bad_json`, `no_list`, `no_values`,
-    `bad_year` and `bad_value`. Items without a value never cause one.
-    """
-    judged = responses.select("*", F.inline(F.array(_judged_body())))
-    n_values = F.when(F.col("verdict") == "accepted", F.size("items"))
-    return judged.withColumn("n_values", n_values).drop("body", "items")
+    """The responses with a `verdict`, and with `n_values` where it is `accepted`."""
+    summary = _from_body(
+        "struct(verdict AS verdict, if(verdict = 'accepted', size(items), NULL) AS n_values)"
+    )
+    return responses.selectExpr("* EXCEPT (body)", f"inline(array({summary}))")
 
 
-def response_values(responses: DataFrame) -> DataFrame:
+def response_values(responses: DataFrame, keep_rejected: bool = False) -> DataFrame:
     """One row per accepted response and item with a value: `item_no`, `period`, `year`, `value`.
 
-    `item_no` is the item's place in the list from 1, counting items without a value too.
-    """
-    items = bind(_judged_body(), lambda body: F.when(body["verdict"] == "accepted", body["items"]))
-    return responses.select("*", F.inline(items)).drop("status", "body")
-
-
-def _judged_body() -> Column:
-    """A struct of the response's `verdict` and its `items` that have a value."""
-    status_ok = F.col("status").eqNullSafe(STATUS_OK)
-
-    def judge(document: Column) -> Column:
-        listed = F.try_variant_get(document, ITEMS_PATH, ITEMS_SHAPE)
-        return bind(
-            bind(listed, _items_with_values),
-            lambda items: F.struct(
-                F.when(~status_ok, "bad_status")
-                .when(document.isNull(), "bad_json")
-                .when(items.isNull(), "no_list")
-                .when(F.size(items) == 0, "no_values")
-                .when(F.exists(items, lambda item: item["year"].isNull()), "bad_year")
-                .when(F.exists(items, lambda item: item["value"].isNull()), "bad_value")
-                .otherwise("accepted")
-                .alias("verdict"),
-                items.alias("items"),
-            ),
-        )
-
-    return bind(F.when(status_ok, parse_variant(F.col("body"))), judge)
-
-
-def _items_with_values(listed: Column) -> Column:
-    """The typed items that have a value, with null for a bad year or value.
-
-    The whole result is null unless `listed` is a list of objects.
+    `item_no` is the item's place in the list from 1. Items without a value count towards it, but
+    give no row and never cause a rejection. With `keep_rejected`, a rejection gives a null row.
     """
-
-    def typed(item: Column, index: Column) -> Column:
-        value = item["value"]
-        fields = F.struct(
-            (index + 1).alias("item_no"),
-            item["date"].alias("period"),
-            period_to_year(item["date"]).alias("year"),
-            F.when(is_number(value), value.try_cast("double")).alias("value"),
-        )
-        return F.when(~is_missing(value), fields)
-
-    all_objects = F.forall(listed, lambda item: item.isNotNull())
-    return F.when(all_objects, F.filter(F.transform(listed, typed), lambda item: item.isNotNull()))
+    accepted = _from_body("if(verdict = 'accepted', items, NULL)")
+    each_item = f"{'inline_outer' if keep_rejected else 'inline'}({accepted})"
+    return responses.selectExpr("* EXCEPT (status, body)", each_item)
+
+
+def _from_body(result: str) -> str:
+    """`result`, given the body's `verdict` and its `items`."""
+    return let(
+        result,
+        document=f"if(status = {STATUS_OK}, {parse_variant('body')}, NULL)",
+        listed=f"try_variant_get(document, '{LIST_PATH}', '{LIST_SHAPE}')",
+        items=_ITEMS,
+        verdict=_VERDICT,
+    )

@@ -1,6 +1,6 @@
 """Parquet tables that change all at once or not at all.
 
-Plain Parquet has no upsert, and overwriting a folder destroys it before the new rows exist. So every
+Plain Parquet has no upsert, and overwriting a folder destroys it before the new rows exist. Every
 write goes to a new folder, and a numbered manifest, created last, says which folders make up each
 table. A job that stops midway leaves the last manifest in force. Nothing is ever overwritten or
 removed, and a store has one writer at a time.
@@ -11,6 +11,7 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,23 +25,29 @@ from macropanel.sources.tables import Table
 MAX_CHANGE_FOLDERS = 16
 
 
-class Snapshot:
-    """The tables of a store at one version.
+@dataclass
+class Layout:
+    """A table's folders: its `rows`, and, oldest first, the `changes` that override them by key."""
+
+    rows: list[str] = field(default_factory=list)
+    changes: list[str] = field(default_factory=list)
 
-    The manifest gives each table its `rows` folders and, oldest first, the `changes` folders that
-    override them key by key.
-    """
+
+class Snapshot:
+    """The tables of a store at one version."""
 
     def __init__(self, store: "Store", version: int, manifest: dict):
         self.spark = store.spark
         self.version = version
         self.batch_id: int | None = manifest["batch_id"]
         self._root = store.path
-        self._tables: dict[str, dict[str, list[str]]] = manifest["tables"]
+        self._layouts = {name: Layout(**entry) for name, entry in manifest["tables"].items()}
 
     def has(self, table: Table) -> bool:
-        """Whether the table exists, with or without rows."""
-        return bool(self._entry(table)["rows"])
+        """Whether the table exists. A plain `NAME.parquet` in the store's folder counts too."""
+        if table.name not in self._layouts and files.exists(self.spark, table.path_in(self._root)):
+            self._layouts[table.name] = Layout(rows=[table.file_name])
+        return table.name in self._layouts
 
     def require(self, *tables: Table) -> None:
         """Raises `FileNotFoundError` for absent tables, which would otherwise read as empty."""
@@ -48,35 +55,34 @@ class Snapshot:
         if missing:
             raise FileNotFoundError(f"{self._root} has no table {', '.join(missing)}")
 
-    def folders(self, table: Table, kind: str = "rows") -> list[str]:
-        """The full paths of the table's `rows` or `changes` folders."""
-        listed = self._entry(table)[kind]
-        return [folder if ":/" in folder else f"{self._root}/{folder}" for folder in listed]
+    def folders(self, table: Table) -> Layout:
+        """The table's folders as full paths."""
+
+        def resolved(folders: list[str]) -> list[str]:
+            return [folder if ":/" in folder else f"{self._root}/{folder}" for folder in folders]
+
+        layout = self._layouts[table.name] if self.has(table) else Layout()
+        return Layout(resolved(layout.rows), resolved(layout.changes))
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it does not exist."""
-        if not self.has(table):
+        folders = self.folders(table)
+        if not folders.rows:
             return table.empty(self.spark)
-        rows = self.spark.read.schema(table.ddl).parquet(*self.folders(table))
-        reader = self.spark.read.schema(f"{table.ddl}, _deleted boolean")
-        layers = [
-            reader.parquet(folder).withColumn("_layer", F.lit(layer))
-            for layer, folder in enumerate(self.folders(table, "changes"))
-        ]
-        if not layers:
+        rows = self.spark.read.schema(table.ddl).parquet(*folders.rows)
+        if not folders.changes:
             return rows
+        layers = (
+            self._read_change(table, folder).withColumn("_layer", F.lit(layer))
+            for layer, folder in enumerate(folders.changes)
+        )
         changes = reduce(DataFrame.unionByName, layers)
-        standing = latest(changes, table.key, ["_layer"]).where(F.col("_deleted").isNull())
+        standing = latest(changes, table.key, ["_layer", "_present"]).where("_present")
         untouched = rows.join(changes, list(table.key), "left_anti")
         return table.conform(untouched).unionByName(table.conform(standing))
 
-    def _entry(self, table: Table) -> dict[str, list[str]]:
-        """The table's manifest entry. A plain `NAME.parquet` in the store's folder counts too."""
-        if table.name not in self._tables:
-            plain = table.path_in(self._root)
-            found = [plain.rpartition("/")[2]] if files.exists(self.spark, plain) else []
-            self._tables[table.name] = {"rows": found, "changes": []}
-        return self._tables[table.name]
+    def _read_change(self, table: Table, folder: str) -> DataFrame:
+        return self.spark.read.schema(f"{table.ddl}, _present boolean").parquet(folder)
 
 
 class Transaction(Snapshot):
@@ -88,17 +94,22 @@ class Transaction(Snapshot):
 
     def manifest(self) -> dict:
         """What a commit records."""
-        tables = {name: entry for name, entry in self._tables.items() if entry["rows"]}
+        tables = {name: asdict(layout) for name, layout in self._layouts.items()}
         return {"batch_id": self.batch_id, "tables": tables}
 
     def mark_batch(self, batch_id: int) -> None:
         """Records the micro-batch of a stream that this transaction applies."""
         self.batch_id, self.changed = batch_id, True
 
+    def create(self, table: Table) -> None:
+        """Starts the table as an empty Parquet file. Reads skip it, so joins with it vanish."""
+        self.replace(table, table.empty(self.spark))
+        self._layouts[table.name] = Layout()
+
     def start_over(self, table: Table) -> str:
         """Makes a new, still unwritten folder the table's only one and returns its path."""
-        self._tables[table.name] = {"rows": [], "changes": []}
-        return self._add_folder(table, "rows")
+        self._layouts[table.name] = Layout()
+        return self._add_folder(table)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Makes `rows` the whole table."""
@@ -106,40 +117,41 @@ class Transaction(Snapshot):
 
     def clone(self, table: Table, source: Snapshot) -> None:
         """Makes the table a copy of the one in `source` that shares its files until it changes."""
-        self._tables[table.name] = {
-            kind: source.folders(table, kind) for kind in ("rows", "changes")
-        }
-        self.changed = True
+        self._layouts[table.name], self.changed = source.folders(table), True
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Adds `rows` without reading or rewriting the stored ones."""
-        table.conform(rows).write.parquet(self._add_folder(table, "rows"))
+        table.conform(rows).write.parquet(self._add_folder(table))
 
-    def upsert(self, table: Table, rows: DataFrame, deleted: DataFrame | None = None) -> DataFrame:
-        """Inserts or replaces `rows`, one per key, and removes the other keys in `deleted`.
+    def upsert(
+        self, table: Table, rows: DataFrame, replacing: DataFrame | None = None
+    ) -> DataFrame:
+        """Removes the keys in `replacing`, then inserts or replaces `rows`, which have one per key.
 
         Only the change is written. Returns `rows` as stored, which is cheap to use again.
         """
-        change = table.conform(rows).withColumn("_deleted", F.lit(None).cast("boolean"))
-        existed = self.has(table)
-        if existed and deleted is not None:
-            removals = deleted.select(*table.key, F.lit(True).alias("_deleted"))
+        change = table.conform(rows).withColumn("_present", F.lit(True))
+        overrides = bool(self.folders(table).rows)
+        if overrides and replacing is not None:
+            removals = replacing.select(*table.key, F.lit(False).alias("_present"))
             change = change.unionByName(removals, allowMissingColumns=True)
-        folder = self._add_folder(table, "changes" if existed else "rows")
+        folder = self._add_folder(table, overrides)
         change.write.parquet(folder)
-        if len(self.folders(table, "changes")) >= MAX_CHANGE_FOLDERS:
+        if len(self.folders(table).changes) >= MAX_CHANGE_FOLDERS:
             self.compact(table)
-        stored = self.spark.read.schema(change.schema).parquet(folder)
-        return stored.where(F.col("_deleted").isNull()).drop("_deleted")
+        return self._read_change(table, folder).where("_present").drop("_present")
 
     def compact(self, table: Table) -> None:
-        """Rewrites the table as one folder, sorted by key so that reads of a key range skip files."""
+        """Rewrites the table as one folder, sorted so that reads of a key range skip files."""
         rows = self.read(table)
         self.replace(table, rows.orderBy(*table.key) if table.key else rows)
 
-    def _add_folder(self, table: Table, kind: str) -> str:
+    def _add_folder(self, table: Table, overrides: bool = False) -> str:
+        if not self.has(table):
+            self._layouts[table.name] = Layout()
+        layout = self._layouts[table.name]
         folder = f"{table.name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
-        self._entry(table)[kind].append(folder)
+        (layout.changes if overrides else layout.rows).append(folder)
         self.changed = True
         return f"{self._root}/{folder}"
 

@@ -4,7 +4,6 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -19,9 +18,13 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
+    @property
+    def file_name(self) -> str:
+        """The name of the table as plain Parquet, be it one file or a folder of them."""
+        return f"{self.name}.parquet"
+
     def path_in(self, folder: str) -> str:
-        """Where the table lies in a folder of tables, as one Parquet file or a folder of them."""
-        return f"{folder}/{self.name}.parquet"
+        return f"{folder}/{self.file_name}"
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Exactly the table's columns of `rows`, in order and with the declared types."""
@@ -31,5 +34,5 @@ class Table:
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """The table without rows. The optimiser removes joins and unions with it."""
-        nulls = [F.lit(None).cast(kind).alias(name) for name, kind in self.columns.items()]
-        return spark.range(1).select(nulls).where(F.lit(False))
+        nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.columns.items())
+        return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")

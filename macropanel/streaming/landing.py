@@ -48,7 +48,7 @@ def _ingest_feed(transaction: Transaction, lines: DataFrame, feed: str) -> DataF
     """Stores the feed's new responses and returns its damaged lines."""
     table = RESPONSE_TABLES[feed]
     own = lines.where((F.col("feed") == feed) & (F.trim("line") != ""))
-    parsed = own.select("*", F.inline(F.array(parse_object(F.col("line"), table.ddl))))
+    parsed = own.selectExpr("*", f"inline(array({parse_object('line', table.ddl)}))")
     damaged = has_null([name for name in table.columns if name not in _OPTIONAL_FIELDS])
 
     intact = without_repeats(table.conform(parsed.where(~damaged)), table.key)

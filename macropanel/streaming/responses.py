@@ -34,7 +34,12 @@ FX_SERIES = Table(
 )
 INDICATOR_SERIES = Table(
     "indicator_series",
-    {"wb_code": "string", "indicator": "string", **_RESPONSE_COLUMNS, "figures": "map<int, double>"},
+    {
+        "wb_code": "string",
+        "indicator": "string",
+        **_RESPONSE_COLUMNS,
+        "figures": "map<int, double>",
+    },
     key=series.INDICATOR_SERIES_KEY,
 )
 
@@ -66,7 +71,9 @@ def maintain_feed_health(
             F.sum("body_bytes").alias("body_bytes"),
         )
     )
-    run_stream(counts, store, lambda transaction, days: transaction.upsert(FEED_HEALTH, days), every)
+    run_stream(
+        counts, store, lambda transaction, days: transaction.upsert(FEED_HEALTH, days), every
+    )
 
 
 def maintain_warehouse(
@@ -83,49 +90,54 @@ def maintain_warehouse(
     initialise(warehouse, feeds.registry, settings)
 
     def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
-        fx, indicators = split_log(batch)
-        currencies = _record_rates(transaction, fx)
-        codes = _record_indicators(transaction, indicators, feeds.catalogue)
+        currencies, codes = _record_series(transaction, batch, feeds.catalogue)
+        star = Star.of(transaction)
+        entries, stale = feeds.registry, star.facts
+        rates, figures = transaction.read(FX_SERIES), transaction.read(INDICATOR_SERIES)
         # The first batch loads every country, since overrides and fallbacks need no response.
-        entries = feeds.registry
         if transaction.batch_id is not None:
-            entries = _affected_entries(entries, currencies, codes)
-        _revise_facts(transaction, entries, feeds.overrides, settings)
-
-    run_stream(response_log(feeds.fx_responses, feeds.indicator_responses), warehouse, apply_batch, every)
-
-
-def _record_rates(transaction: Transaction, responses: DataFrame) -> DataFrame:
-    arrived = series.latest_fx_responses(responses)
-    newer = newer_than(arrived, transaction.read(FX_SERIES), FX_SERIES.key, RESPONSE_ORDER)
-    return transaction.upsert(FX_SERIES, newer.join(series.feed_rates(newer), "currency_code", "left"))
-
-
-def _record_indicators(transaction: Transaction, responses: DataFrame, catalogue: DataFrame) -> DataFrame:
-    key = list(INDICATOR_SERIES.key)
-    arrived = series.latest_indicator_responses(responses, series.stored_catalogue(catalogue))
-    newer = newer_than(arrived, transaction.read(INDICATOR_SERIES), key, RESPONSE_ORDER)
-    figures = series.indicator_values(newer).groupBy(key).agg(series.by_year("value").alias("figures"))
-    return transaction.upsert(INDICATOR_SERIES, newer.join(figures, key, "left"))
+            entries = materialize(_affected_entries(entries, currencies, codes))
+            rates = _matching(rates, entries, "currency_code")
+            figures = _matching(figures, entries, "wb_code")
+            countries = _matching(star.countries, entries, "country_name")
+            stale = _matching(stale, countries, "country_key")
+
+        rates = series.with_overrides(rates, feeds.overrides)
+        values = figures.select("*", F.explode("figures").alias("year", "value"))
+        attached = panel.attach_series(entries, rates, series.pack_indicators(values), settings)
+        fresh = incoming_facts(panel.align_years(attached), star, ["ordinal"])
+        transaction.upsert(FACTS, fresh, replacing=stale)
+
+    log = response_log(feeds.fx_responses, feeds.indicator_responses)
+    run_stream(log, warehouse, apply_batch, every)
+
+
+def _record_series(
+    transaction: Transaction, log: DataFrame, catalogue: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Stores and returns the rate and the indicator series that got a newer response."""
+
+    def newer(arrived: DataFrame, table: Table) -> DataFrame:
+        return newer_than(arrived, transaction.read(table), table.key, RESPONSE_ORDER)
+
+    fx, indicators = split_log(log)
+    fx = newer(series.latest_fx_responses(fx), FX_SERIES)
+    indicators = series.latest_indicator_responses(indicators, series.stored_catalogue(catalogue))
+    indicators = newer(indicators, INDICATOR_SERIES)
+    return (
+        transaction.upsert(FX_SERIES, series.response_rates(fx)),
+        transaction.upsert(INDICATOR_SERIES, series.response_figures(indicators)),
+    )
 
 
 def _affected_entries(registry: DataFrame, currencies: DataFrame, codes: DataFrame) -> DataFrame:
-    """The entries that use a revised series, and those that share a name, and so facts, with them."""
-    by_currency = registry.join(currencies, "currency_code", "left_semi").select("country_name")
-    by_code = registry.join(codes, "wb_code", "left_semi").select("country_name")
-    return registry.join(by_currency.union(by_code).distinct(), "country_name", "left_semi")
+    """The entries that use a revised series, and those that share their name and so their facts."""
+    users = _matching(registry, currencies, "currency_code").unionByName(
+        _matching(registry, codes, "wb_code")
+    )
+    return _matching(registry, users, "country_name")
 
 
-def _revise_facts(
-    transaction: Transaction, entries: DataFrame, overrides: DataFrame, settings: LoadSettings
-) -> None:
-    rates = series.with_overrides(transaction.read(FX_SERIES).dropna(subset="rates"), overrides)
-    figures = transaction.read(INDICATOR_SERIES).select("*", F.explode("figures").alias("year", "value"))
-    figures = figures.join(entries.select("wb_code").distinct(), "wb_code", "left_semi")
-    staged = panel.align_years(panel.attach_series(entries, rates, series.pack_indicators(figures), settings))
-
-    star = Star.of(transaction)
-    fresh = materialize(FACTS.conform(incoming_facts(staged, star, ["ordinal"])))
-    keys = star.countries.join(entries.select("country_name").distinct(), "country_name", "left_semi")
-    stored = star.facts.join(keys, "country_key", "left_semi")
-    transaction.upsert(FACTS, fresh, deleted=stored.join(fresh, list(FACTS.key), "left_anti"))
+def _matching(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` occurs in `others`."""
+    return rows.join(others, key, "left_semi")

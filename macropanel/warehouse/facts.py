@@ -29,15 +29,19 @@ def without_nan(staged: DataFrame) -> DataFrame:
 
 def resolve_keys(rows: DataFrame, star: Star, how: str = "inner") -> DataFrame:
     """Adds `country_key` and `time_key` to rows that are already reduced to a few per name."""
-    return rows.join(star.years, "year", how).join(keys_by_name(star.countries), "country_name", how)
+    return rows.join(star.years, "year", how).join(
+        keys_by_name(star.countries), "country_name", how
+    )
 
 
 def as_facts(winners: DataFrame, star: Star) -> DataFrame:
-    """Staged rows, one per name and year, under the facts' keys and names. Unmapped ones drop out."""
+    """Staged rows, one per name and year, as facts. Those without both keys drop out."""
     return resolve_keys(without_nan(winners), star).withColumnsRenamed(_STORED_NAMES)
 
 
-def incoming_facts(staged: DataFrame, star: Star, order: Sequence[str] = STAGING_ORDER) -> DataFrame:
+def incoming_facts(
+    staged: DataFrame, star: Star, order: Sequence[str] = STAGING_ORDER
+) -> DataFrame:
     """One fact per key pair, from the staged row that comes last by `order`."""
     needed = with_year(staged).select(*STAGED_KEY, *order, *STAGED_MEASURES)
     return as_facts(latest(needed, STAGED_KEY, order), star)

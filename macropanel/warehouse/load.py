@@ -1,4 +1,4 @@
-"""Operations that write the warehouse. Each can be repeated, also after a stop, to the same effect."""
+"""Operations that write the warehouse. Each can safely be repeated, also after a stop."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,10 +39,12 @@ def initialise(
             stored = transaction.read(DIM_TIME)
             lacking = dimensions.build_years(spark, settings).join(stored, "year", "left_anti")
             _write_checked(transaction, DIM_TIME, stored.unionByName(lacking))
-            _write_checked(transaction, DIM_COUNTRIES, dimensions.build_countries(registry, settings))
+            _write_checked(
+                transaction, DIM_COUNTRIES, dimensions.build_countries(registry, settings)
+            )
         for table in STAR_TABLES:
             if not transaction.has(table):
-                transaction.replace(table, table.empty(spark))
+                transaction.create(table)
 
 
 def load(warehouse: Store, feeds: panel.Feeds, settings: LoadSettings = DEFAULT_SETTINGS) -> None:
@@ -66,7 +68,7 @@ def merge_staged(warehouse: Store, staged: DataFrame) -> None:
 
 
 def quarantine_unmapped(target: Store, staged: DataFrame, star: Star) -> DataFrame:
-    """Stores the staged rows that a load would skip, whole and with the reason, and returns them."""
+    """Stores and returns the staged rows that a load would skip, whole and with the reason."""
     rejected = facts.classify_rows(staged, star).where(F.col("reason").isNotNull())
     return target.publish(QUARANTINE, rejected)
 

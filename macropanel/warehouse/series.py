@@ -4,6 +4,8 @@ Between steps a series travels packed, as one row with a map from year to value.
 countries then moves one row per country, and aligning three series needs no further shuffle.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,28 +40,25 @@ def latest_fx_responses(responses: DataFrame) -> DataFrame:
     return latest(responses, FX_SERIES_KEY, RESPONSE_ORDER)
 
 
-def feed_rates(responses: DataFrame) -> DataFrame:
-    """Packed yearly mean rates from one response per currency; a rejected one gives no row."""
-    quotes = fx_service.response_quotes(responses)
-    return pack_rates(quotes.groupBy("currency_code", "year").agg(F.avg("fx_rate").alias("fx_rate")))
+def response_rates(responses: DataFrame) -> DataFrame:
+    """Each rate response with its packed yearly means as `rates`, null if it is rejected."""
+    quotes = fx_service.response_quotes(responses, keep_rejected=True)
+    return _per_response(quotes, FX_SERIES_KEY, nan_to_null(F.avg("fx_rate")), "rates")
 
 
 def last_good_rates(responses: DataFrame) -> DataFrame:
-    """Packed yearly mean rates from each currency's latest response that was accepted.
+    """Packed rates from each currency's latest response that was accepted.
 
     All responses are parsed where they are read, and only their yearly means are shuffled.
     """
-    response = ["currency_code", *RESPONSE_ORDER]
-    quotes = fx_service.response_quotes(responses)
-    means = quotes.groupBy(*response, "year").agg(F.avg("fx_rate").alias("fx_rate"))
-    packed = means.groupBy(response).agg(by_year(nan_to_null("fx_rate")).alias("rates"))
-    return latest(packed, FX_SERIES_KEY, RESPONSE_ORDER)
+    return latest(response_rates(responses).dropna(subset="rates"), FX_SERIES_KEY, RESPONSE_ORDER)
 
 
 def with_overrides(feed: DataFrame, overrides: DataFrame) -> DataFrame:
     """Packed rates with an `fx_source`. Any override replaces a currency's whole series."""
     manual = pack_rates(overrides).withColumnRenamed("rates", "manual")
-    return feed.join(manual, "currency_code", "full").select(
+    usable = feed.dropna(subset="rates")
+    return usable.join(manual, "currency_code", "full").select(
         "currency_code",
         F.coalesce("manual", "rates").alias("rates"),
         F.when(F.col("manual").isNotNull(), "override").otherwise("feed").alias("fx_source"),
@@ -71,13 +70,16 @@ def with_fallback(rows: DataFrame, settings: LoadSettings = DEFAULT_SETTINGS) ->
     years = F.sequence(F.lit(settings.first_year), F.lit(settings.last_year))
     flat = F.map_from_arrays(years, F.array_repeat(F.lit(settings.fallback_rate), F.size(years)))
     return rows.withColumns(
-        {"rates": F.coalesce("rates", flat), "fx_source": F.coalesce("fx_source", F.lit("fallback"))}
+        {
+            "rates": F.coalesce("rates", flat),
+            "fx_source": F.coalesce("fx_source", F.lit("fallback")),
+        }
     )
 
 
 def extract_rates(responses: DataFrame, overrides: DataFrame) -> DataFrame:
     """Packed rates of every currency that has overrides or a usable latest response."""
-    return with_overrides(feed_rates(latest_fx_responses(responses)), overrides)
+    return with_overrides(response_rates(latest_fx_responses(responses)), overrides)
 
 
 def registry_rates(
@@ -94,10 +96,15 @@ def latest_indicator_responses(responses: DataFrame, catalogue: DataFrame) -> Da
 
 
 def indicator_values(responses: DataFrame) -> DataFrame:
-    """One row per series and year from one response per series; a repeated year's last item wins."""
+    """One row per series and year with its `value`, from one response per series."""
     items = indicator_service.response_values(responses)
-    last_value = F.max_by("value", "item_no").alias("value")
-    return items.groupBy(*INDICATOR_SERIES_KEY, "year").agg(last_value)
+    return items.groupBy(*INDICATOR_SERIES_KEY, "year").agg(_last_listed().alias("value"))
+
+
+def response_figures(responses: DataFrame) -> DataFrame:
+    """Each indicator response with its packed values as `figures`, null if it is rejected."""
+    items = indicator_service.response_values(responses, keep_rejected=True)
+    return _per_response(items, INDICATOR_SERIES_KEY, _last_listed(), "figures")
 
 
 def stored_catalogue(catalogue: DataFrame) -> DataFrame:
@@ -115,3 +122,15 @@ def extract_indicators(responses: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Packed growth and inflation of every `wb_code` that has a usable latest response."""
     newest = latest_indicator_responses(responses, stored_catalogue(catalogue))
     return pack_indicators(indicator_values(newest))
+
+
+def _last_listed() -> Column:
+    """Of several items for one year, the last in the list wins."""
+    return F.max_by("value", "item_no")
+
+
+def _per_response(rows: DataFrame, key: Sequence[str], yearly: Column, name: str) -> DataFrame:
+    response = [*key, *RESPONSE_ORDER]
+    years = rows.groupBy(*response, "year").agg(yearly.alias("yearly"))
+    packed = F.when(F.count("year") > 0, by_year("yearly", only=F.col("year").isNotNull()))
+    return years.groupBy(response).agg(packed.alias(name))

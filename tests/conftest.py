@@ -21,8 +21,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.retainedExecutions": "10",
             "spark.log.level": "ERROR",
-            # Tests run thousands of tiny plans once each, which the optimising compiler only slows.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.buffer.pageSize": "1m",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.driver.memory": "4g",
         },
     )
@@ -57,7 +57,7 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def as_at_scale(spark: SparkSession) -> Iterator[None]:
-    """Makes small tables take the routes of large ones: crowded groups, several tasks, no broadcast."""
+    """Sends small tables the way of large ones: crowded groups, several tasks, no broadcast."""
     settings = {
         GROUP_LIMIT_SETTING: "4",
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -1,4 +1,4 @@
-"""Small input tables full of awkward rows. All of it, broken bodies included, is made up for tests."""
+"""Small input tables of awkward rows. All, broken bodies included, are made up for the tests."""
 
 import json
 import math
@@ -10,11 +10,11 @@ NAMES = [
     "aldora",
     "Aldora ",
     'Bel, "the" Isles',
-    "Cléra",
-    "Cléra",
+    "Cl\u00e9ra",
+    "Cle\u0301ra",
     "Dov.`ia\\",
     "Two\r\nLines",
-    "Ａyle",
+    "\uff21yle",
     "\U0001d4b1arn",
     "",
 ]
@@ -48,7 +48,8 @@ def odd_rows(seed: int = 7) -> dict[str, list[tuple]]:
         """With ids unrelated to time, some rows twice, one row very often, and in no order."""
         ids = dice.sample(range(-50, 10 * len(rows)), len(rows))
         numbered = [(row_id, *row) for row_id, row in zip(ids, rows)]
-        repeated = numbered + dice.sample(numbered, len(rows) // 10) + numbered[:1] * (len(rows) // 3)
+        repeated = numbered + dice.sample(numbered, len(rows) // 10)
+        repeated += numbered[:1] * (len(rows) // 3)
         return dice.sample(repeated, len(repeated))
 
     country_keys = dice.sample(range(500, 600), 22)
@@ -56,7 +57,13 @@ def odd_rows(seed: int = 7) -> dict[str, list[tuple]]:
     currencies = [skewed([code for code in CURRENCIES if code != "NONE"]) for _ in range(45)]
     return {
         "registry": [
-            (ordinal, skewed([*NAMES, "New", "Newer"]), region(), skewed(CURRENCIES), skewed(WB_CODES))
+            (
+                ordinal,
+                skewed([*NAMES, "New", "Newer"]),
+                region(),
+                skewed(CURRENCIES),
+                skewed(WB_CODES),
+            )
             for ordinal in dice.sample(range(-5, 90), 30)
         ],
         "indicators": [(name.upper(), name) for name in INDICATORS],
@@ -65,7 +72,9 @@ def odd_rows(seed: int = 7) -> dict[str, list[tuple]]:
             ("BBB", 2030, math.nan),
             ("UNUSED", 2020, 5.0),
         ],
-        "fx_responses": log([(moment(9), code, status(), _fx_body(dice, code)) for code in currencies]),
+        "fx_responses": log(
+            [(moment(9), code, status(), _fx_body(dice, code)) for code in currencies]
+        ),
         "indicator_responses": log(
             [
                 (
@@ -112,7 +121,13 @@ def odd_rows(seed: int = 7) -> dict[str, list[tuple]]:
         ],
         "dim_time": list(years.items()),
         "fact_macro_indicators": [
-            (key, time_key, number(1 + (year - 2010) / 4, 2 + (year - 2010) / 4), number(), number())
+            (
+                key,
+                time_key,
+                number(1 + (year - 2010) / 4, 2 + (year - 2010) / 4),
+                number(),
+                number(),
+            )
             for key in [*country_keys[2:], 900]
             for time_key, year in [*list(years.items())[1:], (999, 2020)]
             if dice.random() < 0.85
@@ -137,9 +152,11 @@ def _fx_body(dice: random.Random, code: str) -> str | None:
 def _indicator_body(dice: random.Random) -> str | None:
     items = [
         {
-            "country": {"value": 'Aldöra "x"\n'},
+            "country": {"value": 'Ald\u00f6ra "x"\n'},
             "date": str(dice.randrange(2018, 2028)),
-            "value": dice.choice([None, 0, 10**17, *(round(dice.uniform(-5, 9), 2) for _ in "abcd")]),
+            "value": dice.choice(
+                [None, 0, 10**17, *(round(dice.uniform(-5, 9), 2) for _ in "abcd")]
+            ),
         }
         for _ in range(8)
     ]
@@ -152,7 +169,9 @@ def _indicator_body(dice: random.Random) -> str | None:
 
 def _quotes(dice: random.Random) -> list[tuple]:
     rows = []
-    for code, gaps in {"HOT": [0, 1, 7, 8], "AAA": [1, 3, 29, 30], "FLAT": [40], "OVR": [90], "hot": [400]}.items():
+    for code, gaps in {
+        "HOT": [0, 1, 7, 8], "AAA": [1, 3, 29, 30], "FLAT": [40], "OVR": [90], "hot": [400]
+    }.items():
         day, rate = date(2019, 12, 31), 2.0
         while day.year < 2027:
             rate *= 1.0 if code in ("FLAT", "OVR") else math.exp(dice.gauss(0, 0.03))
@@ -163,8 +182,12 @@ def _quotes(dice: random.Random) -> list[tuple]:
                     + ["04-03-2021", "2021/03/04", "0000-01-01"]
                 )
             if dice.random() < 0.06:
-                value = dice.choice([None, math.nan, math.inf, 0.0, -value, value * 10 ** (code == "HOT")])
+                value = dice.choice(
+                    [None, math.nan, math.inf, 0.0, -value, value * 10 ** (code == "HOT")]
+                )
             published = datetime.combine(day, datetime.min.time())
-            rows.append((published + timedelta(days=dice.choice([0, 0, 0, 30, 31])), code, text, value))
+            rows.append(
+                (published + timedelta(days=dice.choice([0, 0, 0, 30, 31])), code, text, value)
+            )
             day += timedelta(days=dice.choice(gaps))
     return rows

@@ -78,7 +78,9 @@ def stop_at_commit(number: int, published: bool = False) -> Iterator[None]:
 
 def arrow_rows(table: Table, rows: Iterable[tuple]) -> pa.Table:
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in table.columns.items()})
-    return pa.Table.from_pylist([dict(zip(table.columns, row, strict=True)) for row in rows], schema)
+    return pa.Table.from_pylist(
+        [dict(zip(table.columns, row, strict=True)) for row in rows], schema
+    )
 
 
 def frame(spark: SparkSession, table: Table, rows: Iterable[tuple]) -> DataFrame:

@@ -17,7 +17,8 @@ def test_options_take_the_types_of_the_job_arguments():
     parse = cli.build_parser().parse_args
     assert parse(["kpi_snapshot", "in", "--year", "2021"]).year == 2021
     assert parse(["wide_matrix", "in", "--countries", "A", "B c"]).countries == ["A", "B c"]
-    assert parse(["indicator_panel_as_of", "in", "--cut-off", "2024-02-03"]).cut_off == datetime(2024, 2, 3)
+    as_of = parse(["indicator_panel_as_of", "in", "--cut-off", "2024-02-03"])
+    assert as_of.cut_off == datetime(2024, 2, 3)
 
 
 def test_a_first_warehouse_from_the_starter_tables(spark, tmp_path, capsys):
@@ -26,9 +27,13 @@ def test_a_first_warehouse_from_the_starter_tables(spark, tmp_path, capsys):
     growth = [{"page": 1}, [{"date": "2024", "value": 4.5}]]
     answers = {
         "fx": {"currency_code": "EUR", "body": json.dumps({"rates": rates})},
-        "indicator": {"wb_code": "KEN", "indicator_code": "NY.GDP.MKTP.KD.ZG", "body": json.dumps(growth)},
+        "indicator": {
+            "wb_code": "KEN", "indicator_code": "NY.GDP.MKTP.KD.ZG", "body": json.dumps(growth)
+        },
     }
-    landed, tables, warehouse, cards = (tmp_path / name for name in ("landed", "in", "out", "cards"))
+    landed, tables, warehouse, cards = (
+        tmp_path / name for name in ("landed", "in", "out", "cards")
+    )
     for feed, answer in answers.items():
         (landed / feed).mkdir(parents=True)
         request = {"response_id": 1, "fetched_at": "2026-11-02T08:00:00", "status": 200}

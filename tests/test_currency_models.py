@@ -33,7 +33,8 @@ def daily_of(spark, **log_moves: np.ndarray):
 
 
 def test_move_quantiles_keep_their_rank_error(spark, folder):
-    moves = sql_frame(folder, "daily_moves").dropna(subset="change_pct").groupby("year")["change_pct"]
+    days = sql_frame(folder, "daily_moves").dropna(subset="change_pct")
+    moves = days.groupby("year")["change_pct"]
     found = tuples(currencies.approx_fx_move_quantiles(spark, folder))
     assert [row[:2] for row in found] == [(y, p) for y in moves.groups for p in (1, 5, 50, 95, 99)]
     for year, percentile, n_moves, estimate in found:
@@ -50,7 +51,8 @@ def test_feed_coverage_is_close_to_the_exact_counts(spark, folder):
         SELECT period, count(*), count(DISTINCT currency_code),
                count(DISTINCT (currency_code, obs_date)) FILTER (obs_date IS NOT NULL)
         FROM (
-          SELECT *, unnest([strftime(published_at, '%Y-%m'), year(published_at)::TEXT, 'all']) AS period
+          SELECT *, strftime(published_at, '%Y-%m') AS month,
+                 unnest([month, left(month, 4), 'all']) AS period
           FROM fx_daily
         )
         GROUP BY period ORDER BY period
@@ -73,7 +75,9 @@ def garch_by_loop(moves: np.ndarray, alpha: np.ndarray, beta: np.ndarray):
 
 def test_the_garch_fit_is_at_least_the_best_of_a_grid(spark, folder):
     moves = sql_frame(folder, "daily_moves").dropna(subset="log_move").sort_values("rate_date")
-    series = {code: 100 * rows["log_move"].to_numpy() for code, rows in moves.groupby("currency_code")}
+    series = {
+        code: 100 * rows["log_move"].to_numpy() for code, rows in moves.groupby("currency_code")
+    }
     grid = [(alpha / 20, beta / 20) for alpha in range(20) for beta in range(20 - alpha)]
 
     fits = currencies.fx_volatility_model(spark, folder).collect()
@@ -81,8 +85,12 @@ def test_the_garch_fit_is_at_least_the_best_of_a_grid(spark, folder):
     for code, n_moves, mean_square, alpha, beta, likelihood, next_volatility in fits:
         likelihoods, forecasts = garch_by_loop(series[code], *np.array([(alpha, beta), *grid]).T)
         assert min(alpha, beta) >= 0 and alpha + beta < 1
-        assert (n_moves, mean_square) == pytest.approx((len(series[code]), np.mean(series[code] ** 2)))
-        assert (likelihood, next_volatility) == pytest.approx((likelihoods[0], forecasts[0]), rel=1e-9)
+        assert (n_moves, mean_square) == pytest.approx(
+            (len(series[code]), np.mean(series[code] ** 2))
+        )
+        assert (likelihood, next_volatility) == pytest.approx(
+            (likelihoods[0], forecasts[0]), rel=1e-9
+        )
         assert likelihood >= likelihoods.max() - 1e-6
 
 
@@ -108,10 +116,14 @@ def test_depreciation_risk_is_complete_and_blind_to_the_target_year(spark, folde
     assert_same_rows(plain.drop("depreciated"), blind.drop("depreciated"))
     assert plain["probability"].to_pandas().between(0, 1).all()
 
-    means = sql_frame(folder, "yearly_rates").pivot(index="currency_code", columns="year", values="mean_rate")
+    means = sql_frame(folder, "yearly_rates").pivot(
+        index="currency_code", columns="year", values="mean_rate"
+    )
     ratios = (means[2025] / means[2024])[means[2024].notna()].round(9)
     expected = {code: None if pd.isna(ratio) else ratio > 1.1 for code, ratio in ratios.items()}
-    assert dict(zip(plain["currency_code"].to_pylist(), plain["depreciated"].to_pylist())) == expected
+    assert dict(
+        zip(plain["currency_code"].to_pylist(), plain["depreciated"].to_pylist())
+    ) == expected
 
 
 def test_planted_regime_breaks_are_found_and_no_others(spark):

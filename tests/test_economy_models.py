@@ -30,13 +30,16 @@ def rmse(errors: pd.Series) -> float:
 
 def test_the_trend_solves_the_smoothing_problem_on_each_run(spark, folder):
     found = economies.gdp_trend_cycle(spark, folder).toPandas().sort_values(["country_key", "year"])
-    known = sql_frame(folder, "star").dropna(subset="gdp_growth_pct").sort_values(["country_key", "year"])
+    known = sql_frame(folder, "star").dropna(subset="gdp_growth_pct")
+    known = known.sort_values(["country_key", "year"])
     runs = known.groupby(["country_key", known["year"] - np.arange(len(known))])["year"]
     known = known.assign(run_start=runs.transform("min"))[runs.transform("size") >= 5]
     columns = ["country_key", "year", "run_start", "gdp_growth_pct"]
     assert found[columns].to_numpy().tolist() == known[columns].to_numpy().tolist()
 
-    np.testing.assert_allclose(found["trend_pct"] + found["cycle_pct"], found["gdp_growth_pct"], atol=1e-9)
+    np.testing.assert_allclose(
+        found["trend_pct"] + found["cycle_pct"], found["gdp_growth_pct"], atol=1e-9
+    )
     for _, run in found.groupby(["country_key", "run_start"]):
         gradient = 6.25 * np.convolve(np.diff(run["trend_pct"], 2), [1, -2, 1])
         np.testing.assert_allclose(run["cycle_pct"], gradient, atol=1e-9)
@@ -53,12 +56,16 @@ def test_residuals_sum_to_the_effect_of_their_country_and_year(spark, folder):
 
 
 def test_passthrough_is_least_squares_per_region(spark, folder):
-    rows = sql_frame(folder, "yearly_changes").dropna(subset=["inflation_rate_pct", "earlier_inflation"])
+    rows = sql_frame(folder, "yearly_changes").dropna(
+        subset=["inflation_rate_pct", "earlier_inflation"]
+    )
     rows = rows.query("-50 < change < 100 and fx_rate != 1 and earlier_rate != 1")
     expected = {}
     for region, group in rows.fillna({"region": "(none)"}).groupby("region"):
         if len(group) >= 20:
-            design = np.column_stack([np.ones(len(group)), group["change"], group["earlier_inflation"]])
+            design = np.column_stack(
+                [np.ones(len(group)), group["change"], group["earlier_inflation"]]
+            )
             solution = np.linalg.lstsq(design, group["inflation_rate_pct"])[0]
             error = rmse(group["inflation_rate_pct"] - design @ solution)
             expected[region] = pytest.approx((len(group), *solution, error), rel=1e-9)
@@ -95,24 +102,29 @@ def test_inflation_forecasts_are_complete_and_blind_to_their_own_year(spark, odd
     )
     assert_same_rows(plain, blind)
     assert np.isfinite(plain["forecast_pct"]).all()
-    assert plain.num_rows == sql_frame(odd_dir, "star").query("year == 2022")["inflation_rate_pct"].count()
+    year_before = sql_frame(odd_dir, "star").query("year == 2022")
+    assert plain.num_rows == year_before["inflation_rate_pct"].count()
 
 
 def test_imputed_growth_beats_the_mean_of_earlier_years(spark, large):
     found = economies.gdp_gap_imputation(spark, large).toPandas()
     mean = sql_frame(large, "current_figures").query("year < 2024")["gdp"].mean()
-    assert rmse(found["actual_gdp"] - found["estimated_gdp"]) < 0.5 * rmse(found["actual_gdp"] - mean)
+    naive = rmse(found["actual_gdp"] - mean)
+    assert rmse(found["actual_gdp"] - found["estimated_gdp"]) < 0.5 * naive
 
 
 def test_imputed_growth_is_complete_and_blind_to_later_growth(spark, odd_dir):
     releases = read_table(spark, odd_dir, INDICATOR_OBS)
     withheld = releases.where((F.col("indicator") != "gdp") | (F.col("year") < 2024))
     plain, blind = (
-        growth.impute_growth(rows, 2024).drop("actual_gdp").toArrow() for rows in (releases, withheld)
+        growth.impute_growth(rows, 2024).drop("actual_gdp").toArrow()
+        for rows in (releases, withheld)
     )
     assert_same_rows(plain, blind)
     assert np.isfinite(plain["estimated_gdp"]).all()
-    others = sql_frame(odd_dir, "releases_with_values").query("year >= 2024 and indicator not in ['gdp', 'GDP']")
+    others = sql_frame(odd_dir, "releases_with_values").query(
+        "year >= 2024 and indicator not in ['gdp', 'GDP']"
+    )
     assert plain.num_rows == len(others.drop_duplicates(["wb_code", "year"]))
 
 
@@ -129,7 +141,8 @@ def test_peers_are_nearly_always_the_true_nearest(spark, large):
 
 
 def test_clusters_rest_on_exact_medians(spark, folder):
-    histories = sql_frame(folder, "yearly_changes").groupby("country_key")[[*MEASURES[1:], "change"]]
+    changes = sql_frame(folder, "yearly_changes")
+    histories = changes.groupby("country_key")[[*MEASURES[1:], "change"]]
     medians = histories.median()[histories.count().min(axis=1) >= 3]
     found = economies.economy_clusters(spark, folder).orderBy("country_key").toPandas()
     assert found["country_key"].tolist() == medians.index.tolist()
@@ -152,7 +165,8 @@ def test_the_outlook_holds_up_on_withheld_years(spark, large):
         scale = np.log if name == "fx_rate" else np.positive
         error, naive = ((scale(actual) - scale(guess))[judged] for guess in (found[name], last))
         assert rmse(error) < rmse(naive), name
-        assert 0.6 < actual.between(found[f"{name}_low"], found[f"{name}_high"])[judged].mean() < 0.92, name
+        covered = actual.between(found[f"{name}_low"], found[f"{name}_high"])
+        assert 0.6 < covered[judged].mean() < 0.92, name
 
 
 def test_the_outlook_gives_every_country_three_years_inside_their_bands(spark, odd_dir):

@@ -22,7 +22,9 @@ def test_fixed_point_agrees_with_printf_on_ties_and_their_neighbours(spark, deci
     ties = [whole + (n + 0.5) / 10**decimals for whole in (0, 2, 999) for n in range(10**decimals)]
     near = [math.nextafter(tie, side) for tie in ties for side in (0, math.inf)]
     wide = [dice.random() * 10.0**power for power in range(-8, 33) for _ in range(20)]
-    values = [sign * x for x in [0.0, 5e-324, 1e23, 1e15 + 0.125, *ties, *near, *wide] for sign in (1, -1)]
+    values = [
+        sign * x for x in [0.0, 5e-324, 1e23, 1e15 + 0.125, *ties, *near, *wide] for sign in (1, -1)
+    ]
     assert evaluate(spark, values, labels.fixed_point("x", decimals)) == [
         f"{value:.{decimals}f}" for value in values
     ]
@@ -93,13 +95,22 @@ def test_years_are_read_leniently_and_dates_strictly(spark):
 
 
 # Made up for the test: texts that Spark's parsers would take for JSON although they are not.
-NOT_JSON = ['{"a":1} x', '{"a":1}{}', '{"a":1}]', '{"a":1}]}', '{"a":1},{"a":2}', "{'a':1}", '{"a":NaN}', " "]
+NOT_JSON = [
+    '{"a":1} x',
+    '{"a":1}{}',
+    '{"a":1}]',
+    '{"a":1}]}',
+    '{"a":1},{"a":2}',
+    "{'a':1}",
+    '{"a":NaN}',
+    " ",
+]
 
 
 def test_json_must_be_one_complete_value(spark):
     texts = [' {"a": 1, "b": []}\n', *NOT_JSON, None]
     rejected = [None] * (len(NOT_JSON) + 1)
-    as_object = strict_json.parse_object(F.col("x"), "a double")
-    as_variant = F.to_json(strict_json.parse_variant(F.col("x")))
-    assert evaluate(spark, texts, as_object) == [{"a": 1.0}, *rejected]
+    as_object = F.expr(strict_json.parse_object("x", "a double"))["a"]
+    as_variant = F.to_json(F.expr(strict_json.parse_variant("x")))
+    assert evaluate(spark, texts, as_object) == [1.0, *rejected]
     assert evaluate(spark, texts, as_variant) == ['{"a":1,"b":[]}', *rejected]

@@ -29,7 +29,9 @@ def test_job_runs_on_empty_tables(spark, empty_dir, name):
         assert result.collect() == []
 
 
-@pytest.mark.parametrize("name", ["yoy_report", "warehouse_load", "fact_upsert", "stream_feed_health"])
+@pytest.mark.parametrize(
+    "name", ["yoy_report", "warehouse_load", "fact_upsert", "stream_feed_health"]
+)
 def test_job_refuses_a_folder_without_its_tables(spark, tmp_path, name):
     with pytest.raises(FileNotFoundError, match="has no table"):
         JOBS[name](spark, str(tmp_path))

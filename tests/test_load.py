@@ -28,7 +28,9 @@ def rates_body(**by_day: float | None) -> str:
     return json.dumps({"rates": days})
 
 
-GOOD_RATES = (1, MONDAY, "ALD", 200, rates_body(d2019_1=9, d2020_1=1, d2020_2=2, d2020_3=None, d2021_1=4))
+GOOD_RATES = (
+    1, MONDAY, "ALD", 200, rates_body(d2019_1=9, d2020_1=1, d2020_2=2, d2020_3=None, d2021_1=4)
+)
 GOOD_GROWTH = (1, MONDAY, "WA", "G", 200, '[{}, [{"date": "2021", "value": 3}]]')
 
 
@@ -54,7 +56,9 @@ def test_loading_twice_equals_loading_once(spark, warehouse):
 
 def test_an_override_replaces_the_whole_series(spark, warehouse):
     load.load(warehouse, feeds(spark, overrides=[("ALD", 2020, 7.0)]), TWO_YEARS)
-    assert tuples(warehouse.read(FACTS)) == [(100, 200, 7.0, None, None), (100, 201, None, 3.0, None)]
+    assert tuples(warehouse.read(FACTS)) == [
+        (100, 200, 7.0, None, None), (100, 201, None, 3.0, None)
+    ]
 
 
 def test_a_failed_latest_response_brings_the_fallback_and_erases_figures(spark, warehouse):
@@ -65,7 +69,9 @@ def test_a_failed_latest_response_brings_the_fallback_and_erases_figures(spark,
         indicators=[GOOD_GROWTH, (2, MONDAY, "WA", "G", None, None)],
     )
     load.load(warehouse, outage, TWO_YEARS)
-    assert tuples(warehouse.read(FACTS)) == [(100, 200, 1.0, None, None), (100, 201, 1.0, None, None)]
+    assert tuples(warehouse.read(FACTS)) == [
+        (100, 200, 1.0, None, None), (100, 201, 1.0, None, None)
+    ]
 
 
 def test_dimensions_are_seeded_once(spark, warehouse):
@@ -116,7 +122,9 @@ def test_the_upsert_erases_what_the_guarded_merge_keeps(spark):
     assert tuples(facts.guarded_merge(staged, star)) == [(1, 10, 5.0, 2.0, 9.0), new_fact]
 
 
-@pytest.mark.parametrize("job", [loading.warehouse_refresh, loading.fact_upsert, loading.fact_upsert_guarded])
+@pytest.mark.parametrize(
+    "job", [loading.warehouse_refresh, loading.fact_upsert, loading.fact_upsert_guarded]
+)
 def test_old_facts_outlive_a_stop_and_reruns_agree(spark, odd_dir, warehouse, job):
     with pytest.raises(Stopped), stop_at_commit(2):
         job(spark, odd_dir, warehouse.path)

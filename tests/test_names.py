@@ -12,11 +12,15 @@ def forms(name: str) -> dict[str, int]:
 
 
 @pytest.mark.parametrize("tables", ["generated", "odd"])
-def test_suggestions_match_a_comparison_of_all_pairs(spark, as_at_scale, data_root, odd_dir, tables):
+def test_suggestions_match_a_comparison_of_all_pairs(
+    spark, as_at_scale, data_root, odd_dir, tables
+):
     folder = odd_dir if tables == "odd" else str(data_root / "sf0.01")
 
     def by_name(sql: str) -> dict:
-        return dict(run_sql(folder, f"SELECT country_name, {sql} GROUP BY ALL").to_pandas().to_numpy())
+        return dict(
+            run_sql(folder, f"SELECT country_name, {sql} GROUP BY ALL").to_pandas().to_numpy()
+        )
 
     keys = by_name("min(country_key) FROM dim_countries")
     known = {name: forms(name) for name in keys}

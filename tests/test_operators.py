@@ -48,13 +48,16 @@ def skewed(spark):
 
 
 def test_only_the_hot_group_is_found_crowded(spark, skewed):
-    assert tuples(skewed.where(crowded_groups(skewed, ["key"])).select("key").distinct()) == [(None,)]
+    found = skewed.where(crowded_groups(skewed, ["key"]))
+    assert tuples(found.select("key").distinct()) == [(None,)]
     assert crowded_groups(skewed, ["id"]) is None
 
 
 def test_a_salted_join_spreads_the_hot_key_and_keeps_every_row(spark, skewed):
     rows = skewed.fillna({"key": -1})
-    lookup = spark.range(-1, 20_000).select(F.col("id").alias("key"), (F.col("id") * 2).alias("twice"))
+    lookup = spark.range(-1, 20_000).select(
+        F.col("id").alias("key"), (F.col("id") * 2).alias("twice")
+    )
     unmerged = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
     with configured(spark, unmerged):
         joined = lookup_join(rows, lookup, ["key"], "left", spread_by="id")
@@ -75,7 +78,9 @@ def test_the_crowded_route_gives_what_a_window_gives(skewed):
 
 def test_positions_are_consecutive_across_partitions(spark, as_at_scale):
     values = random.Random(0).sample(range(-(10**12), 10**12), 500)
-    numbered = with_position(spark.createDataFrame(pa.table({"v": values})), [F.desc("v")], "n", 100)
+    numbered = with_position(
+        spark.createDataFrame(pa.table({"v": values})), [F.desc("v")], "n", 100
+    )
     assert tuples(numbered.select("n", "v")) == list(enumerate(sorted(values, reverse=True), 100))
 
 
@@ -115,7 +120,9 @@ def test_linked_groups_miss_no_link(spark, monkeypatch):
     hidden = 100 + np.concatenate([corner, [0.5, 0.5, 0, 0] - corner])
     on_the_limit = 50.25 + np.array([[0, 0, 0, 0], [0.5, 0.5, -0.5, 0], [1.0000001, 0.5, -0.5, 0]])
     flat = dice.normal(0, 1e-14, (150, 4))
-    points = np.concatenate([dice.normal(0, 1.2, (500, 4)), flat, hidden, on_the_limit, [[1e300] * 4]])
+    points = np.concatenate(
+        [dice.normal(0, 1.2, (500, 4)), flat, hidden, on_the_limit, [[1e300] * 4]]
+    )
 
     found = proximity.linked_groups(points_frame(spark, points), dimensions=4, distance=0.5)
     expected = components_of(np.abs(points[:, None] - points).max(axis=2) <= 0.5)
@@ -136,7 +143,7 @@ def test_neighbours_among_copies_and_outliers(spark, reach, recall):
     assert not found.duplicated(["id", "neighbour"]).any()
     np.testing.assert_allclose(found["distance"], true[found["id"], found["neighbour"]])
     within = found["distance"] <= np.sort(true, axis=1)[found["id"], 5] + 1e-9
-    assert within[found["id"] < 1200].mean() >= recall and within[found["id"] >= 1200].mean() >= recall
+    assert within.groupby(found["id"] < 1200).mean().min() >= recall
 
 
 @pytest.mark.parametrize("size", [1, 3])

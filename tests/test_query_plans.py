@@ -53,7 +53,9 @@ def test_plans_shuffle_little_and_stay_in_the_jvm(plan_of, job):
     assert not re.search("Python|Pandas|SinglePartition|Cartesian|NestedLoop", plan)
 
 
-@pytest.mark.parametrize("job", ["yoy_report", "panel_align", "stored_rate_reconciliation", "fx_gap_interpolation"])
+@pytest.mark.parametrize(
+    "job", ["yoy_report", "panel_align", "stored_rate_reconciliation", "fx_gap_interpolation"]
+)
 def test_growing_tables_are_broadcast_only_while_they_are_small(spark, plan_of, job):
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert not re.search("Broadcast|Cartesian", plan_of(job))

@@ -21,7 +21,9 @@ def star_of(spark, *series: tuple[str, dict[int, float | None]]) -> Star:
     ]
     return Star(
         frame(spark, FACTS, facts),
-        frame(spark, DIM_COUNTRIES, [(key, name, "X", None) for key, (name, _) in enumerate(series)]),
+        frame(
+            spark, DIM_COUNTRIES, [(key, name, "X", None) for key, (name, _) in enumerate(series)]
+        ),
         frame(spark, DIM_TIME, [(-year, year) for year in range(2020, 2027)]),
     )
 
@@ -41,7 +43,9 @@ def test_changes_come_from_the_preceding_row(spark, rates, changes):
 
 
 def test_the_report_is_ordered_by_code_points_and_newest_year(spark, as_at_scale, odd_dir):
-    order = [(row["country"], -row["year"]) for row in reporting.yoy_report(spark, odd_dir).collect()]
+    order = [
+        (row["country"], -row["year"]) for row in reporting.yoy_report(spark, odd_dir).collect()
+    ]
     assert order == sorted(order)
 
 
@@ -76,18 +80,33 @@ def test_the_wide_matrix_holds_the_cells_of_the_largest_movers(spark, data_root)
 # Made up for the test: names that tend to break CSV files.
 AWKWARD_NAMES = [
     *("", " ", " padded\t", "a,b", '"', '""', 'say "hi"', '"quoted"', "back\\", '\\"', "#hash"),
-    *("one\ntwo", "one\r\ntwo", "one\rtwo", "end\n", "\r", "country", "null", "﻿mark", "a\x00b"),
+    *(
+        "one\ntwo",
+        "one\r\ntwo",
+        "one\rtwo",
+        "end\n",
+        "\r",
+        "country",
+        "null",
+        "\ufeffmark",
+        "a\x00b",
+    ),
 ]
 
 
 def test_the_extract_reads_back_without_loss(spark, tmp_path):
-    rows = [(name, 2020, 0.1 + 0.2, None, 1e-300, -0.0, 1.7976931348623157e308) for name in AWKWARD_NAMES]
+    rows = [
+        (name, 2020, 0.1 + 0.2, None, 1e-300, -0.0, 1.7976931348623157e308)
+        for name in AWKWARD_NAMES
+    ]
     report, store = frame(spark, REPORT, rows + rows[:1]), Store(spark, str(tmp_path))
     csv_extract.write_extract(report, store)
     assert tuples(csv_extract.read_extract(store)) == tuples(report)
 
 
-def test_a_new_extract_replaces_the_old_and_is_ordinary_sorted_csv(spark, as_at_scale, odd_dir, tmp_path):
+def test_a_new_extract_replaces_the_old_and_is_ordinary_sorted_csv(
+    spark, as_at_scale, odd_dir, tmp_path
+):
     store = Store(spark, str(tmp_path))
     csv_extract.write_extract(frame(spark, REPORT, [("Old", 2020, *[None] * 5)]), store)
     report = reporting.yoy_report(spark, odd_dir)
@@ -99,6 +118,8 @@ def test_a_new_extract_replaces_the_old_and_is_ordinary_sorted_csv(spark, as_at_
         with part.open(encoding="utf-8", newline="") as file:
             header, *rest = csv.reader(file)
         assert header == list(REPORT.columns)
-        lines += [(name, *(float(text) if text else None for text in texts)) for name, *texts in rest]
+        lines += [
+            (name, *(float(text) if text else None for text in texts)) for name, *texts in rest
+        ]
     assert len(parts) > 1
     assert lines == list(map(tuple, report.collect()))

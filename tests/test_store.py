@@ -34,7 +34,9 @@ def test_a_table_can_be_replaced_by_a_query_on_itself(store):
 
 def test_a_failed_write_publishes_none_of_the_transaction(spark, store):
     failing = store.read(PRICES).withColumn("price", F.raise_error("made-up failure"))
-    with pytest.raises(PySparkException, match="made-up failure"), store.transaction() as transaction:
+    with pytest.raises(
+        PySparkException, match="made-up failure"
+    ), store.transaction() as transaction:
         transaction.append(NOTES, frame(spark, NOTES, [("written first",)]))
         transaction.replace(PRICES, failing)
     assert tuples(store.read(PRICES)) == [(1, 1.0), (2, 2.0)]
@@ -55,19 +57,20 @@ def test_a_second_writer_is_refused(spark, store):
     assert tuples(store.read(PRICES)) == [(9, 9.0)]
 
 
-def test_upserts_and_deletions_behave_like_a_dictionary_across_compactions(spark, store, monkeypatch):
+def test_upserts_behave_like_a_dictionary_across_compactions(spark, store, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_CHANGE_FOLDERS", 3)
     dice, expected = random.Random(1), {1: 1.0, 2: 2.0}
     for step in range(7):
         *written, deleted = dice.sample(range(5), 3)
         with store.transaction() as transaction:
             rows = frame(spark, PRICES, [(key, float(step)) for key in written])
-            transaction.upsert(PRICES, rows, deleted=frame(spark, PRICES, [(deleted, None)]))
+            replaced = frame(spark, PRICES, [(deleted, None), (written[0], None)])
+            transaction.upsert(PRICES, rows, replacing=replaced)
         expected.update(dict.fromkeys(written, float(step)))
         expected.pop(deleted, None)
         assert tuples(store.read(PRICES)) == sorted(expected.items())
         assert store.latest_version() == step + 2
-    assert len(store.snapshot().folders(PRICES, "changes")) == 1
+    assert len(store.snapshot().folders(PRICES).changes) == 1
 
 
 def test_a_clone_of_plain_parquet_changes_without_touching_its_source(spark, tmp_path):

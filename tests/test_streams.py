@@ -54,7 +54,8 @@ def test_the_stored_result_is_right_after_every_batch_and_stop(
             parts = np.random.default_rng(0).choice(4, rows.num_rows, p=[0.1, 0.55, 0.3, 0.05])
             add_file(inbox, table, rows.filter(parts == part))
         if part in stops:
-            with pytest.raises(StreamingQueryException, match="Stopped"), stop_at_commit(1, **stops[part]):
+            stop = stop_at_commit(1, **stops[part])
+            with pytest.raises(StreamingQueryException, match="Stopped"), stop:
                 job(spark, str(inbox), output.path)
         assert_matches_sql(job(spark, str(inbox), output.path), inbox, job.__name__)
         assert output.snapshot().batch_id == part
@@ -100,13 +101,15 @@ def test_the_load_starts_from_fallbacks_and_rewrites_only_revised_countries(spar
         body = json.dumps({"rates": {"2021-05-05": {"AAA": rate}}})
         add_file(inbox, schemas.FX_RESPONSES, [(day, datetime(2026, 1, day), "AAA", 200, body)])
         streams.stream_warehouse_load(spark, str(inbox), output.path)
-        change = spark.read.parquet(output.snapshot().folders(schemas.FACTS, "changes")[-1])
+        change = spark.read.parquet(output.snapshot().folders(schemas.FACTS).changes[-1])
         return tuples(change.select("country_key").distinct())
 
     assert streams.stream_warehouse_load(spark, str(inbox), output.path).count() == 14
     assert keys_written_for(day=2, rate=3) == [(100,)]
     assert keys_written_for(day=1, rate=4) == []
-    assert tuples(output.read(schemas.FACTS).where("country_key = 100")) == [(100, 201, 3.0, None, None)]
+    assert tuples(output.read(schemas.FACTS).where("country_key = 100")) == [
+        (100, 201, 3.0, None, None)
+    ]
 
 
 def test_a_store_that_is_ahead_of_its_checkpoint_is_refused(spark, inbox, output):
@@ -119,24 +122,33 @@ def test_a_store_that_is_ahead_of_its_checkpoint_is_refused(spark, inbox, output
 
 def test_ingest_keeps_bodies_quarantines_damage_and_adds_nothing_twice(spark, inbox, output):
     def line(response_id: int, body: str | None) -> str:
-        fields = {"fetched_at": "2026-11-02T03:04:05.000006", "currency_code": "ALD", "status": None}
+        fields = {
+            "fetched_at": "2026-11-02T03:04:05.000006", "currency_code": "ALD", "status": None
+        }
         return json.dumps({"response_id": response_id, **fields, "body": body})
 
-    bodies = ['a "b"\r\n\\  \U0001d4b1', "", None]
+    bodies = ['a "b"\r\n\\ \u2028\U0001d4b1', "", None]
     # Made up for the test: lines that are cut off, glued together, mistyped or incomplete.
     damaged = [line(7, "x")[:-1], line(8, "x") + line(9, "x"), line(1.5, "x"), '{"response_id": 6}']
     folders = {feed: inbox / feed for feed in landing.RESPONSE_TABLES}
     for folder in folders.values():
         folder.mkdir(parents=True)
-    (folders["fx"] / "first.jsonl").write_text("\n".join([*map(line, range(3), bodies), "", *damaged]))
+    (folders["fx"] / "first.jsonl").write_text(
+        "\n".join([*map(line, range(3), bodies), "", *damaged])
+    )
     paths = {feed: str(folder) for feed, folder in folders.items()}
     landing.ingest(paths, output)
     landing.ingest(paths, output)
-    (folders["fx"] / "second.jsonl").write_text("\n".join([line(1, ""), line(3, "new"), line(3, "new")]))
+    (folders["fx"] / "second.jsonl").write_text(
+        "\n".join([line(1, ""), line(3, "new"), line(3, "new")])
+    )
     landing.ingest(paths, output)
 
     fetched_at = datetime(2026, 11, 2, 3, 4, 5, 6)
     expected = [(n, fetched_at, "ALD", None, body) for n, body in enumerate([*bodies, "new"])]
     assert tuples(output.read(schemas.FX_RESPONSES)) == expected
-    quarantined = [(feed, Path(name).name, text) for feed, name, text in tuples(output.read(landing.DAMAGED_LINES))]
+    quarantined = [
+        (feed, Path(name).name, text)
+        for feed, name, text in tuples(output.read(landing.DAMAGED_LINES))
+    ]
     assert quarantined == [("fx", "first.jsonl", text) for text in sorted(damaged)]
