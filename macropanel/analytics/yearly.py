@@ -1,23 +1,15 @@
 """Each country's yearly history. A window here holds one key's facts, at most one per year."""
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macropanel.functions.numbers import clamp, is_positive, percent_change, positive
+from macropanel.functions.series import in_year_order, years_earlier, years_later
+from macropanel.operators.grids import with_each
 from macropanel.warehouse.series import by_year
 from macropanel.warehouse.star import Star
 
 
-def in_year_order(key: str = "country_key") -> WindowSpec:
-    """One series' rows by year."""
-    return Window.partitionBy(key).orderBy("year")
-
-
-def years_earlier(value: Column | str, years: int = 1, key: str = "country_key") -> Column:
-    """The value exactly `years` calendar years before the row's; null if that year has no row."""
-    return F.max(value).over(in_year_order(key).rangeBetween(-years, -years))
-
-
 def with_rate_change(facts: DataFrame) -> DataFrame:
     """Adds last calendar year's rate and the `change` on it, if both rates are positive."""
     rows = facts.withColumn("earlier_rate", years_earlier(positive("fx_rate")))
@@ -35,11 +27,8 @@ def interpolate_gaps(star: Star) -> DataFrame:
     """Every country in every year, with gaps between known rates filled on a straight line."""
     known = star.facts.where(is_positive("fx_rate")).join(star.years, "time_key")
     packed = known.groupBy("country_key").agg(by_year("fx_rate").alias("rates"))
-    grid = (
-        star.countries.join(packed, "country_key", "left")
-        .withColumn("years", star.years.agg(F.collect_set("year")).scalar())
-        .withColumn("year", F.explode("years"))
-        .select("country_key", "year", F.try_element_at("rates", F.col("year")).alias("rate"))
+    grid = with_each(star.countries.join(packed, "country_key", "left"), star.years, "year").select(
+        "country_key", "year", F.try_element_at("rates", F.col("year")).alias("rate")
     )
     point = F.when(F.col("rate").isNotNull(), F.struct("year", "rate"))
     earlier = in_year_order().rowsBetween(Window.unboundedPreceding, -1)
@@ -113,7 +102,7 @@ def inflation_correlation(facts: DataFrame, min_pairs: int = 5) -> DataFrame:
             F.when(defined, clamp(pearson, -1.0, 1.0)).alias(f"corr_{suffix}"),
         ]
 
-    rows = with_rate_change(facts).withColumn("next_year", years_earlier("inflation_rate_pct", -1))
+    rows = with_rate_change(facts).withColumn("next_year", years_later("inflation_rate_pct"))
     return rows.groupBy("country_key").agg(
         *measured("inflation_rate_pct", "same"), *measured("next_year", "next")
     )

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from macropanel.analytics.daily import in_date_order
 from macropanel.analytics.risk import DAYS_PER_YEAR
-from macropanel.analytics.yearly import in_year_order, years_earlier
+from macropanel.analytics.yearly import in_year_order
 from macropanel.functions.numbers import clamp
+from macropanel.functions.series import years_later
 from macropanel.operators.regression import coefficient_array, linear_score
 from macropanel.session import materialize
 
@@ -23,7 +24,7 @@ def depreciation_risk(daily: DataFrame, target_years: range, threshold: float =
 
     A logistic regression learns it from the years before `target_years`.
     """
-    ratio = years_earlier("mean_rate", -1, key="currency_code") / F.col("mean_rate")
+    ratio = years_later("mean_rate", key="currency_code") / F.col("mean_rate")
     outcomes = _year_features(daily).select(
         "currency_code",
         (F.col("year") + 1).alias("year"),

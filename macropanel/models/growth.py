@@ -1,7 +1,5 @@
 """Decompositions of real growth, and estimates of growth that is not yet published."""
 
-from collections.abc import Mapping
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -10,6 +8,7 @@ from pyspark.sql import functions as F
 from macropanel.analytics.releases import indicator_panel
 from macropanel.analytics.yearly import with_run_start, years_earlier
 from macropanel.functions.numbers import clamp, finite, positive
+from macropanel.functions.series import year_lookup
 from macropanel.operators.regression import fit_linear
 from macropanel.session import materialize
 from macropanel.settings import ALL_INDICATORS
@@ -69,7 +68,7 @@ def country_year_effects(facts: DataFrame) -> DataFrame:
     countries = materialize(rows.groupBy("country_key").agg(by_year(growth).alias("growth")))
     mean, effects = _solve_year_effects(countries)
 
-    lookup = _year_lookup(effects)
+    lookup = year_lookup(effects)
     remainders = F.transform_values("growth", lambda year, value: value - mean - lookup[year])
     solved = countries.withColumn("country_effect", _total(remainders) / (F.size("growth") + 1))
     year_effect = lookup[F.col("year")]
@@ -83,11 +82,6 @@ def country_year_effects(facts: DataFrame) -> DataFrame:
     )
 
 
-def _year_lookup(values: Mapping[int, float | None]) -> Column:
-    entries = (F.lit(part) for pair in sorted(values.items()) for part in pair)
-    return F.create_map(*entries).cast("map<int, double>")
-
-
 def _total(values_by_year: Column | str) -> Column:
     return F.aggregate(F.map_values(values_by_year), F.lit(0.0), lambda total, value: total + value)
 
@@ -151,14 +145,15 @@ def impute_growth(releases: DataFrame, first_year: int) -> DataFrame:
         F.try_divide(F.sum("total"), F.sum("n")), by_year("implied")
     ).first()
     overall = round(overall or 0.0, 8)
-    shock = F.round(_year_lookup(shocks)[F.col("year")], 8)
+    shock = F.round(year_lookup(shocks)[F.col("year")], 8)
 
     baseline = F.coalesce("implied", F.lit(overall))
     features = {
         "usual_gap": _bounded(F.col("usual") - baseline),
         "shock_gap": _bounded(shock - overall),
     }
-    rows = rows.withColumns({**features, "departure": F.col("known") - baseline})
+    departure = clamp(F.col("known") - baseline, -_MAX_SWING_PCT, _MAX_SWING_PCT)
+    rows = rows.withColumns({**features, "departure": departure})
     model = fit_linear(rows, [*features, *swings], ["departure"], F.col("implied").isNull())
     return rows.where((F.col("year") >= first_year) & F.col("informed")).select(
         "wb_code",

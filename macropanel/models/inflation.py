@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from macropanel.analytics.yearly import in_year_order, with_rate_change, years_earlier
 from macropanel.functions.numbers import clamp
+from macropanel.functions.series import years_later
 from macropanel.operators.regression import fit_linear
 from macropanel.session import materialize
 from macropanel.settings import DEFAULT_SETTINGS
@@ -83,7 +84,7 @@ def forecast_inflation(facts: DataFrame, target_years: range) -> DataFrame:
         "country_key",
         (F.col("year") + 1).alias("year"),
         inflation.alias("previous_pct"),
-        years_earlier(inflation, -1).alias("actual_pct"),
+        years_later(inflation).alias("actual_pct"),
         *(value.alias(name) for name, value in features.items()),
     )
     rows = rows.withColumn("step", F.col("actual_pct") - F.col("previous_pct"))

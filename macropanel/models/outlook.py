@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from macropanel.analytics.yearly import in_year_order, years_earlier
 from macropanel.functions.numbers import clamp, positive
+from macropanel.functions.series import years_later
 from macropanel.operators.regression import fit_linear
 from macropanel.session import materialize
 from macropanel.settings import BASE_CURRENCY, DEFAULT_SETTINGS
@@ -53,8 +54,8 @@ def outlook(facts: DataFrame, horizon: int = 3, coverage: float = 0.8) -> DataFr
 
     # Countries share each year's shock, so the errors are only as many independent draws as there
     # are years. Those of the fit understate those of a new year by this factor.
-    judged = F.coalesce(*(f"{name}_surprise" for name in MEASURES)).isNotNull()
-    n_years = F.size(F.collect_set(F.when(judged, F.col("year"))))
+    assessed = F.coalesce(*(f"{name}_surprise" for name in MEASURES)).isNotNull()
+    n_years = F.size(F.collect_set(F.when(assessed, F.col("year"))))
     widening = F.when(n_years > 1, F.sqrt((n_years + 1) / (n_years - 1))).alias("widening")
     # There are two rows of bands per year ahead.
     bands = rows.groupBy("horizon", "pegged").agg(widening, *map(error_quantiles, MEASURES))
@@ -103,7 +104,7 @@ def _one_row_per_step(history: DataFrame, horizon: int) -> DataFrame:
     """Per country, year and `horizon`: the naive forecast, and how far the outcome was from it."""
 
     def outcomes(ahead: int) -> Column:
-        later = (years_earlier(name, -ahead).alias(f"{name}_outcome") for name in MEASURES)
+        later = (years_later(name, ahead).alias(f"{name}_outcome") for name in MEASURES)
         return F.struct(F.lit(ahead).alias("horizon"), *later)
 
     steps = history.withColumn("steps", F.array(*map(outcomes, range(1, horizon + 1))))

@@ -13,7 +13,7 @@ from macropanel.operators.skew import lookup_join
 from macropanel.session import materialize
 
 
-def peer_economies(facts: DataFrame, years: range, peers: int = 5, reach: float = 0.7) -> DataFrame:
+def peer_economies(facts: DataFrame, years: range, peers: int = 5, reach: float = 0.6) -> DataFrame:
     """Each country's closest peers by its growth and inflation in all of `years`.
 
     The default `reach` finds about 99% of the true peers with far fewer visits; 1 finds all.

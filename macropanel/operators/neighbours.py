@@ -6,6 +6,7 @@ visits only the cells that lie within that bound.
 """
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +20,7 @@ from macropanel.session import materialize
 # The tree has at most 2 ** 16 cells, which bounds the sample to about a million points.
 _MAX_DEPTH = 16
 _SAMPLED_PER_CELL = 16
+_SEEKERS_PER_CHUNK = 512
 _DISTANCES_PER_CHUNK = 2**21
 
 
@@ -34,7 +36,8 @@ def nearest_neighbours(
     # Of equal points, the k + 1 lowest ids are all that any search needs. The others lie at
     # distance zero from those, and take the first k of them without searching.
     copy_no = F.row_number().over(Window.partitionBy("point").orderBy("id"))
-    searched = points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1)
+    numbered = points.withColumn("copy_no", copy_no)
+    searched = materialize(numbered.where(F.col("copy_no") <= k + 1).drop("copy_no"))
     kept = searched.groupBy("point").agg(F.sort_array(F.collect_list("id")).alias("kept"))
     copies = (
         lookup_join(points, kept.where(F.size("kept") > k), ["point"], "inner", spread_by="id")
@@ -44,7 +47,7 @@ def nearest_neighbours(
         )
     )
 
-    found = _search(searched.drop("copy_no"), k, reach, cell_rows).unionByName(copies)
+    found = _search(searched, k, reach, cell_rows).unionByName(copies)
     rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour"))
     return found.select("id", rank.alias("rank"), "neighbour", "distance").where(F.col("rank") <= k)
 
@@ -63,12 +66,15 @@ def _search(points: DataFrame, k: int, reach: float, cell_rows: int) -> DataFram
     def home_cell(point: pd.Series) -> pd.Series:
         return pd.Series(tree.home_cells(_matrix(point)))
 
-    def plan_visits(cell: pd.DataFrame) -> pd.DataFrame:
-        bounds = np.full(len(cell), np.inf)
-        if len(cell) > k:
-            bounds = _closest(cell, cell, k)[1].max(axis=1)
-        rows, cells = tree.cells_within(_matrix(cell["point"]), bounds * reach)
-        return cell.iloc[rows].assign(cell=cells, bound=bounds[rows])
+    def plan_visits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        cell = pd.concat(batches)
+        for start in range(0, len(cell), _SEEKERS_PER_CHUNK):
+            seekers = cell.iloc[start : start + _SEEKERS_PER_CHUNK]
+            bounds = np.full(len(seekers), np.inf)
+            if len(cell) > k:
+                bounds = _closest(seekers, cell, k)[1].max(axis=1)
+            rows, cells = tree.cells_within(_matrix(seekers["point"]), bounds * reach)
+            yield seekers.iloc[rows].assign(cell=cells, bound=bounds[rows])
 
     def receive(visitors: pd.DataFrame, cell: pd.DataFrame) -> pd.DataFrame:
         if visitors.empty or cell.empty:

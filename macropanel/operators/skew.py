@@ -18,6 +18,7 @@ DEFAULT_GROUP_LIMIT = 100_000
 _MAX_CROWDED_GROUPS = 4096
 _SAMPLED_ROWS_AT_LIMIT = 32
 _BYTES_PER_ROW = 64
+_SMALL_INPUT_BYTES = 8 * 2**20
 
 
 def group_limit(spark: SparkSession) -> int:
@@ -69,9 +70,13 @@ def lookup_join(
 
 
 def across_all_cores(rows: DataFrame, spread_by: str) -> DataFrame:
-    """A scan, reshuffled only if it has fewer splits than there are cores for costly row work."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, spread_by) if rows.rdd.getNumPartitions() < cores else rows
+    """Spreads a small input over all cores ahead of costly work per row; leaves others as they are.
+
+    Spark sizes tasks by compressed bytes, and would give a small input to one or two of them.
+    """
+    if _estimated_bytes(rows) > _SMALL_INPUT_BYTES:
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, spread_by)
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

@@ -97,7 +97,8 @@ def stored_rate_reconciliation(
 
 def override_drift(spark: SparkSession, data_dir: str, tolerance: float = 0.02) -> DataFrame:
     """Hand-kept rates that have drifted from the daily feed, and the years that they leave out."""
-    return audits.override_drift(*read_tables(spark, data_dir, FX_OVERRIDES, FX_DAILY), tolerance)
+    overrides, quotes = read_tables(spark, data_dir, FX_OVERRIDES, FX_DAILY)
+    return audits.override_drift(overrides, daily_rates(quotes), tolerance)
 
 
 def panel_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

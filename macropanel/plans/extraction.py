@@ -13,6 +13,7 @@ from macropanel.sources.schemas import (
     INDICATORS,
     REGISTRY,
 )
+from macropanel.sources.tables import Table
 from macropanel.warehouse import panel, series
 
 _RATE_TABLES = (REGISTRY, FX_RESPONSES, FX_OVERRIDES)
@@ -20,16 +21,13 @@ _RATE_TABLES = (REGISTRY, FX_RESPONSES, FX_OVERRIDES)
 
 def fx_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole archive of usable rate responses, as one row per response and day."""
-    responses = without_repeats(read_table(spark, data_dir, FX_RESPONSES), FX_RESPONSES.key)
-    quotes = fx_service.response_quotes(responses)
+    quotes = fx_service.response_quotes(_distinct_responses(spark, data_dir, FX_RESPONSES))
     return quotes.select("response_id", "currency_code", "obs_date", "year", "fx_rate")
 
 
 def indicator_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole archive of usable indicator responses, as one row per reported value."""
-    responses = without_repeats(
-        read_table(spark, data_dir, INDICATOR_RESPONSES), INDICATOR_RESPONSES.key
-    )
+    responses = _distinct_responses(spark, data_dir, INDICATOR_RESPONSES)
     named = responses.join(read_table(spark, data_dir, INDICATORS), "indicator_code", "left")
     return indicator_service.response_values(named).select(
         "response_id", "item_no", "wb_code", "indicator_code", "indicator", "year", "value"
@@ -60,3 +58,8 @@ def indicator_annual_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def panel_align(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a load stages: each country's rate, growth and inflation side by side, year by year."""
     return panel.stage(panel.Feeds.read(spark, data_dir))
+
+
+def _distinct_responses(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    responses = across_all_cores(read_table(spark, data_dir, table), "response_id")
+    return without_repeats(responses, table.key)

@@ -124,8 +124,6 @@ def staged_without_nan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staged_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country and time keys of every staged row that a load can map."""
-    rows = facts.classify_rows(
-        read_table(spark, data_dir, STAGED_PANEL), Star.read(spark, data_dir)
-    )
-    mapped = rows.where(F.col("reason").isNull())
-    return mapped.select("row_id", "country_name", "year", "country_key", "time_key")
+    staged = read_table(spark, data_dir, STAGED_PANEL)
+    loadable = facts.split_by_mapping(staged, Star.read(spark, data_dir)).loadable
+    return loadable.select("row_id", "country_name", "year", "country_key", "time_key")

@@ -37,7 +37,7 @@ def warehouse_refresh(
 ) -> DataFrame:
     """Loads the latest responses into a copy of an existing warehouse, keeping its dimensions."""
     warehouse = working_copy(spark, data_dir, output_dir)
-    load.load(warehouse, Feeds.read(spark, data_dir))
+    load.refresh(warehouse, Feeds.read(spark, data_dir))
     return warehouse.read(FACTS)
 
 

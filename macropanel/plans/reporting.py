@@ -58,8 +58,7 @@ def country_ledger(spark: SparkSession, data_dir: str, country: str | None = Non
 
 def yoy_trend_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend chart's year-by-country matrix of percentage changes, cell by cell."""
-    star = Star.read(spark, data_dir)
-    return matrix.trend_cells(yoy.report_rows(star), ledger.country_list(star))
+    return matrix.trend_cells(yoy.report_rows(Star.read(spark, data_dir)))
 
 
 def yoy_year_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macropanel.analytics.daily import daily_rates, yearly_rates
+from macropanel.analytics.daily import yearly_rates
 from macropanel.functions.numbers import finite, is_positive
 from macropanel.operators.skew import lookup_join
 from macropanel.settings import BASE_CURRENCY, DEFAULT_SETTINGS, LoadSettings
@@ -89,14 +89,14 @@ def coverage(star: Star) -> DataFrame:
 
 def fallback_causes(registry: DataFrame, responses: DataFrame, overrides: DataFrame) -> DataFrame:
     """The registry's currencies that would get the fallback rate, each with the `cause`."""
-    judged = fx_service.judge_responses(latest_fx_responses(responses))
+    assessed = fx_service.assess_responses(latest_fx_responses(responses))
     verdict = F.col("verdict")
     cause = F.when(verdict.isNull(), "no_response").when(verdict == "bad_status", "bad_status")
     return (
         registry.select("currency_code")
         .distinct()
         .join(overrides, "currency_code", "left_anti")
-        .join(judged, "currency_code", "left")
+        .join(assessed, "currency_code", "left")
         .where(~verdict.eqNullSafe("accepted"))
         .select("currency_code", cause.otherwise("bad_body").alias("cause"))
     )
@@ -106,18 +106,14 @@ def fallback_overwrites(
     star: Star, registry: DataFrame, causes: DataFrame, settings: LoadSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The good stored rates that the next load would overwrite with the fallback rate."""
-    entries = lookup_join(registry, causes, ["currency_code"], "inner", spread_by="ordinal")
-    entries = lookup_join(
-        entries,
-        keys_by_name(star.countries),
-        ["country_name"],
-        "inner",
-        spread_by="ordinal",
-        census=registry,
-    )
     loaded_years = star.years.where(F.col("year").between(settings.first_year, settings.last_year))
     good = star.facts.where(is_positive("fx_rate") & (F.col("fx_rate") != settings.fallback_rate))
-    return entries.join(good.join(loaded_years, "time_key"), "country_key").select(
+    by_name = good.join(loaded_years, "time_key").join(keys_by_name(star.countries), "country_key")
+    entries = lookup_join(registry, causes, ["currency_code"], "inner", spread_by="ordinal")
+    at_risk = lookup_join(
+        entries, by_name, ["country_name"], "inner", spread_by="ordinal", census=registry
+    )
+    return at_risk.select(
         "ordinal",
         "year",
         "country_key",
@@ -157,13 +153,13 @@ def reconcile_rates(
     return rows.withColumns({"ratio": ratio, "verdict": verdict})
 
 
-def override_drift(overrides: DataFrame, quotes: DataFrame, tolerance: float = 0.02) -> DataFrame:
+def override_drift(overrides: DataFrame, daily: DataFrame, tolerance: float = 0.02) -> DataFrame:
     """Each year of an overridden currency beside the daily feed that its overrides hide.
 
     A year that only the feed has is `not_overridden`: a load leaves it without a rate.
     """
-    hidden = quotes.join(overrides.select("currency_code"), "currency_code", "left_semi")
-    feed = yearly_rates(daily_rates(hidden)).withColumnRenamed("fx_rate", "feed_rate")
+    feed = yearly_rates(daily).withColumnRenamed("fx_rate", "feed_rate")
+    feed = feed.join(overrides.select("currency_code"), "currency_code", "left_semi")
     manual = overrides.withColumn("override_rate", finite("fx_rate"))
     ratio = F.col("override_rate") / F.col("feed_rate")
     verdict = (

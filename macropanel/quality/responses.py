@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from macropanel.operators.grids import with_each
 from macropanel.operators.latest import latest
 from macropanel.operators.ordering import with_count_before
 from macropanel.operators.skew import across_all_cores, crowded_groups
@@ -18,19 +19,19 @@ from macropanel.warehouse.panel import Feeds
 
 def fx_gate(responses: DataFrame) -> DataFrame:
     """The verdict on every distinct rate response, and whether it is its currency's latest."""
-    return _gate(responses, ["currency_code"], fx_service.judge_responses)
+    return _gate(responses, ["currency_code"], fx_service.assess_responses)
 
 
 def indicator_gate(responses: DataFrame) -> DataFrame:
     """The verdict on every distinct indicator response, and whether it is its series' latest."""
-    return _gate(responses, ["wb_code", "indicator_code"], indicator_service.judge_responses)
+    return _gate(responses, ["wb_code", "indicator_code"], indicator_service.assess_responses)
 
 
 def _gate(
-    responses: DataFrame, series_key: Sequence[str], judge: Callable[[DataFrame], DataFrame]
+    responses: DataFrame, series_key: Sequence[str], assess: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Bodies are judged where they are read, so only ids and verdicts are shuffled."""
-    verdicts = judge(across_all_cores(responses, "response_id")).drop("fetched_at", "status")
+    """Bodies are assessed where they are read, so only ids and verdicts are shuffled."""
+    verdicts = assess(across_all_cores(responses, "response_id")).drop("fetched_at", "status")
     newest = latest(responses.select(*series_key, *RESPONSE_ORDER), series_key, RESPONSE_ORDER)
     flags = newest.select("response_id", F.lit(True).alias("is_latest"))
     return verdicts.distinct().join(flags, "response_id", "left").fillna({"is_latest": False})
@@ -47,15 +48,12 @@ def refetch_list(feeds: Feeds) -> DataFrame:
 
     currencies = needed("currency_code").where(F.col("currency_code") != BASE_CURRENCY)
     currencies = currencies.join(feeds.overrides, "currency_code", "left_anti")
-    rates = fx_service.judge_responses(series.latest_fx_responses(feeds.fx_responses))
+    rates = fx_service.assess_responses(series.latest_fx_responses(feeds.fx_responses))
 
     catalogue = series.stored_catalogue(feeds.catalogue)
-    codes = needed("wb_code").withColumn(
-        "codes", catalogue.agg(F.collect_list("indicator_code")).scalar()
-    )
-    codes = codes.withColumn("indicator_code", F.explode("codes"))
+    codes = with_each(needed("wb_code"), catalogue, "indicator_code")
     newest = series.latest_indicator_responses(feeds.indicator_responses, catalogue)
-    figures = indicator_service.judge_responses(newest)
+    figures = indicator_service.assess_responses(newest)
 
     log = response_log(
         currencies.join(rates, "currency_code", "left"),

@@ -5,6 +5,10 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from macropanel.functions.series import by_year
+from macropanel.operators.grids import with_each
+from macropanel.operators.ordering import with_position
+
 _PERCENT = "fx_yoy_volatility_pct"
 
 
@@ -18,17 +22,17 @@ def active_years(matrix_cells: DataFrame) -> DataFrame:
     return matrix_cells.where(F.col(_PERCENT).isNotNull()).select("year").distinct()
 
 
-def trend_cells(rows: DataFrame, country_list: DataFrame) -> DataFrame:
-    """The whole matrix in long form: every listed country in every active year, nulls included.
+def trend_cells(rows: DataFrame) -> DataFrame:
+    """The whole matrix in long form: every name in every active year, nulls included.
 
-    There are too many countries for a column each, so `column_no` gives a country's place.
+    There are too many countries for a column each, so `column_no` gives a name's place.
     """
-    filled = cells(rows)
-    years = active_years(filled).agg(F.collect_list("year")).scalar()
-    grid = country_list.withColumn("years", years).select(
-        F.explode("years").alias("year"), "country", F.col("position").alias("column_no")
+    packed = cells(rows).groupBy("country").agg(by_year(_PERCENT).alias("cells"))
+    columns = with_position(packed, ["country"], "column_no")
+    years = active_years(columns.select(F.explode("cells").alias("year", _PERCENT)))
+    return with_each(columns, years, "year").select(
+        "year", "country", "column_no", F.try_element_at("cells", F.col("year")).alias(_PERCENT)
     )
-    return grid.join(filled, ["year", "country"], "left")
 
 
 def largest_movers(rows: DataFrame, size: int = 10) -> list[str]:

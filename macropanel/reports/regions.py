@@ -37,9 +37,12 @@ def region_year_rollup(rows: DataFrame, max_rows: int) -> DataFrame:
         "gdp_growth_pct",
         "inflation_rate_pct",
     )
+    # Within a year each row is another country, which leaves far fewer keys to tell apart.
+    yearly = F.col("group.year").isNotNull()
+    n_countries = F.count_if(yearly) + F.count_distinct(F.when(~yearly, F.col("country_key")))
     totals = members.groupBy("group").agg(
         F.count("*").alias("n_rows"),
-        F.count_distinct("country_key").alias("n_countries"),
+        n_countries.alias("n_countries"),
         F.count_if(F.col("percent") > 0).alias("n_weakened"),
         F.avg("gdp_growth_pct").alias("mean_gdp_pct"),
         F.avg("inflation_rate_pct").alias("mean_inflation_pct"),

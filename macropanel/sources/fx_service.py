@@ -31,7 +31,7 @@ _VERDICT = f"""CASE
 END"""
 
 
-def judge_responses(responses: DataFrame) -> DataFrame:
+def assess_responses(responses: DataFrame) -> DataFrame:
     """The responses with a `verdict`, and with `n_dates` and `n_quotes` where it is `accepted`."""
     n_quotes = f"size(filter(map_values(days), quotes -> {_OWN_QUOTE} IS NOT NULL))"
     summary = _from_body(f"""struct(

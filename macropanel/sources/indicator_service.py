@@ -30,7 +30,7 @@ _VERDICT = f"""CASE
 END"""
 
 
-def judge_responses(responses: DataFrame) -> DataFrame:
+def assess_responses(responses: DataFrame) -> DataFrame:
     """The responses with a `verdict`, and with `n_values` where it is `accepted`."""
     summary = _from_body(
         "struct(verdict AS verdict, if(verdict = 'accepted', size(items), NULL) AS n_values)"

@@ -1,6 +1,7 @@
 """From staged rows to fact rows, and the ways of merging those into the stored facts."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,10 +48,17 @@ def incoming_facts(
     return as_facts(latest(needed, STAGED_KEY, order), star)
 
 
-def classify_rows(staged: DataFrame, star: Star) -> DataFrame:
-    """Every distinct staged row with its keys, or with the `reason` why it cannot be loaded."""
+class SplitRows(NamedTuple):
+    """The distinct staged rows: those with both keys, and the others with the `reason`."""
+
+    loadable: DataFrame
+    rejected: DataFrame
+
+
+def split_by_mapping(staged: DataFrame, star: Star) -> SplitRows:
+    """Looks up the keys of every staged row, superseded or not."""
     keyed = lookup_join(
-        without_repeats(staged, STAGED_PANEL.key).join(star.years, "year", "left"),
+        staged.join(star.years, "year", "left"),
         keys_by_name(star.countries),
         ["country_name"],
         "left",
@@ -62,7 +70,9 @@ def classify_rows(staged: DataFrame, star: Star) -> DataFrame:
         .when(F.col("country_key").isNull(), "unknown_country")
         .when(F.col("time_key").isNull(), "unknown_year")
     )
-    return keyed.withColumn("reason", reason)
+    rejected = keyed.withColumn("reason", reason).dropna(subset="reason")
+    loadable = keyed.where(reason.isNull())
+    return SplitRows(*(without_repeats(rows, STAGED_PANEL.key) for rows in (loadable, rejected)))
 
 
 def upsert(stored: DataFrame, incoming: DataFrame) -> DataFrame:

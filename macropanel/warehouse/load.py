@@ -1,7 +1,6 @@
 """Operations that write the warehouse. Each can safely be repeated, also after a stop."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from macropanel.operators.keys import require_unique_keys
 from macropanel.session import materialize
@@ -48,8 +47,15 @@ def initialise(
 
 
 def load(warehouse: Store, feeds: panel.Feeds, settings: LoadSettings = DEFAULT_SETTINGS) -> None:
-    """Initialises the warehouse if need be and upserts the facts that the latest responses give."""
+    """Initialises the warehouse if need be and refreshes its facts."""
     initialise(warehouse, feeds.registry, settings)
+    refresh(warehouse, feeds, settings)
+
+
+def refresh(
+    warehouse: Store, feeds: panel.Feeds, settings: LoadSettings = DEFAULT_SETTINGS
+) -> None:
+    """Upserts the facts that the latest responses give, for the countries and years it knows."""
     with warehouse.transaction() as transaction:
         star = Star.of(transaction)
         _upsert(transaction, facts.incoming_facts(panel.stage(feeds, settings), star, ["ordinal"]))
@@ -69,8 +75,7 @@ def merge_staged(warehouse: Store, staged: DataFrame) -> None:
 
 def quarantine_unmapped(target: Store, staged: DataFrame, star: Star) -> DataFrame:
     """Stores and returns the staged rows that a load would skip, whole and with the reason."""
-    rejected = facts.classify_rows(staged, star).where(F.col("reason").isNotNull())
-    return target.publish(QUARANTINE, rejected)
+    return target.publish(QUARANTINE, facts.split_by_mapping(staged, star).rejected)
 
 
 def sync_countries(

@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.functions.numbers import nan_to_null
+from macropanel.functions.series import by_year
 from macropanel.operators.latest import latest
+from macropanel.operators.skew import across_all_cores
 from macropanel.settings import DEFAULT_SETTINGS, STORED_INDICATORS, LoadSettings
 from macropanel.sources import fx_service, indicator_service
 from macropanel.sources.schemas import RESPONSE_ORDER
@@ -19,12 +21,6 @@ FX_SERIES_KEY = ("currency_code",)
 INDICATOR_SERIES_KEY = ("wb_code", "indicator")
 
 
-def by_year(value: Column | str, only: Column | None = None) -> Column:
-    """Aggregates rows that have one `year` each, or `only` some of them, into a map to `value`."""
-    entry = F.struct("year", value)
-    return F.map_from_entries(F.collect_list(entry if only is None else F.when(only, entry)))
-
-
 def pack_rates(yearly: DataFrame) -> DataFrame:
     """Rows of `currency_code`, `year` and `fx_rate` as one row per currency with its `rates`."""
     return yearly.groupBy("currency_code").agg(by_year(nan_to_null("fx_rate")).alias("rates"))
@@ -37,7 +33,7 @@ def unpack_rates(series: DataFrame) -> DataFrame:
 
 def latest_fx_responses(responses: DataFrame) -> DataFrame:
     """Each currency's latest response, good or bad. No older one stands in for a bad one."""
-    return latest(responses, FX_SERIES_KEY, RESPONSE_ORDER)
+    return latest(across_all_cores(responses, "currency_code"), FX_SERIES_KEY, RESPONSE_ORDER)
 
 
 def response_rates(responses: DataFrame) -> DataFrame:
@@ -92,7 +88,8 @@ def registry_rates(
 
 def latest_indicator_responses(responses: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The latest response per country and catalogued indicator, under the catalogue's name."""
-    return latest(responses.join(catalogue, "indicator_code"), INDICATOR_SERIES_KEY, RESPONSE_ORDER)
+    named = across_all_cores(responses, "wb_code").join(catalogue, "indicator_code")
+    return latest(named, INDICATOR_SERIES_KEY, RESPONSE_ORDER)
 
 
 def indicator_values(responses: DataFrame) -> DataFrame:

@@ -5,10 +5,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from macropanel.operators.skew import GROUP_LIMIT_SETTING
 from macropanel.session import build_session
 from tests.odd_tables import odd_rows
-from tests.support import INPUT_TABLES, add_file, configured
+from tests.support import AS_AT_SCALE, INPUT_TABLES, add_file, configured
 
 
 @pytest.fixture(scope="session")
@@ -57,12 +56,5 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def as_at_scale(spark: SparkSession) -> Iterator[None]:
-    """Sends small tables the way of large ones: crowded groups, several tasks, no broadcast."""
-    settings = {
-        GROUP_LIMIT_SETTING: "4",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "3",
-    }
-    with configured(spark, settings):
+    with configured(spark, AS_AT_SCALE):
         yield

@@ -3,7 +3,7 @@
 import json
 import math
 import random
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 
 NAMES = [
     "Aldora",
@@ -128,9 +128,14 @@ def odd_rows(seed: int = 7) -> dict[str, list[tuple]]:
                 number(),
                 number(),
             )
-            for key in [*country_keys[2:], 900]
+            for key in [*country_keys[2:-3], 900]
             for time_key, year in [*list(years.items())[1:], (999, 2020)]
             if dice.random() < 0.85
+        ]
+        + [
+            (key, time_key, 2.5, 3.0, 0.1)
+            for key in country_keys[-3:]
+            for time_key in list(years)[1:]
         ],
     }
 
@@ -168,26 +173,31 @@ def _indicator_body(dice: random.Random) -> str | None:
 
 
 def _quotes(dice: random.Random) -> list[tuple]:
+    """Floating currencies in several rhythms, two pegs, and a peg that is devalued in 2023."""
+    rhythms = {
+        "HOT": [0, 1, 7, 8],
+        "AAA": [1, 3, 29, 30],
+        "hot": [400],
+        "FLAT": [40],
+        "OVR": [90],
+        "BBB": [30],
+    }
+    bad_dates = [
+        None, "", "n/a", "2021-3-4", "2021-02-30", "04-03-2021", "2021/03/04", "0000-01-01"
+    ]
     rows = []
-    for code, gaps in {
-        "HOT": [0, 1, 7, 8], "AAA": [1, 3, 29, 30], "FLAT": [40], "OVR": [90], "hot": [400]
-    }.items():
+    for code, gaps in rhythms.items():
         day, rate = date(2019, 12, 31), 2.0
         while day.year < 2027:
-            rate *= 1.0 if code in ("FLAT", "OVR") else math.exp(dice.gauss(0, 0.03))
+            pegs = {"FLAT": 0.1, "OVR": 2.0, "BBB": 2.0 if day.year < 2023 else 3.0}
+            rate = pegs.get(code, rate * math.exp(dice.gauss(0, 0.03)))
             text, value = day.isoformat(), round(rate, 2)
             if dice.random() < 0.05:
-                text = dice.choice(
-                    [None, "", "n/a", f"{text}\n", f"{text}T00:00:00", "2021-3-4", "2021-02-30"]
-                    + ["04-03-2021", "2021/03/04", "0000-01-01"]
-                )
+                text = dice.choice([*bad_dates, f"{text}\n", f"{text}T00:00:00"])
             if dice.random() < 0.06:
-                value = dice.choice(
-                    [None, math.nan, math.inf, 0.0, -value, value * 10 ** (code == "HOT")]
-                )
-            published = datetime.combine(day, datetime.min.time())
-            rows.append(
-                (published + timedelta(days=dice.choice([0, 0, 0, 30, 31])), code, text, value)
-            )
+                slipped = value if code in pegs else value * 10
+                value = dice.choice([None, math.nan, math.inf, 0.0, -value, slipped])
+            published = datetime.combine(day + timedelta(dice.choice([0, 0, 0, 30, 31])), time.min)
+            rows.append((published, code, text, value))
             day += timedelta(days=dice.choice(gaps))
     return rows

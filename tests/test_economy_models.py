@@ -2,7 +2,6 @@
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -161,12 +160,12 @@ def test_the_outlook_holds_up_on_withheld_years(spark, large):
 
     for name in MEASURES:
         actual, last = figures(name, found["year"]), figures(name, found["year"] - found["horizon"])
-        judged = actual.notna() & last.notna()
+        assessed = actual.notna() & last.notna()
         scale = np.log if name == "fx_rate" else np.positive
-        error, naive = ((scale(actual) - scale(guess))[judged] for guess in (found[name], last))
+        error, naive = ((scale(actual) - scale(guess))[assessed] for guess in (found[name], last))
         assert rmse(error) < rmse(naive), name
         covered = actual.between(found[f"{name}_low"], found[f"{name}_high"])
-        assert 0.6 < covered[judged].mean() < 0.92, name
+        assert 0.6 < covered[assessed].mean() < 0.92, name
 
 
 def test_the_outlook_gives_every_country_three_years_inside_their_bands(spark, odd_dir):

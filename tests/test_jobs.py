@@ -1,37 +1,59 @@
-"""Every job against its SQL statement, and on empty tables."""
+"""Every job against its SQL statement: on generated tables, on odd rows and on empty tables."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from macropanel.plans.catalogue import JOBS
-from macropanel.plans.equivalent_sql import has_sql
-from tests.support import assert_matches_sql
+from macropanel.plans.equivalent_sql import has_sql, sql_for
+from tests.support import AS_AT_SCALE, assert_same_rows, run_sql
+
+# No result may depend on these, so the odd tables are read with settings other than the usual.
+FOREIGN_SETTINGS = {
+    "spark.sql.session.timeZone": "Pacific/Kiritimati",
+    "spark.sql.caseSensitive": "true",
+}
+
+
+@pytest.fixture(scope="module")
+def folders(data_root, odd_dir, empty_dir) -> dict[str, str]:
+    return {"generated": str(data_root / "sf0.01"), "odd": odd_dir, "empty": empty_dir}
+
 
-JOBS_WITH_SQL = [name for name in JOBS if has_sql(name)]
+@pytest.fixture(scope="module")
+def results(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
+    """Runs the selected cases side by side, since a job this small leaves most cores idle."""
+    strained = spark.newSession()
+    for name, value in {**AS_AT_SCALE, **FOREIGN_SETTINGS}.items():
+        strained.conf.set(name, value)
 
+    def run(job: str, tables: str) -> pa.Table:
+        return JOBS[job](strained if tables == "odd" else spark, folders[tables]).toArrow()
 
-@pytest.mark.parametrize("name", JOBS_WITH_SQL)
-def test_job_matches_its_sql_on_generated_tables(spark, data_root, name):
-    folder = str(data_root / "sf0.01")
-    assert_matches_sql(JOBS[name](spark, folder), folder, name)
+    selected = (test for test in request.session.items if "results" in test.fixturenames)
+    cases = [(test.callspec.params["job"], test.callspec.params["tables"]) for test in selected]
+    pool = ThreadPoolExecutor(5)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", JOBS_WITH_SQL)
-def test_job_matches_its_sql_on_odd_rows_with_hot_keys(spark, as_at_scale, odd_dir, name):
-    assert_matches_sql(JOBS[name](spark, odd_dir), odd_dir, name)
+@pytest.mark.parametrize("tables", ["generated", "odd", "empty"])
+@pytest.mark.parametrize("job", [job for job in JOBS if has_sql(job)])
+def test_job_matches_its_sql(results, folders, job, tables):
+    assert_same_rows(results[job, tables].result(), run_sql(folders[tables], sql_for(job)))
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_runs_on_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    if has_sql(name):
-        assert_matches_sql(result, empty_dir, name)
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize("tables", ["odd", "empty"])
+@pytest.mark.parametrize("job", [job for job in JOBS if not has_sql(job)])
+def test_model_gives_rows_unless_the_tables_are_empty(results, job, tables):
+    assert (results[job, tables].result().num_rows == 0) == (tables == "empty")
 
 
 @pytest.mark.parametrize(
-    "name", ["yoy_report", "warehouse_load", "fact_upsert", "stream_feed_health"]
+    "job", ["yoy_report", "warehouse_load", "fact_upsert", "stream_feed_health"]
 )
-def test_job_refuses_a_folder_without_its_tables(spark, tmp_path, name):
+def test_job_refuses_a_folder_without_its_tables(spark, tmp_path, job):
     with pytest.raises(FileNotFoundError, match="has no table"):
-        JOBS[name](spark, str(tmp_path))
+        JOBS[job](spark, str(tmp_path))

@@ -17,7 +17,7 @@ SHUFFLES = {
     "top_depreciations": 2,
     "fx_json_scan": 1,
     "indicator_annual_series": 1,
-    "panel_align": 4,
+    "panel_align": 3,
     "fx_annual_mean": 1,
     "fx_calendar_fill": 1,
     "fx_monthly_summary": 1,

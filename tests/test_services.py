@@ -1,4 +1,4 @@
-"""Parsing and judging responses. All bodies, the broken ones too, are made up for the tests."""
+"""Parsing and assessing responses. All bodies, the broken ones too, are made up for the tests."""
 
 from datetime import datetime
 
@@ -71,21 +71,21 @@ def indicator_responses(spark, *bodies, status=200):
 
 
 def test_rate_verdicts(spark):
-    judged = fx_service.judge_responses(fx_responses(spark, *FX_VERDICTS))
-    found = tuples(judged.select("response_id", "verdict", "n_dates", "n_quotes"))
+    assessed = fx_service.assess_responses(fx_responses(spark, *FX_VERDICTS))
+    found = tuples(assessed.select("response_id", "verdict", "n_dates", "n_quotes"))
     assert dict(zip(FX_VERDICTS, (row[1:] for row in found))) == FX_VERDICTS
 
 
 def test_indicator_verdicts(spark):
-    judged = indicator_service.judge_responses(indicator_responses(spark, *INDICATOR_VERDICTS))
-    found = tuples(judged.select("response_id", "verdict", "n_values"))
+    assessed = indicator_service.assess_responses(indicator_responses(spark, *INDICATOR_VERDICTS))
+    found = tuples(assessed.select("response_id", "verdict", "n_values"))
     assert dict(zip(INDICATOR_VERDICTS, (row[1:] for row in found))) == INDICATOR_VERDICTS
 
 
 def test_a_good_body_under_a_bad_status_gives_nothing(spark):
     for status in (None, 500):
         responses = fx_responses(spark, next(iter(FX_VERDICTS)), status=status)
-        assert fx_service.judge_responses(responses).first()["verdict"] == "bad_status"
+        assert fx_service.assess_responses(responses).first()["verdict"] == "bad_status"
         assert fx_service.response_quotes(responses).isEmpty()
 
 
