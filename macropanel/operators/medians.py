@@ -35,20 +35,24 @@ def exact_medians(rows: DataFrame, key: str, value: str, max_rows: int) -> DataF
 
 
 def _narrower_brackets(bracketed: DataFrame, key: str) -> DataFrame:
-    """Per key, a bracket within the present one that still holds both middle values."""
+    """Per key, a bracket within the present one that still holds both middle values.
+
+    Values on the bracket's ends stay out of the sketch, so that ties there cannot stall it.
+    """
     value = F.col("value")
-    outside = (value < F.col("low")) | (value > F.col("high"))
-    inside = F.when(outside, None).otherwise(value)
+    below, above = value <= F.col("low"), value >= F.col("high")
+    inside = F.when(below | above, None).otherwise(value)
     fractions = F.expr(f"array({', '.join(f'{step / _STEPS}D' for step in range(_STEPS + 1))})")
-    summary = bracketed.groupBy(key).agg(
-        (F.count("*") / 2 - F.count_if(value < F.col("low"))).alias("middle"),
+    summary = bracketed.groupBy(key, "low", "high").agg(
+        (F.count("*") / 2 - F.count_if(below)).alias("middle"),
         F.count(inside).alias("n_inside"),
         F.percentile_approx(inside, fractions, _ACCURACY).alias("quantiles"),
     )
 
-    def quantile(side: int) -> Column:
-        """The quantile a good step to one side of the middle rank, to absorb the sketch's error."""
-        step = (F.col("middle") + side) / F.col("n_inside") * _STEPS + 1.5 * side
-        return F.col("quantiles")[clamp(F.rint(step), 0, _STEPS).cast("int")]
+    def moved(end: str, side: int) -> Column:
+        """The quantile a good step to one side of the middle; the old end if there is none."""
+        step = F.try_divide(F.col("middle") + side, "n_inside") * _STEPS + 1.5 * side
+        index = clamp(F.rint(step), min(side, 0), _STEPS + max(side, 0)).cast("int")
+        return F.coalesce(F.get("quantiles", index), end).alias(end)
 
-    return summary.select(key, quantile(-1).alias("low"), quantile(1).alias("high"))
+    return summary.select(key, moved("low", -1), moved("high", 1))

@@ -17,7 +17,8 @@ DEFAULT_GROUP_LIMIT = 100_000
 # Any group outside the largest 4,096 holds less than a 4,096th of the rows.
 _MAX_CROWDED_GROUPS = 4096
 _SAMPLED_ROWS_AT_LIMIT = 32
-_BYTES_PER_ROW = 64
+# An input with fewer compressed bytes than this per allowed row is not searched for crowded groups.
+_BYTES_PER_ROW = 16
 _SMALL_INPUT_BYTES = 8 * 2**20
 
 
@@ -29,9 +30,9 @@ def group_limit(spark: SparkSession) -> int:
 def crowded_groups(rows: DataFrame, keys: Sequence[str], weight: int = 1) -> Column | None:
     """A test on `keys` that is true for the crowded groups of `rows`, or None if there are none.
 
-    Group sizes are estimated from a sample of the key columns, unless the whole input is only a few
-    megabytes. `weight` is the number of rows that each row stands for, when `rows` is a dimension
-    of the table that is going to be grouped.
+    Group sizes are estimated from a sample of the key columns, unless the whole input is small.
+    `weight` is the number of rows that each row stands for, when `rows` is a dimension of the table
+    that is going to be grouped.
     """
     limit = group_limit(rows.sparkSession) / weight
     if _estimated_bytes(rows) < limit * _BYTES_PER_ROW:
@@ -69,14 +70,15 @@ def lookup_join(
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
-def across_all_cores(rows: DataFrame, spread_by: str) -> DataFrame:
-    """Spreads a small input over all cores ahead of costly work per row; leaves others as they are.
+def across_all_cores(rows: DataFrame, *key: str, source: DataFrame | None = None) -> DataFrame:
+    """Spreads the rows of a small `source` over all cores, evenly or by a `key` with few rows.
 
-    Spark sizes tasks by compressed bytes, and would give a small input to one or two of them.
+    Spark sizes tasks by compressed bytes, and would leave costly work on a small input to one or
+    two of them. Larger inputs are not reshuffled.
     """
-    if _estimated_bytes(rows) > _SMALL_INPUT_BYTES:
+    if _estimated_bytes(rows if source is None else source) > _SMALL_INPUT_BYTES:
         return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, spread_by)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

@@ -43,7 +43,7 @@ def fx_annual_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def fx_last_good_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each currency's yearly rates if its last good response stood in for a failed one."""
     registry, responses, overrides = read_tables(spark, data_dir, *_RATE_TABLES)
-    feed = series.last_good_rates(across_all_cores(responses, "response_id"))
+    feed = series.last_good_rates(across_all_cores(responses))
     return series.registry_rates(registry, series.with_overrides(feed, overrides))
 
 
@@ -61,5 +61,5 @@ def panel_align(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _distinct_responses(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    responses = across_all_cores(read_table(spark, data_dir, table), "response_id")
-    return without_repeats(responses, table.key)
+    responses = read_table(spark, data_dir, table)
+    return across_all_cores(without_repeats(responses, table.key), *table.key, source=responses)

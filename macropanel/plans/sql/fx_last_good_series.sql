@@ -4,7 +4,8 @@ WITH last_good AS (
   FROM fx_documents JOIN fx_response_gate USING (response_id, currency_code)
   WHERE verdict = 'accepted' GROUP BY currency_code
 ), known AS (
-  SELECT currency_code, year, if(isnan(fx_rate), NULL, fx_rate) AS fx_rate, 'override' AS fx_source
+  SELECT currency_code, year, if(isfinite(fx_rate) OR isinf(fx_rate), fx_rate, NULL) AS fx_rate,
+         'override' AS fx_source
   FROM fx_overrides
   UNION ALL
   SELECT currency_code, year, avg(fx_rate), 'feed'

@@ -1,8 +1,9 @@
 -- uses: incoming_facts
 WITH paired AS (
   SELECT country_key, time_key, row_id, f.country_key IS NULL AS is_new,
-         [if(isnan(f.fx_rate), NULL, f.fx_rate), if(isnan(gdp_growth_pct), NULL, gdp_growth_pct),
-          if(isnan(inflation_rate_pct), NULL, inflation_rate_pct)] AS stored,
+         [if(isfinite(f.fx_rate) OR isinf(f.fx_rate), f.fx_rate, NULL),
+          if(isfinite(gdp_growth_pct) OR isinf(gdp_growth_pct), gdp_growth_pct, NULL),
+          if(isfinite(inflation_rate_pct) OR isinf(inflation_rate_pct), inflation_rate_pct, NULL)] AS stored,
          [i.fx_rate, gdp, inflation] AS staged
   FROM incoming_facts i LEFT JOIN fact_macro_indicators f USING (country_key, time_key)
 ), counted AS (

@@ -1,6 +1,7 @@
+-- Not isnan, which DuckDB may answer from Parquet statistics that leave NaN out.
 SELECT row_id, staged_at, wb_code, country_name, year,
-       if(isnan(fx_rate), NULL, fx_rate) AS fx_rate,
-       if(isnan(gdp), NULL, gdp) AS gdp,
-       if(isnan(inflation), NULL, inflation) AS inflation,
+       if(isfinite(fx_rate) OR isinf(fx_rate), fx_rate, NULL) AS fx_rate,
+       if(isfinite(gdp) OR isinf(gdp), gdp, NULL) AS gdp,
+       if(isfinite(inflation) OR isinf(inflation), inflation, NULL) AS inflation,
        fx_source
 FROM staged_panel

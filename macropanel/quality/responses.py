@@ -31,7 +31,7 @@ def _gate(
     responses: DataFrame, series_key: Sequence[str], assess: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Bodies are assessed where they are read, so only ids and verdicts are shuffled."""
-    verdicts = assess(across_all_cores(responses, "response_id")).drop("fetched_at", "status")
+    verdicts = assess(across_all_cores(responses)).drop("fetched_at", "status")
     newest = latest(responses.select(*series_key, *RESPONSE_ORDER), series_key, RESPONSE_ORDER)
     flags = newest.select("response_id", F.lit(True).alias("is_latest"))
     return verdicts.distinct().join(flags, "response_id", "left").fillna({"is_latest": False})

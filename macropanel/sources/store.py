@@ -31,6 +31,7 @@ class Layout:
 
     rows: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
+    is_empty: bool = True
 
 
 class Snapshot:
@@ -46,7 +47,7 @@ class Snapshot:
     def has(self, table: Table) -> bool:
         """Whether the table exists. A plain `NAME.parquet` in the store's folder counts too."""
         if table.name not in self._layouts and files.exists(self.spark, table.path_in(self._root)):
-            self._layouts[table.name] = Layout(rows=[table.file_name])
+            self._layouts[table.name] = Layout([table.file_name], is_empty=False)
         return table.name in self._layouts
 
     def require(self, *tables: Table) -> None:
@@ -62,12 +63,12 @@ class Snapshot:
             return [folder if ":/" in folder else f"{self._root}/{folder}" for folder in folders]
 
         layout = self._layouts[table.name] if self.has(table) else Layout()
-        return Layout(resolved(layout.rows), resolved(layout.changes))
+        return Layout(resolved(layout.rows), resolved(layout.changes), layout.is_empty)
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it does not exist."""
         folders = self.folders(table)
-        if not folders.rows:
+        if folders.is_empty:
             return table.empty(self.spark)
         rows = self.spark.read.schema(table.ddl).parquet(*folders.rows)
         if not folders.changes:
@@ -104,7 +105,7 @@ class Transaction(Snapshot):
     def create(self, table: Table) -> None:
         """Starts the table as an empty Parquet file. Reads skip it, so joins with it vanish."""
         self.replace(table, table.empty(self.spark))
-        self._layouts[table.name] = Layout()
+        self._layouts[table.name].is_empty = True
 
     def start_over(self, table: Table) -> str:
         """Makes a new, still unwritten folder the table's only one and returns its path."""
@@ -131,7 +132,7 @@ class Transaction(Snapshot):
         Only the change is written. Returns `rows` as stored, which is cheap to use again.
         """
         change = table.conform(rows).withColumn("_present", F.lit(True))
-        overrides = bool(self.folders(table).rows)
+        overrides = not self.folders(table).is_empty
         if overrides and replacing is not None:
             removals = replacing.select(*table.key, F.lit(False).alias("_present"))
             change = change.unionByName(removals, allowMissingColumns=True)
@@ -147,8 +148,8 @@ class Transaction(Snapshot):
         self.replace(table, rows.orderBy(*table.key) if table.key else rows)
 
     def _add_folder(self, table: Table, overrides: bool = False) -> str:
-        if not self.has(table):
-            self._layouts[table.name] = Layout()
+        if self.folders(table).is_empty:
+            self._layouts[table.name] = Layout(is_empty=False)
         layout = self._layouts[table.name]
         folder = f"{table.name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
         (layout.changes if overrides else layout.rows).append(folder)

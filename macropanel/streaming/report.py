@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame
 
 from macropanel.operators.latest import latest
 from macropanel.reports.yoy import report_rows
-from macropanel.session import materialize
-from macropanel.sources.schemas import FACTS, REPORT, STAGING_ORDER
+from macropanel.sources.schemas import FACTS, REPORT, STAGED_PANEL, STAGING_ORDER
 from macropanel.sources.store import Store, Transaction
 from macropanel.sources.tables import Table
-from macropanel.streaming.runner import run_stream
-from macropanel.warehouse.facts import STAGED_KEY, STAGED_MEASURES, as_facts, with_year
+from macropanel.streaming.runner import matching, newer_than, run_stream
+from macropanel.warehouse.facts import STAGED_KEY, as_facts, with_year
 from macropanel.warehouse.star import Star
 
+# The staged row that is in force for each name and year, so that no older one can replace it.
+APPLIED_ROWS = Table("applied_rows", STAGED_PANEL.columns, key=STAGED_KEY)
+
 LIVE_REPORT = Table(
     "live_report", {"country_key": "bigint", **REPORT.columns}, key=("country_key", "year")
 )
@@ -20,18 +22,18 @@ LIVE_REPORT = Table(
 def maintain_report(staged: DataFrame, warehouse: Store, every: str | None = None) -> None:
     """Upserts a stream of staged rows into the warehouse and keeps `LIVE_REPORT` in step with it.
 
-    Spark's state holds the latest row per name and year, so an older one that arrives late changes
-    nothing. A revised rate also changes the next row, so whole names are recomputed.
+    A revised rate also changes the next row, so each batch recomputes the names that it touches.
     """
-    needed = with_year(staged).select(*STAGED_KEY, *STAGING_ORDER, *STAGED_MEASURES)
-    run_stream(latest(needed, STAGED_KEY, STAGING_ORDER), warehouse, _apply_winners, every)
+    run_stream(staged, warehouse, _apply_batch, every)
+
 
+def _apply_batch(transaction: Transaction, batch: DataFrame) -> None:
+    arrived = latest(with_year(batch), STAGED_KEY, STAGING_ORDER)
+    newer = newer_than(arrived, transaction.read(APPLIED_ROWS), STAGED_KEY, STAGING_ORDER)
+    applied = transaction.upsert(APPLIED_ROWS, newer)
+    transaction.upsert(FACTS, as_facts(applied, Star.of(transaction)))
 
-def _apply_winners(transaction: Transaction, winners: DataFrame) -> None:
-    # Spark saves its state only if the batch is read to the end, which a join need not do.
-    revised = transaction.upsert(FACTS, as_facts(materialize(winners), Star.of(transaction)))
     star = Star.of(transaction)
     if transaction.has(LIVE_REPORT):
-        names = star.countries.join(revised, "country_key", "left_semi").select("country_name")
-        star = star._replace(countries=star.countries.join(names, "country_name", "left_semi"))
+        star = star._replace(countries=matching(star.countries, applied, "country_name"))
     transaction.upsert(LIVE_REPORT, report_rows(star))

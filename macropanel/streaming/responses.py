@@ -9,7 +9,7 @@ from macropanel.sources.response_log import response_log, split_log
 from macropanel.sources.schemas import FACTS, RESPONSE_ORDER, STATUS_OK
 from macropanel.sources.store import Store, Transaction
 from macropanel.sources.tables import Table
-from macropanel.streaming.runner import newer_than, run_stream
+from macropanel.streaming.runner import matching, newer_than, run_stream
 from macropanel.warehouse import panel, series
 from macropanel.warehouse.facts import incoming_facts
 from macropanel.warehouse.load import initialise
@@ -97,10 +97,10 @@ def maintain_warehouse(
         # The first batch loads every country, since overrides and fallbacks need no response.
         if transaction.batch_id is not None:
             entries = materialize(_affected_entries(entries, currencies, codes))
-            rates = _matching(rates, entries, "currency_code")
-            figures = _matching(figures, entries, "wb_code")
-            countries = _matching(star.countries, entries, "country_name")
-            stale = _matching(stale, countries, "country_key")
+            rates = matching(rates, entries, "currency_code")
+            figures = matching(figures, entries, "wb_code")
+            countries = matching(star.countries, entries, "country_name")
+            stale = matching(stale, countries, "country_key")
 
         rates = series.with_overrides(rates, feeds.overrides)
         values = figures.select("*", F.explode("figures").alias("year", "value"))
@@ -132,12 +132,7 @@ def _record_series(
 
 def _affected_entries(registry: DataFrame, currencies: DataFrame, codes: DataFrame) -> DataFrame:
     """The entries that use a revised series, and those that share their name and so their facts."""
-    users = _matching(registry, currencies, "currency_code").unionByName(
-        _matching(registry, codes, "wb_code")
+    users = matching(registry, currencies, "currency_code").unionByName(
+        matching(registry, codes, "wb_code")
     )
-    return _matching(registry, users, "country_name")
-
-
-def _matching(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """The rows whose `key` occurs in `others`."""
-    return rows.join(others, key, "left_semi")
+    return matching(registry, users, "country_name")

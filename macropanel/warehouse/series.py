@@ -33,7 +33,8 @@ def unpack_rates(series: DataFrame) -> DataFrame:
 
 def latest_fx_responses(responses: DataFrame) -> DataFrame:
     """Each currency's latest response, good or bad. No older one stands in for a bad one."""
-    return latest(across_all_cores(responses, "currency_code"), FX_SERIES_KEY, RESPONSE_ORDER)
+    newest = latest(responses, FX_SERIES_KEY, RESPONSE_ORDER)
+    return across_all_cores(newest, *FX_SERIES_KEY, source=responses)
 
 
 def response_rates(responses: DataFrame) -> DataFrame:
@@ -88,8 +89,9 @@ def registry_rates(
 
 def latest_indicator_responses(responses: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The latest response per country and catalogued indicator, under the catalogue's name."""
-    named = across_all_cores(responses, "wb_code").join(catalogue, "indicator_code")
-    return latest(named, INDICATOR_SERIES_KEY, RESPONSE_ORDER)
+    named = responses.join(catalogue, "indicator_code")
+    newest = latest(named, INDICATOR_SERIES_KEY, RESPONSE_ORDER)
+    return across_all_cores(newest, "wb_code", source=responses)
 
 
 def indicator_values(responses: DataFrame) -> DataFrame:

@@ -91,6 +91,9 @@ def test_medians_are_exact(spark, limit):
         "heavy tails": dice.standard_cauchy(40_000),
         "odd count": dice.normal(size=20_001),
         "mostly zero": dice.normal(size=9_000) * (dice.random(9_000) < 0.3),
+        "just above a tie": np.concatenate([np.zeros(9_999), dice.random(10_001)]),
+        "just below a tie": np.concatenate([dice.random(10_000), np.ones(10_000)]),
+        "between two ties": np.repeat([1.0, 2.0], 5_000),
         "two far halves": np.concatenate([dice.random(6_000), 1e9 + dice.random(6_000)]),
         **{f"of {size}": dice.normal(size=size) for size in (1, 2, 3, 4, 999, 1000, 1500)},
     }
