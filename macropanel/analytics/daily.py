@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from macropanel.functions.dates import is_iso_date, year_from_date_text
 from macropanel.functions.numbers import finite, is_positive, percent_change
 from macropanel.operators.latest import latest, latest_in_series
-from macropanel.operators.skew import crowded_groups
 from macropanel.sources.schemas import QUOTE_ORDER
 
 DAY_KEY = ("currency_code", "rate_date")
@@ -29,8 +28,7 @@ def valid_quotes(quotes: DataFrame) -> DataFrame:
 
 def daily_rates(quotes: DataFrame) -> DataFrame:
     """The latest valid quote per currency and day, partitioned by currency and sorted by date."""
-    crowded = crowded_groups(quotes, ["currency_code"])
-    return latest_in_series(valid_quotes(quotes), *DAY_KEY, QUOTE_ORDER, crowded)
+    return latest_in_series(quotes, valid_quotes, *DAY_KEY, QUOTE_ORDER)
 
 
 def with_moves(daily: DataFrame) -> DataFrame:
@@ -60,11 +58,13 @@ def yearly_rates(daily: DataFrame) -> DataFrame:
 
 def annual_means(quotes: DataFrame) -> DataFrame:
     """Yearly means by the load's lenient rules: any date text with a year, any finite rate."""
-    dated = quotes.where(year_from_date_text("obs_date").isNotNull())
-    crowded = crowded_groups(quotes, ["currency_code"])
+
+    def with_a_year(rows: DataFrame) -> DataFrame:
+        return rows.where(year_from_date_text("obs_date").isNotNull())
+
     rate = finite("fx_rate")
     return (
-        latest_in_series(dated, "currency_code", "obs_date", QUOTE_ORDER, crowded)
+        latest_in_series(quotes, with_a_year, "currency_code", "obs_date", QUOTE_ORDER)
         .groupBy("currency_code", year_from_date_text("obs_date").alias("year"))
         .agg(
             F.avg(rate).alias("fx_rate"),

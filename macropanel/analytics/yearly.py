@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macropanel.functions.numbers import clamp, is_positive, percent_change, positive
-from macropanel.functions.series import in_year_order, years_earlier, years_later
+from macropanel.functions.series import by_year, in_year_order, years_earlier, years_later
 from macropanel.operators.grids import with_each
-from macropanel.warehouse.series import by_year
 from macropanel.warehouse.star import Star
 
 

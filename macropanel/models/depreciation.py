@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from macropanel.analytics.daily import in_date_order
 from macropanel.analytics.risk import DAYS_PER_YEAR
-from macropanel.analytics.yearly import in_year_order
 from macropanel.functions.numbers import clamp
-from macropanel.functions.series import years_later
+from macropanel.functions.series import in_year_order, years_later
 from macropanel.operators.regression import coefficient_array, linear_score
 from macropanel.session import materialize
 

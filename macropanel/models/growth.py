@@ -6,13 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macropanel.analytics.releases import indicator_panel
-from macropanel.analytics.yearly import with_run_start, years_earlier
+from macropanel.analytics.yearly import with_run_start
 from macropanel.functions.numbers import clamp, finite, positive
-from macropanel.functions.series import year_lookup
+from macropanel.functions.series import by_year, year_lookup, years_earlier
 from macropanel.operators.regression import fit_linear
 from macropanel.session import materialize
 from macropanel.settings import ALL_INDICATORS
-from macropanel.warehouse.series import by_year
 
 # The usual Hodrick-Prescott smoothing for yearly data (Ravn and Uhlig, 2002).
 YEARLY_SMOOTHING = 6.25

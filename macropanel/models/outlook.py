@@ -1,96 +1,84 @@
-"""A joint outlook for each country's exchange rate, growth and inflation."""
+"""A joint outlook for each country's exchange rate, growth and inflation.
 
-from pyspark.sql import Column, DataFrame
+The naive forecast is that each measure keeps to the country's usual level, and the rate to its
+usual pace. A pooled vector autoregression, with one set of equations per year ahead, corrects it:
+each measure responds to the usual level of all three and to their latest gap from it. The bands
+are quantiles of the model's past errors, each taken relative to its country's own scatter. Pegged
+currencies get equations and bands of their own. Inside, a rate is 100 times its logarithm.
+"""
+
+from statistics import NormalDist
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from macropanel.analytics.yearly import in_year_order, years_earlier
 from macropanel.functions.numbers import clamp, positive
-from macropanel.functions.series import years_later
+from macropanel.functions.series import in_year_order, years_earlier, years_later
 from macropanel.operators.regression import fit_linear
 from macropanel.session import materialize
 from macropanel.settings import BASE_CURRENCY, DEFAULT_SETTINGS
 from macropanel.sources.schemas import MEASURES
 
 _FEATURES = tuple(f"{name}_{part}" for name in MEASURES for part in ("usual", "gap"))
-_MAX_FEATURE = 50.0
-# A currency is taken as pegged while its yearly log changes, in percent, scatter by less than this.
+_SURPRISES = tuple(f"{name}_surprise" for name in MEASURES)
+_MAX_POINTS = 50.0
+
+# A currency is taken as pegged while its yearly changes scatter by less than this many points.
 _PEG_SCATTER = 0.5
 # A country's scatter is blended with this one, in points, as if it had that many years of it.
 _PRIOR_SCATTER = {"fx_rate": 3.0, "gdp_growth_pct": 2.0, "inflation_rate_pct": 3.0}
 _PRIOR_YEARS = 4
+# With fewer past errors than this, a band is that of a normal distribution.
+_MIN_ERRORS = 30
 
 
 def outlook(facts: DataFrame, horizon: int = 3, coverage: float = 0.8) -> DataFrame:
-    """Forecasts for the `horizon` years after each country's latest figures, with `coverage` bands.
+    """Forecasts for the `horizon` years after each country's latest figures, its `origin_year`.
 
-    It is a pooled vector autoregression with one set of equations per year ahead: each measure
-    responds to the usual level of all three and to their latest departure from it. The bands are
-    quantiles of the model's past errors, each taken relative to its country's own scatter. Pegged
-    currencies get equations and bands of their own. A country that never had a rate gets none.
+    Every measure comes with a `_low` and a `_high` bound that aim at `coverage`. The rate is null
+    for a country that never had one other than the fallback.
     """
     rows = materialize(_one_row_per_step(_history(facts), horizon))
     segment = F.col("horizon") * 2 + F.col("pegged").cast("int")
-    model = fit_linear(rows, _FEATURES, [f"{name}_surprise" for name in MEASURES], segment)
+    model = fit_linear(rows, _FEATURES, _SURPRISES, segment)
     rows = rows.withColumns({f"{name}_fit": model.predict(f"{name}_surprise") for name in MEASURES})
 
-    def error_quantiles(name: str) -> Column:
-        error = (F.col(f"{name}_surprise") - F.col(f"{name}_fit")) / F.col(f"{name}_scatter")
-        # Few distinct values keep the exact percentile small in memory, and repeatable.
-        coarse = F.rint(clamp(error, -20.0, 20.0) * 100) / 100
-        return F.percentile(coarse, [(1 - coverage) / 2, (1 + coverage) / 2]).alias(f"{name}_band")
-
-    def forecasts(name: str) -> list[Column]:
-        centre = F.col(f"{name}_naive") + F.col(f"{name}_fit")
-        default = 1.5 * F.sqrt("horizon")
-        low, high = (F.col(f"{name}_band")[side] * F.col("widening") for side in (0, 1))
-        below = F.least(F.coalesce(low, -default), F.lit(0.0))
-        above = F.greatest(F.coalesce(high, default), F.lit(0.0))
-        values = [centre + shift * F.col(f"{name}_scatter") for shift in (F.lit(0.0), below, above)]
-        if name == "fx_rate":
-            values = [
-                F.when(F.col("is_base"), 1.0).otherwise(F.exp(value / 100)) for value in values
-            ]
-        return [value.alias(name + end) for value, end in zip(values, ("", "_low", "_high"))]
-
-    # Countries share each year's shock, so the errors are only as many independent draws as there
-    # are years. Those of the fit understate those of a new year by this factor.
-    assessed = F.coalesce(*(f"{name}_surprise" for name in MEASURES)).isNotNull()
-    n_years = F.size(F.collect_set(F.when(assessed, F.col("year"))))
-    widening = F.when(n_years > 1, F.sqrt((n_years + 1) / (n_years - 1))).alias("widening")
     # There are two rows of bands per year ahead.
-    bands = rows.groupBy("horizon", "pegged").agg(widening, *map(error_quantiles, MEASURES))
-    bands = F.broadcast(bands)
+    bands = F.broadcast(_error_bands(rows, coverage))
     return (
         rows.where("is_latest")
         .join(bands, ["horizon", "pegged"])
         .select(
             "country_key",
-            (F.col("year") + F.col("horizon")).alias("year"),
+            F.col("year").alias("origin_year"),
             "horizon",
-            *(column for name in MEASURES for column in forecasts(name)),
+            (F.col("year") + F.col("horizon")).alias("year"),
+            *(column for name in MEASURES for column in _forecast_with_band(name)),
         )
     )
 
 
 def _history(facts: DataFrame) -> DataFrame:
-    """What is known of each country in each year. The rate becomes 100 times its logarithm."""
+    """What is known of each country in each year: its usual levels, latest gaps and scatter."""
     is_base = F.col("currency_code") == BASE_CURRENCY
     genuine = F.when(F.col("fx_rate") != DEFAULT_SETTINGS.fallback_rate, positive("fx_rate"))
     level = F.when(is_base, 0.0).otherwise(100 * F.log(genuine))
-    rows = facts.dropna(how="all", subset=list(MEASURES))
-    rows = rows.withColumns({"is_base": is_base, "fx_rate": level})
-    rows = rows.withColumn("fx_step", F.col("fx_rate") - years_earlier("fx_rate"))
+    rows = (
+        facts.dropna(how="all", subset=list(MEASURES))
+        .withColumns({"is_base": is_base, "fx_rate": level})
+        .withColumn("fx_step", F.col("fx_rate") - years_earlier("fx_rate"))
+        .withColumn("fx_step", _bounded("fx_step"))
+    )
 
     so_far = in_year_order()
-    yearly = {name: F.col(name) for name in MEASURES}
-    yearly["fx_rate"] = clamp("fx_step", -_MAX_FEATURE, _MAX_FEATURE)
     last_rate = F.when(F.col("fx_rate").isNotNull(), F.struct("year", "fx_rate"))
     columns = {
-        "pegged": (F.stddev(yearly["fx_rate"]).over(so_far) < _PEG_SCATTER).eqNullSafe(True),
+        "pegged": (F.stddev("fx_step").over(so_far) < _PEG_SCATTER).eqNullSafe(True),
         "last_rate": F.last(last_rate, ignorenulls=True).over(so_far),
         "is_latest": F.lead("year").over(so_far).isNull(),
     }
-    for name, value in yearly.items():
+    for name in MEASURES:
+        value = F.col("fx_step" if name == "fx_rate" else name)
         n_years, usual = F.count(value).over(so_far), F.avg(value).over(so_far)
         squares = F.zeroifnull(F.var_pop(value).over(so_far)) * n_years
         prior = _PRIOR_YEARS * _PRIOR_SCATTER[name] ** 2
@@ -102,25 +90,80 @@ def _history(facts: DataFrame) -> DataFrame:
 
 def _one_row_per_step(history: DataFrame, horizon: int) -> DataFrame:
     """Per country, year and `horizon`: the naive forecast, and how far the outcome was from it."""
-
-    def outcomes(ahead: int) -> Column:
-        later = (years_later(name, ahead).alias(f"{name}_outcome") for name in MEASURES)
-        return F.struct(F.lit(ahead).alias("horizon"), *later)
-
-    steps = history.withColumn("steps", F.array(*map(outcomes, range(1, horizon + 1))))
-    naive = {name: F.col(f"{name}_usual") for name in MEASURES}
+    outcomes = (years_later(F.struct(*MEASURES), ahead) for ahead in range(1, horizon + 1))
+    steps = (
+        history.withColumn("outcomes", F.array(*outcomes))
+        .select("*", F.posexplode("outcomes").alias("index", "outcome"))
+        .withColumn("horizon", F.col("index") + 1)
+    )
     years_on = F.col("year") + F.col("horizon") - F.col("last_rate.year")
+    naive = {name: F.col(f"{name}_usual") for name in MEASURES}
     naive["fx_rate"] = F.col("last_rate.fx_rate") + years_on * F.col("fx_rate_usual")
-    surprises = {f"{name}_surprise": F.col(f"{name}_outcome") - naive[name] for name in MEASURES}
-    bounded = {**{name: F.col(name) for name in _FEATURES}, **surprises}
-    return steps.select("*", F.inline("steps")).select(
+    surprises = (_bounded(F.col("outcome")[name] - naive[name]) for name in MEASURES)
+    return steps.select(
         "country_key",
         "year",
         "horizon",
         "pegged",
         "is_base",
         "is_latest",
+        *(_bounded(name).alias(name) for name in _FEATURES),
         *(f"{name}_scatter" for name in MEASURES),
         *(value.alias(f"{name}_naive") for name, value in naive.items()),
-        *(clamp(value, -_MAX_FEATURE, _MAX_FEATURE).alias(name) for name, value in bounded.items()),
+        *(value.alias(name) for name, value in zip(_SURPRISES, surprises)),
+    )
+
+
+def _error_bands(rows: DataFrame, coverage: float) -> DataFrame:
+    """Per horizon and kind of currency: how far `_below` and `_above` each band reaches."""
+    tails = [(1 - coverage) / 2, (1 + coverage) / 2]
+
+    def quantiles(name: str) -> Column:
+        error = (F.col(f"{name}_surprise") - F.col(f"{name}_fit")) / F.col(f"{name}_scatter")
+        # With at most 4,001 distinct values, the exact percentile is small in memory.
+        coarse = F.rint(clamp(error, -20.0, 20.0) * 100) / 100
+        enough = F.count(f"{name}_surprise") >= _MIN_ERRORS
+        return F.when(enough, F.percentile(coarse, tails)).alias(name)
+
+    known_years = F.collect_set(F.when(F.coalesce(*_SURPRISES).isNotNull(), F.col("year")))
+    errors = rows.groupBy("horizon", "pegged").agg(
+        F.size(known_years).alias("n_years"), *map(quantiles, MEASURES)
     )
+
+    # Countries share each year's shock, so the errors are only as many independent draws as there
+    # are years. Those of the fit understate those of a new year by this factor.
+    widening = F.sqrt(F.try_divide(F.col("n_years") + 1, F.col("n_years") - 1))
+    normal = NormalDist().inv_cdf(tails[1]) * F.sqrt("horizon")
+    nearer_years = Window.partitionBy("pegged").orderBy("horizon")
+
+    def reach(quantile: Column) -> Column:
+        """A band holds its forecast and never narrows with the horizon."""
+        return F.greatest(
+            F.lit(0.0), F.max(F.coalesce(quantile * widening, normal)).over(nearer_years)
+        )
+
+    return errors.select(
+        "horizon",
+        "pegged",
+        *(reach(-F.col(name)[0]).alias(f"{name}_below") for name in MEASURES),
+        *(reach(F.col(name)[1]).alias(f"{name}_above") for name in MEASURES),
+    )
+
+
+def _forecast_with_band(name: str) -> list[Column]:
+    centre, scatter = F.col(f"{name}_naive") + F.col(f"{name}_fit"), F.col(f"{name}_scatter")
+    values = {
+        name: centre,
+        f"{name}_low": centre - F.col(f"{name}_below") * scatter,
+        f"{name}_high": centre + F.col(f"{name}_above") * scatter,
+    }
+
+    def as_rate(level: Column) -> Column:
+        return F.when(F.col("is_base"), 1.0).otherwise(F.exp(level / 100))
+
+    return [(as_rate(v) if name == "fx_rate" else v).alias(label) for label, v in values.items()]
+
+
+def _bounded(points: Column | str) -> Column:
+    """Keeps a redenomination or a hyperinflation from dominating the pooled fit."""
+    return clamp(points, -_MAX_POINTS, _MAX_POINTS)

@@ -1,10 +1,12 @@
 """One row per key of a log. No key, however hot, is sent whole to one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from macropanel.operators.skew import crowded_groups
+
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row that comes last by `order` for each value of `keys`.
@@ -17,17 +19,24 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
 
 
 def latest_in_series(
-    rows: DataFrame, series: str, period: str, order: Sequence[str], crowded: Column | None
+    log: DataFrame,
+    clean: Callable[[DataFrame], DataFrame],
+    series: str,
+    period: str,
+    order: Sequence[str],
 ) -> DataFrame:
-    """The latest row per `series` and non-null `period`, partitioned by series, in period order.
+    """The latest row of `clean(log)` per `series` and `period`, partitioned by series, in order.
 
     Where most periods have a single row, aggregating first saves nothing, and this way one shuffle
-    serves both the choice of the row and all later work per series. Only the `crowded` series are
-    first reduced across the cluster, to one row per period.
+    serves both the choice of the row and all later work per series. Crowded series are split off
+    and first reduced across the cluster, to one row per period. `clean` must leave no null period.
     """
-    if crowded is not None:
-        reduced = latest(rows.where(crowded), [series, period], order)
-        rows = rows.where(~crowded).unionByName(reduced)
+    crowded = crowded_groups(log, [series])
+    if crowded is None:
+        rows = clean(log)
+    else:
+        reduced = latest(clean(log.where(crowded)), [series, period], order)
+        rows = clean(log.where(~crowded)).unionByName(reduced)
     next_period = F.lead(period).over(Window.partitionBy(series).orderBy(period, *order))
     marked = rows.withColumn("_superseded", next_period.eqNullSafe(F.col(period)))
     return marked.where(~F.col("_superseded")).drop("_superseded")

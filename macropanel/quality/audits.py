@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from macropanel.analytics.daily import yearly_rates
 from macropanel.functions.numbers import finite, is_positive
+from macropanel.functions.series import by_year
 from macropanel.operators.skew import lookup_join
 from macropanel.settings import BASE_CURRENCY, DEFAULT_SETTINGS, LoadSettings
 from macropanel.sources import fx_service
 from macropanel.sources.schemas import MEASURES
 from macropanel.warehouse.dimensions import keys_by_name
-from macropanel.warehouse.series import by_year, latest_fx_responses
+from macropanel.warehouse.series import latest_fx_responses
 from macropanel.warehouse.star import Star
 
 

@@ -177,3 +177,5 @@ def test_the_outlook_gives_every_country_three_years_inside_their_bands(spark, o
     assert np.isfinite(found).all(axis=None)
     for name in MEASURES:
         assert found[name].between(found[f"{name}_low"], found[f"{name}_high"]).all()
+    found["width"] = found["gdp_growth_pct_high"] - found["gdp_growth_pct_low"]
+    assert found.sort_values("year").groupby("country_key")["width"].diff().min() > -1e-9
