@@ -1,9 +1,9 @@
 """From the raw quote feed to one rate per currency and day, and its calendar summaries."""
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from macropanel.functions.dates import is_iso_date, year_from_date_text
+from macropanel.functions.dates import iso_date, year_from_date_text
 from macropanel.functions.numbers import finite, is_positive, percent_change
 from macropanel.operators.latest import latest, latest_in_series
 from macropanel.sources.schemas import QUOTE_ORDER
@@ -16,19 +16,12 @@ def in_date_order() -> WindowSpec:
     return Window.partitionBy("currency_code").orderBy("rate_date")
 
 
-def valid_quotes(quotes: DataFrame) -> DataFrame:
-    """The quotes with a finite positive rate and a proper date, which becomes `rate_date`."""
-    return quotes.where(is_positive("fx_rate") & is_iso_date("obs_date")).select(
-        "currency_code",
-        F.col("obs_date").try_cast("date").alias("rate_date"),
-        "fx_rate",
-        *QUOTE_ORDER,
-    )
-
-
 def daily_rates(quotes: DataFrame) -> DataFrame:
-    """The latest valid quote per currency and day, partitioned by currency and sorted by date."""
-    return latest_in_series(quotes, valid_quotes, *DAY_KEY, QUOTE_ORDER)
+    """Per currency and `rate_date`, the latest quote with a finite positive rate and a proper date.
+
+    The rows come partitioned by currency and sorted by date.
+    """
+    return latest_in_series(_priced(quotes), *DAY_KEY, iso_date, QUOTE_ORDER)
 
 
 def with_moves(daily: DataFrame) -> DataFrame:
@@ -59,12 +52,12 @@ def yearly_rates(daily: DataFrame) -> DataFrame:
 def annual_means(quotes: DataFrame) -> DataFrame:
     """Yearly means by the load's lenient rules: any date text with a year, any finite rate."""
 
-    def with_a_year(rows: DataFrame) -> DataFrame:
-        return rows.where(year_from_date_text("obs_date").isNotNull())
+    def text_with_year(text: str) -> Column:
+        return F.when(year_from_date_text(text).isNotNull(), F.col(text))
 
     rate = finite("fx_rate")
     return (
-        latest_in_series(quotes, with_a_year, "currency_code", "obs_date", QUOTE_ORDER)
+        latest_in_series(quotes, "currency_code", "obs_date", text_with_year, QUOTE_ORDER)
         .groupBy("currency_code", year_from_date_text("obs_date").alias("year"))
         .agg(
             F.avg(rate).alias("fx_rate"),
@@ -121,8 +114,9 @@ def most_used_currency(registry: DataFrame) -> str | None:
 def cross_rates(quotes: DataFrame, base_code: str | None, max_age_days: int = 7) -> DataFrame:
     """Yearly mean rates against another base, from the days on which the base has a recent rate."""
     base_code = F.lit(base_code).cast("string")
-    base_quotes = valid_quotes(quotes.where(F.col("currency_code") == base_code))
-    base_days = latest(base_quotes, DAY_KEY, QUOTE_ORDER)
+    base_quotes = _priced(quotes).where(F.col("currency_code") == base_code)
+    dated = base_quotes.withColumn("rate_date", iso_date("rate_date")).dropna(subset="rate_date")
+    base_days = latest(dated, DAY_KEY, QUOTE_ORDER)
     base = carried_forward(base_days, max_age_days).select(
         "rate_date", F.col("fx_rate").alias("base_rate")
     )
@@ -133,3 +127,8 @@ def cross_rates(quotes: DataFrame, base_code: str | None, max_age_days: int = 7)
         F.count("*").alias("n_days"),
         F.avg(F.col("fx_rate") / F.col("base_rate")).alias("cross_rate"),
     )
+
+
+def _priced(quotes: DataFrame) -> DataFrame:
+    """The quotes with a usable rate, with their still unparsed date as `rate_date`."""
+    return quotes.where(is_positive("fx_rate")).withColumnRenamed("obs_date", "rate_date")

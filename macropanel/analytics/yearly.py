@@ -24,7 +24,7 @@ def with_run_start(rows: DataFrame) -> DataFrame:
 
 def interpolate_gaps(star: Star) -> DataFrame:
     """Every country in every year, with gaps between known rates filled on a straight line."""
-    known = star.facts.where(is_positive("fx_rate")).join(star.years, "time_key")
+    known = star.facts.where(is_positive("fx_rate")).join(star.calendar(), "time_key")
     packed = known.groupBy("country_key").agg(by_year("fx_rate").alias("rates"))
     grid = with_each(star.countries.join(packed, "country_key", "left"), star.years, "year").select(
         "country_key", "year", F.try_element_at("rates", F.col("year")).alias("rate")

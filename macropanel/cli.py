@@ -77,4 +77,7 @@ def _starter(spark: SparkSession, data_dir: str) -> None:
 def _ingest(spark: SparkSession, data_dir: str, landing_dir: str) -> None:
     """Adds newly landed response files to the response tables of the input folder."""
     folders = {feed: f"{landing_dir}/{feed}" for feed in landing.RESPONSE_TABLES}
-    landing.ingest(folders, Store(spark, data_dir))
+    store = Store(spark, data_dir)
+    landing.ingest(folders, store)
+    for table in (*landing.RESPONSE_TABLES.values(), landing.DAMAGED_LINES):
+        print(f"{table.name}: {store.read(table).count()} rows")

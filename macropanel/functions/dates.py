@@ -19,7 +19,7 @@ def year_from_date_text(text: Column | str) -> Column:
     return period_to_year(F.substring_index(as_column(text), "-", 1))
 
 
-def is_iso_date(text: Column | str) -> Column:
-    """Whether the text is a real calendar date written exactly as yyyy-MM-dd. Never null."""
+def iso_date(text: Column | str) -> Column:
+    """The date, if the text is a real one written exactly as yyyy-MM-dd; else null."""
     text = as_column(text)
-    return text.try_cast("date").isNotNull() & text.rlike(ISO_DATE_PATTERN)
+    return F.when(text.rlike(ISO_DATE_PATTERN), text.try_cast("date"))

@@ -18,6 +18,11 @@ def year_lookup(values: Mapping[int, float | None]) -> Column:
     return F.create_map(*entries).cast("map<int, double>")
 
 
+def in_years(years: range) -> Column:
+    """Whether the row's year lies in the range."""
+    return F.col("year").between(years.start, years.stop - 1)
+
+
 def in_year_order(key: str = "country_key") -> WindowSpec:
     """One series' rows by year."""
     return Window.partitionBy(key).orderBy("year")

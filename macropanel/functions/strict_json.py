@@ -7,6 +7,7 @@ text in front of a seal derived from it, and accept it only if that seal is the
 _STRICT_OPTIONS = """map(
     'allowSingleQuotes', 'false',
     'allowNonNumericNumbers', 'false',
+    'timeZone', 'UTC',
     'columnNameOfCorruptRecord', '_damaged'
 )"""
 

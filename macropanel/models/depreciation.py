@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from macropanel.analytics.daily import in_date_order
 from macropanel.analytics.risk import DAYS_PER_YEAR
 from macropanel.functions.numbers import clamp
-from macropanel.functions.series import in_year_order, years_later
+from macropanel.functions.series import in_year_order, in_years, years_later
 from macropanel.operators.regression import coefficient_array, linear_score
 from macropanel.session import materialize
 
@@ -34,7 +34,7 @@ def depreciation_risk(daily: DataFrame, target_years: range, threshold: float =
     log_odds = _fit(
         rows.where((F.col("year") < target_years[0]) & F.col("depreciated").isNotNull())
     )
-    return rows.where(F.col("year").between(target_years[0], target_years[-1])).select(
+    return rows.where(in_years(target_years)).select(
         "currency_code", "year", "depreciated", (1 / (1 + F.exp(-log_odds))).alias("probability")
     )
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from macropanel.analytics.yearly import with_rate_change
 from macropanel.functions.numbers import clamp
-from macropanel.functions.series import in_year_order, years_earlier, years_later
+from macropanel.functions.series import in_year_order, in_years, years_earlier, years_later
 from macropanel.operators.regression import fit_linear
 from macropanel.session import materialize
 from macropanel.settings import DEFAULT_SETTINGS
@@ -94,7 +94,7 @@ def forecast_inflation(facts: DataFrame, target_years: range) -> DataFrame:
     rows = materialize(rows.where(F.col("previous_pct").isNotNull()).withColumns(bounded))
 
     model = fit_linear(rows.where(F.col("year") < target_years[0]), list(features), ["step"])
-    return rows.where(F.col("year").between(target_years[0], target_years[-1])).select(
+    return rows.where(in_years(target_years)).select(
         "country_key",
         "year",
         "previous_pct",

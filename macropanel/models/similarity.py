@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from macropanel.analytics.daily import yearly_rates
 from macropanel.analytics.yearly import with_rate_change
 from macropanel.functions.numbers import array_median, percent_change
+from macropanel.functions.series import in_years
 from macropanel.operators.kmeans import with_cluster
 from macropanel.operators.neighbours import nearest_neighbours
 from macropanel.operators.proximity import linked_groups
@@ -21,7 +22,7 @@ def peer_economies(facts: DataFrame, years: range, peers: int = 5, reach: float
     values = [
         _in_year(name, year) for name in ("gdp_growth_pct", "inflation_rate_pct") for year in years
     ]
-    recent = facts.where(F.col("year").between(years[0], years[-1]))
+    recent = facts.where(in_years(years))
     profiles = _complete_points(recent, "country_key", values)
     found = nearest_neighbours(profiles, peers, reach)
     return found.toDF("country_key", "peer_rank", "peer_key", "distance")

@@ -2,10 +2,10 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from macropanel.operators.skew import crowded_groups
+from macropanel.operators.skew import across_all_cores, crowded_groups
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -19,27 +19,25 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
 
 
 def latest_in_series(
-    log: DataFrame,
-    clean: Callable[[DataFrame], DataFrame],
-    series: str,
-    period: str,
-    order: Sequence[str],
+    log: DataFrame, series: str, period: str, parse: Callable[[str], Column], order: Sequence[str]
 ) -> DataFrame:
-    """The latest row of `clean(log)` per `series` and `period`, partitioned by series, in order.
+    """The latest row per `series` and `period`, partitioned by series and sorted by period.
 
-    Where most periods have a single row, aggregating first saves nothing, and this way one shuffle
-    serves both the choice of the row and all later work per series. Crowded series are split off
-    and first reduced across the cluster, to one row per period. `clean` must leave no null period.
+    `parse` turns the raw period column into the period, or into null to leave a row out. Where most
+    periods have a single row, aggregating first saves nothing, and this way one shuffle serves both
+    the choice of the row and all later work per series. Crowded series are split off and first
+    reduced across the cluster, to one row per period.
     """
     crowded = crowded_groups(log, [series])
     if crowded is None:
-        rows = clean(log)
+        rows = across_all_cores(log, series).withColumn(period, parse(period))
     else:
-        reduced = latest(clean(log.where(crowded)), [series, period], order)
-        rows = clean(log.where(~crowded)).unionByName(reduced)
+        rows = log.withColumn(period, parse(period))
+        reduced = latest(rows.where(crowded), [series, period], order)
+        rows = rows.where(~crowded).unionByName(reduced)
     next_period = F.lead(period).over(Window.partitionBy(series).orderBy(period, *order))
-    marked = rows.withColumn("_superseded", next_period.eqNullSafe(F.col(period)))
-    return marked.where(~F.col("_superseded")).drop("_superseded")
+    is_last = F.col(period).isNotNull() & ~next_period.eqNullSafe(F.col(period))
+    return rows.withColumn("_is_last", is_last).where("_is_last").drop("_is_last")
 
 
 def without_repeats(rows: DataFrame, ids: Sequence[str]) -> DataFrame:

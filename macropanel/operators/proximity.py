@@ -5,14 +5,17 @@ count as one node, and links can only lead to adjacent cubes. Most adjacent cube
 their outermost points. Only undecided ones that no other chain connects are searched in full.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.operators.components import connected_components, relabel, relabel_edges
-from macropanel.operators.skew import lookup_join
+from macropanel.operators.skew import across_all_cores, lookup_join
 from macropanel.session import materialize
 
-_AXES_PER_STEP = 3
+# Most beginnings of fewer indices than this are occupied, so checking them would drop little.
+_UNCHECKED_AXES = 4
 _BLOCK_ROWS = 2048
 
 
@@ -60,30 +63,37 @@ def _summarise(points: DataFrame, dimensions: int) -> DataFrame:
     )
 
 
+def _digest(axes: int) -> Column:
+    """A hash of the cube's first indices. A collision costs only a comparison that fails."""
+    return reduce(F.xxhash64, (F.col("cube")[axis] for axis in range(axes)), F.lit(0))
+
+
 def _adjacent(cubes: DataFrame, dimensions: int) -> DataFrame:
-    """Each `cube` with the indices of the later cubes `beside` it that may be occupied.
+    """Each `cube` with the `digest` of every later cube beside it that may be occupied.
 
-    The indices grow a few axes at a time, and beginnings that no cube has are dropped on the way.
+    The indices grow axis by axis, and beginnings that no cube has are dropped on the way.
     """
-    rows = cubes.select("cube", F.slice("cube", 1, 0).alias("beside"))
+    rows = across_all_cores(cubes.select("cube"), "cube")
+    rows = rows.withColumns({"digest": _digest(0), "later": F.lit(False)})
     for axis in range(dimensions):
-        if axis and axis % _AXES_PER_STEP == 0:
-            occupied = cubes.select(F.slice("cube", 1, axis).alias("beside"))
+        if axis >= _UNCHECKED_AXES:
+            starts = cubes.select(_digest(axis).alias("digest"))
             rows = lookup_join(
-                rows, occupied.distinct(), ["beside"], "inner", spread_by="cube", census=occupied
+                rows, starts.distinct(), ["digest"], "inner", spread_by="cube", census=starts
             )
-        index = F.col("cube")[axis]
-        longer = (F.array_append("beside", index + step) for step in (-1, 0, 1))
-        rows = rows.withColumn("beside", F.explode(F.array(*longer)))
-        rows = rows.where(F.col("beside") >= F.slice("cube", 1, axis + 1))
-    return rows.where(F.col("beside") != F.col("cube"))
+        # Until an index has gone up, none may go down, so that each pair is met from one side only.
+        steps = F.sequence(F.when(F.col("later"), -1).otherwise(0), F.lit(1))
+        rows = rows.withColumn("step", F.explode(steps)).select(
+            "cube",
+            F.xxhash64("digest", F.col("cube")[axis] + F.col("step")).alias("digest"),
+            (F.col("later") | (F.col("step") == 1)).alias("later"),
+        )
+    return rows.where("later")
 
 
 def _candidate_pairs(cubes: DataFrame, dimensions: int, distance: float) -> DataFrame:
     """The adjacent cubes that come close enough on every axis, and whether a link is `proven`."""
-
-    def side(key: str, name: str) -> DataFrame:
-        return cubes.select(F.col("cube").alias(key), F.struct(*cubes.columns).alias(name))
+    summary = F.struct(*cubes.columns)
 
     def outermost(name: str) -> Column:
         return F.array_distinct(F.concat(f"{name}.lowest", f"{name}.highest"))
@@ -101,14 +111,14 @@ def _candidate_pairs(cubes: DataFrame, dimensions: int, distance: float) -> Data
     )
     return (
         _adjacent(cubes, dimensions)
-        .join(side("beside", "there"), "beside")
-        .join(side("cube", "here"), "cube")
+        .join(cubes.select(_digest(dimensions).alias("digest"), summary.alias("there")), "digest")
+        .join(cubes.select("cube", summary.alias("here")), "cube")
         .where(F.greatest(*gaps) <= distance)
         .select(
             F.col("here.name").alias("a"),
             F.col("there.name").alias("b"),
             "cube",
-            "beside",
+            F.col("there.cube").alias("beside"),
             F.ceil(F.col("there.size") / _BLOCK_ROWS).cast("int").alias("blocks"),
             proven.alias("proven"),
         )

@@ -70,13 +70,13 @@ def lookup_join(
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
-def across_all_cores(rows: DataFrame, *key: str, source: DataFrame | None = None) -> DataFrame:
-    """Spreads the rows of a small `source` over all cores, evenly or by a `key` with few rows.
+def across_all_cores(rows: DataFrame, *key: str) -> DataFrame:
+    """Spreads a small input over all cores, evenly or by a `key` that is not crowded.
 
     Spark sizes tasks by compressed bytes, and would leave costly work on a small input to one or
     two of them. Larger inputs are not reshuffled.
     """
-    if _estimated_bytes(rows if source is None else source) > _SMALL_INPUT_BYTES:
+    if _estimated_bytes(rows) > _SMALL_INPUT_BYTES:
         return rows
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)
 

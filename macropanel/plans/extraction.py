@@ -28,7 +28,7 @@ def fx_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def indicator_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole archive of usable indicator responses, as one row per reported value."""
     responses = _distinct_responses(spark, data_dir, INDICATOR_RESPONSES)
-    named = responses.join(read_table(spark, data_dir, INDICATORS), "indicator_code", "left")
+    named = series.with_indicator_name(responses, read_table(spark, data_dir, INDICATORS), "left")
     return indicator_service.response_values(named).select(
         "response_id", "item_no", "wb_code", "indicator_code", "indicator", "year", "value"
     )
@@ -61,5 +61,4 @@ def panel_align(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _distinct_responses(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    responses = read_table(spark, data_dir, table)
-    return across_all_cores(without_repeats(responses, table.key), *table.key, source=responses)
+    return without_repeats(read_table(spark, data_dir, table), table.key)

@@ -75,8 +75,7 @@ def wide_matrix(
 
 def active_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend matrix's occupied cells, without the years that are empty for every country."""
-    cells = matrix.cells(_rows(spark, data_dir))
-    return cells.join(matrix.active_years(cells), "year", "left_semi")
+    return matrix.without_empty_years(matrix.cells(_rows(spark, data_dir)))
 
 
 def rate_labels(spark: SparkSession, data_dir: str) -> DataFrame:

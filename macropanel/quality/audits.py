@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from macropanel.analytics.daily import yearly_rates
 from macropanel.functions.numbers import finite, is_positive
-from macropanel.functions.series import by_year
+from macropanel.functions.series import by_year, in_years
 from macropanel.operators.skew import lookup_join
 from macropanel.settings import BASE_CURRENCY, DEFAULT_SETTINGS, LoadSettings
 from macropanel.sources import fx_service
@@ -20,7 +20,7 @@ from macropanel.warehouse.star import Star
 def health_checks(star: Star, settings: LoadSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Eight checks on the three tables, each with the number of rows checked and failed."""
     rate = finite("fx_rate")
-    facts = star.facts.join(star.years, "time_key", "left").join(
+    facts = star.facts.join(star.calendar(), "time_key", "left").join(
         star.countries, "country_key", "left"
     )
     fact_checks = _tally(
@@ -65,7 +65,7 @@ def _tally(rows: DataFrame, checked: Column, **failed: Column) -> DataFrame:
 
 def coverage(star: Star) -> DataFrame:
     """Per country and measure: the years covered, and the gaps between the first and the last."""
-    dated = star.facts.join(star.years, "time_key")
+    dated = star.facts.join(star.calendar(), "time_key")
     covered = dated.groupBy("country_key").agg(
         *(
             F.sort_array(F.collect_set(F.when(finite(name).isNotNull(), F.col("year")))).alias(name)
@@ -107,7 +107,7 @@ def fallback_overwrites(
     star: Star, registry: DataFrame, causes: DataFrame, settings: LoadSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The good stored rates that the next load would overwrite with the fallback rate."""
-    loaded_years = star.years.where(F.col("year").between(settings.first_year, settings.last_year))
+    loaded_years = star.calendar().where(in_years(settings.years))
     good = star.facts.where(is_positive("fx_rate") & (F.col("fx_rate") != settings.fallback_rate))
     by_name = good.join(loaded_years, "time_key").join(keys_by_name(star.countries), "country_key")
     entries = lookup_join(registry, causes, ["currency_code"], "inner", spread_by="ordinal")
@@ -136,7 +136,7 @@ def reconcile_rates(
     facts = star._replace(countries=countries).joined()
 
     quoted = F.try_element_at("feed", F.col("year"))
-    rows = facts.where(F.col("year").between(settings.first_year, settings.last_year)).select(
+    rows = facts.where(in_years(settings.years)).select(
         "country_key",
         "year",
         "currency_code",

@@ -20,7 +20,7 @@ LEDGER_LABELS = {
 
 def reported_countries(star: Star) -> DataFrame:
     """Each name that occurs in the report, once, as `country`."""
-    keys = star.facts.join(star.years, "time_key", "left_semi").select("country_key").distinct()
+    keys = star.facts.join(star.calendar(), "time_key").select("country_key").distinct()
     reported = star.countries.join(keys, "country_key", "left_semi")
     return reported.select(F.col("country_name").alias("country")).distinct()
 

@@ -22,6 +22,11 @@ def active_years(matrix_cells: DataFrame) -> DataFrame:
     return matrix_cells.where(F.col(_PERCENT).isNotNull()).select("year").distinct()
 
 
+def without_empty_years(matrix_cells: DataFrame) -> DataFrame:
+    """The cells of the active years, which the calendar keeps few enough to broadcast."""
+    return matrix_cells.join(F.broadcast(active_years(matrix_cells)), "year", "left_semi")
+
+
 def trend_cells(rows: DataFrame) -> DataFrame:
     """The whole matrix in long form: every name in every active year, nulls included.
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from macropanel.analytics.daily import annual_means
 from macropanel.analytics.releases import current_values
 from macropanel.functions.numbers import finite, percent_change
+from macropanel.functions.series import in_years
 from macropanel.operators.ordering import with_previous
 from macropanel.operators.skew import crowded_groups
 from macropanel.settings import DEFAULT_SETTINGS, STORED_INDICATORS, LoadSettings
@@ -71,7 +72,7 @@ def report_from_flat_feeds(
     rates = series.with_overrides(series.pack_rates(annual_means(quotes)), overrides)
     indicators = series.pack_indicators(current_values(releases, STORED_INDICATORS))
     aligned = panel.align_years(panel.attach_series(registry, rates, indicators, settings))
-    rows = aligned.where(F.col("year").between(settings.first_year, settings.last_year)).select(
+    rows = aligned.where(in_years(settings.years)).select(
         "ordinal",
         F.col("country_name").alias("country"),
         "year",

@@ -1 +1,5 @@
-"""Streams that keep stored tables current. None drops a row for arriving late."""
+"""Streams that keep stored tables current.
+
+A correction or a repeat may arrive at any time, so nothing can be dropped behind a watermark. Each
+stream therefore keeps what it must remember in tables, which it commits together with its results.
+"""

@@ -48,7 +48,11 @@ def _ingest_feed(transaction: Transaction, lines: DataFrame, feed: str) -> DataF
     """Stores the feed's new responses and returns its damaged lines."""
     table = RESPONSE_TABLES[feed]
     own = lines.where((F.col("feed") == feed) & (F.trim("line") != ""))
-    parsed = own.selectExpr("*", f"inline(array({parse_object('line', table.ddl)}))")
+    # A time may come with any offset, or without one if it is UTC already.
+    fields = table.ddl.replace("timestamp_ntz", "timestamp_ltz")
+    in_utc = "timestampadd(MICROSECOND, unix_micros(fetched_at), TIMESTAMP_NTZ '1970-01-01')"
+    parsed = own.selectExpr("*", f"inline(array({parse_object('line', fields)}))")
+    parsed = parsed.withColumn("fetched_at", F.expr(in_utc))
     damaged = has_null([name for name in table.columns if name not in _OPTIONAL_FIELDS])
 
     intact = without_repeats(table.conform(parsed.where(~damaged)), table.key)

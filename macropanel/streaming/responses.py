@@ -25,6 +25,18 @@ FEED_HEALTH = Table(
     key=("feed", "fetch_date"),
 )
 
+COUNTED_RESPONSES = Table(
+    "counted_responses",
+    {
+        "fetch_date": "date",
+        "feed": "string",
+        "response_id": "bigint",
+        "status": "int",
+        "body_bytes": "int",
+    },
+    key=("fetch_date", "feed", "response_id"),
+)
+
 # Each series' latest response, reduced to its values by year; null if it was rejected.
 _RESPONSE_COLUMNS = {"fetched_at": "timestamp_ntz", "response_id": "bigint"}
 FX_SERIES = Table(
@@ -47,12 +59,11 @@ INDICATOR_SERIES = Table(
 def maintain_feed_health(
     fx_responses: DataFrame, indicator_responses: DataFrame, store: Store, every: str | None = None
 ) -> None:
-    """Keeps `FEED_HEALTH` current.
+    """Keeps `FEED_HEALTH` current by recounting the days that each batch touches.
 
-    A repeat must be recognised however late it comes, so there is no watermark and Spark's state
-    keeps every response id. Bodies are measured first and never enter the state or a shuffle.
+    A repeat must be recognised however late it comes, so no watermark could ever clear Spark's own
+    state. The ids are kept in a table instead. Bodies are measured first and never shuffled.
     """
-    status = F.col("status")
     responses = response_log(fx_responses, indicator_responses).select(
         "feed",
         "response_id",
@@ -60,20 +71,22 @@ def maintain_feed_health(
         F.col("fetched_at").cast("date").alias("fetch_date"),
         F.zeroifnull(F.octet_length("body")).alias("body_bytes"),
     )
-    counts = (
-        responses.dropDuplicates(["feed", "response_id"])
-        .groupBy(*FEED_HEALTH.key)
-        .agg(
-            F.count("*").alias("n_responses"),
-            F.count_if(status == STATUS_OK).alias("n_ok"),
-            F.count_if(status.isNull()).alias("n_timeouts"),
-            F.count_if(status != STATUS_OK).alias("n_errors"),
-            F.sum("body_bytes").alias("body_bytes"),
-        )
-    )
-    run_stream(
-        counts, store, lambda transaction, days: transaction.upsert(FEED_HEALTH, days), every
+    run_stream(responses, store, _recount_days, every)
+
+
+def _recount_days(transaction: Transaction, batch: DataFrame) -> None:
+    arrived = transaction.upsert(COUNTED_RESPONSES, batch.distinct())
+    touched_days = arrived.agg(F.collect_set("fetch_date")).first()[0]
+    responses = transaction.read(COUNTED_RESPONSES).where(F.col("fetch_date").isin(touched_days))
+    status = F.col("status")
+    counts = responses.groupBy(*FEED_HEALTH.key).agg(
+        F.count("*").alias("n_responses"),
+        F.count_if(status == STATUS_OK).alias("n_ok"),
+        F.count_if(status.isNull()).alias("n_timeouts"),
+        F.count_if(status != STATUS_OK).alias("n_errors"),
+        F.sum("body_bytes").alias("body_bytes"),
     )
+    transaction.upsert(FEED_HEALTH, counts)
 
 
 def maintain_warehouse(

@@ -30,9 +30,8 @@ def without_nan(staged: DataFrame) -> DataFrame:
 
 def resolve_keys(rows: DataFrame, star: Star, how: str = "inner") -> DataFrame:
     """Adds `country_key` and `time_key` to rows that are already reduced to a few per name."""
-    return rows.join(star.years, "year", how).join(
-        keys_by_name(star.countries), "country_name", how
-    )
+    dated = rows.join(star.calendar(), "year", how)
+    return dated.join(keys_by_name(star.countries), "country_name", how)
 
 
 def as_facts(winners: DataFrame, star: Star) -> DataFrame:
@@ -58,7 +57,7 @@ class SplitRows(NamedTuple):
 def split_by_mapping(staged: DataFrame, star: Star) -> SplitRows:
     """Looks up the keys of every staged row, superseded or not."""
     keyed = lookup_join(
-        staged.join(star.years, "year", "left"),
+        staged.join(star.calendar(), "year", "left"),
         keys_by_name(star.countries),
         ["country_name"],
         "left",

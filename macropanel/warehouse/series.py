@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from macropanel.functions.numbers import nan_to_null
 from macropanel.functions.series import by_year
 from macropanel.operators.latest import latest
-from macropanel.operators.skew import across_all_cores
 from macropanel.settings import DEFAULT_SETTINGS, STORED_INDICATORS, LoadSettings
 from macropanel.sources import fx_service, indicator_service
 from macropanel.sources.schemas import RESPONSE_ORDER
@@ -33,8 +32,7 @@ def unpack_rates(series: DataFrame) -> DataFrame:
 
 def latest_fx_responses(responses: DataFrame) -> DataFrame:
     """Each currency's latest response, good or bad. No older one stands in for a bad one."""
-    newest = latest(responses, FX_SERIES_KEY, RESPONSE_ORDER)
-    return across_all_cores(newest, *FX_SERIES_KEY, source=responses)
+    return latest(responses, FX_SERIES_KEY, RESPONSE_ORDER)
 
 
 def response_rates(responses: DataFrame) -> DataFrame:
@@ -87,11 +85,16 @@ def registry_rates(
     return unpack_rates(with_fallback(currencies.join(rates, "currency_code", "left"), settings))
 
 
+def with_indicator_name(
+    responses: DataFrame, catalogue: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """Adds the catalogue's `indicator`. That is a short hand-kept list, so it is broadcast."""
+    return responses.join(F.broadcast(catalogue), "indicator_code", how)
+
+
 def latest_indicator_responses(responses: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The latest response per country and catalogued indicator, under the catalogue's name."""
-    named = responses.join(catalogue, "indicator_code")
-    newest = latest(named, INDICATOR_SERIES_KEY, RESPONSE_ORDER)
-    return across_all_cores(newest, "wb_code", source=responses)
+    return latest(with_indicator_name(responses, catalogue), INDICATOR_SERIES_KEY, RESPONSE_ORDER)
 
 
 def indicator_values(responses: DataFrame) -> DataFrame:

@@ -29,10 +29,14 @@ class Star(NamedTuple):
         """The star schema in a loaded warehouse or in a folder of plain Parquet tables."""
         return cls(*read_tables(spark, folder, *STAR_TABLES))
 
+    def calendar(self) -> DataFrame:
+        """The year dimension for a join. With one row per year it is always fit to broadcast."""
+        return self.years.hint("broadcast")
+
     def joined(self) -> DataFrame:
         """The facts whose keys both dimensions hold, with their attributes and finite measures.
 
-        There are no join hints: Spark broadcasts a dimension only while its size allows it.
+        The countries grow with the data, so Spark decides by their size whether to broadcast them.
         """
         facts = self.facts.withColumns({name: finite(name) for name in MEASURES})
-        return facts.join(self.years, "time_key").join(self.countries, "country_key")
+        return facts.join(self.calendar(), "time_key").join(self.countries, "country_key")

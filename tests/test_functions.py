@@ -90,7 +90,7 @@ DATE_TEXTS = {
 
 def test_years_are_read_leniently_and_dates_strictly(spark):
     years = evaluate(spark, list(DATE_TEXTS), dates.year_from_date_text("x"))
-    proper = evaluate(spark, list(DATE_TEXTS), dates.is_iso_date("x"))
+    proper = evaluate(spark, list(DATE_TEXTS), dates.iso_date("x").isNotNull())
     assert dict(zip(DATE_TEXTS, zip(years, proper))) == DATE_TEXTS
 
 

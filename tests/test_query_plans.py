@@ -17,7 +17,7 @@ SHUFFLES = {
     "top_depreciations": 2,
     "fx_json_scan": 1,
     "indicator_annual_series": 1,
-    "panel_align": 3,
+    "panel_align": 4,
     "fx_annual_mean": 1,
     "fx_calendar_fill": 1,
     "fx_monthly_summary": 1,
@@ -58,7 +58,9 @@ def test_plans_shuffle_little_and_stay_in_the_jvm(plan_of, job):
 )
 def test_growing_tables_are_broadcast_only_while_they_are_small(spark, plan_of, job):
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert not re.search("Broadcast|Cartesian", plan_of(job))
+        plan = plan_of(job)
+    assert count_of("BroadcastExchange", plan) == 1
+    assert re.search(r"BroadcastExchange\nInput \[2\]: \[(time_key|indicator_code)#", plan)
 
 
 def test_a_body_is_parsed_once(plan_of):

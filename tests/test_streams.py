@@ -122,9 +122,9 @@ def test_a_store_that_is_ahead_of_its_checkpoint_is_refused(spark, inbox, output
 
 def test_ingest_keeps_bodies_quarantines_damage_and_adds_nothing_twice(spark, inbox, output):
     def line(response_id: int, body: str | None) -> str:
-        fields = {
-            "fetched_at": "2026-11-02T03:04:05.000006", "currency_code": "ALD", "status": None
-        }
+        same_moment = ["03:04:05.000006", "03:04:05.000006Z", "05:04:05.000006+02:00"]
+        fetched_at = f"2026-11-02T{same_moment[int(response_id) % 3]}"
+        fields = {"fetched_at": fetched_at, "currency_code": "ALD", "status": None}
         return json.dumps({"response_id": response_id, **fields, "body": body})
 
     bodies = ['a "b"\r\n\\ \u2028\U0001d4b1', "", None]
