@@ -1,24 +1,17 @@
-"""Decompositions of real growth, and estimates of growth that is not yet published."""
+"""Decompositions of real growth: into trend and cycle, and into country and year effects."""
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macropanel.analytics.releases import indicator_panel
 from macropanel.analytics.yearly import with_run_start
-from macropanel.functions.numbers import clamp, finite, positive
-from macropanel.functions.series import by_year, year_lookup, years_earlier
-from macropanel.operators.regression import fit_linear
+from macropanel.functions.series import by_year, year_lookup
 from macropanel.session import materialize
-from macropanel.settings import ALL_INDICATORS
 
 # The usual Hodrick-Prescott smoothing for yearly data (Ravn and Uhlig, 2002).
 YEARLY_SMOOTHING = 6.25
 
-_CYCLICAL_INDICATORS = ("inflation", "unemployment", "policy_rate", "current_account")
-_MAX_SWING_PCT = 30.0
-
 
 def trend_and_cycle(
     facts: DataFrame, smoothing: float = YEARLY_SMOOTHING, min_years: int = 5
@@ -105,63 +98,6 @@ def _solve_year_effects(countries: DataFrame) -> tuple[float, dict[int, float]]:
     _, counts, totals, absorbed, overlap = map(np.array, zip(*sorted(sums.collect())))
     mean = totals.sum() / counts.sum()
     system = np.diag(counts) - overlap
-    effects = np.linalg.solve(
-        system + np.eye(len(years)), totals - absorbed - mean * system.sum(axis=1)
-    )
+    unexplained = totals - absorbed - mean * system.sum(axis=1)
+    effects = np.linalg.solve(system + np.eye(len(years)), unexplained)
     return float(mean), dict(zip(years, effects.tolist()))
-
-
-def impute_growth(releases: DataFrame, first_year: int) -> DataFrame:
-    """Growth from `first_year` on, estimated from the other indicators and from earlier growth.
-
-    Nominal output deflated by inflation comes close to real growth where both are published. For
-    the rest, a regression combines the country's usual growth, the shock that other countries'
-    deflated output shows for the year, and how far its cyclical indicators are from their norm.
-    """
-    country = Window.partitionBy("wb_code")
-    known = F.when(F.col("year") < first_year, F.col("gdp"))
-    nominal = positive("gdp_local") / years_earlier(positive("gdp_local"), key="wb_code")
-    implied = 100 * (F.try_divide(nominal, 1 + F.col("inflation") / 100) - 1)
-    # A row's own growth stays out of its usual growth, or training would see its target.
-    others = F.count(known).over(country) - known.isNotNull().cast("int")
-    usual = F.try_divide(F.sum(known).over(country) - F.zeroifnull(known), others)
-    swings = {
-        f"{name}_swing": _bounded(F.col(name) - F.avg(name).over(country))
-        for name in _CYCLICAL_INDICATORS
-    }
-    informed = F.coalesce(*(name for name in ALL_INDICATORS if name != "gdp")).isNotNull()
-    columns = {"known": known, "implied": implied, "usual": usual, "informed": informed, **swings}
-    rows = indicator_panel(releases).withColumns(columns).select("wb_code", "year", "gdp", *columns)
-    plausible = F.when(F.abs("implied") <= _MAX_SWING_PCT, F.col("implied"))
-    rows = materialize(rows.withColumn("implied", plausible))
-
-    yearly = rows.groupBy("year").agg(
-        F.avg("implied").alias("implied"),
-        F.sum("known").alias("total"),
-        F.count("known").alias("n"),
-    )
-    overall, shocks = yearly.agg(
-        F.try_divide(F.sum("total"), F.sum("n")), by_year("implied")
-    ).first()
-    overall = round(overall or 0.0, 8)
-    shock = F.round(year_lookup(shocks)[F.col("year")], 8)
-
-    baseline = F.coalesce("implied", F.lit(overall))
-    features = {
-        "usual_gap": _bounded(F.col("usual") - baseline),
-        "shock_gap": _bounded(shock - overall),
-    }
-    departure = clamp(F.col("known") - baseline, -_MAX_SWING_PCT, _MAX_SWING_PCT)
-    rows = rows.withColumns({**features, "departure": departure})
-    model = fit_linear(rows, [*features, *swings], ["departure"], F.col("implied").isNull())
-    return rows.where((F.col("year") >= first_year) & F.col("informed")).select(
-        "wb_code",
-        "year",
-        F.col("gdp").alias("actual_gdp"),
-        (baseline + model.predict("departure")).alias("estimated_gdp"),
-    )
-
-
-def _bounded(gap: Column) -> Column:
-    """A feature that is zero when unknown and that no single wild figure can dominate."""
-    return F.zeroifnull(clamp(finite(gap), -_MAX_SWING_PCT, _MAX_SWING_PCT))

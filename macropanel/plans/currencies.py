@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from macropanel.analytics import daily, risk, sketches
-from macropanel.models import depreciation, regimes, similarity, volatility
+from macropanel.models import anchors, depreciation, regimes, similarity, volatility
 from macropanel.settings import DEFAULT_SETTINGS
 from macropanel.sources.inputs import read_table
 from macropanel.sources.schemas import FX_DAILY, REGISTRY
@@ -77,6 +77,11 @@ def fx_regime_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return regimes.regime_breaks(_daily_rates(spark, data_dir))
 
 
+def fx_anchor_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which currency follows which, and when one stops, which its own dollar rate does not show."""
+    return anchors.anchor_links(_daily_rates(spark, data_dir))
+
+
 def depreciation_risk(
     spark: SparkSession, data_dir: str, first_year: int = 2025, last_year: int = 2026
 ) -> DataFrame:

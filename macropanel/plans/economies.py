@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from macropanel.analytics import releases, yearly
-from macropanel.models import growth, inflation, outlook, similarity
+from macropanel.models import growth, imputation, inflation, outlook, similarity
 from macropanel.sources.inputs import read_table
 from macropanel.sources.schemas import INDICATOR_OBS
 from macropanel.warehouse.star import Star
@@ -25,7 +25,7 @@ def indicator_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gdp_gap_imputation(spark: SparkSession, data_dir: str, first_year: int = 2024) -> DataFrame:
     """Recent growth estimated from the other indicators, for figures that are not yet published."""
-    return growth.impute_growth(read_table(spark, data_dir, INDICATOR_OBS), first_year)
+    return imputation.impute_growth(read_table(spark, data_dir, INDICATOR_OBS), first_year)
 
 
 def fx_gap_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:

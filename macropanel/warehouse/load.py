@@ -38,9 +38,8 @@ def initialise(
             stored = transaction.read(DIM_TIME)
             lacking = dimensions.build_years(spark, settings).join(stored, "year", "left_anti")
             _write_checked(transaction, DIM_TIME, stored.unionByName(lacking))
-            _write_checked(
-                transaction, DIM_COUNTRIES, dimensions.build_countries(registry, settings)
-            )
+            countries = dimensions.build_countries(registry, settings)
+            _write_checked(transaction, DIM_COUNTRIES, countries)
         for table in STAR_TABLES:
             if not transaction.has(table):
                 transaction.create(table)

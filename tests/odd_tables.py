@@ -173,7 +173,7 @@ def _indicator_body(dice: random.Random) -> str | None:
 
 
 def _quotes(dice: random.Random) -> list[tuple]:
-    """Floating currencies in several rhythms, two pegs, and a peg that is devalued in 2023."""
+    """Floating currencies in several rhythms, a follower, two pegs, and a peg devalued in 2023."""
     rhythms = {
         "HOT": [0, 1, 7, 8],
         "AAA": [1, 3, 29, 30],
@@ -200,4 +200,4 @@ def _quotes(dice: random.Random) -> list[tuple]:
             published = datetime.combine(day + timedelta(dice.choice([0, 0, 0, 30, 31])), time.min)
             rows.append((published, code, text, value))
             day += timedelta(days=dice.choice(gaps))
-    return rows
+    return rows + [(at, "TWIN", *quote) for at, code, *quote in rows if code == "HOT"]

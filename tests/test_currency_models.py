@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from macropanel.analytics.daily import daily_rates
-from macropanel.models import depreciation, regimes, volatility
+from macropanel.models import anchors, depreciation, regimes, volatility
 from macropanel.plans import currencies
 from macropanel.sources.inputs import read_table
 from macropanel.sources.schemas import FX_DAILY
@@ -164,3 +164,30 @@ def test_regime_breaks_fall_on_quoted_days_and_are_rare(spark, folder):
     assert len(matched) == len(found) < len(days) / 100
     jumps = matched.dropna(subset="jump_pct")
     np.testing.assert_allclose(jumps["jump_pct"], jumps["change_pct"])
+
+
+def test_followers_are_linked_and_only_the_leaver_has_left(spark):
+    dice = np.random.default_rng(0)
+    days, parting = (date(year, 1, 1).toordinal() - FIRST_DAY.toordinal() for year in (2024, 2023))
+
+    def floating() -> np.ndarray:
+        return dice.normal(0, 0.005, days - 1)
+
+    def wobble() -> np.ndarray:
+        return np.diff(dice.normal(0, 0.001, days))
+
+    anchor = floating()
+    daily = daily_of(
+        spark,
+        ANCHOR=anchor,
+        LOYAL=anchor + wobble(),
+        LEAVER=np.concatenate([anchor[:parting], floating()[parting:]]) + wobble(),
+        PEG=np.zeros(days - 1),
+        TWIN_PEG=np.zeros(days - 1),
+        **{f"FREE{number}": floating() for number in range(10)},
+    )
+    links = anchors.anchor_links(daily).collect()
+    bloc = {"ANCHOR", "LOYAL", "LEAVER"}
+    expected = {(code, year): "following" for code in bloc for year in (2021, 2022, 2023)}
+    assert {row[:2]: row["status"] for row in links} == expected | {("LEAVER", 2023): "left"}
+    assert all(row["partner_code"] in bloc - {row["currency_code"]} for row in links)

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from macropanel.models import growth, inflation, outlook
+from macropanel.models import imputation, inflation, outlook
 from macropanel.plans import economies
 from macropanel.sources.inputs import read_table
 from macropanel.sources.schemas import INDICATOR_OBS, MEASURES
@@ -116,7 +116,7 @@ def test_imputed_growth_is_complete_and_blind_to_later_growth(spark, odd_dir):
     releases = read_table(spark, odd_dir, INDICATOR_OBS)
     withheld = releases.where((F.col("indicator") != "gdp") | (F.col("year") < 2024))
     plain, blind = (
-        growth.impute_growth(rows, 2024).drop("actual_gdp").toArrow()
+        imputation.impute_growth(rows, 2024).drop("actual_gdp").toArrow()
         for rows in (releases, withheld)
     )
     assert_same_rows(plain, blind)
