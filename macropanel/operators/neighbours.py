@@ -20,7 +20,7 @@ from macropanel.session import materialize
 # The tree has at most 2 ** 16 cells, which bounds the sample to about a million points.
 _MAX_DEPTH = 16
 _SAMPLED_PER_CELL = 16
-_SEEKERS_PER_CHUNK = 512
+_VISITORS_PER_CHUNK = 2**15
 _DISTANCES_PER_CHUNK = 2**21
 
 
@@ -67,24 +67,16 @@ def _search(points: DataFrame, k: int, reach: float, cell_rows: int) -> DataFram
         return pd.Series(tree.home_cells(_matrix(point)))
 
     def plan_visits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cell = pd.concat(batches)
-        for start in range(0, len(cell), _SEEKERS_PER_CHUNK):
-            seekers = cell.iloc[start : start + _SEEKERS_PER_CHUNK]
-            bounds = np.full(len(seekers), np.inf)
-            if len(cell) > k:
-                bounds = _closest(seekers, cell, k)[1].max(axis=1)
-            rows, cells = tree.cells_within(_matrix(seekers["point"]), bounds * reach)
-            yield seekers.iloc[rows].assign(cell=cells, bound=bounds[rows])
+        for block in _blocks(pd.concat(batches), cell_rows)[1].values():
+            bounds = np.full(len(block), np.inf)
+            if len(block) > k:
+                bounds = _closest(block, block, k)[1].max(axis=1)
+            rows, cells = tree.cells_within(_matrix(block["point"]), bounds * reach)
+            yield block.iloc[rows].assign(cell=cells, bound=bounds[rows])
 
     def receive(visitors: pd.DataFrame, cell: pd.DataFrame) -> pd.DataFrame:
-        if visitors.empty or cell.empty:
-            return pd.DataFrame()
-        neighbours, distances = _closest(visitors, cell, k)
-        useful = np.isfinite(distances) & (distances <= visitors["bound"].to_numpy()[:, None])
-        ids = visitors["id"].to_numpy()[useful.nonzero()[0]]
-        return pd.DataFrame(
-            {"id": ids, "neighbour": neighbours[useful], "distance": distances[useful]}
-        )
+        found = [] if cell.empty else list(_matches(visitors, cell, k, reach, cell_rows))
+        return pd.concat(found) if found else pd.DataFrame()
 
     def by_cell():
         return points.withColumn("cell", home_cell("point")).groupBy("cell")
@@ -98,9 +90,36 @@ def _matrix(points: pd.Series) -> np.ndarray:
     return np.concatenate(points.to_numpy()).reshape(len(points), -1)
 
 
+def _blocks(cell: pd.DataFrame, cell_rows: int) -> tuple["_Tree", dict[int, pd.DataFrame]]:
+    """A cell as one block, or, if it came out too large, cut further by a tree of its own."""
+    cell = cell.sort_values("id")
+    members = _matrix(cell["point"])
+    tree = _Tree.grow(members, depth=max(0, int(math.log2(len(cell) / cell_rows))))
+    return tree, dict(list(cell.groupby(tree.home_cells(members))))
+
+
+def _matches(
+    visitors: pd.DataFrame, cell: pd.DataFrame, k: int, reach: float, cell_rows: int
+) -> Iterator[pd.DataFrame]:
+    """The nearest points of the cell's blocks that lie within their visitors' bounds."""
+    tree, blocks = _blocks(cell, cell_rows)
+    for start in range(0, len(visitors), _VISITORS_PER_CHUNK):
+        chunk = visitors.iloc[start : start + _VISITORS_PER_CHUNK]
+        rows, targets = tree.cells_within(
+            _matrix(chunk["point"]), chunk["bound"].to_numpy() * reach
+        )
+        for target, seekers in chunk.iloc[rows].groupby(targets):
+            if target in blocks:
+                ids, distances = _closest(seekers, blocks[target], k)
+                useful = np.isfinite(distances) & (distances <= seekers[["bound"]].to_numpy())
+                own = seekers["id"].to_numpy()[useful.nonzero()[0]]
+                yield pd.DataFrame(
+                    {"id": own, "neighbour": ids[useful], "distance": distances[useful]}
+                )
+
+
 def _closest(seekers: pd.DataFrame, cell: pd.DataFrame, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Per seeker, the ids and distances of its `k` nearest in the cell; infinite for itself."""
-    cell = cell.sort_values("id")
     ids, members, queries = cell["id"].to_numpy(), _matrix(cell["point"]), _matrix(seekers["point"])
     own_ids = seekers["id"].to_numpy()[:, None]
     centre = np.median(members, axis=0)

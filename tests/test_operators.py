@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from macropanel.operators import kmeans, proximity
+from macropanel.operators import kmeans, neighbours, proximity
 from macropanel.operators.components import connected_components
 from macropanel.operators.medians import exact_medians
 from macropanel.operators.neighbours import nearest_neighbours
@@ -133,8 +133,9 @@ def test_linked_groups_miss_no_link(spark, monkeypatch):
     assert partition_of(found.collect()) == expected
 
 
-@pytest.mark.parametrize(("reach", "recall"), [(1.0, 1.0), (0.6, 0.97)])
-def test_neighbours_among_copies_and_outliers(spark, reach, recall):
+@pytest.mark.parametrize(("reach", "max_depth", "recall"), [(1, 16, 1), (1, 2, 1), (0.6, 16, 0.97)])
+def test_neighbours_among_copies_and_outliers(spark, monkeypatch, reach, max_depth, recall):
+    monkeypatch.setattr(neighbours, "_MAX_DEPTH", max_depth)
     dice = np.random.default_rng(0)
     points = np.concatenate([dice.standard_t(3, (1200, 10)), np.ones((600, 10)), np.zeros((3, 10))])
     found = nearest_neighbours(points_frame(spark, points), 5, reach, cell_rows=40).toPandas()
