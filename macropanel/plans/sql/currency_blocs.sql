@@ -2,7 +2,8 @@
 WITH RECURSIVE paths AS (
   SELECT y.currency_code,
          list((y.mean_rate - e.mean_rate) / e.mean_rate * 100 ORDER BY y.year) AS changes
-  FROM yearly_rates y JOIN yearly_rates e ON y.currency_code = e.currency_code AND y.year = e.year + 1
+  FROM yearly_rates y JOIN yearly_rates e
+    ON y.currency_code = e.currency_code AND y.year = e.year + 1
   WHERE y.year BETWEEN 2021 AND 2026
   GROUP BY ALL HAVING count(*) = 6
 ), links AS (

@@ -10,6 +10,7 @@ SELECT country_key, country_name, l.currency_code, l.region,
             THEN 'unchanged' ELSE 'updated' END
 FROM dim_countries d JOIN listed l USING (country_name)
 UNION ALL
-SELECT (SELECT coalesce(max(country_key), 99) FROM used_keys) + row_number() OVER (ORDER BY ordinal),
+SELECT (SELECT coalesce(max(country_key), 99)
+  FROM used_keys) + row_number() OVER (ORDER BY ordinal),
        country_name, currency_code, region, 'added'
 FROM listed ANTI JOIN dim_countries USING (country_name)

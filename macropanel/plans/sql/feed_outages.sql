@@ -10,7 +10,8 @@ WITH attempts AS (
   WINDOW series AS (PARTITION BY feed, series_code, indicator_code ORDER BY fetched_at, response_id)
 ), failures AS (
   SELECT *,
-         place - row_number() OVER (PARTITION BY feed, series_code, indicator_code ORDER BY place) AS run
+         place - row_number() OVER (PARTITION BY feed, series_code, indicator_code ORDER BY place)
+           AS run
   FROM numbered WHERE failed
 )
 SELECT feed, arg_min(response_id, place) AS first_response_id, series_code, indicator_code,

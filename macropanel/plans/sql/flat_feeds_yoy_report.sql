@@ -1,12 +1,15 @@
 -- uses: fx_annual_mean, current_figures
 WITH known AS (
-  SELECT currency_code, year, CASE WHEN isfinite(fx_rate) THEN fx_rate END AS fx_rate FROM fx_overrides
+  SELECT currency_code, year, CASE WHEN isfinite(fx_rate) THEN fx_rate END AS fx_rate
+  FROM fx_overrides
   UNION ALL
-  SELECT currency_code, year, fx_rate FROM fx_annual_mean ANTI JOIN fx_overrides USING (currency_code)
+  SELECT currency_code, year, fx_rate
+    FROM fx_annual_mean ANTI JOIN fx_overrides USING (currency_code)
 ), rates AS (
   SELECT ordinal, year, fx_rate FROM registry JOIN known USING (currency_code)
   UNION ALL
-  SELECT ordinal, unnest(range(2020, 2027))::INTEGER, 1 FROM registry ANTI JOIN known USING (currency_code)
+  SELECT ordinal, unnest(range(2020, 2027))::INTEGER, 1
+  FROM registry ANTI JOIN known USING (currency_code)
 ), figures AS (
   SELECT ordinal, year, gdp, inflation FROM registry JOIN current_figures USING (wb_code)
   WHERE coalesce(gdp, inflation) IS NOT NULL

@@ -13,6 +13,7 @@ WITH ratios AS (
   GROUP BY ALL
 )
 SELECT worst.*, (1 - start_rate / end_rate) * 100 AS loss_pct,
-       min(rate_date) FILTER (end_rate > start_rate AND rate_date > end_date AND fx_rate <= start_rate)
+       min(rate_date) FILTER (end_rate > start_rate AND rate_date > end_date
+         AND fx_rate <= start_rate)
          AS recovery_date
 FROM worst JOIN daily_rates USING (currency_code) GROUP BY ALL

@@ -7,7 +7,8 @@ WITH counted AS (
 SELECT response_id, wb_code, indicator_code,
        CASE WHEN status IS DISTINCT FROM 200 THEN 'bad_status'
             WHEN document IS NULL THEN 'bad_json'
-            WHEN json_type(document, '$[1]') IS DISTINCT FROM 'ARRAY' OR NOT all_objects THEN 'no_list'
+            WHEN json_type(document, '$[1]') IS DISTINCT
+            FROM 'ARRAY' OR NOT all_objects THEN 'no_list'
             WHEN coalesce(items, 0) = 0 THEN 'no_values'
             WHEN years < items THEN 'bad_year'
             WHEN numbers < items THEN 'bad_value'

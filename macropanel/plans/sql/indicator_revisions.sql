@@ -9,5 +9,6 @@ SELECT wb_code, indicator, year, count(*) AS n_releases, count(*) FILTER (step <
        first(value ORDER BY published_at, obs_id) AS first_value,
        last(value ORDER BY published_at, obs_id) AS latest_value,
        latest_value - first_value AS net_revision, max(abs(step)) AS largest_step,
-       (max(published_at::DATE) FILTER (step <> 0) - min(published_at::DATE))::INTEGER AS days_to_settle
+       (max(published_at::DATE) FILTER (step <> 0) - min(published_at::DATE))::INTEGER
+         AS days_to_settle
 FROM steps GROUP BY wb_code, indicator, year HAVING n_revisions > 0

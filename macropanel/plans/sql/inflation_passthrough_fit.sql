@@ -3,7 +3,8 @@ WITH observations AS (
   SELECT region, change AS x, earlier_inflation AS z, inflation_rate_pct AS y FROM yearly_changes
   WHERE change > -50 AND change < 100 AND fx_rate <> 1 AND earlier_rate <> 1 AND y + z IS NOT NULL
 ), partialled AS (
-  SELECT *, x - z * regr_slope(x, z) OVER area AS x_alone, z - x * regr_slope(z, x) OVER area AS z_alone,
+  SELECT *, x - z * regr_slope(x, z) OVER area AS x_alone,
+         z - x * regr_slope(z, x) OVER area AS z_alone,
          abs(corr(x, z) OVER area) < 1 - 1e-12 AS is_unique
   FROM observations WINDOW area AS (PARTITION BY region)
 ), solved AS (

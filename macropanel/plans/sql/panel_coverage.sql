@@ -1,7 +1,8 @@
 -- uses: star
 WITH covered AS (
   SELECT country_key, measure, year,
-         coalesce(year - lag(year) OVER (PARTITION BY country_key, measure ORDER BY year) - 1, 0) AS gap
+         coalesce(year - lag(year) OVER (PARTITION BY country_key, measure ORDER BY year) - 1, 0)
+           AS gap
   FROM star UNPIVOT (figure FOR measure IN (fx_rate, gdp_growth_pct, inflation_rate_pct))
 ), wanted AS (
   SELECT country_key, unnest(['fx_rate', 'gdp_growth_pct', 'inflation_rate_pct']) AS measure

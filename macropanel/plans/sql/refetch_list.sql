@@ -1,7 +1,8 @@
 -- uses: fx_response_gate, indicator_response_gate
 WITH needed AS (
   SELECT 'indicator' AS feed, wb_code AS series_code,
-         unnest((SELECT list(indicator_code) FROM indicators WHERE indicator IN ('gdp', 'inflation')))
+         unnest((SELECT list(indicator_code)
+           FROM indicators WHERE indicator IN ('gdp', 'inflation')))
            AS indicator_code
   FROM registry
   UNION ALL

@@ -1,7 +1,8 @@
 -- uses: yearly_rates, current_figures
 WITH weighted AS (
   SELECT *, gdp_local / CASE WHEN currency_code = 'USD' THEN 1 ELSE mean_rate END AS weight
-  FROM registry JOIN current_figures USING (wb_code) LEFT JOIN yearly_rates USING (currency_code, year)
+  FROM registry JOIN current_figures USING (wb_code)
+  LEFT JOIN yearly_rates USING (currency_code, year)
 )
 SELECT region, year, count(*) AS n_countries, sum(weight) AS gdp_usd,
        sum(weight * gdp) / sum(weight) AS gdp_growth_pct,

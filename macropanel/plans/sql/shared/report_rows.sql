@@ -4,5 +4,6 @@ SELECT country_key, region, country, year, fx_rate,
        (fx_rate - previous) / nullif(previous, 0) * 100 AS fx_yoy_volatility_pct,
        gdp_growth_pct, inflation_rate_pct
 FROM (
-  SELECT *, lag(fx_rate) OVER (PARTITION BY country ORDER BY year, country_key) AS previous FROM star
+  SELECT *, lag(fx_rate) OVER (PARTITION BY country ORDER BY year, country_key) AS previous
+  FROM star
 )

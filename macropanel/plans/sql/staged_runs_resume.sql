@@ -6,7 +6,8 @@ WITH new_keys AS (
 ), runs AS (
   SELECT staged_at, count(*) AS staged_rows,
          count(*) FILTER (country_key IS NULL OR time_key IS NULL) AS skipped_rows,
-         count(DISTINCT (country_key, time_key)) FILTER (country_key + time_key IS NOT NULL) AS n_keys
+         count(DISTINCT (country_key, time_key)) FILTER (country_key + time_key IS NOT NULL)
+           AS n_keys
   FROM keyed_staged GROUP BY ALL
 )
 SELECT staged_at, staged_rows, skipped_rows,
