@@ -105,9 +105,8 @@ def _stretch_numbers(moves: np.ndarray, spans: np.ndarray, jumps: np.ndarray) ->
     while pending:
         first, end = pending.pop()
         splits = np.arange(first + _MIN_STRETCH_MOVES, end - _MIN_STRETCH_MOVES + 1)
-        costs = cost(totals[:, splits] - totals[:, [first]]) + cost(
-            totals[:, [end]] - totals[:, splits]
-        )
+        left, right = totals[:, splits] - totals[:, [first]], totals[:, [end]] - totals[:, splits]
+        costs = cost(left) + cost(right)
         if not np.isfinite(costs).any():
             continue
         gain = cost(totals[:, end] - totals[:, first]) - costs.min()
@@ -148,9 +147,8 @@ def _kind_of_break() -> Column:
     old, new = F.col("before.volatility"), F.col("after.volatility")
     # A stretch can change its class merely by being shorter, so the drifts themselves must differ.
     shift = F.abs(F.col("after.drift") - F.col("before.drift"))
-    new_trend = (before != after) & (
-        shift > TREND_MIN_ERRORS * F.hypot("before.error", "after.error")
-    )
+    shift_error = F.hypot("before.error", "after.error")
+    new_trend = (before != after) & (shift > TREND_MIN_ERRORS * shift_error)
     return (
         F.when(F.col("jump_pct") > 0, "devaluation")
         .when(F.col("jump_pct") < 0, "revaluation")

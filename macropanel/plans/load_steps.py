@@ -62,9 +62,8 @@ def accepted_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quote_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each date text in the quote feed, the year that a load reads from it, and its row count."""
-    texts = read_table(spark, data_dir, FX_DAILY).groupBy("obs_date").agg(
-        F.count("*").alias("n_rows")
-    )
+    quotes = read_table(spark, data_dir, FX_DAILY)
+    texts = quotes.groupBy("obs_date").agg(F.count("*").alias("n_rows"))
     return texts.select("obs_date", year_from_date_text("obs_date").alias("year"), "n_rows")
 
 
@@ -95,9 +94,8 @@ def overridden_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def fallback_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stand-in rates that a load gives the registry's currencies without a usable series."""
     feeds = Feeds.read(spark, data_dir)
-    return series.registry_rates(feeds.registry, feeds.rates()).where(
-        F.col("fx_source") == "fallback"
-    )
+    rates = series.registry_rates(feeds.registry, feeds.rates())
+    return rates.where(F.col("fx_source") == "fallback")
 
 
 def country_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +112,7 @@ def country_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staged_with_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged rows that have a year."""
-    return facts.with_year(read_table(spark, data_dir, STAGED_PANEL)).drop(*facts.STAGED_MEASURES)
+    return facts.with_year(read_table(spark, data_dir, STAGED_PANEL))
 
 
 def staged_without_nan(spark: SparkSession, data_dir: str) -> DataFrame:

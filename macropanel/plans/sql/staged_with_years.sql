@@ -1,2 +1 @@
-SELECT row_id, staged_at, wb_code, country_name, year, fx_source
-FROM staged_panel WHERE year IS NOT NULL
+SELECT * FROM staged_panel WHERE year IS NOT NULL

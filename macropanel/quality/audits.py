@@ -20,9 +20,8 @@ from macropanel.warehouse.star import Star
 def health_checks(star: Star, settings: LoadSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Eight checks on the three tables, each with the number of rows checked and failed."""
     rate = finite("fx_rate")
-    facts = star.facts.join(star.calendar(), "time_key", "left").join(
-        star.countries, "country_key", "left"
-    )
+    dated = star.facts.join(star.calendar(), "time_key", "left")
+    facts = dated.join(star.countries, "country_key", "left")
     fact_checks = _tally(
         facts,
         F.count("*"),

@@ -137,6 +137,7 @@ def test_planted_regime_breaks_are_found_and_no_others(spark):
         "peg_broken": (peg, floating()),
         "peg_adopted": (floating(), peg),
         "devaluation": (peg, [0.4, *peg]),
+        "devaluation on the last day": (peg, [0.4]),
         "revaluation": (floating(), [-0.2, *floating()]),
         "slide_start": (floating(), floating(drift=0.002)),
         "slide_end": (floating(drift=0.002), floating()),
@@ -152,7 +153,7 @@ def test_planted_regime_breaks_are_found_and_no_others(spark):
     }
     daily = daily_of(spark, **{code: np.concatenate(parts) for code, parts in halves.items()})
     found = regimes.regime_breaks(daily).collect()
-    planted = sorted((code, code) for code in halves if not code.startswith("steady"))
+    planted = sorted((code, code.split()[0]) for code in halves if not code.startswith("steady"))
     assert sorted((row["currency_code"], row["kind"]) for row in found) == planted
     assert all(abs((row["break_date"] - FIRST_DAY).days - 501) <= 45 for row in found)
 

@@ -1,5 +1,6 @@
 import random
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -96,3 +97,12 @@ def test_intermediate_data_lies_in_the_shared_folder(spark):
     assert scratch_folder(spark, "trial") != scratch_folder(spark, "trial")
     written = materialize(spark.range(3)).inputFiles()
     assert written and all(shared.removeprefix("file:") in path for path in written)
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = mock.Mock()
+    cluster.conf.get.return_value = None
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster, "trial")
