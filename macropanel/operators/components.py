@@ -1,38 +1,39 @@
 """Connected components of a graph."""
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macropanel.operators.skew import group_limit, lookup_join
-from macropanel.session import materialize
+from macropanel.operators.skew import table_join
+from macropanel.session import materialize, temporary_tables
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """A `label`, equal within a component, for each `node` in the columns `a` and `b` of `edges`.
+    """Each `node` in the columns `a` and `b` of `edges`, with its component's least as `label`.
 
-    Each pass merges every node into the neighbour with the least hash, which shrinks any graph,
-    long chains included, by a constant factor (Lacki, Mirrokni and Wlodarczyk, "Connected
-    components at scale via local contractions", 2018). What is left once the edges are counted to
-    fit a task is finished there.
+    A pass merges every node into the one with the least hash within two steps, which shrinks any
+    graph, long chains included, by a constant factor (Lacki, Mirrokni and Wlodarczyk, "Connected
+    components at scale via local contractions", 2018). Passes go on until no edge is left.
     """
-    merges = []
-    edges = materialize(edges.select("a", "b"))
-    while edges.count() > group_limit(edges.sparkSession):
-        merges.append(materialize(_merge_targets(edges, seed=len(merges))))
-        edges = materialize(relabel_edges(edges, merges[-1]).distinct())
-
-    schema = edges.select(F.col("a").alias("node"), F.col("b").alias("label")).schema
-    labels = edges.coalesce(1).mapInPandas(_label_remainder, schema)
-    for merge in reversed(merges):
-        labels = relabel(merge, "label", materialize(labels), spread_by="node")
-    return materialize(labels)
+    with temporary_tables(edges.sparkSession) as keep:
+        merges = []
+        edges = materialize(edges.select("a", "b"))
+        while not edges.isEmpty():
+            merges.append(materialize(_merge_targets(edges, seed=len(merges))))
+            edges = materialize(relabel_edges(edges, merges[-1]).distinct())
+        if not merges:
+            return keep(edges.toDF("node", "label"))
+
+        labels = merges.pop()
+        for merge in reversed(merges):
+            labels = materialize(relabel(merge, "label", labels, spread_by="node"))
+        least = materialize(labels.groupBy("label").agg(F.min("node")).toDF("node", "label"))
+        return keep(relabel(labels, "label", least, spread_by="node"))
 
 
 def relabel(rows: DataFrame, column: str, labels: DataFrame, spread_by: str) -> DataFrame:
-    """`rows` with each node in `column` replaced by its label, if it has one."""
+    """`rows` with each node in `column` replaced by its label, if the stored `labels` have one."""
     lookup = labels.select(F.col("node").alias(column), F.col("label").alias("_label"))
-    joined = lookup_join(rows, lookup, [column], "left", spread_by=spread_by)
+    joined = table_join(rows, lookup, [column], "left", spread_by=spread_by)
     return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
@@ -44,23 +45,13 @@ def relabel_edges(edges: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in "ab")
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("best"))
-    return ends.groupBy("node").agg(F.min("best")["node"].alias("label"))
-
-
-def _label_remainder(batches):
-    """Union-find over the few remaining edges."""
-    parents = {}
-
-    def root(node):
-        while parents.setdefault(node, node) != node:
-            parents[node] = node = parents[parents[node]]
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"], batch["b"]):
-            low, high = sorted((root(a), root(b)))
-            parents[high] = low
-    if parents:
-        yield pd.DataFrame({"node": list(parents), "label": [root(node) for node in parents]})
+    def least_hash(offers: DataFrame) -> DataFrame:
+        ranked = (
+            F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
+            for end in ("node", "label")
+        )
+        return offers.groupBy("node").agg(F.min(F.least(*ranked))["node"].alias("label"))
+
+    neighbours = edges.selectExpr("stack(2, a, b, b, a) AS (node, label)")
+    one_step = materialize(least_hash(neighbours))
+    return least_hash(relabel(neighbours, "label", one_step, spread_by="node"))

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 GROUP_LIMIT_SETTING = "spark.macropanel.groupRowLimit"
 DEFAULT_GROUP_LIMIT = 100_000
+BROADCAST_LIMIT_SETTING = "spark.macropanel.broadcastBytes"
+DEFAULT_BROADCAST_LIMIT = 32 * 2**20
 
 # Any group outside the largest 4,096 holds less than a 4,096th of the rows.
 _MAX_CROWDED_GROUPS = 4096
@@ -70,6 +72,20 @@ def lookup_join(
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def table_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, *, spread_by: str
+) -> DataFrame:
+    """`lookup_join` with a stored `table`, which is broadcast instead if it measures small."""
+    if _fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(on), how)
+    return lookup_join(rows, table, on, how, spread_by=spread_by)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Marks a stored table for broadcast if it measures small. Otherwise its joins shuffle."""
+    return F.broadcast(table) if _fits_broadcast(table) else table
+
+
 def across_all_cores(rows: DataFrame, *key: str) -> DataFrame:
     """Spreads a small input over all cores, evenly or by a `key` that is not crowded.
 
@@ -81,6 +97,18 @@ def across_all_cores(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)
 
 
+def _fits_broadcast(table: DataFrame) -> bool:
+    """Adds up the uncompressed size of rows of scalars, texts and arrays of scalars."""
+    width = F.lit(16 * len(table.columns))
+    for name, kind in table.dtypes:
+        if kind in ("string", "binary"):
+            width += F.zeroifnull(F.octet_length(name))
+        elif kind.startswith("array"):
+            width += 8 * F.zeroifnull(F.array_size(name))
+    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    return limit > 0 and (table.agg(F.sum(width)).first()[0] or 0) <= limit
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     """The size that `EXPLAIN COST` shows. It comes from file sizes and costs no job."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

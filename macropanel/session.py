@@ -1,11 +1,17 @@
 """The Spark session and the shared scratch space that jobs keep intermediate data in."""
 
-import tempfile
+import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
+from pathlib import Path
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
+from macropanel.sources import files
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -17,6 +23,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
 
 def build_session(
     app_name: str = "macropanel", conf: Mapping[str, str] | None = None
@@ -35,11 +43,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Computes `rows` now, into the shared folder, where they outlive the loss of any executor.
 
     Unlike a checkpoint, a Parquet table lets later steps read single columns and tells the
-    optimiser its true size.
+    optimiser its true size. Inside `temporary_tables` it lasts until the block ends.
+    """
+    return _stored(rows, _temporary_folder.get())
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Removes, when the block ends, every table that was materialised in it.
+
+    Yields a function that materialises a result for use after the block.
     """
-    folder = scratch_folder(rows.sparkSession, "intermediate")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    outer, folder = _temporary_folder.get(), scratch_folder(spark, "temporary")
+    token = _temporary_folder.set(folder)
+    try:
+        yield lambda rows: _stored(rows, outer)
+    finally:
+        _temporary_folder.reset(token)
+        files.discard(spark, folder)
+
+
+def _stored(rows: DataFrame, parent: str | None) -> DataFrame:
+    spark = rows.sparkSession
+    folder = f"{parent}/{uuid.uuid4().hex}" if parent else scratch_folder(spark, "intermediate")
+    rows.write.parquet(folder, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -47,7 +75,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="macropanel-"))
-    return context.getCheckpointDir()
+    # A session of one process can use its own working folder, which Spark clears when it ends.
+    return Path(SparkFiles.getRootDirectory()).as_uri()

@@ -40,6 +40,25 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the entries of `folder`, in order."""
+    file_system, location = _resolve(spark, folder)
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+
+
+def rename(spark: SparkSession, path: str, target: str) -> None:
+    """Gives a file or folder a new path, at which nothing may lie yet."""
+    file_system, location = _resolve(spark, path)
+    if exists(spark, target) or not file_system.rename(location, _resolve(spark, target)[1]):
+        raise FileExistsError(target)
+
+
+def discard(spark: SparkSession, folder: str) -> None:
+    """Removes a folder that the caller has just made under a random name. No other may be given."""
+    file_system, location = _resolve(spark, folder)
+    file_system.delete(location, True)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -114,7 +114,7 @@ class Transaction(Snapshot):
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Makes `rows` the whole table."""
-        table.conform(rows).write.parquet(self.start_over(table))
+        table.conform(rows).write.parquet(self.start_over(table), compression="zstd")
 
     def clone(self, table: Table, source: Snapshot) -> None:
         """Makes the table a copy of the one in `source` that shares its files until it changes."""
@@ -122,7 +122,7 @@ class Transaction(Snapshot):
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Adds `rows` without reading or rewriting the stored ones."""
-        table.conform(rows).write.parquet(self._add_folder(table))
+        table.conform(rows).write.parquet(self._add_folder(table), compression="zstd")
 
     def upsert(
         self, table: Table, rows: DataFrame, replacing: DataFrame | None = None

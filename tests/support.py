@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from macropanel.operators.skew import GROUP_LIMIT_SETTING
+from macropanel.operators.skew import BROADCAST_LIMIT_SETTING, GROUP_LIMIT_SETTING
 from macropanel.plans.equivalent_sql import sql_for
 from macropanel.sources import files, schemas
 from macropanel.sources.tables import Table
@@ -35,6 +35,7 @@ INPUT_TABLES = (
 # Sends small tables the way of large ones: crowded groups, several tasks and no broadcast.
 AS_AT_SCALE = {
     GROUP_LIMIT_SETTING: "4",
+    BROADCAST_LIMIT_SETTING: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "3",
