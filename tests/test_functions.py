@@ -21,7 +21,8 @@ def test_fixed_point_agrees_with_printf_on_ties_and_their_neighbours(spark, deci
     dice = random.Random(decimals)
     ties = [whole + (n + 0.5) / 10**decimals for whole in (0, 2, 999) for n in range(10**decimals)]
     near = [math.nextafter(tie, side) for tie in ties for side in (0, math.inf)]
-    wide = [dice.random() * 10.0**power for power in range(-8, 33) for _ in range(20)]
+    wide = [dice.random() * 10.0**power for power in range(-8, 40) for _ in range(20)]
+    wide += [math.nextafter(2.0**power, side) for power in range(1024) for side in (0, 2.0**power)]
     values = [
         sign * x for x in [0.0, 5e-324, 1e23, 1e15 + 0.125, *ties, *near, *wide] for sign in (1, -1)
     ]
@@ -31,14 +32,14 @@ def test_fixed_point_agrees_with_printf_on_ties_and_their_neighbours(spark, deci
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
-@given(values=st.lists(st.floats(-9e32, 9e32), min_size=50, max_size=200))
+@given(values=st.lists(st.floats(-1e308, 1e308), min_size=50, max_size=200))
 def test_fixed_point_agrees_with_printf_on_any_double(spark, values):
     assert evaluate(spark, values, labels.fixed_point("x", 2)) == [f"{v:.2f}" for v in values]
 
 
 def test_huge_numbers_are_written_out_in_full(spark):
-    (text,) = evaluate(spark, [-1e300], labels.rate_label("x"))
-    assert float(text) == -1e300 and text.endswith("0.00") and "E" not in text
+    values = [1e33, 1e300, -1.7976931348623157e308]
+    assert evaluate(spark, values, labels.rate_label("x")) == [f"{value:.2f}" for value in values]
 
 
 def test_labels_show_missing_numbers_as_not_available(spark):
