@@ -3,14 +3,16 @@
 Against the dollar such a currency floats before and after, so its own series shows no break.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.functions.numbers import array_median
 from macropanel.functions.series import by_year, years_earlier
-from macropanel.operators.neighbours import nearest_neighbours
+from macropanel.operators.neighbours import nearest_within
 from macropanel.operators.skew import lookup_join
-from macropanel.session import materialize
+from macropanel.session import materialize, temporary_tables
 
 # Similarity is the cosine between two currencies' monthly moves in a year.
 LINKED_SIMILARITY = 0.98
@@ -18,23 +20,34 @@ BROKEN_SIMILARITY = 0.9
 
 # Moves of a smaller combined size than this are a peg to the dollar, and have no direction.
 _MIN_MOVEMENT = 0.005
-# Directions are at most 2 apart, so this spacing keeps every year's search to itself.
-_YEAR_SPACING = 10.0
 
 
 def anchor_links(daily: DataFrame) -> DataFrame:
-    """Per currency and year: whether it is `following` last year's close partner or has `left` it.
+    """Every quoted currency and year with its `status`, and last year's close partner, if any.
 
-    The partner is the nearest neighbour by the direction of the monthly moves. Chance can give a
-    close one in one year, but hardly in two, so both need two close years in a row. A currency
-    that still has some close partner has not left, which tells the leaver from the rest of a bloc.
+    The partner is exactly the nearest neighbour by the direction of the monthly moves. Chance can
+    give a close one in one year, but hardly in two, so `following` it or having `left` it needs two
+    close years in a row. A currency that still has some close partner has not left, which tells the
+    leaver from the rest of a bloc. Other years are `independent`, unless they have no direction:
+    those are `incomplete` if a month lacks quotes, and `pegged` if the dollar rate hardly moves.
     """
-    paths = materialize(_directions(daily).withColumn("id", F.xxhash64("currency_code", "year")))
+    key = ["currency_code", "year"]
+    with temporary_tables(daily.sparkSession) as keep:
+        years = materialize(_directions(daily).withColumn("id", F.xxhash64(*key)))
+        links = _links(years.dropna(subset="direction"))
+        status = F.coalesce("status", "lack", F.lit("independent"))
+        rows = years.join(links, key, "left").withColumn("status", status)
+        return keep(rows.select(links.columns))
+
+
+def _links(paths: DataFrame) -> DataFrame:
     partners = _nearest_partners(paths)
     close = F.col("similarity") >= LINKED_SIMILARITY
-    last_partner = years_earlier(F.when(close, F.col("partner_code")), key="currency_code")
     candidates = partners.select(
-        "currency_code", "year", last_partner.alias("partner_code"), (~close).alias("alone")
+        "currency_code",
+        "year",
+        F.col("partner_code").isNull().alias("alone"),
+        years_earlier("partner_code", key="currency_code").alias("partner_code"),
     )
 
     histories = paths.groupBy("currency_code").agg(by_year("direction").alias("own"))
@@ -60,42 +73,35 @@ def anchor_links(daily: DataFrame) -> DataFrame:
     parted = F.col("alone") & (F.col("similarity") < BROKEN_SIMILARITY)
     established = F.col("similarity_earlier") >= LINKED_SIMILARITY
     status = F.when(close, "following").when(parted & established, "left")
-    links = scored.withColumn("status", status).dropna(subset="status")
-    return links.drop("alone", "similarity_earlier")
+    return scored.withColumn("status", status).drop("alone", "similarity_earlier")
 
 
 def _directions(daily: DataFrame) -> DataFrame:
-    """Per fully quoted year, the eleven moves between a currency's monthly medians, at length 1."""
+    """Per year, the eleven moves between a currency's monthly medians at length 1, or its `lack`."""
     months = daily.groupBy(
         "currency_code", F.year("rate_date").alias("year"), F.month("rate_date").alias("month")
     ).agg(F.sort_array(F.collect_list("fx_rate")).alias("rates"))
     level = F.struct("month", F.log(array_median("rates")).alias("level"))
     steps = F.zip_with(F.slice("levels", 1, 11), F.slice("levels", 2, 11), lambda a, b: b - a)
+    lack = F.when(F.size("levels") < 12, "incomplete").when(F.col("length") < _MIN_MOVEMENT, "pegged")
+    direction = F.transform("moves", lambda move: move / F.col("length"))
     return (
         months.groupBy("currency_code", "year")
         .agg(F.sort_array(F.collect_list(level))["level"].alias("levels"))
-        .where(F.size("levels") == 12)
         .withColumn("moves", steps)
         .withColumn("length", F.sqrt(_dot(F.col("moves"), F.col("moves"))))
-        .where(F.col("length") >= _MIN_MOVEMENT)
-        .withColumn("direction", F.transform("moves", lambda move: move / F.col("length")))
-        .select("currency_code", "year", "direction")
+        .withColumns({"lack": lack, "direction": F.when(lack.isNull(), direction)})
+        .select("currency_code", "year", "direction", "lack")
     )
 
 
 def _nearest_partners(paths: DataFrame) -> DataFrame:
-    point = F.array_append("direction", F.col("year") * _YEAR_SPACING)
-    nearest = nearest_neighbours(paths.withColumn("point", point), k=1, reach=0.5)
-    codes = paths.select(
-        F.col("id").alias("neighbour"), F.col("currency_code").alias("partner_code")
-    )
-    named = lookup_join(materialize(nearest), codes, ["neighbour"], "inner", spread_by="id")
-    similarity = 1 - F.col("distance") ** 2 / 2
-    return materialize(
-        paths.join(named, "id").select(
-            "currency_code", "year", "partner_code", similarity.alias("similarity")
-        )
-    )
+    """Each currency and year with the `partner_code` of its nearest neighbour, if that is close."""
+    points = paths.selectExpr("id", "direction AS point", "year AS space")
+    nearest = nearest_within(points, radius=math.sqrt(2 - 2 * LINKED_SIMILARITY))
+    codes = paths.selectExpr("id AS neighbour", "currency_code AS partner_code")
+    named = lookup_join(nearest, codes, ["neighbour"], "inner", spread_by="id")
+    return materialize(paths.join(named, "id", "left").select("currency_code", "year", "partner_code"))
 
 
 def _dot(one: Column, other: Column) -> Column:

@@ -14,17 +14,14 @@ from macropanel.operators.skew import lookup_join
 from macropanel.session import materialize
 
 
-def peer_economies(facts: DataFrame, years: range, peers: int = 5, reach: float = 0.6) -> DataFrame:
-    """Each country's closest peers by its growth and inflation in all of `years`.
-
-    The default `reach` finds about 99% of the true peers with far fewer visits; 1 finds all.
-    """
+def peer_economies(facts: DataFrame, years: range, peers: int = 5) -> DataFrame:
+    """About 99% of each country's closest peers by its growth and inflation in all of `years`."""
     values = [
         _in_year(name, year) for name in ("gdp_growth_pct", "inflation_rate_pct") for year in years
     ]
     recent = facts.where(in_years(years))
     profiles = _complete_points(recent, "country_key", values)
-    found = nearest_neighbours(profiles, peers, reach)
+    found = nearest_neighbours(profiles, peers)
     return found.toDF("country_key", "peer_rank", "peer_key", "distance")
 
 
@@ -35,7 +32,7 @@ def currency_blocs(daily: DataFrame, years: range, tolerance_pct: float = 0.5) -
         for year in years[1:]
     ]
     paths = _complete_points(yearly_rates(daily), "currency_code", changes)
-    members = materialize(linked_groups(paths, len(changes), tolerance_pct))
+    members = linked_groups(paths, len(changes), tolerance_pct)
     blocs = members.groupBy("group").agg(
         F.min("id").alias("bloc_code"), F.count("*").alias("bloc_size")
     )
@@ -59,7 +56,7 @@ def economy_clusters(facts: DataFrame, clusters: int = 4, min_years: int = 3) ->
         .where(F.least(*map(F.size, sources)) >= min_years)
     )
     medians = histories.withColumns({name: array_median(name) for name in sources})
-    return with_cluster(materialize(medians), "country_key", list(sources), clusters)
+    return with_cluster(materialize(medians), list(sources), clusters)
 
 
 def _in_year(value: str, year: int) -> Column:

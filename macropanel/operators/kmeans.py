@@ -1,108 +1,55 @@
 """K-means on standardised columns that stays near the optimum in spite of outliers.
 
-One start of Lloyd's algorithm often ends far from the best clustering of heavy-tailed data, and
-many starts over all rows cost many passes each. So the starts compete on a weighted sample of fixed
-size, drawn to keep the outliers (Bachem, Lucic and Krause, "Scalable k-means clustering via
-lightweight coresets", 2018), and Spark refines only the winner, over all rows.
+One start of Lloyd's algorithm often ends far from the best clustering of heavy-tailed data, so
+several starts compete. Each is fitted on all rows.
 """
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SAMPLE_ROWS = 4096
-_STARTS = 24
-_MAX_PASSES = 30
-_SETTLED_SHARE = 0.002
-
-
-def with_cluster(rows: DataFrame, id_column: str, features: Sequence[str], k: int) -> DataFrame:
-    """Adds `cluster`, from 0 to `k` - 1. `rows` is read repeatedly and should be materialised."""
-    n_rows, means, deviations = rows.agg(
-        F.count("*"), F.array(*map(F.avg, features)), F.array(*map(F.stddev_pop, features))
+STARTS = 16
+MAX_PASSES = 500
+# A start has converged once no centre moves further than this, in standard deviations.
+_TOLERANCE = 1e-9
+_STARTS_AT_ONCE = 8
+# Seeds alone give k-means|| much the same centres, so the starts also differ in how they begin.
+_BEGINNINGS = ({"initSteps": 2}, {"initMode": "random"}, {"initSteps": 1}, {"initSteps": 3})
+
+
+def with_cluster(
+    rows: DataFrame,
+    features: Sequence[str],
+    k: int,
+    starts: int = STARTS,
+    max_passes: int = MAX_PASSES,
+) -> DataFrame:
+    """Adds `cluster`, from 0 to `k` - 1. `rows` is read repeatedly and should be materialised.
+
+    Raises `RuntimeError` if the best start has not converged within `max_passes`.
+    """
+    means, deviations = rows.agg(
+        F.array(*map(F.avg, features)), F.array(*map(F.stddev_pop, features))
     ).first()
-    if not n_rows or not any(deviations):
+    if not any(deviations):
         return rows.withColumn("cluster", F.lit(0))
-
-    axes = {
-        f"_axis_{i}": (F.col(name) - mean) / (deviation or 1.0)
-        for i, (name, mean, deviation) in enumerate(zip(features, means, deviations))
-    }
-    points = rows.withColumns(axes)
-    sample = _weighted_sample(points, id_column, list(axes), n_rows)
-    centres = _refine(points, list(axes), _best_start(sample[:, 1:], sample[:, 0], k))
-    return points.withColumn("cluster", _nearest(list(axes), centres)["cluster"]).drop(*axes)
-
-
-def _nearest(axes: Sequence[str], centres: np.ndarray) -> Column:
-    """A struct of the squared `distance` to the nearest centre and its number, `cluster`."""
-
-    def option(number: int, centre: np.ndarray) -> str:
-        squares = (f"pow({axis} - {float(value)!r}D, 2)" for axis, value in zip(axes, centre))
-        return f"named_struct('distance', {' + '.join(squares)}, 'cluster', {number})"
-
-    return F.expr(f"array_min(array({', '.join(option(*pair) for pair in enumerate(centres))}))")
-
-
-def _weighted_sample(
-    points: DataFrame, id_column: str, axes: Sequence[str], n_rows: int
-) -> np.ndarray:
-    """Rows of a weight and a point, about `_SAMPLE_ROWS` at most. Far points are likelier."""
-    remoteness = sum(F.col(axis) * F.col(axis) for axis in axes) / len(axes)
-    chance = F.least(F.lit(1.0), (1 + remoteness) * (_SAMPLE_ROWS / (2 * n_rows)))
-    draw = F.xxhash64(id_column) / 2.0**64 + 0.5
-    return np.array(sorted(points.where(draw <= chance).select(1 / chance, *axes).collect()))
-
-
-def _best_start(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-    """The cheapest centres that Lloyd's algorithm reaches from several k-means++ starts."""
-    random = np.random.default_rng(0)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return sum((axis - centre[:, None]) ** 2 for axis, centre in zip(points.T, centres.T))
-
-    def attempt() -> np.ndarray:
-        centres = points[[random.choice(len(points), p=weights / weights.sum())]]
-        while len(centres) < k:
-            pull = weights * distances(centres).min(axis=0)
-            pull = pull if pull.any() else weights
-            centres = np.vstack([centres, points[random.choice(len(points), p=pull / pull.sum())]])
-        for _ in range(_MAX_PASSES):
-            shares = weights * (distances(centres).argmin(axis=0) == np.arange(k)[:, None])
-            mass = shares.sum(axis=1, keepdims=True)
-            centres = np.divide(shares @ points, mass, out=centres, where=mass > 0)
-        return centres
-
-    attempts = (attempt() for _ in range(_STARTS))
-    best = min(attempts, key=lambda centres: weights @ distances(centres).min(axis=0))
-    return best[np.lexsort(best.T)]
-
-
-def _refine(points: DataFrame, axes: Sequence[str], centres: np.ndarray) -> np.ndarray:
-    """Lloyd's algorithm over all rows, until next to none of them changes its cluster."""
-    earlier = None
-    for _ in range(_MAX_PASSES):
-        before = F.lit(-1) if earlier is None else _nearest(axes, earlier)["cluster"]
-        clusters = (
-            points.withColumn("_nearest", _nearest(axes, centres))
-            .groupBy("_nearest.cluster")
-            .agg(
-                F.count("*").alias("size"),
-                F.count_if(F.col("_nearest.cluster") != before).alias("moved"),
-                F.array(*map(F.avg, axes)).alias("mean"),
-                F.max(F.struct("_nearest.distance", F.array(*axes))).alias("farthest"),
-            )
-            .collect()
-        )
-        gap, outlier = max(cluster["farthest"] for cluster in clusters)
-        has_empty = len(clusters) < len(centres) and gap > 0
-        moved, size = (sum(cluster[name] for cluster in clusters) for name in ("moved", "size"))
-        if moved <= _SETTLED_SHARE * size and not has_empty:
-            break
-        # A centre without rows restarts at the row that is worst served.
-        earlier, centres = centres, np.tile(outlier, (len(centres), 1))
-        for cluster in clusters:
-            centres[cluster["cluster"]] = cluster["mean"]
-    return centres
+    axes = (
+        (F.col(name) - mean) / (deviation or 1.0)
+        for name, mean, deviation in zip(features, means, deviations)
+    )
+    points = rows.withColumn("_point", array_to_vector(F.array(*axes)))
+
+    def fit(seed: int) -> KMeansModel:
+        beginning = _BEGINNINGS[seed % len(_BEGINNINGS)]
+        start = KMeans(k=k, seed=seed, maxIter=max_passes, tol=_TOLERANCE, **beginning)
+        return start.setFeaturesCol("_point").setPredictionCol("cluster").fit(points)
+
+    with ThreadPoolExecutor(_STARTS_AT_ONCE) as pool:
+        best = min(pool.map(fit, range(starts)), key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= max_passes:
+        raise RuntimeError(f"K-means has not converged after {max_passes} passes")
+    return best.transform(points).drop("_point")

@@ -1,185 +1,162 @@
 """The nearest neighbours of every point, by Euclidean distance.
 
-A k-d tree, grown on a sample, cuts space into cells of similar size, and Spark groups the points by
-cell. Each point first looks in its own cell, which bounds how far its neighbours can be, and then
-visits only the cells that lie within that bound.
+Spark sorts the points along a space-filling curve and cuts that order into blocks of equal size, so
+a crowded region simply gets more blocks. The approximate search compares points within the blocks
+of several randomly turned curves. The exact one also visits every block whose box is near enough.
 """
 
 import math
-from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from macropanel.operators.skew import lookup_join
-from macropanel.session import materialize
+from macropanel.operators.ordering import with_position
+from macropanel.operators.skew import across_all_cores, table_join
+from macropanel.session import materialize, temporary_tables
 
-# The tree has at most 2 ** 16 cells, which bounds the sample to about a million points.
-_MAX_DEPTH = 16
-_SAMPLED_PER_CELL = 16
-_VISITORS_PER_CHUNK = 2**15
-_DISTANCES_PER_CHUNK = 2**21
+_CURVE_BITS = 24
+_CURVES_PER_PASS = 12
+_BOXES_PER_BOX = 16
+# How far a point is, along one axis, from another point and from a box.
+_TO_POINT = "point[{0}] - other[{0}]"
+_TO_BOX = "greatest(low[{0}] - point[{0}], point[{0}] - high[{0}], 0)"
 
 
 def nearest_neighbours(
-    points: DataFrame, k: int, reach: float = 1.0, cell_rows: int = 1024
+    points: DataFrame, k: int, settled_share: float = 0.02, block_rows: int = 512
 ) -> DataFrame:
     """For each `id` with its `point`: up to `k` rows of `rank`, `neighbour` and true `distance`.
 
-    A `reach` of 1 finds the true neighbours. A lower one visits only the cells within that share
-    of the bound, so that a returned neighbour is at most 1 / `reach` times as far as the true one.
+    Curves are added until the later half of them has found no more than `settled_share` of the
+    neighbours. The share that is still missed then is smaller than that.
     """
-    points = materialize(points.select("id", "point"))
-    # Of equal points, the k + 1 lowest ids are all that any search needs. The others lie at
-    # distance zero from those, and take the first k of them without searching.
-    copy_no = F.row_number().over(Window.partitionBy("point").orderBy("id"))
-    numbered = points.withColumn("copy_no", copy_no)
-    searched = materialize(numbered.where(F.col("copy_no") <= k + 1).drop("copy_no"))
-    kept = searched.groupBy("point").agg(F.sort_array(F.collect_list("id")).alias("kept"))
-    copies = (
-        lookup_join(points, kept.where(F.size("kept") > k), ["point"], "inner", spread_by="id")
-        .where(F.col("id") > F.array_max("kept"))
-        .select(
-            "id", F.explode(F.slice("kept", 1, k)).alias("neighbour"), F.lit(0.0).alias("distance")
-        )
-    )
 
-    found = _search(searched, k, reach, cell_rows).unionByName(copies)
-    rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour"))
-    return found.select("id", rank.alias("rank"), "neighbour", "distance").where(F.col("rank") <= k)
-
-
-def _search(points: DataFrame, k: int, reach: float, cell_rows: int) -> DataFrame:
-    found_schema = "id bigint, neighbour bigint, distance double"
-    n_points = points.count()
-    if n_points == 0:
-        return points.sparkSession.createDataFrame([], found_schema)
-    depth = min(_MAX_DEPTH, max(1, math.ceil(math.log2(n_points / cell_rows))))
-    share = max(4096, _SAMPLED_PER_CELL * 2**depth) / n_points
-    sample = points.where(F.xxhash64("id") / 2.0**64 + 0.5 <= share).toArrow().sort_by("id")
-    tree = _Tree.grow(_matrix(sample["point"].to_pandas()), depth)
-
-    @F.pandas_udf("int")
-    def home_cell(point: pd.Series) -> pd.Series:
-        return pd.Series(tree.home_cells(_matrix(point)))
-
-    def plan_visits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block in _blocks(pd.concat(batches), cell_rows)[1].values():
-            bounds = np.full(len(block), np.inf)
-            if len(block) > k:
-                bounds = _closest(block, block, k)[1].max(axis=1)
-            rows, cells = tree.cells_within(_matrix(block["point"]), bounds * reach)
-            yield block.iloc[rows].assign(cell=cells, bound=bounds[rows])
-
-    def receive(visitors: pd.DataFrame, cell: pd.DataFrame) -> pd.DataFrame:
-        found = [] if cell.empty else list(_matches(visitors, cell, k, reach, cell_rows))
-        return pd.concat(found) if found else pd.DataFrame()
-
-    def by_cell():
-        return points.withColumn("cell", home_cell("point")).groupBy("cell")
-
-    visit_schema = "id bigint, point array<double>, cell int, bound double"
-    visits = by_cell().applyInPandas(plan_visits, visit_schema)
-    return visits.groupBy("cell").cogroup(by_cell()).applyInPandas(receive, found_schema)
-
-
-def _matrix(points: pd.Series) -> np.ndarray:
-    return np.concatenate(points.to_numpy()).reshape(len(points), -1)
-
-
-def _blocks(cell: pd.DataFrame, cell_rows: int) -> tuple["_Tree", dict[int, pd.DataFrame]]:
-    """A cell as one block, or, if it came out too large, cut further by a tree of its own."""
-    cell = cell.sort_values("id")
-    members = _matrix(cell["point"])
-    tree = _Tree.grow(members, depth=max(0, int(math.log2(len(cell) / cell_rows))))
-    return tree, dict(list(cell.groupby(tree.home_cells(members))))
-
-
-def _matches(
-    visitors: pd.DataFrame, cell: pd.DataFrame, k: int, reach: float, cell_rows: int
-) -> Iterator[pd.DataFrame]:
-    """The nearest points of the cell's blocks that lie within their visitors' bounds."""
-    tree, blocks = _blocks(cell, cell_rows)
-    for start in range(0, len(visitors), _VISITORS_PER_CHUNK):
-        chunk = visitors.iloc[start : start + _VISITORS_PER_CHUNK]
-        rows, targets = tree.cells_within(
-            _matrix(chunk["point"]), chunk["bound"].to_numpy() * reach
+    def closest(block: pa.Table) -> pa.Table:
+        block = block.sort_by("id")
+        ids, found = block["id"].to_numpy(), min(k, len(block) - 1)
+        axes = block["point"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1).T
+        squares = sum((axis[:, None] - axis) ** 2 for axis in axes)
+        np.fill_diagonal(squares, np.nan)
+        picks = np.argpartition(squares, found - 1, axis=1)[:, :found]
+        return pa.table(
+            {
+                "id": ids.repeat(found),
+                "neighbour": ids[picks].ravel(),
+                "distance": np.sqrt(np.take_along_axis(squares, picks, axis=1)).ravel(),
+                "curve": block["curve"].to_numpy().repeat(found),
+            }
         )
-        for target, seekers in chunk.iloc[rows].groupby(targets):
-            if target in blocks:
-                ids, distances = _closest(seekers, blocks[target], k)
-                useful = np.isfinite(distances) & (distances <= seekers[["bound"]].to_numpy())
-                own = seekers["id"].to_numpy()[useful.nonzero()[0]]
-                yield pd.DataFrame(
-                    {"id": own, "neighbour": ids[useful], "distance": distances[useful]}
-                )
-
-
-def _closest(seekers: pd.DataFrame, cell: pd.DataFrame, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per seeker, the ids and distances of its `k` nearest in the cell; infinite for itself."""
-    ids, members, queries = cell["id"].to_numpy(), _matrix(cell["point"]), _matrix(seekers["point"])
-    own_ids = seekers["id"].to_numpy()[:, None]
-    centre = np.median(members, axis=0)
-    centred = members - centre
-    half_norms = (centred**2).sum(axis=1) / 2
-
-    picks = []
-    n_chunks = math.ceil(len(queries) * len(members) / _DISTANCES_PER_CHUNK)
-    for chunk in np.array_split(np.arange(len(queries)), n_chunks):
-        scores = half_norms - (queries[chunk] - centre) @ centred.T
-        scores[own_ids[chunk] == ids] = np.inf
-        picks.append(np.argpartition(scores, min(k, len(ids)) - 1, axis=1)[:, :k].copy())
-    picks = np.concatenate(picks)
-    distances = np.sqrt(((members[picks] - queries[:, None]) ** 2).sum(axis=2))
-    return ids[picks], np.where(ids[picks] == own_ids, np.inf, distances)
-
-
-class _Tree(NamedTuple):
-    """A complete k-d tree over principal axes. Node `i` has the children `2 i` and `2 i + 1`."""
-
-    rotation: np.ndarray
-    axes: np.ndarray
-    cuts: np.ndarray
-    depth: int
-
-    @classmethod
-    def grow(cls, sample: np.ndarray, depth: int) -> "_Tree":
-        centred = sample - sample.mean(axis=0)
-        rotation = np.linalg.eigh(centred.T @ centred).eigenvectors
-        axes, cuts = np.zeros(2**depth, dtype=int), np.zeros(2**depth)
-        parts = {1: sample @ rotation}
-        for node in range(1, 2**depth):
-            part = parts.pop(node)
-            if len(part):
-                lower, middle, upper = np.quantile(part, [0.1, 0.5, 0.9], axis=0)
-                axes[node] = np.argmax(upper - lower)
-                cuts[node] = middle[axes[node]]
-            above = part[:, axes[node]] > cuts[node]
-            parts[2 * node], parts[2 * node + 1] = part[~above], part[above]
-        return cls(rotation, axes, cuts, depth)
-
-    def home_cells(self, points: np.ndarray) -> np.ndarray:
-        rotated, rows = points @ self.rotation, np.arange(len(points))
-        nodes = np.ones(len(points), dtype=np.int32)
-        for _ in range(self.depth):
-            nodes = 2 * nodes + (rotated[rows, self.axes[nodes]] > self.cuts[nodes])
-        return nodes
-
-    def cells_within(self, points: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a point's row number and a cell whose box lies within that point's radius."""
-        rotated, rows = points @ self.rotation, np.arange(len(points))
-        nodes, gaps = np.ones(len(points), dtype=np.int32), np.zeros_like(rotated)
-        limits = (radii + 1e-9 * np.abs(rotated).max(axis=1)) ** 2
-        for _ in range(self.depth):
-            offsets = rotated[rows, self.axes[nodes]] - self.cuts[nodes]
-            far_gaps = gaps.copy()
-            np.maximum.at(far_gaps, (np.arange(len(rows)), self.axes[nodes]), offsets**2)
-            cross = far_gaps.sum(axis=1) <= limits[rows]
-            near_nodes = 2 * nodes + (offsets > 0)
-            nodes = np.concatenate([near_nodes, near_nodes[cross] ^ 1])
-            rows = np.concatenate([rows, rows[cross]])
-            gaps = np.concatenate([gaps, far_gaps[cross]])
-        return rows, nodes
+
+    def rank(*ties: str) -> Column:
+        return F.row_number().over(Window.partitionBy("id").orderBy("distance", *ties)).alias("rank")
+
+    spark, schema = points.sparkSession, "id long, neighbour long, distance double, curve int"
+    with temporary_tables(spark) as keep:
+        points = materialize(points.selectExpr("id", "point", "0 AS space"))
+        best, n_curves, late_share = spark.createDataFrame([], schema).limit(0), 0, 1.0
+        while late_share > settled_share:
+            curves = range(n_curves, n_curves := n_curves + _CURVES_PER_PASS)
+            blocks = across_all_cores(_blocks(points, curves, max(block_rows, k + 1)), "block")
+            offers = blocks.groupBy("block").applyInArrow(closest, schema).union(best)
+            firsts = offers.groupBy("id", "neighbour", "distance").agg(F.min("curve").alias("curve"))
+            ranked = firsts.select("*", rank("curve", "neighbour"))
+            best = materialize(ranked.where(F.col("rank") <= k).drop("rank"))
+            is_late = (F.col("curve") >= n_curves // 2).cast("int")
+            late_share = best.agg(F.avg(is_late)).first()[0] or 0.0
+        return keep(best.select("id", rank("neighbour"), "neighbour", "distance"))
+
+
+def nearest_within(points: DataFrame, radius: float, block_rows: int = 32) -> DataFrame:
+    """Exactly the nearest `neighbour` and its `distance`, for each `id` that has one in `radius`.
+
+    Only points of the same `space` are compared. A point's own block bounds how far it has to look.
+    It then descends through the boxes of ever shorter runs of blocks, entering those within reach.
+    """
+    with temporary_tables(points.sparkSession) as keep:
+        points = materialize(points.select("id", "point", "space"))
+        axes = range(_dimensions(points))
+        blocks = _blocks(points, range(1), block_rows).drop("curve")
+        members = blocks.toDF("neighbour", "other", "space", "block")
+
+        def length(gap: str) -> Column:
+            gaps = (gap.format(axis) for axis in axes)
+            return F.expr(f"sqrt({' + '.join(f'({gap}) * ({gap})' for gap in gaps)})")
+
+        def nearest(offers: DataFrame) -> DataFrame:
+            best = offers.groupBy("id").agg(F.min(F.struct("distance", "neighbour")).alias("best"))
+            return best.select("id", "best.neighbour", "best.distance")
+
+        def meetings(visits: DataFrame) -> DataFrame:
+            pairs = visits.join(members, ["space", "block"]).where("id != neighbour")
+            pairs = pairs.withColumn("distance", length(_TO_POINT)).where("distance < bound")
+            return pairs.select("id", "neighbour", "distance")
+
+        limit = F.lit(math.nextafter(radius, math.inf))
+        at_home = materialize(nearest(meetings(blocks.withColumn("bound", limit))))
+        visits = across_all_cores(points, "id").join(at_home, "id", "left")
+        visits = visits.withColumns({"bound": F.coalesce("distance", limit), "block": F.lit(0)})
+        for boxes in _box_levels(blocks, axes):
+            seekers = visits.selectExpr("id", "point", "space", "bound", "bigint(block) AS parent")
+            visits = table_join(seekers, boxes, ["parent"], "inner", spread_by="id")
+            visits = visits.where("space BETWEEN low_space AND high_space")
+            visits = visits.where(length(_TO_BOX) < F.col("bound"))
+        return keep(nearest(meetings(visits).union(at_home)))
+
+
+def _dimensions(points: DataFrame) -> int:
+    return points.agg(F.max(F.size("point"))).first()[0] or 1
+
+
+def _blocks(points: DataFrame, curves: range, block_rows: int) -> DataFrame:
+    """Each point once per `curve`, in a `block` of `block_rows` to twice that many points."""
+    axes = range(_dimensions(points))
+    quartiles = (F.approx_percentile(F.col("point")[axis], [0.25, 0.5, 0.75]) for axis in axes)
+    n_points, *spread = points.agg(F.count("*"), *quartiles).first()
+    lower, centre, upper = np.array(spread if n_points else [[0.0] * 3]).T
+    scale = np.linalg.norm(upper - lower) or 1.0
+
+    cells = (f"{curve}, {_grid_cell(curve, centre, scale)}" for curve in curves)
+    turned = across_all_cores(points).selectExpr(
+        "*", f"stack({len(curves)}, {', '.join(cells)}) AS (curve, cell)"
+    )
+    # The Z-order: the leading bit of every axis, then the second bit of every axis, and so on.
+    digit = " + ".join(f"shiftleft(bigint(bit_get(cell[{axis}], bit)), {axis})" for axis in axes)
+    place = F.expr(f"transform(sequence({_CURVE_BITS}, 0), bit -> {digit})")
+    placed = materialize(turned.withColumn("place", place).drop("cell"))
+    ordered = with_position(placed, ["curve", "space", "place", "point", "id"], "position", 0)
+
+    n_blocks = max(1, n_points // block_rows)
+    block = f"least(position % {max(1, n_points)} DIV {block_rows}, {n_blocks - 1})"
+    return ordered.selectExpr(*points.columns, "curve", f"curve * {n_blocks}L + {block} AS block")
+
+
+def _grid_cell(curve: int, centre: np.ndarray, scale: float) -> str:
+    """SQL for a point's cell in a randomly turned and shifted grid that outliers cannot stretch."""
+    dice = np.random.default_rng(curve)
+    directions = np.linalg.qr(dice.standard_normal((len(centre), len(centre)))).Q / scale
+
+    def index(direction: np.ndarray) -> str:
+        along = " + ".join(f"{weight}D * point[{axis}]" for axis, weight in enumerate(direction))
+        share = f"atan({along} - ({direction @ centre}D)) / pi() + {0.5 + dice.random()}D"
+        return f"bigint(({share}) * {2**_CURVE_BITS})"
+
+    return f"array({', '.join(map(index, directions))})"
+
+
+def _box_levels(blocks: DataFrame, axes: range) -> list[DataFrame]:
+    """The bounding boxes of runs of blocks, each with its `parent`, the longest runs first."""
+    corners = [
+        F.array(*(extreme(F.col(name)[axis]) for axis in axes)).alias(name)
+        for name, extreme in (("low", F.min), ("high", F.max))
+    ]
+    corners += [F.min("low_space").alias("low_space"), F.max("high_space").alias("high_space")]
+    parent, levels = F.floor(F.col("block") / _BOXES_PER_BOX), []
+    inner = blocks.select("block", "point", "point", "space", "space")
+    inner = inner.toDF("parent", "low", "high", "low_space", "high_space")
+    while not levels or inner.count() > _BOXES_PER_BOX:
+        boxes = inner.groupBy(F.col("parent").alias("block")).agg(*corners)
+        inner = materialize(boxes.withColumn("parent", parent))
+        levels.insert(0, inner)
+    return levels

@@ -2,7 +2,8 @@
 
 Space is cut into cubes whose side is the linking distance. The points of a cube are all linked and
 count as one node, and links can only lead to adjacent cubes. Most adjacent cubes are decided by
-their outermost points. Only undecided ones that no other chain connects are searched in full.
+their outermost points. Undecided ones that no other chain connects are halved again and again,
+and halves whose bounding boxes lie too far apart are dropped.
 """
 
 from functools import reduce
@@ -11,12 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.operators.components import connected_components, relabel, relabel_edges
-from macropanel.operators.skew import across_all_cores, lookup_join
-from macropanel.session import materialize
+from macropanel.operators.skew import across_all_cores, lookup_join, table_join
+from macropanel.session import materialize, temporary_tables
 
 # Most beginnings of fewer indices than this are occupied, so checking them would drop little.
 _UNCHECKED_AXES = 4
-_BLOCK_ROWS = 2048
+# Two parts are compared point by point once one of them has no more points than this.
+_FEW_POINTS = 64
 
 
 def linked_groups(points: DataFrame, dimensions: int, distance: float) -> DataFrame:
@@ -24,17 +26,20 @@ def linked_groups(points: DataFrame, dimensions: int, distance: float) -> DataFr
 
     Two points are linked if no coordinate differs by more than `distance`.
     """
-    points = materialize(points.select("id", "point", _cube_of("point", distance).alias("cube")))
-    cubes = materialize(_summarise(points, dimensions))
-    pairs = materialize(_candidate_pairs(cubes, dimensions, distance))
-
-    labels = connected_components(pairs.where("proven"))
-    groups = relabel(cubes.select("cube", F.col("name").alias("group")), "group", labels, "cube")
-    undecided = materialize(relabel_edges(pairs.where(~F.col("proven")), labels))
-    if not undecided.isEmpty():
-        found = _search(undecided, points, dimensions, distance)
-        groups = relabel(groups, "group", connected_components(found), "cube")
-    return lookup_join(points, groups, ["cube"], "inner", spread_by="id").select("id", "group")
+    with temporary_tables(points.sparkSession) as keep:
+        cube = _cube_of("point", distance).alias("cube")
+        points = materialize(points.select("id", "point", cube))
+        cubes = materialize(_summarise(points, ["cube"], dimensions))
+        pairs = materialize(_candidate_pairs(cubes, dimensions, distance))
+
+        labels = connected_components(pairs.where("proven"))
+        groups = relabel(cubes.selectExpr("cube", "name AS group"), "group", labels, "cube")
+        undecided = relabel_edges(pairs.where("NOT proven"), labels)
+        if not undecided.isEmpty():
+            found = _search(undecided, points, dimensions, distance)
+            groups = relabel(groups, "group", connected_components(found), "cube")
+        members = lookup_join(points, groups, ["cube"], "inner", spread_by="id")
+        return keep(members.select("id", "group"))
 
 
 def _cube_of(point: str, distance: float) -> Column:
@@ -52,10 +57,10 @@ def _near(one: Column, other: Column, dimensions: int, distance: float) -> Colum
     return F.greatest(F.lit(0.0), *gaps) <= distance
 
 
-def _summarise(points: DataFrame, dimensions: int) -> DataFrame:
-    """Per cube: a `name`, its `size`, and its `lowest` and `highest` point along each axis."""
+def _summarise(points: DataFrame, part: list[str], dimensions: int) -> DataFrame:
+    """Per `part`: a `name`, its `size`, and its `lowest` and `highest` point along each axis."""
     along = [F.struct(F.col("point")[axis], "id") for axis in range(dimensions)]
-    return points.groupBy("cube").agg(
+    return points.groupBy(part).agg(
         F.min("id").alias("name"),
         F.count("*").alias("size"),
         F.array(*(F.min_by("point", order) for order in along)).alias("lowest"),
@@ -91,53 +96,112 @@ def _adjacent(cubes: DataFrame, dimensions: int) -> DataFrame:
     return rows.where("later")
 
 
-def _candidate_pairs(cubes: DataFrame, dimensions: int, distance: float) -> DataFrame:
-    """The adjacent cubes that come close enough on every axis, and whether a link is `proven`."""
-    summary = F.struct(*cubes.columns)
+def _corner(part: str, end: str, axis: Column | int) -> Column:
+    return F.col(f"{part}.{end}")[axis][axis]
 
-    def outermost(name: str) -> Column:
-        return F.array_distinct(F.concat(f"{name}.lowest", f"{name}.highest"))
 
+def _may_link(dimensions: int, distance: float) -> Column:
+    """Whether the boxes of the summaries `here` and `there` come close enough on every axis."""
     gaps = (
-        F.col(f"{one}.lowest")[axis][axis] - F.col(f"{other}.highest")[axis][axis]
+        _corner(one, "lowest", axis) - _corner(other, "highest", axis)
         for axis in range(dimensions)
         for one, other in (("here", "there"), ("there", "here"))
     )
-    proven = F.exists(
-        outermost("here"),
-        lambda one: F.exists(
-            outermost("there"), lambda other: _near(one, other, dimensions, distance)
-        ),
+    return F.greatest(*gaps) <= distance
+
+
+def _is_proven(dimensions: int, distance: float) -> Column:
+    """Whether an outermost point of `here` is linked with one of `there`."""
+    here, there = (
+        F.array_distinct(F.concat(f"{part}.lowest", f"{part}.highest")) for part in ("here", "there")
     )
+    return F.exists(here, lambda one: F.exists(there, lambda to: _near(one, to, dimensions, distance)))
+
+
+def _candidate_pairs(cubes: DataFrame, dimensions: int, distance: float) -> DataFrame:
+    """The adjacent cubes that come close enough on every axis, and whether a link is `proven`."""
+    summary = F.struct(*cubes.columns)
     return (
         _adjacent(cubes, dimensions)
         .join(cubes.select(_digest(dimensions).alias("digest"), summary.alias("there")), "digest")
         .join(cubes.select("cube", summary.alias("here")), "cube")
-        .where(F.greatest(*gaps) <= distance)
+        .where(_may_link(dimensions, distance))
         .select(
             F.col("here.name").alias("a"),
             F.col("there.name").alias("b"),
-            "cube",
-            F.col("there.cube").alias("beside"),
-            F.ceil(F.col("there.size") / _BLOCK_ROWS).cast("int").alias("blocks"),
-            proven.alias("proven"),
+            F.array("cube", "there.cube").alias("cubes"),
+            _is_proven(dimensions, distance).alias("proven"),
         )
     )
 
 
 def _search(pairs: DataFrame, points: DataFrame, dimensions: int, distance: float) -> DataFrame:
-    """The pairs of cubes that hold a link. A cube is searched in blocks, up to the first hit."""
-    sought = pairs.select(F.col("beside").alias("cube"), "blocks").distinct()
-    targets = lookup_join(points, sought, ["cube"], "inner", spread_by="id").select(
-        F.col("cube").alias("target_cube"),
-        F.pmod(F.hash("point"), "blocks").alias("target_block"),
-        F.col("point").alias("target"),
+    """The pairs `a` and `b` whose cubes hold a link.
+
+    An open question is a `case` with points on two sides. A pass settles it by its boxes, by its
+    outermost points or by brute force if a side is small, or else makes four cases of its halves.
+    """
+    case = ["a", "b", "case"]
+    sides = pairs.select("a", "b", "cubes", F.posexplode("cubes").alias("side", "cube"))
+    rows = lookup_join(points, sides, ["cube"], "inner", spread_by="id")
+    rows = materialize(rows.select("a", "b", F.xxhash64("cubes").alias("case"), "side", "id", "point"))
+    links = pairs.select("a", "b").limit(0)
+    while not rows.isEmpty():
+        cases = materialize(_open_cases(rows, case, dimensions, distance))
+        proven = cases.where("proven").select("a", "b")
+        unproven = cases.join(proven, ["a", "b"], "left_anti")
+        rows = table_join(rows, unproven, case, "inner", spread_by="id")
+
+        few = rows.where("side = small_side").groupBy(case).agg(F.collect_list("point").alias("few"))
+        met = lookup_join(rows.where("side != small_side"), few, case, "inner", spread_by="id")
+        is_linked = F.exists("few", lambda to: _near(F.col("point"), to, dimensions, distance))
+        links = materialize(met.where(is_linked).select("a", "b").union(proven).union(links).distinct())
+
+        side, beside = F.col("side"), F.col("beside")
+        half = (F.col("point")[F.col("axis")] > F.col("cuts")[side]).cast("int")
+        quarter = F.when(side == 0, 2 * half + beside).otherwise(2 * beside + half)
+        rows = materialize(
+            rows.where("small_side IS NULL")
+            .withColumn("beside", F.explode(F.lit([0, 1])))
+            .select("a", "b", F.xxhash64("case", quarter).alias("case"), "side", "id", "point")
+        )
+    return links
+
+
+def _open_cases(rows: DataFrame, case: list[str], dimensions: int, distance: float) -> DataFrame:
+    """The cases that may hold a link: `proven`, with a `small_side`, or to be cut along an `axis`.
+
+    That is the axis along which their points can lie furthest apart.
+    """
+    parts = _summarise(rows, [*case, "side"], dimensions)
+    here, there = (
+        parts.where(F.col("side") == side).select(*case, F.struct("*").alias(name))
+        for side, name in enumerate(("here", "there"))
+    )
+    spans = (
+        F.struct(
+            (_corner(one, "highest", axis) - _corner(other, "lowest", axis)).alias("span"),
+            F.lit(axis).alias("axis"),
+        )
+        for axis in range(dimensions)
+        for one, other in (("here", "there"), ("there", "here"))
     )
-    seekers = lookup_join(points, pairs, ["cube"], "inner", spread_by="id").drop("id").distinct()
-    seekers = seekers.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    hit = (
-        (F.col("beside") == F.col("target_cube"))
-        & (F.col("block") == F.col("target_block"))
-        & _near(F.col("point"), F.col("target"), dimensions, distance)
+
+    def cut(part: str) -> Column:
+        """Between two adjacent doubles there is no middle, and the lower one serves."""
+        low, high = (_corner(part, end, F.col("axis")) for end in ("lowest", "highest"))
+        return F.when((low + high) / 2 < high, (low + high) / 2).otherwise(low)
+
+    small_side = F.when(F.col("here.size") <= _FEW_POINTS, 0)
+    return (
+        here.join(there, case)
+        .where(_may_link(dimensions, distance))
+        .withColumn("axis", F.greatest(*spans)["axis"])
+        .select(
+            *case,
+            _is_proven(dimensions, distance).alias("proven"),
+            small_side.when(F.col("there.size") <= _FEW_POINTS, 1).alias("small_side"),
+            "axis",
+            F.array(cut("here"), cut("there")).alias("cuts"),
+        )
     )
-    return seekers.join(targets.distinct(), hit, "left_semi").select("a", "b").distinct()

@@ -187,8 +187,13 @@ def test_followers_are_linked_and_only_the_leaver_has_left(spark):
         TWIN_PEG=np.zeros(days - 1),
         **{f"FREE{number}": floating() for number in range(10)},
     )
-    links = anchors.anchor_links(daily).collect()
+    in_gap = (F.col("currency_code") == "FREE0") & (F.trunc("rate_date", "month") == "2021-06-01")
+    links = anchors.anchor_links(daily.where(~in_gap)).collect()
     bloc = {"ANCHOR", "LOYAL", "LEAVER"}
-    expected = {(code, year): "following" for code in bloc for year in (2021, 2022, 2023)}
-    assert {row[:2]: row["status"] for row in links} == expected | {("LEAVER", 2023): "left"}
-    assert all(row["partner_code"] in bloc - {row["currency_code"]} for row in links)
+    expected = {row[:2]: "pegged" if "PEG" in row[0] else "independent" for row in links}
+    expected |= {(code, year): "following" for code in bloc for year in (2021, 2022, 2023)}
+    expected |= {("LEAVER", 2023): "left", ("FREE0", 2021): "incomplete"}
+    assert len(links) == 15 * 4
+    assert {row[:2]: row["status"] for row in links} == expected
+    linked = [row for row in links if row["status"] in ("following", "left")]
+    assert all(row["partner_code"] in bloc - {row["currency_code"]} for row in linked)

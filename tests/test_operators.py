@@ -10,10 +10,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from macropanel.operators import kmeans, neighbours, proximity
+from macropanel.operators import kmeans, proximity
 from macropanel.operators.components import connected_components
 from macropanel.operators.medians import exact_medians
-from macropanel.operators.neighbours import nearest_neighbours
+from macropanel.operators.neighbours import nearest_neighbours, nearest_within
 from macropanel.operators.ordering import with_count_before, with_position, with_previous
 from macropanel.operators.regression import fit_linear
 from macropanel.operators.skew import GROUP_LIMIT_SETTING, crowded_groups, lookup_join
@@ -113,10 +113,11 @@ def test_components_of_a_chain_a_star_and_random_edges(spark, limit):
     with configured(spark, {GROUP_LIMIT_SETTING: limit}):
         labels = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
     assert partition_of(labels) == {group for group in components_of(linked) if len(group) > 1}
+    assert {label for _, label in labels} == set(map(min, partition_of(labels)))
 
 
 def test_linked_groups_miss_no_link(spark, monkeypatch):
-    monkeypatch.setattr(proximity, "_BLOCK_ROWS", 2)
+    monkeypatch.setattr(proximity, "_FEW_POINTS", 2)
     dice = np.random.default_rng(0)
     # Two diagonal cubes whose only link is between points that are outermost on no axis.
     corner = np.array([[0.24, -0.24, 0.1, 0.1], [-0.24, 0.24, -0.1, -0.1], [0.1, 0.1, 0, 0]])
@@ -133,12 +134,37 @@ def test_linked_groups_miss_no_link(spark, monkeypatch):
     assert partition_of(found.collect()) == expected
 
 
-@pytest.mark.parametrize(("reach", "max_depth", "recall"), [(1, 16, 1), (1, 2, 1), (0.6, 16, 0.97)])
-def test_neighbours_among_copies_and_outliers(spark, monkeypatch, reach, max_depth, recall):
-    monkeypatch.setattr(neighbours, "_MAX_DEPTH", max_depth)
+@pytest.mark.parametrize("bridged", [False, True])
+def test_two_dense_adjacent_cubes_are_linked_only_by_a_close_pair(spark, bridged):
+    along = np.random.default_rng(0).uniform(-0.24, 0.24, (2, 3000))
+    # Two parallel lines whose boxes are within reach of each other, while their points are not.
+    near, far = (np.column_stack([x, -x]) + shift for x, shift in zip(along, (0, 0.505)))
+    points = np.concatenate([near, far, np.tile([0.108, -0.092], (int(bridged), 1))])
+    found = proximity.linked_groups(points_frame(spark, points), dimensions=2, distance=0.5)
+    expected = [range(6001)] if bridged else [range(3000), range(3000, 6000)]
+    assert partition_of(found.collect()) == set(map(frozenset, expected))
+
+
+def test_the_nearest_within_a_radius_equals_brute_force_across_many_blocks(spark):
+    dice = np.random.default_rng(0)
+    points = np.concatenate([dice.standard_t(3, (1500, 5)), np.ones((300, 5))])
+    ids = np.arange(len(points))
+    spaced = points_frame(spark, points).withColumn("space", F.col("id") % 3)
+    found = nearest_within(spaced, radius=1.0, block_rows=4).orderBy("id").toPandas()
+
+    true = np.linalg.norm(points[:, None] - points, axis=2)
+    true[(ids[:, None] == ids) | (ids[:, None] % 3 != ids % 3)] = np.inf
+    assert 500 < len(found) < 1500
+    assert found["id"].tolist() == ids[true.min(axis=1) <= 1].tolist()
+    np.testing.assert_allclose(found["distance"], true.min(axis=1)[found["id"]])
+    np.testing.assert_allclose(found["distance"], true[found["id"], found["neighbour"]])
+
+
+@pytest.mark.parametrize(("block_rows", "recall"), [(2000, 1), (40, 0.97)])
+def test_neighbours_among_copies_and_outliers(spark, block_rows, recall):
     dice = np.random.default_rng(0)
     points = np.concatenate([dice.standard_t(3, (1200, 10)), np.ones((600, 10)), np.zeros((3, 10))])
-    found = nearest_neighbours(points_frame(spark, points), 5, reach, cell_rows=40).toPandas()
+    found = nearest_neighbours(points_frame(spark, points), 5, block_rows=block_rows).toPandas()
     found = found.sort_values(["id", "rank"])
 
     true = np.linalg.norm(points[:, None] - points, axis=2)
@@ -158,8 +184,7 @@ def test_few_points_have_all_others_as_neighbours(spark, size):
 
 
 @pytest.mark.parametrize("case", ["heavy tails", "one giant outlier", "mostly copies"])
-def test_kmeans_stays_near_the_optimum_from_a_small_sample(spark, monkeypatch, case):
-    monkeypatch.setattr(kmeans, "_SAMPLE_ROWS", 400)
+def test_kmeans_stays_near_the_optimum(spark, case):
     dice = np.random.default_rng(0)
     points = {
         "heavy tails": dice.standard_t(1.5, (3000, 2)),
@@ -168,10 +193,16 @@ def test_kmeans_stays_near_the_optimum_from_a_small_sample(spark, monkeypatch, c
     }[case]
     table = pa.table({"id": range(len(points)), "x": points[:, 0], "y": points[:, 1]})
     rows = materialize(spark.createDataFrame(table).withColumn("constant", F.lit(0.1)))
-    clustered = kmeans.with_cluster(rows, "id", ["x", "y", "constant"], 4).orderBy("id").toPandas()
+    clustered = kmeans.with_cluster(rows, ["x", "y", "constant"], 4).orderBy("id").toPandas()
     assert_good_clusters(points, clustered["cluster"].to_numpy())
 
 
+def test_kmeans_that_has_not_converged_fails(spark):
+    rows = spark.range(500).selectExpr("sin(id) AS x", "cos(id * id) AS y")
+    with pytest.raises(RuntimeError, match="not converged"):
+        kmeans.with_cluster(rows, ["x", "y"], 4, starts=1, max_passes=1)
+
+
 def test_regression_matches_numpy_per_segment(spark):
     dice = np.random.default_rng(0)
     table = pd.DataFrame(dice.normal(size=(300, 4)), columns=["x", "z", "y", "w"])
