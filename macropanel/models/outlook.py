@@ -2,9 +2,11 @@
 
 The naive forecast is that each measure keeps to the country's usual level, and the rate to its
 usual pace. A pooled vector autoregression, with one set of equations per year ahead, corrects it:
-each measure responds to the usual level of all three and to their latest gap from it. The bands
-are quantiles of the model's past errors, each taken relative to its country's own scatter. Pegged
-currencies get equations and bands of their own. Inside, a rate is 100 times its logarithm.
+each measure responds to the usual level of all three and to their latest gap from it. A past error
+has two parts: the shock that all countries shared in that year, and a remainder, which is taken
+relative to the country's own scatter. The bands combine the variance of the first with quantiles of
+the second. Pegged currencies get equations and bands of their own. Inside, a rate is 100 times its
+logarithm.
 """
 
 from statistics import NormalDist
@@ -22,6 +24,8 @@ from macropanel.sources.schemas import MEASURES
 _FEATURES = tuple(f"{name}_{part}" for name in MEASURES for part in ("usual", "gap"))
 _SURPRISES = tuple(f"{name}_surprise" for name in MEASURES)
 _MAX_POINTS = 50.0
+# Where a year has no figure, this share of the gap of the year before stands in for it.
+_GAP_LEFT_AFTER_A_YEAR = 0.5
 
 # A currency is taken as pegged while its yearly changes scatter by less than this many points.
 _PEG_SCATTER = 0.5
@@ -33,12 +37,12 @@ _MIN_ERRORS = 30
 
 
 def outlook(facts: DataFrame, horizon: int = 3, coverage: float = 0.8) -> DataFrame:
-    """Forecasts for the `horizon` years after each country's latest figures, its `origin_year`.
+    """Forecasts for the `horizon` years after the `origin_year`, the latest with any figure.
 
     Every measure comes with a `_low` and a `_high` bound that aim at `coverage`. The rate is null
     for a country that never had one other than the fallback.
     """
-    rows = materialize(_one_row_per_step(_history(facts), horizon))
+    rows = materialize(_one_row_per_step(_history(_up_to_origin(facts)), horizon))
     segment = F.col("horizon") * 2 + F.col("pegged").cast("int")
     model = fit_linear(rows, _FEATURES, _SURPRISES, segment)
     rows = rows.withColumns({f"{name}_fit": model.predict(f"{name}_surprise") for name in MEASURES})
@@ -58,14 +62,22 @@ def outlook(facts: DataFrame, horizon: int = 3, coverage: float = 0.8) -> DataFr
     )
 
 
+def _up_to_origin(facts: DataFrame) -> DataFrame:
+    """The facts that hold a figure, and an empty one in the origin year where a country has none."""
+    known = facts.dropna(how="all", subset=list(MEASURES))
+    origin = F.lit(known.agg(F.max("year")).first()[0]).cast("int")
+    countries = known.groupBy("country_key", "currency_code").agg(F.max("year").alias("year"))
+    behind = countries.where(F.col("year") < origin).withColumn("year", origin)
+    return known.unionByName(behind, allowMissingColumns=True)
+
+
 def _history(facts: DataFrame) -> DataFrame:
     """What is known of each country in each year: its usual levels, latest gaps and scatter."""
     is_base = F.col("currency_code") == BASE_CURRENCY
     genuine = F.when(F.col("fx_rate") != DEFAULT_SETTINGS.fallback_rate, positive("fx_rate"))
     level = F.when(is_base, 0.0).otherwise(100 * F.log(genuine))
     rows = (
-        facts.dropna(how="all", subset=list(MEASURES))
-        .withColumns({"is_base": is_base, "fx_rate": level})
+        facts.withColumns({"is_base": is_base, "fx_rate": level})
         .withColumn("fx_step", F.col("fx_rate") - years_earlier("fx_rate"))
         .withColumn("fx_step", _bounded("fx_step"))
     )
@@ -83,7 +95,10 @@ def _history(facts: DataFrame) -> DataFrame:
         squares = F.zeroifnull(F.var_pop(value).over(so_far)) * n_years
         prior = _PRIOR_YEARS * _PRIOR_SCATTER[name] ** 2
         columns[f"{name}_usual"] = F.zeroifnull(usual)
-        columns[f"{name}_gap"] = F.zeroifnull(value - usual)
+        seen = F.when(value.isNotNull(), F.struct("year", value.alias("value")))
+        last = F.last(seen, ignorenulls=True).over(so_far)
+        fading = F.pow(_GAP_LEFT_AFTER_A_YEAR, F.col("year") - last["year"])
+        columns[f"{name}_gap"] = F.zeroifnull((last["value"] - usual) * fading)
         columns[f"{name}_scatter"] = F.sqrt((squares + prior) / (n_years + _PRIOR_YEARS))
     return rows.withColumns(columns)
 
@@ -100,6 +115,9 @@ def _one_row_per_step(history: DataFrame, horizon: int) -> DataFrame:
     naive = {name: F.col(f"{name}_usual") for name in MEASURES}
     naive["fx_rate"] = F.col("last_rate.fx_rate") + years_on * F.col("fx_rate_usual")
     surprises = (_bounded(F.col("outcome")[name] - naive[name]) for name in MEASURES)
+    # A rate that was last seen before this year has had longer to stray.
+    staleness = F.coalesce(F.sqrt(years_on / F.col("horizon")), F.lit(1.0))
+    steps = steps.withColumn("fx_rate_scatter", F.col("fx_rate_scatter") * staleness)
     return steps.select(
         "country_key",
         "year",
@@ -115,36 +133,46 @@ def _one_row_per_step(history: DataFrame, horizon: int) -> DataFrame:
 
 
 def _error_bands(rows: DataFrame, coverage: float) -> DataFrame:
-    """Per horizon and kind of currency: how far `_below` and `_above` each band reaches."""
+    """Per horizon and kind of currency: the reach of the `_shared` shock, in points, and how far
+    the remainder reaches `_below` and `_above`, in units of a country's scatter.
+    """
     tails = [(1 - coverage) / 2, (1 + coverage) / 2]
-
-    def quantiles(name: str) -> Column:
-        error = (F.col(f"{name}_surprise") - F.col(f"{name}_fit")) / F.col(f"{name}_scatter")
+    normal = NormalDist().inv_cdf(tails[1])
+    errors = {name: F.col(f"{name}_surprise") - F.col(f"{name}_fit") for name in MEASURES}
+    group = ["horizon", "pegged"]
+
+    def shock(name: str) -> Column:
+        enough = F.count(errors[name]) >= _MIN_ERRORS
+        return F.when(enough, F.avg(errors[name])).alias(f"{name}_shock")
+
+    # There are as many shocks as years, for each of the groups.
+    shocks = materialize(rows.groupBy(*group, "year").agg(*map(shock, MEASURES)))
+
+    def shared(name: str) -> Column:
+        """A prediction interval from few draws: Student's quantile, and their mean is fitted too."""
+        draws = F.count(f"{name}_shock")
+        quantile = normal + F.try_divide(F.lit(normal**3 + normal), 4 * (draws - 1))
+        spread = F.stddev(f"{name}_shock") * F.sqrt(1 + F.try_divide(F.lit(1), draws))
+        return F.zeroifnull(quantile * spread).alias(f"{name}_shared")
+
+    def remainder(name: str) -> Column:
+        error = (errors[name] - F.zeroifnull(f"{name}_shock")) / F.col(f"{name}_scatter")
         # With at most 4,001 distinct values, the exact percentile is small in memory.
         coarse = F.rint(clamp(error, -20.0, 20.0) * 100) / 100
-        enough = F.count(f"{name}_surprise") >= _MIN_ERRORS
-        return F.when(enough, F.percentile(coarse, tails)).alias(name)
-
-    known_years = F.collect_set(F.when(F.coalesce(*_SURPRISES).isNotNull(), F.col("year")))
-    errors = rows.groupBy("horizon", "pegged").agg(
-        F.size(known_years).alias("n_years"), *map(quantiles, MEASURES)
-    )
-
-    # Countries share each year's shock, so the errors are only as many independent draws as there
-    # are years. Those of the fit understate those of a new year by this factor.
-    widening = F.sqrt(F.try_divide(F.col("n_years") + 1, F.col("n_years") - 1))
-    normal = NormalDist().inv_cdf(tails[1]) * F.sqrt("horizon")
-    nearer_years = Window.partitionBy("pegged").orderBy("horizon")
+        by_default = F.array(*(sign * normal * F.sqrt("horizon") for sign in (-1, 1)))
+        enough = F.count(error) >= _MIN_ERRORS
+        return F.when(enough, F.percentile(coarse, tails)).otherwise(by_default).alias(name)
 
-    def reach(quantile: Column) -> Column:
+    def reach(extent: Column) -> Column:
         """A band holds its forecast and never narrows with the horizon."""
-        return F.greatest(
-            F.lit(0.0), F.max(F.coalesce(quantile * widening, normal)).over(nearer_years)
-        )
-
-    return errors.select(
-        "horizon",
-        "pegged",
+        nearer_years = Window.partitionBy("pegged").orderBy("horizon")
+        return F.greatest(F.lit(0.0), F.max(extent).over(nearer_years))
+
+    remainders = rows.join(F.broadcast(shocks), [*group, "year"]).groupBy(group)
+    parts = remainders.agg(*map(remainder, MEASURES))
+    return parts.join(shocks.groupBy(group).agg(*map(shared, MEASURES)), group).select(
+        *group,
+        *(reach(F.col(f"{name}_shared")).alias(f"{name}_shared") for name in MEASURES),
         *(reach(-F.col(name)[0]).alias(f"{name}_below") for name in MEASURES),
         *(reach(F.col(name)[1]).alias(f"{name}_above") for name in MEASURES),
     )
@@ -152,11 +180,10 @@ def _error_bands(rows: DataFrame, coverage: float) -> DataFrame:
 
 def _forecast_with_band(name: str) -> list[Column]:
     centre, scatter = F.col(f"{name}_naive") + F.col(f"{name}_fit"), F.col(f"{name}_scatter")
-    values = {
-        name: centre,
-        f"{name}_low": centre - F.col(f"{name}_below") * scatter,
-        f"{name}_high": centre + F.col(f"{name}_above") * scatter,
-    }
+    below, above = (
+        F.hypot(F.col(f"{name}_{side}") * scatter, f"{name}_shared") for side in ("below", "above")
+    )
+    values = {name: centre, f"{name}_low": centre - below, f"{name}_high": centre + above}
 
     def as_rate(level: Column) -> Column:
         return F.when(F.col("is_base"), 1.0).otherwise(F.exp(level / 100))

@@ -151,7 +151,8 @@ def test_clusters_rest_on_exact_medians(spark, folder):
 
 def test_the_outlook_holds_up_on_withheld_years(spark, large):
     facts = Star.read(spark, large).joined()
-    found = outlook.outlook(facts.where(F.col("year") <= 2022)).toPandas()
+    pasts = (facts.where(F.col("year") <= origin) for origin in range(2017, 2024))
+    found = pd.concat([outlook.outlook(past).toPandas() for past in pasts], ignore_index=True)
     known = sql_frame(large, "star").set_index(["country_key", "year"])
     known["fx_rate"] = known["fx_rate"].where((known["fx_rate"] > 0) & (known["fx_rate"] != 1))
 
@@ -165,14 +166,15 @@ def test_the_outlook_holds_up_on_withheld_years(spark, large):
         error, naive = ((scale(actual) - scale(guess))[assessed] for guess in (found[name], last))
         assert rmse(error) < rmse(naive), name
         covered = actual.between(found[f"{name}_low"], found[f"{name}_high"])
-        assert 0.6 < covered[assessed].mean() < 0.92, name
+        by_horizon = covered[actual.notna() & found[name].notna()].groupby(found["horizon"]).mean()
+        assert by_horizon.between(0.7, 0.9).all(), (name, by_horizon)
 
 
 def test_the_outlook_gives_every_country_three_years_inside_their_bands(spark, odd_dir):
     found = economies.macro_outlook_forecast(spark, odd_dir).toPandas()
     known = sql_frame(odd_dir, "star").dropna(subset=list(MEASURES), how="all")
-    latest = known.groupby("country_key")["year"].max()
-    expected = [(key, year + step, step) for key, year in latest.items() for step in (1, 2, 3)]
+    keys, origin = sorted(set(known["country_key"])), known["year"].max()
+    expected = [(key, origin + step, step) for key in keys for step in (1, 2, 3)]
     assert sorted(found[["country_key", "year", "horizon"]].itertuples(index=False)) == expected
     assert np.isfinite(found).all(axis=None)
     for name in MEASURES:
