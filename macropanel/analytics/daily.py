@@ -1,11 +1,13 @@
 """From the raw quote feed to one rate per currency and day, and its calendar summaries."""
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from macropanel.functions.dates import iso_date, year_from_date_text
 from macropanel.functions.numbers import finite, is_positive, percent_change
 from macropanel.operators.latest import latest, latest_in_series
+from macropanel.operators.skew import across_all_cores
+from macropanel.settings import BASE_CURRENCY
 from macropanel.sources.schemas import QUOTE_ORDER
 
 DAY_KEY = ("currency_code", "rate_date")
@@ -50,20 +52,20 @@ def yearly_rates(daily: DataFrame) -> DataFrame:
 
 
 def annual_means(quotes: DataFrame) -> DataFrame:
-    """Yearly means by the load's lenient rules: any date text with a year, any finite rate."""
+    """Yearly means by the load's lenient rules: any date text with a year, any finite rate.
 
-    def text_with_year(text: str) -> Column:
-        return F.when(year_from_date_text(text).isNotNull(), F.col(text))
-
-    rate = finite("fx_rate")
+    Nothing bounds the number of a currency's date texts, so they never meet in one task.
+    """
+    key, rate = ("currency_code", "obs_date"), finite("fx_rate")
     return (
-        latest_in_series(quotes, "currency_code", "obs_date", text_with_year, QUOTE_ORDER)
+        latest(across_all_cores(quotes, *key), key, QUOTE_ORDER)
         .groupBy("currency_code", year_from_date_text("obs_date").alias("year"))
         .agg(
             F.avg(rate).alias("fx_rate"),
             F.count("*").alias("n_dates"),
             F.count(rate).alias("n_rates"),
         )
+        .dropna(subset="year")
     )
 
 
@@ -105,8 +107,9 @@ def monthly_summary(daily: DataFrame) -> DataFrame:
 
 
 def most_used_currency(registry: DataFrame) -> str | None:
-    """The currency of the most registry entries, the lowest code among equals."""
-    ranked = registry.groupBy("currency_code").count().orderBy(F.desc("count"), "currency_code")
+    """The currency of the most registry entries besides the dollar; of equals, the lowest code."""
+    others = registry.where(F.col("currency_code") != BASE_CURRENCY)
+    ranked = others.groupBy("currency_code").count().orderBy(F.desc("count"), "currency_code")
     leader = ranked.first()
     return leader["currency_code"] if leader else None
 

@@ -54,9 +54,10 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         parsing = {"nargs": "+"}
     else:
         parsing = {"type": datetime.fromisoformat if kind is datetime else kind}
-    note = None if parameter.default is None else "default: %(default)s"
+    required = parameter.default is parameter.empty
+    note = None if required or parameter.default is None else "default: %(default)s"
     flag = "--" + parameter.name.replace("_", "-")
-    command.add_argument(flag, default=parameter.default, help=note, **parsing)
+    command.add_argument(flag, default=parameter.default, required=required, help=note, **parsing)
 
 
 def _run_job(

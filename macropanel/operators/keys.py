@@ -13,7 +13,7 @@ _EXAMPLES_IN_MESSAGE = 5
 
 
 class KeyViolationError(ValueError):
-    """Rows that were about to be written have a repeated or null key."""
+    """Rows that were about to be written have a repeated, null or unknown key."""
 
 
 def has_null(keys: Sequence[str]) -> Column:
@@ -47,3 +47,13 @@ def require_unique_keys(rows: DataFrame, keys: Sequence[str], table_name: str) -
     if examples:
         listed = ", ".join(str(row.asDict()) for row in examples)
         raise KeyViolationError(f"{table_name} has repeated or null keys, such as {listed}")
+
+
+def require_known_keys(
+    rows: DataFrame, dimension: DataFrame, keys: Sequence[str], dimension_name: str
+) -> None:
+    """Raises `KeyViolationError` unless `dimension` holds the `keys` of every row."""
+    examples = rows.select(*keys).join(dimension, list(keys), "left_anti").take(_EXAMPLES_IN_MESSAGE)
+    if examples:
+        listed = ", ".join(str(row.asDict()) for row in examples)
+        raise KeyViolationError(f"{dimension_name} lacks keys such as {listed}")

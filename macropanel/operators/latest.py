@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from macropanel.operators.skew import across_all_cores, crowded_groups
+from macropanel.operators.skew import across_all_cores, broadcast_if_small, crowded_groups
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -23,10 +23,10 @@ def latest_in_series(
 ) -> DataFrame:
     """The latest row per `series` and `period`, partitioned by series and sorted by period.
 
-    `parse` turns the raw period column into the period, or into null to leave a row out. Where most
-    periods have a single row, aggregating first saves nothing, and this way one shuffle serves both
-    the choice of the row and all later work per series. Crowded series are split off and first
-    reduced across the cluster, to one row per period.
+    `parse` turns the raw period column into a period that the calendar bounds, or into null to
+    leave a row out. Where most periods have a single row, aggregating first saves nothing, and this
+    way one shuffle serves both the choice of the row and all later work per series. Crowded series
+    are split off and first reduced across the cluster, to one row per period.
     """
     crowded = crowded_groups(log, [series])
     if crowded is None:
@@ -43,3 +43,10 @@ def latest_in_series(
 def without_repeats(rows: DataFrame, ids: Sequence[str]) -> DataFrame:
     """A log with each row once, given that rows with equal `ids` are copies."""
     return rows.dropDuplicates(list(ids))
+
+
+def without_bulky_repeats(rows: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """The same for wide rows. Repeats are found among the ids, and only they are shuffled."""
+    repeated = broadcast_if_small(rows.groupBy(*ids).count().where("count > 1").drop("count"))
+    copies = rows.join(repeated, list(ids), "left_semi").distinct()
+    return across_all_cores(rows.join(repeated, list(ids), "left_anti")).unionByName(copies)

@@ -2,6 +2,10 @@
 
 A job that writes takes an `output_dir` too. Without one it writes to a new folder under
 `spark.checkpoint.dir`. No job changes its input folder.
+
+A job that needs both the feeds and the star schema takes a `warehouse_dir` for a star that lies
+apart from them, and changes that warehouse in place unless it is given an `output_dir` as well.
+Without a `warehouse_dir` it reads the star among its inputs and changes a copy.
 """
 
 from pyspark.sql import SparkSession
@@ -16,6 +20,9 @@ def output_store(spark: SparkSession, output_dir: str | None) -> Store:
     return Store(spark, output_dir or scratch_folder(spark, "output"))
 
 
-def working_copy(spark: SparkSession, data_dir: str, output_dir: str | None) -> Store:
-    """The output store, holding a copy of the input's star schema unless it has one already."""
-    return copy_warehouse(Store(spark, data_dir), output_store(spark, output_dir))
+def working_copy(
+    spark: SparkSession, data_dir: str, output_dir: str | None, warehouse_dir: str | None = None
+) -> Store:
+    """The warehouse that a job changes. An output store without a star schema gets a copy of it."""
+    source = Store(spark, warehouse_dir or data_dir)
+    return copy_warehouse(source, output_store(spark, output_dir or warehouse_dir))

@@ -44,42 +44,52 @@ def refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.refetch_list(Feeds.read(spark, data_dir))
 
 
-def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_violations(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Repeated or null keys in the lookup tables, the feeds, the staged rows and the facts."""
-    return natural_keys.all_violations(spark, data_dir)
+    return natural_keys.all_violations(spark, data_dir, warehouse_dir or data_dir)
 
 
-def unmapped_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def unmapped_rows(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
     """Quarantines the staged rows that a load would skip for want of a country or year key."""
     rejected = load.quarantine_unmapped(
         output_store(spark, output_dir),
         read_table(spark, data_dir, STAGED_PANEL),
-        Star.read(spark, data_dir),
+        Star.read(spark, warehouse_dir or data_dir),
     )
     return rejected.select("row_id", "staged_at", "wb_code", "country_name", "year", "reason")
 
 
-def unmapped_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmapped_name_suggestions(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The known country that each unknown staged name probably means, for mending skipped rows."""
-    return names.suggest_names(*read_tables(spark, data_dir, STAGED_PANEL, DIM_COUNTRIES))
+    countries = read_table(spark, warehouse_dir or data_dir, DIM_COUNTRIES)
+    return names.suggest_names(read_table(spark, data_dir, STAGED_PANEL), countries)
 
 
-def load_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_change_preview(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """A dry run of the upsert: what it would insert, update or leave, and what it would erase."""
     return facts.preview_upsert(
-        read_table(spark, data_dir, STAGED_PANEL), Star.read(spark, data_dir)
+        read_table(spark, data_dir, STAGED_PANEL), Star.read(spark, warehouse_dir or data_dir)
     )
 
 
-def fallback_overwrite_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def fallback_overwrite_audit(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The good stored rates that the next load would silently overwrite with the fallback rate."""
-    registry = read_table(spark, data_dir, REGISTRY)
-    causes = audits.fallback_causes(
-        registry, read_table(spark, data_dir, FX_RESPONSES), read_table(
-            spark, data_dir, FX_OVERRIDES
-        )
-    )
-    return audits.fallback_overwrites(Star.read(spark, data_dir), registry, causes)
+    registry, *rates = read_tables(spark, data_dir, REGISTRY, FX_RESPONSES, FX_OVERRIDES)
+    star = Star.read(spark, warehouse_dir or data_dir)
+    return audits.fallback_overwrites(star, registry, audits.fallback_causes(registry, *rates))
 
 
 def warehouse_health_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,11 +98,11 @@ def warehouse_health_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_rate_reconciliation(
-    spark: SparkSession, data_dir: str, tolerance: float = 0.02
+    spark: SparkSession, data_dir: str, tolerance: float = 0.02, warehouse_dir: str | None = None
 ) -> DataFrame:
     """The warehouse's yearly rates compared with the means of the daily quote feed."""
     daily = daily_rates(read_table(spark, data_dir, FX_DAILY))
-    return audits.reconcile_rates(Star.read(spark, data_dir), daily, tolerance)
+    return audits.reconcile_rates(Star.read(spark, warehouse_dir or data_dir), daily, tolerance)
 
 
 def override_drift(spark: SparkSession, data_dir: str, tolerance: float = 0.02) -> DataFrame:

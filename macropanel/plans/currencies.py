@@ -25,7 +25,7 @@ def fx_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fx_cross_rates(spark: SparkSession, data_dir: str, base_code: str | None = None) -> DataFrame:
-    """Yearly mean rates against another base; by default the currency that most countries use."""
+    """Yearly mean rates against another base; by default the most used one besides the dollar."""
     if base_code is None:
         base_code = daily.most_used_currency(read_table(spark, data_dir, REGISTRY))
     return daily.cross_rates(read_table(spark, data_dir, FX_DAILY), base_code)

@@ -4,10 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from macropanel.analytics import releases, yearly
+from macropanel.analytics import reactions, releases, yearly
 from macropanel.models import growth, imputation, inflation, outlook, similarity
-from macropanel.sources.inputs import read_table
-from macropanel.sources.schemas import INDICATOR_OBS
+from macropanel.sources.inputs import read_table, read_tables
+from macropanel.sources.schemas import FX_DAILY, INDICATOR_OBS, REGISTRY
 from macropanel.warehouse.star import Star
 
 
@@ -23,6 +23,12 @@ def indicator_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return releases.revisions(read_table(spark, data_dir, INDICATOR_OBS))
 
 
+def release_fx_reaction(spark: SparkSession, data_dir: str, hours: int = 168) -> DataFrame:
+    """How each currency moved in the week after a release, by the quotes known at the time."""
+    tables = read_tables(spark, data_dir, INDICATOR_OBS, REGISTRY, FX_DAILY)
+    return reactions.release_reactions(*tables, hours)
+
+
 def gdp_gap_imputation(spark: SparkSession, data_dir: str, first_year: int = 2024) -> DataFrame:
     """Recent growth estimated from the other indicators, for figures that are not yet published."""
     return imputation.impute_growth(read_table(spark, data_dir, INDICATOR_OBS), first_year)

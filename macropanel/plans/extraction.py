@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from macropanel.operators.latest import without_repeats
+from macropanel.operators.latest import without_bulky_repeats
 from macropanel.operators.skew import across_all_cores
+from macropanel.plans import output_store
+from macropanel.session import temporary_tables
 from macropanel.sources import fx_service, indicator_service
 from macropanel.sources.inputs import read_table, read_tables
 from macropanel.sources.schemas import (
@@ -12,9 +14,10 @@ from macropanel.sources.schemas import (
     INDICATOR_RESPONSES,
     INDICATORS,
     REGISTRY,
+    STATUS_OK,
 )
 from macropanel.sources.tables import Table
-from macropanel.warehouse import panel, series
+from macropanel.warehouse import change_log, panel, series
 
 _RATE_TABLES = (REGISTRY, FX_RESPONSES, FX_OVERRIDES)
 
@@ -34,6 +37,15 @@ def indicator_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fx_archive_changes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Stores the quotes that each usable rate response added, restated or withdrew."""
+    with temporary_tables(spark):
+        changes = change_log.quote_changes(_distinct_responses(spark, data_dir, FX_RESPONSES))
+        return output_store(spark, output_dir).publish(change_log.QUOTE_CHANGES, changes)
+
+
 def fx_annual_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each currency's yearly rates from its overrides, its latest response or the fallback."""
     registry, responses, overrides = read_tables(spark, data_dir, *_RATE_TABLES)
@@ -61,4 +73,5 @@ def panel_align(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _distinct_responses(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    return without_repeats(read_table(spark, data_dir, table), table.key)
+    successful = read_table(spark, data_dir, table).where(f"status = {STATUS_OK}")
+    return without_bulky_repeats(successful, table.key)

@@ -1,7 +1,5 @@
 """The single steps of a load, for tracing where a stored figure came from."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,24 +28,23 @@ def country_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.build_countries(read_table(spark, data_dir, REGISTRY))
 
 
-def year_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The year dimension for a load whose years are widened to cover every indicator release."""
-    first, last = (
-        read_table(spark, data_dir, INDICATOR_OBS)
-        .agg(
-            F.least(F.min("year"), F.lit(DEFAULT_SETTINGS.first_year)),
-            F.greatest(F.max("year"), F.lit(DEFAULT_SETTINGS.last_year)),
-        )
-        .first()
-    )
-    return dimensions.build_years(
-        spark, replace(DEFAULT_SETTINGS, first_year=first, last_year=last)
-    )
+def year_dimension(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """The stored year dimension, extended by the staged years that it lacks, changing no key."""
+    star = Star.read(spark, warehouse_dir or data_dir)
+    staged = read_table(spark, data_dir, STAGED_PANEL)
+    return dimensions.extend_years(star.years, staged, star.facts)
 
 
-def seed_if_empty(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def seed_if_empty(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
     """The countries in a copy of the warehouse after initialising it; seeded if it had none."""
-    warehouse = working_copy(spark, data_dir, output_dir)
+    warehouse = working_copy(spark, data_dir, output_dir, warehouse_dir)
     load.initialise(warehouse, read_table(spark, data_dir, REGISTRY))
     return warehouse.read(DIM_COUNTRIES)
 
@@ -120,8 +117,10 @@ def staged_without_nan(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.without_nan(read_table(spark, data_dir, STAGED_PANEL))
 
 
-def staged_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def staged_keys(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The country and time keys of every staged row that a load can map."""
     staged = read_table(spark, data_dir, STAGED_PANEL)
-    loadable = facts.split_by_mapping(staged, Star.read(spark, data_dir)).loadable
+    loadable = facts.split_by_mapping(staged, Star.read(spark, warehouse_dir or data_dir)).loadable
     return loadable.select("row_id", "country_name", "year", "country_key", "time_key")

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from macropanel.analytics.daily import daily_rates
 from macropanel.plans import output_store, working_copy
 from macropanel.reports.yoy import report_head, report_rows
 from macropanel.sources.inputs import read_table
-from macropanel.sources.schemas import FACTS, REGISTRY, STAGED_PANEL
-from macropanel.warehouse import backlog, history, load
+from macropanel.sources.schemas import FACTS, FX_DAILY, REGISTRY, STAGED_PANEL
+from macropanel.warehouse import backlog, history, load, maintenance, repair
 from macropanel.warehouse.panel import Feeds
 from macropanel.warehouse.star import Star
 
@@ -33,10 +34,13 @@ def warehouse_load(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def warehouse_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Loads the latest responses into a copy of an existing warehouse, keeping its dimensions."""
-    warehouse = working_copy(spark, data_dir, output_dir)
+    """Loads the latest responses into an existing warehouse, keeping its dimensions."""
+    warehouse = working_copy(spark, data_dir, output_dir, warehouse_dir)
     load.refresh(warehouse, Feeds.read(spark, data_dir))
     return warehouse.read(FACTS)
 
@@ -50,27 +54,38 @@ def load_and_preview(
     return report_head(report_rows(Star.of(warehouse.snapshot())), size)
 
 
-def fact_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Inserts or replaces facts from the staged rows in a copy of the warehouse."""
-    warehouse = working_copy(spark, data_dir, output_dir)
+def fact_upsert(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
+    """Inserts or replaces facts from the staged rows in the warehouse."""
+    warehouse = working_copy(spark, data_dir, output_dir, warehouse_dir)
     load.upsert_staged(warehouse, read_table(spark, data_dir, STAGED_PANEL))
     return warehouse.read(FACTS)
 
 
 def fact_upsert_guarded(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Merges the staged rows so that gaps and fallback rates never overwrite good stored values."""
-    warehouse = working_copy(spark, data_dir, output_dir)
+    warehouse = working_copy(spark, data_dir, output_dir, warehouse_dir)
     load.merge_staged(warehouse, read_table(spark, data_dir, STAGED_PANEL))
     return warehouse.read(FACTS)
 
 
 def staged_runs_resume(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Applies half of the staged runs, stops, resumes from what is stored; returns the run log."""
-    warehouse = working_copy(spark, data_dir, output_dir)
+    warehouse = working_copy(spark, data_dir, output_dir, warehouse_dir)
     staged = read_table(spark, data_dir, STAGED_PANEL)
     backlog.catch_up(warehouse, staged, backlog.pending_runs(warehouse, staged).count() // 2)
 
@@ -86,8 +101,35 @@ def fact_history(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def dim_country_sync(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Brings a copy of the country dimension up to date with the registry, changing no key."""
-    warehouse = working_copy(spark, data_dir, output_dir)
+    """Brings the country dimension up to date with the registry, changing no key."""
+    warehouse = working_copy(spark, data_dir, output_dir, warehouse_dir)
     return load.sync_countries(warehouse, read_table(spark, data_dir, REGISTRY))
+
+
+def warehouse_maintenance_cycle(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
+    """Takes one warehouse through country sync, audits and refresh, and reports on the result."""
+    before = Star.read(spark, warehouse_dir or data_dir).facts
+    warehouse = working_copy(spark, data_dir, output_dir, warehouse_dir)
+    maintenance.run_cycle(warehouse, Feeds.read(spark, data_dir))
+    return maintenance.cycle_report(warehouse.snapshot(), before)
+
+
+def warehouse_repair(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
+    """Quarantines orphaned facts, merges keys that share a name and restores lost rates."""
+    warehouse = working_copy(spark, data_dir, output_dir, warehouse_dir)
+    return repair.repair(warehouse, daily_rates(read_table(spark, data_dir, FX_DAILY)))

@@ -61,16 +61,18 @@ def ledger_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def all_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every country's ledger under its display headings, one after the other in report order."""
-    return ledger.with_headings(yoy.sorted_report(_rows(spark, data_dir)))
+    """Every country's ledger under its name and display headings, in report order."""
+    return ledger.with_headings(yoy.sorted_report(_rows(spark, data_dir)), "country")
 
 
-def wide_matrix(
-    spark: SparkSession, data_dir: str, countries: Sequence[str] | None = None
-) -> DataFrame:
-    """The trend matrix with a column per country; by default the ten that moved most."""
-    rows = _rows(spark, data_dir)
-    return matrix.country_columns(rows, countries or matrix.largest_movers(rows))
+def wide_matrix(spark: SparkSession, data_dir: str, countries: Sequence[str]) -> DataFrame:
+    """The trend matrix with a column for each of the given countries."""
+    return matrix.country_columns(_rows(spark, data_dir), countries)
+
+
+def matrix_pages(spark: SparkSession, data_dir: str, width: int = 10) -> DataFrame:
+    """The trend matrix of all countries, pivoted into pages of a fixed number of columns."""
+    return matrix.country_pages(_rows(spark, data_dir), width)
 
 
 def active_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from macropanel.plans import output_store
+from macropanel.plans import working_copy
 from macropanel.reports import ledger, matrix, overview, regions, yoy
+from macropanel.session import scratch_folder
 from macropanel.settings import DEFAULT_SETTINGS, OVERVIEW_YEAR
 from macropanel.sources import csv_extract
-from macropanel.sources.inputs import read_tables
-from macropanel.sources.schemas import FX_DAILY, FX_OVERRIDES, INDICATOR_OBS, REGISTRY
+from macropanel.sources.inputs import read_table, read_tables
+from macropanel.sources.schemas import FX_DAILY, FX_OVERRIDES, INDICATOR_OBS, REGISTRY, STAGED_PANEL
+from macropanel.warehouse import load
 from macropanel.warehouse.star import Star
 
 
@@ -26,9 +28,25 @@ def report_csv_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Writes the full report as a CSV extract and returns what reading it back gives."""
-    store = output_store(spark, output_dir)
-    csv_extract.write_extract(yoy_report(spark, data_dir), store)
-    return csv_extract.read_extract(store)
+    folder = output_dir or scratch_folder(spark, "output")
+    csv_extract.write_extract(yoy_report(spark, data_dir), folder)
+    return csv_extract.read_extract(spark, folder)
+
+
+def extract_republish(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    warehouse_dir: str | None = None,
+    extract_dir: str | None = None,
+) -> DataFrame:
+    """Publishes the extract, upserts the staged rows and publishes again under the same name."""
+    warehouse = working_copy(spark, data_dir, output_dir, warehouse_dir)
+    folder = extract_dir or warehouse.path
+    csv_extract.write_extract(yoy_report(spark, warehouse.path), folder)
+    load.upsert_staged(warehouse, read_table(spark, data_dir, STAGED_PANEL))
+    csv_extract.write_extract(yoy_report(spark, warehouse.path), folder)
+    return csv_extract.read_numbered_extract(spark, folder)
 
 
 def kpi_snapshot(spark: SparkSession, data_dir: str, year: int = OVERVIEW_YEAR) -> DataFrame:

@@ -1,2 +1,2 @@
 -- uses: headed_rows
-SELECT * EXCLUDE (country) FROM headed_rows
+SELECT * FROM headed_rows

@@ -1,7 +1,7 @@
 -- uses: daily_rates
 WITH base AS (
   SELECT * FROM daily_rates WHERE currency_code = (
-    SELECT currency_code FROM registry GROUP BY currency_code
+    SELECT currency_code FROM registry WHERE currency_code <> 'USD' GROUP BY currency_code
     ORDER BY count(*) DESC, currency_code LIMIT 1
   )
 )

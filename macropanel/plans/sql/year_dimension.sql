@@ -1,6 +1,7 @@
-WITH span AS (
-  SELECT least(min(year), 2020) AS first_year, greatest(max(year), 2026) AS last_year
-  FROM indicator_obs
+WITH used_keys AS (
+  SELECT time_key FROM dim_time UNION SELECT time_key FROM fact_macro_indicators
 )
-SELECT 200 + year - first_year AS time_key, year::INTEGER AS year
-FROM (SELECT first_year, unnest(range(first_year, last_year + 1)) AS year FROM span)
+SELECT * FROM dim_time
+UNION ALL
+SELECT (SELECT coalesce(max(time_key), 199) FROM used_keys) + row_number() OVER (ORDER BY year), year
+FROM (SELECT year FROM staged_panel WHERE year IS NOT NULL EXCEPT SELECT year FROM dim_time)

@@ -89,7 +89,7 @@ def coverage(star: Star) -> DataFrame:
 
 def fallback_causes(registry: DataFrame, responses: DataFrame, overrides: DataFrame) -> DataFrame:
     """The registry's currencies that would get the fallback rate, each with the `cause`."""
-    assessed = fx_service.assess_responses(latest_fx_responses(responses))
+    assessed = fx_service.assess_responses(latest_fx_responses(responses, overrides))
     verdict = F.col("verdict")
     cause = F.when(verdict.isNull(), "no_response").when(verdict == "bad_status", "bad_status")
     return (
@@ -156,15 +156,17 @@ def reconcile_rates(
 def override_drift(overrides: DataFrame, daily: DataFrame, tolerance: float = 0.02) -> DataFrame:
     """Each year of an overridden currency beside the daily feed that its overrides hide.
 
-    A year that only the feed has is `not_overridden`: a load leaves it without a rate.
+    A year that only the feed has is `not_overridden`, and one whose override is null or not finite
+    is an `empty_override`. A load leaves both without a usable rate.
     """
     feed = yearly_rates(daily).withColumnRenamed("fx_rate", "feed_rate")
     feed = feed.join(overrides.select("currency_code"), "currency_code", "left_semi")
-    manual = overrides.withColumn("override_rate", finite("fx_rate"))
+    manual = overrides.withColumns({"override_rate": finite("fx_rate"), "listed": F.lit(True)})
     ratio = F.col("override_rate") / F.col("feed_rate")
     verdict = (
-        F.when(F.col("feed_rate").isNull(), "no_feed")
-        .when(F.col("override_rate").isNull(), "not_overridden")
+        F.when(F.col("listed").isNull(), "not_overridden")
+        .when(F.col("override_rate").isNull(), "empty_override")
+        .when(F.col("feed_rate").isNull(), "no_feed")
         .when(ratio.between(1 - tolerance, 1 + tolerance), "match")
         .otherwise("drifted")
     )

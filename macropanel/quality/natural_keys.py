@@ -9,6 +9,7 @@ from macropanel.operators.keys import has_null, repeated_or_null_keys
 from macropanel.sources import schemas
 from macropanel.sources.inputs import read_table
 from macropanel.sources.tables import Table
+from macropanel.warehouse.star import STAR_TABLES
 
 # What should occur once in each table, as SQL expressions.
 NATURAL_KEYS = (
@@ -37,10 +38,11 @@ def table_violations(rows: DataFrame, table: Table, natural_key: tuple[str, ...]
     )
 
 
-def all_violations(spark: SparkSession, folder: str) -> DataFrame:
-    """The violations of every natural key among the tables in `folder`."""
-    found = (
-        table_violations(read_table(spark, folder, table), table, key)
-        for table, key in NATURAL_KEYS
-    )
+def all_violations(spark: SparkSession, feeds_dir: str, warehouse_dir: str) -> DataFrame:
+    """The violations of every natural key in the feeds and in the star schema."""
+
+    def rows(table: Table) -> DataFrame:
+        return read_table(spark, warehouse_dir if table in STAR_TABLES else feeds_dir, table)
+
+    found = (table_violations(rows(table), table, key) for table, key in NATURAL_KEYS)
     return reduce(DataFrame.unionByName, found)

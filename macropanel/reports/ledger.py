@@ -55,9 +55,9 @@ def with_line_numbers(star: Star) -> DataFrame:
     return numbered.withColumn("line_no", F.col("line_no") + 1).drop(*newest_first)
 
 
-def with_headings(rows: DataFrame) -> DataFrame:
-    """The six figures of report rows under their display headings."""
-    return rows.select(*(F.col(name).alias(label) for name, label in LEDGER_LABELS.items()))
+def with_headings(rows: DataFrame, *kept: str) -> DataFrame:
+    """The six figures of report rows under their display headings, after any `kept` columns."""
+    return rows.select(*kept, *(F.col(name).alias(label) for name, label in LEDGER_LABELS.items()))
 
 
 def country_ledger(star: Star, country: str | None = None) -> DataFrame:

@@ -40,10 +40,20 @@ def trend_cells(rows: DataFrame) -> DataFrame:
     )
 
 
-def largest_movers(rows: DataFrame, size: int = 10) -> list[str]:
-    """The names with the largest change in any one year, as many as a chart can show."""
-    moves = rows.groupBy("country").agg(F.max(F.abs(_PERCENT)).alias("move"))
-    return [row["country"] for row in moves.orderBy(F.desc("move"), "country").take(size)]
+def country_pages(rows: DataFrame, width: int = 10) -> DataFrame:
+    """The whole wide matrix in pages of `width` countries, in name order: a row per page and year.
+
+    `country_1` names the column whose percentage is `pct_1`, and so on. The last page is filled up
+    with nulls.
+    """
+    index = F.col("column_no") - 1
+    columns = (
+        F.max(F.when(index % width == slot, F.col(source))).alias(f"{name}_{slot + 1}")
+        for slot in range(width)
+        for name, source in (("country", "country"), ("pct", _PERCENT))
+    )
+    page = (F.floor(index / width) + 1).alias("page")
+    return trend_cells(rows).groupBy(page, "year").agg(*columns).orderBy("page", "year")
 
 
 def country_columns(rows: DataFrame, countries: Iterable[str]) -> DataFrame:

@@ -18,8 +18,8 @@ from macropanel.warehouse.star import Star
 _YEARS_PER_COUNTRY = 16
 
 
-def report_rows(star: Star) -> DataFrame:
-    """The report's rows in no order, with their `country_key` and `region` too.
+def report_rows(star: Star, *attributes: str) -> DataFrame:
+    """The report's rows in no order, with their `country_key`, `region` and other `attributes`.
 
     The previous rate is that of the preceding row with the same name, by year and then key. It
     reaches across missing years and does not skip null rates. Filter on years only afterwards.
@@ -32,7 +32,7 @@ def report_rows(star: Star) -> DataFrame:
         name="previous_rate",
         crowded=crowded_names(star),
     )
-    return _with_changes(rows).select("country_key", "region", *REPORT.columns)
+    return _with_changes(rows).select("country_key", "region", *REPORT.columns, *attributes)
 
 
 def crowded_names(star: Star) -> Column | None:

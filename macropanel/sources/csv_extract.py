@@ -1,12 +1,17 @@
 """The report as a CSV extract that spreadsheets can open and that reads back without loss."""
 
-from pyspark.sql import DataFrame
+import uuid
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from macropanel.operators.ordering import with_position
+from macropanel.sources import files
 from macropanel.sources.schemas import REPORT
-from macropanel.sources.store import Store
-from macropanel.sources.tables import Table
 
-EXTRACT = Table("report_csv", REPORT.columns)
+# The name under which outside readers find the extract, and the folder that keeps earlier ones.
+EXTRACT_NAME = "macro_warehouse_analytics_extract.csv"
+RETIRED_FOLDER = ".retired_extracts"
 
 # Quotes inside quoted text are doubled, nulls are empty fields and spaces around text are kept.
 CSV_DIALECT = {
@@ -19,21 +24,32 @@ CSV_DIALECT = {
 }
 
 
-def write_extract(report: DataFrame, store: Store) -> str:
-    """Replaces the store's extract once the new one is complete, and returns its folder.
+def write_extract(report: DataFrame, folder: str) -> str:
+    """Publishes the report as `EXTRACT_NAME` in `folder`, and returns that path.
 
-    Each partition becomes one file, so the files of a sorted report are in order by name.
+    It is a folder with a file per partition, so a sorted report lies in order by file name. It is
+    written aside and takes the name only once it is complete. The earlier extract then moves to
+    `RETIRED_FOLDER`, and nothing else in `folder` is touched.
     """
-    with store.transaction() as transaction:
-        folder = transaction.start_over(EXTRACT)
-        EXTRACT.conform(report).write.options(**CSV_DIALECT).csv(folder)
-    return folder
+    spark, path = report.sparkSession, f"{folder}/{EXTRACT_NAME}"
+    aside = f"{folder}/{RETIRED_FOLDER}/{uuid.uuid4().hex}"
+    REPORT.conform(report).write.options(**CSV_DIALECT).csv(f"{aside}-draft")
+    if files.exists(spark, path):
+        files.rename(spark, path, aside)
+    files.rename(spark, f"{aside}-draft", path)
+    return path
+
+
+def read_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of the extract in `folder`."""
+    reader = spark.read.schema(REPORT.ddl).options(**CSV_DIALECT, multiLine=True)
+    # Spark reads a quoted empty field as null, and a country's name never is.
+    return reader.csv(f"{folder}/{EXTRACT_NAME}").fillna({"country": ""})
 
 
-def read_extract(store: Store) -> DataFrame:
-    """The rows of the store's current extract."""
-    snapshot = store.snapshot()
-    snapshot.require(EXTRACT)
-    reader = store.spark.read.schema(EXTRACT.ddl).options(**CSV_DIALECT, multiLine=True)
-    # Spark reads a quoted empty field as null, and a country's name never is.
-    return reader.csv(snapshot.folders(EXTRACT).rows).fillna({"country": ""})
+def read_numbered_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """The same rows with their `position`, from 1, as they lie in the files."""
+    # A file with line breaks in its fields is read by one task, from its beginning to its end.
+    place = {"file": F.col("_metadata.file_name"), "line": F.monotonically_increasing_id()}
+    rows = read_extract(spark, folder).withColumns(place)
+    return with_position(rows, list(place), "position").select("position", *REPORT.columns)

@@ -55,6 +55,14 @@ def response_quotes(responses: DataFrame, keep_rejected: bool = False) -> DataFr
     return days.withColumns(columns).drop("quotes")
 
 
+def quote_maps(responses: DataFrame) -> DataFrame:
+    """The accepted responses, each with a map of `quotes` from date text to its currency's rate."""
+    own = f"transform_values(days, (day, quotes) -> {_OWN_QUOTE})"
+    quoted = f"array(map_filter({own}, (day, rate) -> rate IS NOT NULL))"
+    accepted = _from_body(f"if(verdict = 'accepted', {quoted}, NULL)")
+    return responses.selectExpr("* EXCEPT (status, body)", f"explode({accepted}) AS quotes")
+
+
 def _from_body(result: str) -> str:
     """`result`, given the body's `verdict` and its map of `days`, with null for a malformed one."""
     return let(

@@ -26,4 +26,5 @@ def stream_table(spark: SparkSession, folder: str, table: Table, files_per_batch
     """
     Store(spark, folder).snapshot().require(table)
     reader = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{folder}/{{{table.name}.parquet,{table.name}/*}}")
+    paths = f"{folder}/{{{table.name}.parquet,{table.name}/*}}"
+    return reader.parquet(paths, recursiveFileLookup=True)

@@ -4,7 +4,7 @@ The five logs are keyed by an id, but a row can arrive twice; rows with the same
 Timestamps are UTC without a zone.
 """
 
-from macropanel.sources.tables import Table
+from macropanel.sources.tables import Table, by_bucket, by_day
 
 MEASURES = ("fx_rate", "gdp_growth_pct", "inflation_rate_pct")
 
@@ -49,6 +49,7 @@ FX_RESPONSES = Table(
         "body": "string",
     },
     key=("response_id",),
+    partition=by_day("fetched_at"),
 )
 
 INDICATOR_RESPONSES = Table(
@@ -62,6 +63,7 @@ INDICATOR_RESPONSES = Table(
         "body": "string",
     },
     key=("response_id",),
+    partition=by_day("fetched_at"),
 )
 
 FX_DAILY = Table(
@@ -122,6 +124,7 @@ FACTS = Table(
     "fact_macro_indicators",
     {"country_key": "bigint", "time_key": "bigint", **dict.fromkeys(MEASURES, "double")},
     key=("country_key", "time_key"),
+    partition=by_bucket("country_key"),
 )
 
 REPORT = Table(

@@ -1,9 +1,9 @@
-"""Parquet tables that change all at once or not at all.
+"""Partitioned Parquet tables that change all at once or not at all.
 
-Plain Parquet has no upsert, and overwriting a folder destroys it before the new rows exist. Every
-write goes to a new folder, and a numbered manifest, created last, says which folders make up each
-table. A job that stops midway leaves the last manifest in force. Nothing is ever overwritten or
-removed, and a store has one writer at a time.
+Overwriting a folder destroys it before the new rows exist. So every write goes to a new folder, and
+a numbered manifest, created last, lists the folders of each table's partitions. A job that stops
+midway leaves the last manifest in force. Nothing is overwritten or removed, and a store has one
+writer at a time.
 """
 
 import json
@@ -11,44 +11,41 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macropanel.operators.latest import latest
+from macropanel.session import materialize, temporary_tables
 from macropanel.sources import files
 from macropanel.sources.tables import Table
 
-# A table that has gathered this many upserts is compacted, to keep its reads cheap.
-MAX_CHANGE_FOLDERS = 16
+# The number of partitions of the tables that go by key. A store keeps the one it began with.
+BUCKETS_SETTING = "spark.macropanel.keyBuckets"
+DEFAULT_BUCKETS = 8
 
-
-@dataclass
-class Layout:
-    """A table's folders: its `rows`, and, oldest first, the `changes` that override them by key."""
-
-    rows: list[str] = field(default_factory=list)
-    changes: list[str] = field(default_factory=list)
-    is_empty: bool = True
+# The only partition of a table that has none.
+_WHOLE = "all"
 
 
 class Snapshot:
-    """The tables of a store at one version."""
-
-    def __init__(self, store: "Store", version: int, manifest: dict):
-        self.spark = store.spark
-        self.version = version
-        self.batch_id: int | None = manifest["batch_id"]
-        self._root = store.path
-        self._layouts = {name: Layout(**entry) for name, entry in manifest["tables"].items()}
+    """The tables of a store as of its latest commit."""
+
+    def __init__(self, store: "Store"):
+        self.spark, self.version, self._root = store.spark, store.latest_version(), store.path
+        manifest = {}
+        if self.version:
+            manifest = json.loads(files.read_text(self.spark, store.manifest_path(self.version)))
+        self.batch_id: int | None = manifest.get("batch_id")
+        self._tables: dict[str, dict[str, list[str]]] = manifest.get("tables", {})
+        self._buckets = manifest.get("buckets") or int(
+            self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))
+        )
 
     def has(self, table: Table) -> bool:
         """Whether the table exists. A plain `NAME.parquet` in the store's folder counts too."""
-        if table.name not in self._layouts and files.exists(self.spark, table.path_in(self._root)):
-            self._layouts[table.name] = Layout([table.file_name], is_empty=False)
-        return table.name in self._layouts
+        if table.name not in self._tables and files.exists(self.spark, table.path_in(self._root)):
+            self._tables[table.name] = {_WHOLE: [table.file_name]}
+        return table.name in self._tables
 
     def require(self, *tables: Table) -> None:
         """Raises `FileNotFoundError` for absent tables, which would otherwise read as empty."""
@@ -56,105 +53,92 @@ class Snapshot:
         if missing:
             raise FileNotFoundError(f"{self._root} has no table {', '.join(missing)}")
 
-    def folders(self, table: Table) -> Layout:
-        """The table's folders as full paths."""
+    def partitions(self, table: Table, beside: DataFrame | None = None) -> dict[str, list[str]]:
+        """The folders of each partition, or of those in which the rows `beside` would belong."""
+        stored = self._tables[table.name] if self.has(table) else {}
+        if beside is None or set(stored) <= {_WHOLE}:
+            return dict(stored)
+        wanted = {row[0] for row in beside.select(self._partition_of(table)).distinct().collect()}
+        return {name: stored[name] for name in stored if name in wanted or name == _WHOLE}
 
-        def resolved(folders: list[str]) -> list[str]:
-            return [folder if ":/" in folder else f"{self._root}/{folder}" for folder in folders]
+    def read(self, table: Table, beside: DataFrame | None = None) -> DataFrame:
+        """The rows of the table's `partitions`; none if it does not exist."""
+        return self._read(table, self.partitions(table, beside))
 
-        layout = self._layouts[table.name] if self.has(table) else Layout()
-        return Layout(resolved(layout.rows), resolved(layout.changes), layout.is_empty)
+    def _read(self, table: Table, partitions: dict[str, list[str]]) -> DataFrame:
+        paths = [f"{self._root}/{folder}" for folders in partitions.values() for folder in folders]
+        reader = self.spark.read.schema(table.ddl)
+        return reader.parquet(*paths) if paths else table.empty(self.spark)
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows; none if it does not exist."""
-        folders = self.folders(table)
-        if folders.is_empty:
-            return table.empty(self.spark)
-        rows = self.spark.read.schema(table.ddl).parquet(*folders.rows)
-        if not folders.changes:
-            return rows
-        layers = (
-            self._read_change(table, folder).withColumn("_layer", F.lit(layer))
-            for layer, folder in enumerate(folders.changes)
-        )
-        changes = reduce(DataFrame.unionByName, layers)
-        standing = latest(changes, table.key, ["_layer", "_present"]).where("_present")
-        untouched = rows.join(changes, list(table.key), "left_anti")
-        return table.conform(untouched).unionByName(table.conform(standing))
-
-    def _read_change(self, table: Table, folder: str) -> DataFrame:
-        return self.spark.read.schema(f"{table.ddl}, _present boolean").parquet(folder)
+    def _partition_of(self, table: Table) -> Column:
+        number = F.expr(table.partition.format(buckets=self._buckets))
+        return F.zeroifnull(number).cast("string")
 
 
 class Transaction(Snapshot):
     """A snapshot that takes writes. It sees them at once; others see them after the commit."""
 
-    def __init__(self, store: "Store", version: int, manifest: dict):
-        super().__init__(store, version, manifest)
-        self.changed = False
+    changed = False
 
     def manifest(self) -> dict:
         """What a commit records."""
-        tables = {name: asdict(layout) for name, layout in self._layouts.items()}
-        return {"batch_id": self.batch_id, "tables": tables}
+        return {"batch_id": self.batch_id, "buckets": self._buckets, "tables": self._tables}
 
     def mark_batch(self, batch_id: int) -> None:
         """Records the micro-batch of a stream that this transaction applies."""
         self.batch_id, self.changed = batch_id, True
 
     def create(self, table: Table) -> None:
-        """Starts the table as an empty Parquet file. Reads skip it, so joins with it vanish."""
-        self.replace(table, table.empty(self.spark))
-        self._layouts[table.name].is_empty = True
-
-    def start_over(self, table: Table) -> str:
-        """Makes a new, still unwritten folder the table's only one and returns its path."""
-        self._layouts[table.name] = Layout()
-        return self._add_folder(table)
+        """Starts the table without rows. An empty Parquet file records its columns."""
+        table.empty(self.spark).write.parquet(f"{self._root}/{self._new_folder(table)}")
+        self._tables[table.name] = {}
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Makes `rows` the whole table."""
-        table.conform(rows).write.parquet(self.start_over(table), compression="zstd")
-
-    def clone(self, table: Table, source: Snapshot) -> None:
-        """Makes the table a copy of the one in `source` that shares its files until it changes."""
-        self._layouts[table.name], self.changed = source.folders(table), True
+        self._tables[table.name] = self._write(table, rows)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Adds `rows` without reading or rewriting the stored ones."""
-        table.conform(rows).write.parquet(self._add_folder(table), compression="zstd")
+        stored = self.partitions(table)
+        added = {name: stored.get(name, []) + new for name, new in self._write(table, rows).items()}
+        self._tables[table.name] = stored | added
 
-    def upsert(
-        self, table: Table, rows: DataFrame, replacing: DataFrame | None = None
-    ) -> DataFrame:
+    def merge(self, table: Table, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Removes the keys in `replacing`, then inserts or replaces `rows`, which have one per key.
 
-        Only the change is written. Returns `rows` as stored, which is cheap to use again.
+        Only the partitions of those keys are read and rewritten. Both inputs are read repeatedly.
         """
-        change = table.conform(rows).withColumn("_present", F.lit(True))
-        overrides = not self.folders(table).is_empty
-        if overrides and replacing is not None:
-            removals = replacing.select(*table.key, F.lit(False).alias("_present"))
-            change = change.unionByName(removals, allowMissingColumns=True)
-        folder = self._add_folder(table, overrides)
-        change.write.parquet(folder)
-        if len(self.folders(table).changes) >= MAX_CHANGE_FOLDERS:
-            self.compact(table)
-        return self._read_change(table, folder).where("_present").drop("_present")
-
-    def compact(self, table: Table) -> None:
-        """Rewrites the table as one folder, sorted so that reads of a key range skip files."""
-        rows = self.read(table)
-        self.replace(table, rows.orderBy(*table.key) if table.key else rows)
-
-    def _add_folder(self, table: Table, overrides: bool = False) -> str:
-        if self.folders(table).is_empty:
-            self._layouts[table.name] = Layout(is_empty=False)
-        layout = self._layouts[table.name]
-        folder = f"{table.name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
-        (layout.changes if overrides else layout.rows).append(folder)
+        keys = rows.select(*table.key)
+        if replacing is not None:
+            keys = keys.union(replacing.select(*table.key))
+        touched = self.partitions(table, beside=keys)
+        staying = self._read(table, touched).join(keys, list(table.key), "left_anti")
+        kept = {name: old for name, old in self.partitions(table).items() if name not in touched}
+        self._tables[table.name] = kept | self._write(table, staying.unionByName(rows))
+
+    def upsert(
+        self, table: Table, rows: DataFrame, replacing: DataFrame | None = None
+    ) -> DataFrame:
+        """`merge` that computes `rows` once, and returns them for reuse within the transaction."""
+        rows = materialize(table.conform(rows))
+        self.merge(table, rows, replacing)
+        return rows
+
+    def _write(self, table: Table, rows: DataFrame) -> dict[str, list[str]]:
+        folder = self._new_folder(table)
+        rows, path = table.conform(rows), f"{self._root}/{folder}"
+        if table.partition is None:
+            rows.write.parquet(path, compression="zstd")
+            return {_WHOLE: [folder]}
+        # Rebalancing gives a small partition one file, and splits a large one among several tasks.
+        dealt = rows.withColumn("part", self._partition_of(table)).hint("rebalance", "part")
+        dealt.write.partitionBy("part").parquet(path, compression="zstd")
+        written = (name for name in files.names(self.spark, path) if name.startswith("part="))
+        return {name.removeprefix("part="): [f"{folder}/{name}"] for name in written}
+
+    def _new_folder(self, table: Table) -> str:
         self.changed = True
-        return f"{self._root}/{folder}"
+        return f"{table.name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
 
 
 class Store:
@@ -171,10 +155,13 @@ class Store:
             bound *= 2
         return bisect_left(range(1, bound), True, key=lambda number: not self._has_version(number))
 
-    def snapshot(self, version: int | None = None) -> Snapshot:
-        """All tables as of one commit, by default the latest."""
-        version = self.latest_version() if version is None else version
-        return Snapshot(self, version, self._manifest(version))
+    def manifest_path(self, version: int) -> str:
+        """Where a commit is recorded."""
+        return f"{self.path}/_manifests/{version:08d}.json"
+
+    def snapshot(self) -> Snapshot:
+        """All tables as of the latest commit."""
+        return Snapshot(self)
 
     def read(self, table: Table) -> DataFrame:
         """The table as of the latest commit."""
@@ -184,14 +171,15 @@ class Store:
     def transaction(self) -> Iterator[Transaction]:
         """Commits the block's writes together if it ends without an error.
 
-        Raises `FileExistsError` if another writer has committed in the meantime.
+        What the block materialises is removed when it ends. Raises `FileExistsError` if another
+        writer has committed in the meantime.
         """
-        version = self.latest_version()
-        transaction = Transaction(self, version, self._manifest(version))
-        yield transaction
+        transaction = Transaction(self)
+        with temporary_tables(self.spark):
+            yield transaction
         if transaction.changed:
             text = json.dumps(transaction.manifest(), indent=1)
-            files.create_text(self.spark, self._manifest_path(version + 1), text)
+            files.create_text(self.spark, self.manifest_path(transaction.version + 1), text)
 
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replaces one table in a transaction of its own and returns it as read back."""
@@ -199,13 +187,5 @@ class Store:
             transaction.replace(table, rows)
         return self.read(table)
 
-    def _manifest(self, version: int) -> dict:
-        if version == 0:
-            return {"batch_id": None, "tables": {}}
-        return json.loads(files.read_text(self.spark, self._manifest_path(version)))
-
     def _has_version(self, version: int) -> bool:
-        return files.exists(self.spark, self._manifest_path(version))
-
-    def _manifest_path(self, version: int) -> str:
-        return f"{self.path}/_manifests/{version:08d}.json"
+        return files.exists(self.spark, self.manifest_path(version))

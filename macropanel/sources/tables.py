@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its columns with their SQL types, and the columns that identify a row."""
+    """A table's name, its columns with their SQL types, and the columns that identify a row.
+
+    `partition` is SQL for the number of a row's partition, and is the same for equal keys.
+    """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
+    partition: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -36,3 +40,18 @@ class Table:
         """The table without rows. The optimiser removes joins and unions with it."""
         nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.columns.items())
         return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+
+
+def by_bucket(column: str) -> str:
+    """Partitions by a hash of the column, into as many buckets as the store has."""
+    return f"pmod(xxhash64({column}), {{buckets}})"
+
+
+def by_month(column: str) -> str:
+    """Partitions such as 202405."""
+    return f"year({column}) * 100 + month({column})"
+
+
+def by_day(column: str) -> str:
+    """Partitions such as 20240509."""
+    return f"({by_month(column)}) * 100 + day({column})"

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from macropanel.functions.strict_json import parse_object
 from macropanel.operators.keys import has_null
 from macropanel.operators.latest import without_repeats
+from macropanel.session import materialize
 from macropanel.sources.response_log import FX_FEED, INDICATOR_FEED, response_log
 from macropanel.sources.schemas import FX_RESPONSES, INDICATOR_RESPONSES
 from macropanel.sources.store import Store, Transaction
@@ -54,9 +55,13 @@ def _ingest_feed(transaction: Transaction, lines: DataFrame, feed: str) -> DataF
     parsed = own.selectExpr("*", f"inline(array({parse_object('line', fields)}))")
     parsed = parsed.withColumn("fetched_at", F.expr(in_utc))
     damaged = has_null([name for name in table.columns if name not in _OPTIONAL_FIELDS])
+    parsed = materialize(parsed.withColumn("line", F.when(damaged, F.col("line"))))
 
-    intact = without_repeats(table.conform(parsed.where(~damaged)), table.key)
-    transaction.append(table, intact.join(transaction.read(table), list(table.key), "left_anti"))
+    # A repeat is an exact copy, so it can only be among the responses of its own day.
+    intact = table.conform(parsed.where(~damaged))
+    stored = transaction.read(table, beside=intact)
+    new = without_repeats(intact, table.key).join(stored, list(table.key), "left_anti")
+    transaction.append(table, new)
     return DAMAGED_LINES.conform(parsed.where(damaged))
 
 

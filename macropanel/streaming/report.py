@@ -6,16 +6,19 @@ from macropanel.operators.latest import latest
 from macropanel.reports.yoy import report_rows
 from macropanel.sources.schemas import FACTS, REPORT, STAGED_PANEL, STAGING_ORDER
 from macropanel.sources.store import Store, Transaction
-from macropanel.sources.tables import Table
+from macropanel.sources.tables import Table, by_bucket
 from macropanel.streaming.runner import matching, newer_than, run_stream
 from macropanel.warehouse.facts import STAGED_KEY, as_facts, with_year
 from macropanel.warehouse.star import Star
 
 # The staged row that is in force for each name and year, so that no older one can replace it.
-APPLIED_ROWS = Table("applied_rows", STAGED_PANEL.columns, key=STAGED_KEY)
+APPLIED_ROWS = Table("applied_rows", STAGED_PANEL.columns, STAGED_KEY, by_bucket("country_name"))
 
 LIVE_REPORT = Table(
-    "live_report", {"country_key": "bigint", **REPORT.columns}, key=("country_key", "year")
+    "live_report",
+    {"country_key": "bigint", **REPORT.columns},
+    key=("country_key", "year"),
+    partition=by_bucket("country_key"),
 )
 
 
@@ -29,11 +32,12 @@ def maintain_report(staged: DataFrame, warehouse: Store, every: str | None = Non
 
 def _apply_batch(transaction: Transaction, batch: DataFrame) -> None:
     arrived = latest(with_year(batch), STAGED_KEY, STAGING_ORDER)
-    newer = newer_than(arrived, transaction.read(APPLIED_ROWS), STAGED_KEY, STAGING_ORDER)
+    newer = newer_than(arrived, transaction, APPLIED_ROWS, STAGING_ORDER)
     applied = transaction.upsert(APPLIED_ROWS, newer)
     transaction.upsert(FACTS, as_facts(applied, Star.of(transaction)))
 
     star = Star.of(transaction)
     if transaction.has(LIVE_REPORT):
-        star = star._replace(countries=matching(star.countries, applied, "country_name"))
+        countries = matching(star.countries, applied, "country_name")
+        star = Star(transaction.read(FACTS, beside=countries), countries, star.years)
     transaction.upsert(LIVE_REPORT, report_rows(star))

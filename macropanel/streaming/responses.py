@@ -8,7 +8,7 @@ from macropanel.settings import DEFAULT_SETTINGS, LoadSettings
 from macropanel.sources.response_log import response_log, split_log
 from macropanel.sources.schemas import FACTS, RESPONSE_ORDER, STATUS_OK
 from macropanel.sources.store import Store, Transaction
-from macropanel.sources.tables import Table
+from macropanel.sources.tables import Table, by_bucket, by_day, by_month
 from macropanel.streaming.runner import matching, newer_than, run_stream
 from macropanel.warehouse import panel, series
 from macropanel.warehouse.facts import incoming_facts
@@ -23,6 +23,7 @@ FEED_HEALTH = Table(
         **dict.fromkeys(("n_responses", "n_ok", "n_timeouts", "n_errors", "body_bytes"), "bigint"),
     },
     key=("feed", "fetch_date"),
+    partition=by_month("fetch_date"),
 )
 
 COUNTED_RESPONSES = Table(
@@ -35,6 +36,7 @@ COUNTED_RESPONSES = Table(
         "body_bytes": "int",
     },
     key=("fetch_date", "feed", "response_id"),
+    partition=by_day("fetch_date"),
 )
 
 # Each series' latest response, reduced to its values by year; null if it was rejected.
@@ -43,6 +45,7 @@ FX_SERIES = Table(
     "fx_series",
     {"currency_code": "string", **_RESPONSE_COLUMNS, "rates": "map<int, double>"},
     key=series.FX_SERIES_KEY,
+    partition=by_bucket("currency_code"),
 )
 INDICATOR_SERIES = Table(
     "indicator_series",
@@ -53,6 +56,7 @@ INDICATOR_SERIES = Table(
         "figures": "map<int, double>",
     },
     key=series.INDICATOR_SERIES_KEY,
+    partition=by_bucket("wb_code"),
 )
 
 
@@ -76,8 +80,7 @@ def maintain_feed_health(
 
 def _recount_days(transaction: Transaction, batch: DataFrame) -> None:
     arrived = transaction.upsert(COUNTED_RESPONSES, batch.distinct())
-    touched_days = arrived.agg(F.collect_set("fetch_date")).first()[0]
-    responses = transaction.read(COUNTED_RESPONSES).where(F.col("fetch_date").isin(touched_days))
+    responses = transaction.read(COUNTED_RESPONSES, beside=arrived)
     status = F.col("status")
     counts = responses.groupBy(*FEED_HEALTH.key).agg(
         F.count("*").alias("n_responses"),
@@ -110,10 +113,10 @@ def maintain_warehouse(
         # The first batch loads every country, since overrides and fallbacks need no response.
         if transaction.batch_id is not None:
             entries = materialize(_affected_entries(entries, currencies, codes))
-            rates = matching(rates, entries, "currency_code")
-            figures = matching(figures, entries, "wb_code")
+            rates = matching(transaction.read(FX_SERIES, entries), entries, "currency_code")
+            figures = matching(transaction.read(INDICATOR_SERIES, entries), entries, "wb_code")
             countries = matching(star.countries, entries, "country_name")
-            stale = matching(stale, countries, "country_key")
+            stale = matching(transaction.read(FACTS, countries), countries, "country_key")
 
         rates = series.with_overrides(rates, feeds.overrides)
         values = figures.select("*", F.explode("figures").alias("year", "value"))
@@ -129,14 +132,10 @@ def _record_series(
     transaction: Transaction, log: DataFrame, catalogue: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """Stores and returns the rate and the indicator series that got a newer response."""
-
-    def newer(arrived: DataFrame, table: Table) -> DataFrame:
-        return newer_than(arrived, transaction.read(table), table.key, RESPONSE_ORDER)
-
     fx, indicators = split_log(log)
-    fx = newer(series.latest_fx_responses(fx), FX_SERIES)
+    fx = newer_than(series.latest_fx_responses(fx), transaction, FX_SERIES, RESPONSE_ORDER)
     indicators = series.latest_indicator_responses(indicators, series.stored_catalogue(catalogue))
-    indicators = newer(indicators, INDICATOR_SERIES)
+    indicators = newer_than(indicators, transaction, INDICATOR_SERIES, RESPONSE_ORDER)
     return (
         transaction.upsert(FX_SERIES, series.response_rates(fx)),
         transaction.upsert(INDICATOR_SERIES, series.response_figures(indicators)),

@@ -24,6 +24,18 @@ def build_years(spark: SparkSession, settings: LoadSettings = DEFAULT_SETTINGS)
     )
 
 
+def extend_years(
+    years: DataFrame, dated: DataFrame, facts: DataFrame, settings: LoadSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The year dimension with a row for each further `year` of `dated`. No key changes.
+
+    New keys rise with the year and start above any that is in use, even by an orphaned fact.
+    """
+    new = dated.select("year").dropna().distinct().join(years, "year", "left_anti")
+    first_key = _next_key("time_key", years, facts, settings.first_time_key)
+    return years.unionByName(with_position(new, ["year"], "time_key", first_key))
+
+
 def keys_by_name(countries: DataFrame) -> DataFrame:
     """The key that loads use for each name: the lowest, should several keys hold it."""
     return countries.groupBy("country_name").agg(F.min("country_key").alias("country_key"))
@@ -59,9 +71,12 @@ def merge_registry(
         .alias("action"),
     )
 
-    used_keys = countries.select("country_key").union(facts.select("country_key"))
-    highest = used_keys.agg(F.max("country_key")).first()[0]
-    first_key = settings.first_country_key if highest is None else highest + 1
+    first_key = _next_key("country_key", countries, facts, settings.first_country_key)
     new = current.join(keys_by_name(countries), "country_name", "left_anti")
     added = DIM_COUNTRIES.conform(with_position(new, ["ordinal"], "country_key", first_key))
     return stored.unionByName(added.withColumn("action", F.lit("added")))
+
+
+def _next_key(key: str, dimension: DataFrame, facts: DataFrame, first: int) -> int:
+    highest = dimension.select(key).union(facts.select(key)).agg(F.max(key)).first()[0]
+    return first if highest is None else highest + 1

@@ -74,12 +74,6 @@ def split_by_mapping(staged: DataFrame, star: Star) -> SplitRows:
     return SplitRows(*(without_repeats(rows, STAGED_PANEL.key) for rows in (loadable, rejected)))
 
 
-def upsert(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Inserts new keys and replaces whole rows, so an incoming null erases a stored value."""
-    incoming = FACTS.conform(incoming)
-    return stored.join(incoming, list(FACTS.key), "left_anti").unionByName(incoming)
-
-
 def guarded_merge(staged: DataFrame, star: Star) -> DataFrame:
     """The stored facts after a merge in which gaps and fallback rates overwrite nothing.
 
@@ -110,7 +104,7 @@ def guarded_merge(staged: DataFrame, star: Star) -> DataFrame:
 
 
 def preview_upsert(staged: DataFrame, star: Star) -> DataFrame:
-    """What `upsert` would do to each incoming key pair, including the values it would erase."""
+    """What an upsert would do to each incoming key pair, including the values it would erase."""
     stored = star.facts.select(
         *FACTS.key, F.struct(*(nan_to_null(name).alias(name) for name in MEASURES)).alias("old")
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from macropanel.operators.keys import require_unique_keys
-from macropanel.session import materialize
+from macropanel.session import materialize, temporary_tables
 from macropanel.settings import DEFAULT_SETTINGS, LoadSettings
 from macropanel.sources.schemas import DIM_COUNTRIES, DIM_TIME, FACTS, STAGED_PANEL
 from macropanel.sources.store import Store, Transaction
@@ -12,19 +12,17 @@ from macropanel.warehouse import dimensions, facts, panel
 from macropanel.warehouse.star import STAR_TABLES, Star
 
 QUARANTINE = Table("staged_quarantine", {**STAGED_PANEL.columns, "reason": "string"}, ("row_id",))
+REFRESHED_KEYS = Table("refreshed_keys", dict.fromkeys(FACTS.key, "bigint"), FACTS.key)
 
 
 def copy_warehouse(source: Store, target: Store) -> Store:
-    """Gives `target` the star schema of `source`, unless it has one, and returns it.
-
-    No data is moved: the copy reads the source's files and writes its changes to its own folder.
-    """
+    """Writes the star schema of `source` into `target`, unless that has one, and returns it."""
     original = source.snapshot()
     original.require(*STAR_TABLES)
     with target.transaction() as transaction:
         for table in STAR_TABLES:
             if not transaction.has(table):
-                transaction.clone(table, original)
+                transaction.replace(table, original.read(table))
     return target
 
 
@@ -52,16 +50,25 @@ def load(warehouse: Store, feeds: panel.Feeds, settings: LoadSettings = DEFAULT_
 
 
 def refresh(
-    warehouse: Store, feeds: panel.Feeds, settings: LoadSettings = DEFAULT_SETTINGS
+    warehouse: Store,
+    feeds: panel.Feeds,
+    settings: LoadSettings = DEFAULT_SETTINGS,
+    record_keys: bool = False,
 ) -> None:
-    """Upserts the facts that the latest responses give, for the countries and years it knows."""
+    """Upserts the facts that the latest responses give, for the countries and years it knows.
+
+    With `record_keys`, the same commit lists the key pairs that it delivered in `REFRESHED_KEYS`.
+    """
     with warehouse.transaction() as transaction:
-        star = Star.of(transaction)
-        _upsert(transaction, facts.incoming_facts(panel.stage(feeds, settings), star, ["ordinal"]))
+        staged = panel.stage(feeds, settings)
+        incoming = facts.incoming_facts(staged, Star.of(transaction), ["ordinal"])
+        delivered = _upsert(transaction, incoming)
+        if record_keys:
+            transaction.replace(REFRESHED_KEYS, delivered)
 
 
 def upsert_staged(warehouse: Store, staged: DataFrame) -> None:
-    """Inserts or replaces the fact of each key pair with its latest staged row."""
+    """Inserts or replaces each key pair's fact with its latest staged row, nulls included."""
     with warehouse.transaction() as transaction:
         _upsert(transaction, facts.incoming_facts(staged, Star.of(transaction)))
 
@@ -69,7 +76,8 @@ def upsert_staged(warehouse: Store, staged: DataFrame) -> None:
 def merge_staged(warehouse: Store, staged: DataFrame) -> None:
     """Merges the staged rows measure by measure, so that no good stored value is lost."""
     with warehouse.transaction() as transaction:
-        _write_checked(transaction, FACTS, facts.guarded_merge(staged, Star.of(transaction)))
+        merged = materialize(facts.guarded_merge(staged, Star.of(transaction)))
+        _write_checked(transaction, FACTS, merged)
 
 
 def quarantine_unmapped(target: Store, staged: DataFrame, star: Star) -> DataFrame:
@@ -81,17 +89,20 @@ def sync_countries(
     warehouse: Store, registry: DataFrame, settings: LoadSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Merges the registry into the country dimension; returns its rows with the action taken."""
-    with warehouse.transaction() as transaction:
+    with temporary_tables(warehouse.spark) as keep, warehouse.transaction() as transaction:
         star = Star.of(transaction)
-        merged = dimensions.merge_registry(star.countries, registry, star.facts, settings)
+        merged = keep(dimensions.merge_registry(star.countries, registry, star.facts, settings))
         _write_checked(transaction, DIM_COUNTRIES, merged)
     return merged
 
 
-def _upsert(transaction: Transaction, incoming: DataFrame) -> None:
-    """The incoming rows are computed once, for the key check and both sides of the upsert."""
+def _upsert(transaction: Transaction, incoming: DataFrame) -> DataFrame:
+    """Merges once and returns the incoming rows. Unique keys on both sides give unique ones."""
     incoming = materialize(FACTS.conform(incoming))
-    _write_checked(transaction, FACTS, facts.upsert(transaction.read(FACTS), incoming))
+    for rows in (incoming, transaction.read(FACTS)):
+        require_unique_keys(rows, FACTS.key, FACTS.name)
+    transaction.merge(FACTS, incoming)
+    return incoming
 
 
 def _write_checked(transaction: Transaction, table: Table, rows: DataFrame) -> None:

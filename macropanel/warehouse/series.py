@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from macropanel.functions.numbers import nan_to_null
 from macropanel.functions.series import by_year
-from macropanel.operators.latest import latest
+from macropanel.operators.latest import latest, without_repeats
+from macropanel.operators.skew import broadcast_if_small
 from macropanel.settings import DEFAULT_SETTINGS, STORED_INDICATORS, LoadSettings
 from macropanel.sources import fx_service, indicator_service
 from macropanel.sources.schemas import RESPONSE_ORDER
@@ -30,9 +31,17 @@ def unpack_rates(series: DataFrame) -> DataFrame:
     return series.select("currency_code", F.explode("rates").alias("year", "fx_rate"), "fx_source")
 
 
-def latest_fx_responses(responses: DataFrame) -> DataFrame:
-    """Each currency's latest response, good or bad. No older one stands in for a bad one."""
-    return latest(responses, FX_SERIES_KEY, RESPONSE_ORDER)
+def latest_ids(responses: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The `response_id` of each series' latest response, good or bad. No body is read for it."""
+    return latest(responses.select(*key, *RESPONSE_ORDER), key, RESPONSE_ORDER).drop("fetched_at")
+
+
+def latest_fx_responses(responses: DataFrame, overrides: DataFrame | None = None) -> DataFrame:
+    """The latest response of each currency without `overrides`. No older one replaces a bad one."""
+    winners = latest_ids(responses, FX_SERIES_KEY)
+    if overrides is not None:
+        winners = winners.join(overrides, "currency_code", "left_anti")
+    return _chosen(responses, winners.select("response_id"), FX_SERIES_KEY)
 
 
 def response_rates(responses: DataFrame) -> DataFrame:
@@ -74,7 +83,7 @@ def with_fallback(rows: DataFrame, settings: LoadSettings = DEFAULT_SETTINGS) ->
 
 def extract_rates(responses: DataFrame, overrides: DataFrame) -> DataFrame:
     """Packed rates of every currency that has overrides or a usable latest response."""
-    return with_overrides(response_rates(latest_fx_responses(responses)), overrides)
+    return with_overrides(response_rates(latest_fx_responses(responses, overrides)), overrides)
 
 
 def registry_rates(
@@ -94,7 +103,8 @@ def with_indicator_name(
 
 def latest_indicator_responses(responses: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The latest response per country and catalogued indicator, under the catalogue's name."""
-    return latest(with_indicator_name(responses, catalogue), INDICATOR_SERIES_KEY, RESPONSE_ORDER)
+    winners = latest_ids(with_indicator_name(responses, catalogue), INDICATOR_SERIES_KEY)
+    return _chosen(responses, winners.select("response_id", "indicator"), INDICATOR_SERIES_KEY)
 
 
 def indicator_values(responses: DataFrame) -> DataFrame:
@@ -126,6 +136,11 @@ def extract_indicators(responses: DataFrame, catalogue: DataFrame) -> DataFrame:
     return pack_indicators(indicator_values(newest))
 
 
+def _chosen(responses: DataFrame, winners: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One copy of each winning response. The other bodies are dropped where they are read."""
+    return without_repeats(responses.join(broadcast_if_small(winners), "response_id"), key)
+
+
 def _last_listed() -> Column:
     """Of several items for one year, the last in the list wins."""
     return F.max_by("value", "item_no")

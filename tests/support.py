@@ -105,10 +105,10 @@ def add_file(folder: Path, table: Table, rows: pa.Table | Iterable[tuple]) -> No
     pq.write_table(content, target / f"part-{len(list(target.iterdir())):03d}.parquet")
 
 
-def run_sql(folder: Path | str, sql: str) -> pa.Table:
-    """The result of DuckDB SQL over those input tables that `folder` holds."""
+def run_sql(folder: Path | str, sql: str, tables: Iterable[Table] = INPUT_TABLES) -> pa.Table:
+    """The result of DuckDB SQL over those of the `tables` that `folder` holds."""
     with duckdb.connect() as connection:
-        for table in INPUT_TABLES:
+        for table in tables:
             path = Path(table.path_in(str(folder)))
             if path.exists():
                 pattern = path / "*.parquet" if path.is_dir() else path

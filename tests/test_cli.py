@@ -5,7 +5,8 @@ from datetime import datetime
 
 from macropanel import cli
 from macropanel.plans.catalogue import JOBS
-from tests.support import tuples
+from macropanel.sources.schemas import FX_DAILY, REGISTRY
+from tests.support import add_file, tuples
 
 
 def test_every_job_is_a_documented_command():
@@ -54,3 +55,11 @@ def test_a_first_warehouse_from_the_starter_tables(spark, tmp_path, capsys):
     cli.main(["country_ledger", str(warehouse), "--country", "Kenya", "--show", "1"])
     shown = capsys.readouterr().out
     assert "Reporting Year" in shown and "2026" in shown and "2025" not in shown
+
+    # The registry grows, and the same warehouse is audited, synced and refreshed where it lies.
+    add_file(tables, REGISTRY, [(5, "Aldora", None, "EUR", "ALD")])
+    add_file(tables, FX_DAILY, [(1, datetime(2024, 1, 2), "EUR", "2024-01-02", 1.1)])
+    for job in ("fallback_overwrite_audit", "dim_country_sync", "warehouse_refresh"):
+        cli.main([job, str(tables), "--warehouse-dir", str(warehouse)])
+    compared = JOBS["stored_rate_reconciliation"](spark, str(tables), warehouse_dir=str(warehouse))
+    assert tuples(compared.where("verdict = 'match'").select("country_key")) == [(101,), (104,)]

@@ -8,6 +8,7 @@ import pytest
 
 from macropanel.plans.catalogue import JOBS
 from macropanel.plans.equivalent_sql import has_sql, sql_for
+from tests.odd_tables import odd_rows
 from tests.support import AS_AT_SCALE, assert_same_rows, run_sql
 
 # No result may depend on these, so the odd tables are read with settings other than the usual.
@@ -15,6 +16,7 @@ FOREIGN_SETTINGS = {
     "spark.sql.session.timeZone": "Pacific/Kiritimati",
     "spark.sql.caseSensitive": "true",
 }
+REQUIRED_OPTIONS = {"wide_matrix": {"countries": [row[1] for row in odd_rows()["dim_countries"]]}}
 
 
 @pytest.fixture(scope="module")
@@ -30,7 +32,8 @@ def results(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
         strained.conf.set(name, value)
 
     def run(job: str, tables: str) -> pa.Table:
-        return JOBS[job](strained if tables == "odd" else spark, folders[tables]).toArrow()
+        session = strained if tables == "odd" else spark
+        return JOBS[job](session, folders[tables], **REQUIRED_OPTIONS.get(job, {})).toArrow()
 
     selected = (test for test in request.session.items if "results" in test.fixturenames)
     cases = [(test.callspec.params["job"], test.callspec.params["tables"]) for test in selected]

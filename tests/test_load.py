@@ -3,19 +3,21 @@
 import json
 import math
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from macropanel.operators.keys import KeyViolationError, require_unique_keys
 from macropanel.plans import loading, working_copy
+from macropanel.session import scratch_folder
 from macropanel.settings import LoadSettings
 from macropanel.sources.inputs import read_table
 from macropanel.sources.schemas import DIM_COUNTRIES, DIM_TIME, FACTS, REGISTRY, STAGED_PANEL
 from macropanel.sources.store import Store
 from macropanel.warehouse import backlog, facts, load
 from macropanel.warehouse.panel import FEED_TABLES, Feeds
-from macropanel.warehouse.star import Star
+from macropanel.warehouse.star import STAR_TABLES, Star
 from tests.support import Stopped, assert_matches_sql, frame, stop_at_commit, tuples
 
 MONDAY, TUESDAY = datetime(2026, 11, 2), datetime(2026, 11, 3)
@@ -54,6 +56,13 @@ def test_loading_twice_equals_loading_once(spark, warehouse):
     assert tuples(warehouse.read(DIM_TIME)) == [(200, 2020), (201, 2021)]
 
 
+def test_a_finished_load_leaves_no_intermediate_table(spark, warehouse):
+    shared = Path(scratch_folder(spark, "any").removeprefix("file:")).parent
+    before = set(shared.iterdir())
+    load.load(warehouse, feeds(spark), TWO_YEARS)
+    assert set(shared.iterdir()) == before
+
+
 def test_an_override_replaces_the_whole_series(spark, warehouse):
     load.load(warehouse, feeds(spark, overrides=[("ALD", 2020, 7.0)]), TWO_YEARS)
     assert tuples(warehouse.read(FACTS)) == [
@@ -108,7 +117,7 @@ def test_a_null_key_is_a_violation(spark):
         require_unique_keys(frame(spark, FACTS, [(1, None, 1.0, 1.0, 1.0)]), FACTS.key, FACTS.name)
 
 
-def test_the_upsert_erases_what_the_guarded_merge_keeps(spark):
+def test_the_upsert_erases_what_the_guarded_merge_keeps(spark, warehouse):
     star = Star(
         frame(spark, FACTS, [(1, 10, 5.0, 2.0, 3.0)]),
         frame(spark, DIM_COUNTRIES, [(1, "Aldora", "ALD", None), (2, "Aldora", "ALD", None)]),
@@ -117,8 +126,10 @@ def test_the_upsert_erases_what_the_guarded_merge_keeps(spark):
     rows = [(n, MONDAY, "WA", "Aldora", 2020 + n, 1.0, math.nan, 9.0, "fallback") for n in (0, 1)]
     staged = frame(spark, STAGED_PANEL, rows)
     new_fact = (1, 11, 1.0, None, 9.0)
-    upserted = facts.upsert(star.facts, facts.incoming_facts(staged, star))
-    assert tuples(upserted) == [(1, 10, 1.0, None, 9.0), new_fact]
+    for table, stored in zip(STAR_TABLES, star):
+        warehouse.publish(table, stored)
+    load.upsert_staged(warehouse, staged)
+    assert tuples(warehouse.read(FACTS)) == [(1, 10, 1.0, None, 9.0), new_fact]
     assert tuples(facts.guarded_merge(staged, star)) == [(1, 10, 5.0, 2.0, 9.0), new_fact]
 
 

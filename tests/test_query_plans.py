@@ -5,20 +5,28 @@ import re
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import functions as F
 
+from macropanel.analytics import daily
+from macropanel.operators.latest import latest
+from macropanel.operators.skew import BROADCAST_LIMIT_SETTING
 from macropanel.plans.catalogue import JOBS
-from tests.support import configured
+from macropanel.sources.inputs import read_table
+from macropanel.sources.schemas import FX_RESPONSES
+from macropanel.warehouse import series
+from tests.support import AS_AT_SCALE, configured
 
-# The shuffles that each job may take while its dimensions are small enough to broadcast.
+# The shuffles that each job may take while its dimensions are small enough to broadcast. Those that
+# read responses shuffle ids first, so that they need not shuffle all bodies.
 SHUFFLES = {
     "yoy_report": 2,
     "kpi_snapshot": 1,
     "yoy_year_columns": 1,
     "top_depreciations": 2,
-    "fx_json_scan": 1,
-    "indicator_annual_series": 1,
-    "panel_align": 4,
-    "fx_annual_mean": 1,
+    "fx_json_scan": 4,
+    "indicator_annual_series": 2,
+    "panel_align": 6,
+    "fx_annual_mean": 2,
     "fx_calendar_fill": 1,
     "fx_monthly_summary": 1,
     "fx_realized_volatility": 1,
@@ -32,14 +40,15 @@ SHUFFLES = {
 }
 
 
+def explain(rows) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 @pytest.fixture
 def plan_of(spark, data_root):
-    def explain(job: str, **options) -> str:
-        with redirect_stdout(io.StringIO()) as text:
-            JOBS[job](spark, str(data_root / "sf0.001"), **options).explain("formatted")
-        return text.getvalue()
-
-    return explain
+    return lambda job, **options: explain(JOBS[job](spark, str(data_root / "sf0.001"), **options))
 
 
 def count_of(operator: str, plan: str) -> int:
@@ -57,7 +66,8 @@ def test_plans_shuffle_little_and_stay_in_the_jvm(plan_of, job):
     "job", ["yoy_report", "panel_align", "stored_rate_reconciliation", "fx_gap_interpolation"]
 )
 def test_growing_tables_are_broadcast_only_while_they_are_small(spark, plan_of, job):
-    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    nothing_is_small = {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_LIMIT_SETTING: "0"}
+    with configured(spark, nothing_is_small):
         plan = plan_of(job)
     assert count_of("BroadcastExchange", plan) == 1
     assert re.search(r"BroadcastExchange\nInput \[2\]: \[(time_key|indicator_code)#", plan)
@@ -79,3 +89,43 @@ def test_filters_and_projections_reach_the_scans(plan_of):
 def test_top_lists_are_cut_before_the_shuffle(plan_of):
     assert count_of("WindowGroupLimit", plan_of("top_depreciations")) == 2
     assert count_of("TakeOrderedAndProject", plan_of("report_head")) == 1
+
+
+@pytest.mark.parametrize("job", ["fx_json_scan", "indicator_json_scan"])
+def test_archive_scans_skip_failed_requests_and_sort_no_body(plan_of, job):
+    plan = plan_of(job)
+    assert plan.count("EqualTo(status,200)") == plan.count("_responses.parquet") > 0
+    assert count_of("Sort", plan) == 0
+
+
+def test_the_latest_response_is_chosen_among_all_without_reading_a_body(spark, data_root):
+    responses = read_table(spark, str(data_root / "sf0.001"), FX_RESPONSES)
+    assert not re.search("body|status", explain(series.latest_ids(responses, ["currency_code"])))
+
+
+@pytest.mark.parametrize("job", SHUFFLES)
+def test_the_crowded_route_stays_distributed_and_in_the_jvm(as_at_scale, plan_of, job):
+    assert not re.search("Python|Pandas|SinglePartition|Cartesian|NestedLoop", plan_of(job))
+
+
+def test_crowded_currencies_are_reduced_to_days_before_their_window(as_at_scale, plan_of):
+    plan = plan_of("fx_monthly_summary")
+    assert re.search(r"hashpartitioning\(currency_code#\d+, rate_date#", plan)
+    assert "partial_max_by" in plan
+
+
+def test_the_date_texts_of_one_currency_are_spread_over_the_tasks(spark, monkeypatch):
+    quotes = spark.range(300_000).selectExpr(
+        "id AS quote_id",
+        "TIMESTAMP_NTZ '2024-01-01' AS published_at",
+        "'HOT' AS currency_code",
+        "concat('2024-01-01T', id) AS obs_date",
+        "2D AS fx_rate",
+    )
+    chosen = []
+    monkeypatch.setattr(daily, "latest", lambda *given: chosen.append(latest(*given)) or chosen[0])
+    with configured(spark, AS_AT_SCALE):
+        means = daily.annual_means(quotes)
+        assert count_of("Window", explain(means)) == 0
+        assert tuple(means.first()) == ("HOT", 2024, 2.0, 300_000, 300_000)
+        assert chosen[0].groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 110_000

@@ -2,12 +2,13 @@ import csv
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from macropanel.plans import report_steps, reporting
 from macropanel.reports import ledger, matrix, yoy
 from macropanel.sources import csv_extract
 from macropanel.sources.schemas import DIM_COUNTRIES, DIM_TIME, FACTS, REPORT
-from macropanel.sources.store import Store
 from macropanel.warehouse.star import Star
 from tests.support import frame, tuples
 
@@ -68,13 +69,17 @@ def test_the_wide_matrix_takes_any_names_and_drops_empty_years(spark):
     assert list(map(tuple, wide.collect())) == [(2021, None, 100, None), (2023, None, None, 200)]
 
 
-def test_the_wide_matrix_holds_the_cells_of_the_largest_movers(spark, data_root):
-    folder = str(data_root / "sf0.001")
-    cells = reporting.yoy_trend_matrix(spark, folder).toPandas()
-    full = cells.pivot(index="year", columns="country", values="fx_yoy_volatility_pct")
-    movers = full.abs().max().sort_values(ascending=False, kind="stable").index[:10]
-    wide = report_steps.wide_matrix(spark, folder).toPandas().set_index("year")
-    assert wide.equals(full[sorted(movers)].dropna(how="all"))
+def test_the_pages_of_the_matrix_hold_every_name_and_cell(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    cells = [
+        (row["year"], name, percent)
+        for row in report_steps.matrix_pages(spark, folder, width=7).collect()
+        for name, percent in zip(row[2::2], row[3::2])
+        if name is not None
+    ]
+    names = reporting.distinct_countries(spark, folder).collect()
+    assert {cell[1] for cell in cells} == {row["country"] for row in names}
+    assert sorted(cells) == tuples(reporting.yoy_trend_matrix(spark, folder).drop("column_no"))
 
 
 # Made up for the test: names that tend to break CSV files.
@@ -99,19 +104,26 @@ def test_the_extract_reads_back_without_loss(spark, tmp_path):
         (name, 2020, 0.1 + 0.2, None, 1e-300, -0.0, 1.7976931348623157e308)
         for name in AWKWARD_NAMES
     ]
-    report, store = frame(spark, REPORT, rows + rows[:1]), Store(spark, str(tmp_path))
-    csv_extract.write_extract(report, store)
-    assert tuples(csv_extract.read_extract(store)) == tuples(report)
+    report = frame(spark, REPORT, rows + rows[:1])
+    csv_extract.write_extract(report, str(tmp_path))
+    assert tuples(csv_extract.read_extract(spark, str(tmp_path))) == tuples(report)
 
 
 def test_a_new_extract_replaces_the_old_and_is_ordinary_sorted_csv(
     spark, as_at_scale, odd_dir, tmp_path
 ):
-    store = Store(spark, str(tmp_path))
-    csv_extract.write_extract(frame(spark, REPORT, [("Old", 2020, *[None] * 5)]), store)
+    (tmp_path / "_notes.txt").write_text("kept")
+    csv_extract.write_extract(frame(spark, REPORT, [("Old", 2020, *[None] * 5)]), str(tmp_path))
     report = reporting.yoy_report(spark, odd_dir)
-    folder = Path(csv_extract.write_extract(report, store).removeprefix("file:"))
-    assert tuples(csv_extract.read_extract(store)) == tuples(report)
+    folder = Path(csv_extract.write_extract(report, str(tmp_path)))
+    failing = report.withColumn("year", F.raise_error("made-up failure"))
+    with pytest.raises(PySparkException, match="made-up failure"):
+        csv_extract.write_extract(failing, str(tmp_path))
+
+    assert folder == tmp_path / csv_extract.EXTRACT_NAME
+    assert (tmp_path / "_notes.txt").read_text() == "kept"
+    plain = spark.read.options(**csv_extract.CSV_DIALECT, multiLine=True, recursiveFileLookup=True)
+    assert plain.csv(str(tmp_path)).count() == report.count()
 
     parts, lines = sorted(folder.glob("*.csv")), []
     for part in parts:

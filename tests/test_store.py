@@ -6,13 +6,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from macropanel.session import materialize, scratch_folder
-from macropanel.sources import store as store_module
-from macropanel.sources.store import Store
-from macropanel.sources.tables import Table
-from tests.support import add_file, frame, tuples
+from macropanel.session import materialize, scratch_folder, temporary_tables
+from macropanel.sources.store import BUCKETS_SETTING, Store
+from macropanel.sources.tables import Table, by_bucket
+from tests.support import add_file, configured, frame, tuples
 
-PRICES = Table("prices", {"id": "bigint", "price": "double"}, key=("id",))
+PRICES = Table("prices", {"id": "bigint", "price": "double"}, ("id",), by_bucket("id"))
 NOTES = Table("notes", {"note": "string"})
 
 
@@ -28,9 +27,10 @@ def files_in(folder: Path) -> dict[Path, bytes]:
 
 
 def test_a_table_can_be_replaced_by_a_query_on_itself(store):
-    doubled = store.read(PRICES).withColumn("price", F.col("price") * 2)
+    before = store.snapshot()
+    doubled = before.read(PRICES).withColumn("price", F.col("price") * 2)
     assert tuples(store.publish(PRICES, doubled)) == [(1, 2.0), (2, 4.0)]
-    assert tuples(store.snapshot(version=1).read(PRICES)) == [(1, 1.0), (2, 2.0)]
+    assert tuples(before.read(PRICES)) == [(1, 1.0), (2, 2.0)]
 
 
 def test_a_failed_write_publishes_none_of_the_transaction(spark, store):
@@ -58,12 +58,11 @@ def test_a_second_writer_is_refused(spark, store):
     assert tuples(store.read(PRICES)) == [(9, 9.0)]
 
 
-def test_upserts_behave_like_a_dictionary_across_compactions(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_CHANGE_FOLDERS", 3)
+def test_upserts_behave_like_a_dictionary_whatever_the_bucket_setting_becomes(spark, store):
     dice, expected = random.Random(1), {1: 1.0, 2: 2.0}
     for step in range(7):
         *written, deleted = dice.sample(range(5), 3)
-        with store.transaction() as transaction:
+        with configured(spark, {BUCKETS_SETTING: str(step + 1)}), store.transaction() as transaction:
             rows = frame(spark, PRICES, [(key, float(step)) for key in written])
             replaced = frame(spark, PRICES, [(deleted, None), (written[0], None)])
             transaction.upsert(PRICES, rows, replacing=replaced)
@@ -71,18 +70,25 @@ def test_upserts_behave_like_a_dictionary_across_compactions(spark, store, monke
         expected.pop(deleted, None)
         assert tuples(store.read(PRICES)) == sorted(expected.items())
         assert store.latest_version() == step + 2
-    assert len(store.snapshot().folders(PRICES).changes) == 1
 
 
-def test_a_clone_of_plain_parquet_changes_without_touching_its_source(spark, tmp_path):
-    add_file(tmp_path / "source", PRICES, [(1, 1.0)])
-    before = files_in(tmp_path / "source")
-    copy = Store(spark, str(tmp_path / "copy"))
-    with copy.transaction() as transaction:
-        transaction.clone(PRICES, Store(spark, str(tmp_path / "source")).snapshot())
-        transaction.upsert(PRICES, frame(spark, PRICES, [(2, 2.0)]))
-    assert tuples(copy.read(PRICES)) == [(1, 1.0), (2, 2.0)]
-    assert files_in(tmp_path / "source") == before
+def test_an_upsert_reads_and_rewrites_only_the_partitions_of_its_keys(spark, store):
+    store.publish(PRICES, frame(spark, PRICES, [(key, 0.0) for key in range(100)]))
+    before, change = store.snapshot().partitions(PRICES), frame(spark, PRICES, [(7, 1.0)])
+    with store.transaction() as transaction:
+        assert len(transaction.read(PRICES, beside=change).inputFiles()) == 1
+        transaction.upsert(PRICES, change)
+    after = store.snapshot().partitions(PRICES)
+    assert len(after) == 8 and sum(after[name] != before[name] for name in after) == 1
+
+
+def test_plain_parquet_is_partitioned_by_its_first_upsert(spark, tmp_path):
+    add_file(tmp_path, PRICES, [(key, 0.0) for key in range(20)])
+    store = Store(spark, tmp_path)
+    for key in (1, 2):
+        with store.transaction() as transaction:
+            transaction.upsert(PRICES, frame(spark, PRICES, [(key, 1.0)]))
+    assert tuples(store.read(PRICES)) == [(key, float(key in (1, 2))) for key in range(20)]
 
 
 def test_no_file_is_ever_changed_or_removed(spark, store, tmp_path):
@@ -99,6 +105,19 @@ def test_intermediate_data_lies_in_the_shared_folder(spark):
     assert written and all(shared.removeprefix("file:") in path for path in written)
 
 
+def test_temporary_tables_end_with_their_block_even_if_it_fails(spark):
+    def on_disk(rows) -> bool:
+        return Path(rows.inputFiles()[0].removeprefix("file://")).exists()
+
+    with pytest.raises(ZeroDivisionError), temporary_tables(spark):
+        with temporary_tables(spark) as keep:
+            inner = materialize(spark.range(3))
+            kept = keep(inner)
+        assert not on_disk(inner) and kept.count() == 3
+        raise ZeroDivisionError
+    assert not on_disk(kept)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = mock.Mock()
     cluster.conf.get.return_value = None

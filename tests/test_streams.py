@@ -1,7 +1,7 @@
 """Streams under any arrival order, split and stop."""
 
 import json
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import numpy as np
@@ -11,7 +11,6 @@ from pyspark.errors import StreamingQueryException
 
 from macropanel.plans import streams
 from macropanel.sources import schemas
-from macropanel.sources import store as store_module
 from macropanel.sources.store import Store
 from macropanel.streaming import landing, quotes
 from tests.support import INPUT_TABLES, add_file, assert_matches_sql, stop_at_commit, tuples
@@ -38,10 +37,7 @@ def output(spark, tmp_path) -> Store:
 
 
 @pytest.mark.parametrize("job", STREAMED_TABLES)
-def test_the_stored_result_is_right_after_every_batch_and_stop(
-    spark, odd_dir, inbox, output, monkeypatch, job
-):
-    monkeypatch.setattr(store_module, "MAX_CHANGE_FOLDERS", 2)
+def test_the_stored_result_is_right_after_every_batch_and_stop(spark, odd_dir, inbox, output, job):
     contents = {table.name: pq.read_table(table.path_in(odd_dir)) for table in INPUT_TABLES}
     for table in INPUT_TABLES:
         if table not in STREAMED_TABLES[job]:
@@ -78,6 +74,20 @@ def test_corrections_and_late_quotes_raise_move_and_withdraw_alerts(spark, inbox
     assert alerts_after(quote(6, "2024-01-01", 9.0, published="2024-01-02")) == [(8, 12)]
 
 
+def test_a_day_and_an_old_correction_rewrite_only_their_own_months(spark, inbox, output):
+    def partitions_after(*arrivals: tuple) -> list[dict]:
+        add_file(inbox, schemas.FX_DAILY, arrivals)
+        alerts = streams.stream_fx_jump_alerts(spark, str(inbox), output.path)
+        assert_matches_sql(alerts, inbox, "stream_fx_jump_alerts")
+        return list(map(output.snapshot().partitions, (quotes.DAILY_RATES, quotes.JUMP_ALERTS)))
+
+    days = (date(2020, 12, 31) + timedelta(days=5 * n) for n in range(200))
+    before = partitions_after(*(quote(n, str(day), 1 + n % 2) for n, day in enumerate(days)))
+    after = partitions_after(quote(500, "2023-09-25", 9.0), quote(501, "2020-12-31", 2.0))
+    rewritten = [{name for name in new if new[name] != old[name]} for old, new in zip(before, after)]
+    assert rewritten == [{"202012", "202309"}, {"2021", "2023"}]
+
+
 def test_rejected_quotes_are_set_aside_once_in_spite_of_a_replay(spark, inbox, output):
     add_file(inbox, schemas.FX_DAILY, [quote(1, "2023-12-21", 2.0), quote(2, "2023-12-20", 9.0)])
     add_file(inbox, schemas.FX_DAILY, [quote(3, "2024-01-02", None), quote(4, "2024-1-2", 1.0)])
@@ -97,15 +107,15 @@ def test_the_load_starts_from_fallbacks_and_rewrites_only_revised_countries(spar
     for table in RESPONSES:
         Path(table.path_in(str(inbox))).mkdir()
 
-    def keys_written_for(day: int, rate: int) -> list[tuple]:
+    def keys_written_for(day: int, rate: int) -> list[int]:
+        before = set(output.read(schemas.FACTS).inputFiles())
         body = json.dumps({"rates": {"2021-05-05": {"AAA": rate}}})
         add_file(inbox, schemas.FX_RESPONSES, [(day, datetime(2026, 1, day), "AAA", 200, body)])
-        streams.stream_warehouse_load(spark, str(inbox), output.path)
-        change = spark.read.parquet(output.snapshot().folders(schemas.FACTS).changes[-1])
-        return tuples(change.select("country_key").distinct())
+        after = set(streams.stream_warehouse_load(spark, str(inbox), output.path).inputFiles())
+        return [row[0] for path in after - before for row in spark.read.parquet(path).collect()]
 
     assert streams.stream_warehouse_load(spark, str(inbox), output.path).count() == 14
-    assert keys_written_for(day=2, rate=3) == [(100,)]
+    assert keys_written_for(day=2, rate=3) == [100]
     assert keys_written_for(day=1, rate=4) == []
     assert tuples(output.read(schemas.FACTS).where("country_key = 100")) == [
         (100, 201, 3.0, None, None)
