@@ -195,7 +195,8 @@ def _pass_signals_down(elements: list[_Element], leaves: list[_Leaf], headline:
         element.verdict = parent.verdict
         # Neither a wrapper such as `has-sidebar` nor the article's own header is furniture.
         share = element.size / elements[0].size
-        wraps = share == 1 or element.has_headline and (share > 0.5 or parent.verdict == "content")
+        wraps = share == 1 and element.tag in ("html", "body", "form", "div")
+        wraps |= element.has_headline and (share > 0.5 or parent.verdict == "content")
         if not names.isdisjoint(_FURNITURE_NAMES):
             if not wraps:
                 element.verdict, own = "furniture", {"in:furniture", f"in:{element.tag}"}

@@ -43,7 +43,9 @@ class _Page:
 
     def html(self) -> str:
         top = self._some(self._notice, self._header, self._menu, self._advert, self._sidebar)
-        middle = self._article() + self._some(self._share, self._comments, self._sidebar)
+        middle = self._some(self._article, chance=0.95)
+        if middle:
+            middle += self._some(self._share, self._comments, self._sidebar)
         if self._chance(0.5):
             middle = self._part("main", middle)
         bottom = self._some(self._advert, self._form, self._footer, self._footer, self._notice)
