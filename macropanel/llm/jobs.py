@@ -52,7 +52,7 @@ WITH sized AS (
     SELECT page_id, coalesce(html, '') AS payload, strlen(coalesce(html, '')) AS payload_bytes
     FROM pages
 ), owned AS (
-    SELECT *, CASE WHEN payload_bytes >= 1000
+    SELECT *, CASE WHEN payload_bytes >= 1000 AND page_id IS NOT NULL
         THEN nullif(max(page_id) OVER (PARTITION BY payload), page_id) END AS refers_to
     FROM sized
 )
