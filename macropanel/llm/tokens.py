@@ -2,11 +2,12 @@
 
 import os
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from pathlib import Path
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -14,8 +15,11 @@ from tokenizers import Tokenizer
 from macropanel.llm.words import small_batches
 
 ID_BYTES = 4
-_CACHED_WORDS = 600_000
-_SPACING_PROBE = b"It's  one,\ttwo\n3 ."
+_SPACING_PROBE = "It's  one,\ttwo\n3 ."
+# New words are encoded this many at a time, with a rare word of one token between them.
+_WORDS_PER_CALL = 256
+_SEPARATOR = "~"
+_MAX_REMEMBERED_BYTES = 64 * 2**20
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_length: int) -> DataFrame:
@@ -26,14 +30,17 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_length:
     Every row is encoded, whatever its id and however often it is repeated. `tokenizer_file` is a
     JSON file of the `tokenizers` library; executors need not have it.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    definition = Path(tokenizer_file).read_text("utf-8")
+    per_worker = docs.sparkSession.sparkContext.broadcast({"definition": definition})
     piece_bytes = max_length * ID_BYTES
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(definition.value)
-        for batch in small_batches(batches, "text"):
-            texts = batch["text"].fill_null("").cast(pa.large_binary()).to_pylist()
-            documents = [ids + _packed([end_id]) for ids in encoder.encode(texts)]
+        # A worker keeps its copy of a broadcast between tasks, and with it the words it has seen.
+        kept = per_worker.value
+        if "encoder" not in kept:
+            kept["encoder"] = _Encoder(kept["definition"])
+        for batch, encoded in kept["encoder"].encode(batches):
+            documents = (np.append(ids, end_id).astype("<u4").tobytes() for ids in encoded)
             rows, starts, totals, pieces = zip(
                 *(
                     (row, at // ID_BYTES, len(ids) // ID_BYTES, ids[at : at + piece_bytes])
@@ -66,7 +73,7 @@ def id_array(ids: Column | str) -> Column:
 
 
 class _Encoder:
-    """A tokenizer that encodes each distinct word only once, if white space just separates."""
+    """A tokenizer that encodes each distinct word only once, if white space only separates."""
 
     def __init__(self, definition: str):
         # A task has one core.
@@ -74,25 +81,50 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        whole, *parts = self._encode([_SPACING_PROBE, *_SPACING_PROBE.split()])
-        self._by_word = whole == b"".join(parts)
-
-    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
+        self._separator = self._ids(_SEPARATOR)
+        word_by_word = [token for word in _SPACING_PROBE.split() for token in self._ids(word)]
+        self._by_word = len(self._separator) == 1 and self._ids(_SPACING_PROBE) == word_by_word
+        self._forget()
+
+    def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list]]:
+        """Small batches of the rows, each with the ids of its texts."""
+        for batch in batches:
+            documents = self._documents(batch["text"].fill_null(""))
+            for rows in small_batches([batch], "text"):
+                yield rows, [next(documents) for _ in range(len(rows))]
+
+    def _documents(self, texts: pa.Array) -> Iterator[Sequence[int]]:
         if not self._by_word:
-            return self._encode(texts)
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        split = [text.split() for text in texts]
-        new = list(set().union(*split).difference(self._known))
-        self._known.update(zip(new, self._encode(new)))
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
-
-    def _encode(self, texts: Sequence[bytes]) -> list[bytes]:
-        decoded = [text.decode() for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [_packed(encoding.ids) for encoding in encodings]
-
-
-def _packed(ids: Sequence[int]) -> bytes:
-    return pack(f"<{len(ids)}I", *ids)
+            return (self._ids(text.as_py()) for text in texts)
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        known = self._ids_of_words(words.dictionary)
+        bounds = pairwise(split.offsets.to_pylist())
+        return (known.take(words.indices[start:end]).flatten().to_numpy() for start, end in bounds)
+
+    def _ids_of_words(self, words: pa.Array) -> pa.ListArray:
+        if self._words.nbytes + self._word_ids.nbytes > _MAX_REMEMBERED_BYTES:
+            self._forget()
+        places = pc.index_in(words, self._words).fill_null(-1).to_numpy()
+        new = words.filter(places < 0).cast(pa.string())
+        groups = pa.ListArray.from_arrays([*range(0, len(new), _WORDS_PER_CALL), len(new)], new)
+        encoded = map(self._encode_group, groups, pc.binary_join(groups, f" {_SEPARATOR} "))
+        places = np.where(places < 0, len(self._words) + np.cumsum(places < 0) - 1, places)
+        self._word_ids = pa.concat_arrays([self._word_ids, *encoded])
+        self._words = pa.concat_arrays([self._words, new])
+        return self._word_ids.take(places)
+
+    def _encode_group(self, words: pa.ListScalar, joined: pa.StringScalar) -> pa.ListArray:
+        ids = np.array(self._ids(joined.as_py()) + self._separator, np.uint32)
+        ends = np.flatnonzero(ids == self._separator[0])
+        if len(ends) != len(words):
+            return pa.array(map(self._ids, words.as_py()), self._word_ids.type)
+        offsets = np.append(0, ends - np.arange(len(ends))).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.delete(ids, ends))
+
+    def _forget(self) -> None:
+        self._words = pa.array([], pa.string())
+        self._word_ids = pa.array([], pa.list_(pa.uint32()))
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
