@@ -15,7 +15,7 @@ SCHEMA = "code binary, factor double, levels binary, low double, step double"
 
 
 class Codes(NamedTuple):
-    """A row per vector: the packed signs and their factor, and the packed levels and their scale."""
+    """A row per vector: packed signs and their factor, and packed levels and their scale."""
 
     code: np.ndarray
     factor: np.ndarray

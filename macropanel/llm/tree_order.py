@@ -15,10 +15,10 @@ _JUMPS_PER_PASS = 3
 def preorder(nodes: DataFrame) -> DataFrame:
     """Each `node` and its `position` in its tree: 0 for the root, and children in id order.
 
-    `nodes` has non-negative ids in `node` and `parent`, null for a root, and its `tree_size`. A walk
-    around a tree enters and leaves every node once, and each step knows the step before it. Pointer
-    jumping counts the nodes entered so far, in passes that quadruple the distance covered (Tarjan
-    and Vishkin, 1985). A tree drops out as soon as its walk is covered.
+    `nodes` has non-negative ids in `node` and `parent`, null for a root, and its `tree_size`. A
+    walk around a tree enters and leaves every node once, and each step knows the step before it.
+    Pointer jumping counts the nodes entered so far, in passes that quadruple the distance covered
+    (Tarjan and Vishkin, 1985). A tree drops out as soon as its walk is covered.
     """
     with temporary_tables(nodes.sparkSession) as keep:
         steps, finished, reach = materialize(_walk(nodes)), [], 1
@@ -52,10 +52,12 @@ def _walk(nodes: DataFrame) -> DataFrame:
     siblings = with_previous(children, ["parent"], ["node"], "node", "elder", crowded)
     entries = siblings.unionByName(nodes.where("parent IS NULL"), allowMissingColumns=True)
     youngest = children.groupBy(F.col("parent").alias("node")).agg(F.max("node").alias("child"))
-    exits = nodes.join(youngest, "node", "left")
+    exits = nodes.join(youngest, "node", "left").selectExpr(
+        "2 * node + 1", "coalesce(2 * child + 1, 2 * node)", "0L", "tree_size"
+    )
     return entries.selectExpr(
         "2 * node AS step",
         "coalesce(2 * elder + 1, 2 * parent, -1 - 2 * node) AS before",
         "1L AS entered",
         "tree_size",
-    ).union(exits.selectExpr("2 * node + 1", "coalesce(2 * child + 1, 2 * node)", "0L", "tree_size"))
+    ).union(exits)

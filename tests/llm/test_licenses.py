@@ -37,7 +37,8 @@ def test_pruning_by_size_loses_no_match(spark):
         scores = [dice_by_brute_force(text, wording) for wording in wordings]
         if max(scores) >= 0.8:
             n_matches += 1
-            assert (license_id, score) == (f"L{scores.index(max(scores))}", pytest.approx(max(scores)))
+            assert license_id == f"L{scores.index(max(scores))}"
+            assert score == pytest.approx(max(scores))
     assert n_matches > 80
 
 

@@ -46,10 +46,10 @@ def test_viterbi_finds_the_best_of_all_labellings():
         kinds = dice.integers(2, size=size)
         blocks = [Block("", [str(i)], bool(kind)) for i, kind in enumerate(kinds)]
         scores = {
-            labels: weights @ labels + sum(transitions[at] for at in zip(kinds, (0, *labels), labels))
+            labels: weights @ labels + sum(map(transitions.item, zip(kinds, (0, *labels), labels)))
             for labels in product((0, 1), repeat=size)
         }
-        chain = crf.ChainModel({str(i): w for i, w in enumerate(weights.tolist())}, transitions.tolist())
+        chain = crf.ChainModel(dict(zip("0123456", weights.tolist())), transitions.tolist())
         assert tuple(chain.decode(blocks)) == max(scores, key=scores.get)
 
 

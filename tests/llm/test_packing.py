@@ -68,14 +68,14 @@ def test_sequences_give_every_document_back(spark, name):
 
 def test_sequences_are_padded_except_at_a_power_of_two(spark):
     rows = [(n, 0, n, bytes(4 * n)) for n in (8, 11)]
-    packed = packing.pack(table(spark, "doc_id long, start long, length long, ids binary", rows), 16)
-    padded = tuples(packing.sequences(packed, 16, pad_id=7).select("input_ids"))
+    pieces = table(spark, "doc_id long, start long, length long, ids binary", rows)
+    padded = tuples(packing.sequences(packing.pack(pieces, 16), 16, pad_id=7).select("input_ids"))
     assert padded == [([0] * 8,), ([0] * 11 + [7] * 5,)]
 
 
 def test_the_job_packs_the_generated_corpus_tightly(spark, data_root):
     folder = str(data_root / "sf0.01")
-    doc_ids, texts = zip(*tuples(read_table(spark, folder, jobs.DOCUMENTS).select("doc_id", "text")))
+    doc_ids, texts, *_ = zip(*tuples(read_table(spark, folder, jobs.DOCUMENTS)))
     expected = [
         (doc_id, at, len(piece), zlib.crc32(np.array(piece, "<u4")), len(ids))
         for doc_id, ids in zip(doc_ids, plain_ids(texts))

@@ -29,7 +29,8 @@ def test_levels_attributions_and_code(spark):
         quotations.quote_lines(F.lit(text)), quotations.without_quotes(F.lit(text))
     )
     lines, own = parsed.first()
-    assert [line for line in lines if line.level] == [(2, "old"), (3, "older"), (1, "new"), (1, "last")]
+    quoted = [line for line in lines if line.level]
+    assert quoted == [(2, "old"), (3, "older"), (1, "new"), (1, "last")]
     assert own == "Hi\na > b\n```\n>>> 1\n```"
 
 
@@ -81,7 +82,8 @@ def test_preorder_of_deep_wide_and_single_trees(spark):
 
 def test_odd_rows(spark):
     long = "\n".join(f"{prose(seed, 8)}." for seed in range(20_000))
-    rows = [(1, 0, None, "a")] * 2 + [(1, None, "user", "z"), (1, 1, "user", None), (1, 1, "bot", "")]
+    rows = [(1, 0, None, "a")] * 2 + [(1, None, "user", "z")]
+    rows += [(1, 1, "user", None), (1, 1, "bot", "")]
     rows += [(None, 0, "user", long), (None, 1, "bot", f"{'>' * 9000} {prose(19_999, 8)}")]
     assert tuples(jobs.formatted_chats(conversations(spark, rows))) == [
         (None, 0, 2, 1, "0,1", f"<|im_start|>user\n{long}<|im_end|>\n"),

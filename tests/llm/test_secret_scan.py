@@ -27,7 +27,7 @@ def spans_by_plain_patterns(text: str) -> list[tuple]:
         *((m.start(), 2, m.end(), 32) for m in re.finditer("[0-9a-f]+", text)),
     ]
     kinds = ("assign", "access", "hex")
-    return [(kinds[k], start, end) for start, k, end, least in sorted(found) if end - start >= least]
+    return [(kinds[k], at, end) for at, k, end, least in sorted(found) if end - at >= least]
 
 
 def test_the_job_lists_what_plain_patterns_find(spark, tmp_path):
@@ -35,12 +35,12 @@ def test_the_job_lists_what_plain_patterns_find(spark, tmp_path):
     parts = ["Token", "API_key", "passwd", "ſecret", "=", ": ", '"', " ", "AKIA", "ABCDEF123456"]
     parts += ["token=", "0123456789abcdef", "0f" * 16, "short", "😀é", "\n"]
     texts = ["".join(dice.choices(parts, k=40)) for _ in range(300)] + [None, ""]
-    add_file(tmp_path, jobs.DOCUMENTS, [(i, text, None, None, None) for i, text in enumerate(texts)])
+    add_file(tmp_path, jobs.DOCUMENTS, [(*row, None, None, None) for row in enumerate(texts)])
     rows = tuples(jobs.secret_spans(spark, str(tmp_path)))
     for (_, *counts, digest, spans, _), text in zip(rows, texts, strict=True):
         expected = spans_by_plain_patterns(text or "")
         listed = [f"{kind}:{start}:{end}" for kind, start, end in expected]
-        assert counts == [sum(span[0] == kind for span in expected) for kind in secret_scan.PATTERNS]
+        assert counts == [sum(s[0] == kind for s in expected) for kind in secret_scan.PATTERNS]
         assert digest == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert re.findall(r"(?:assign|access|hex):\d+:\d+", spans) == listed
 
@@ -69,7 +69,8 @@ def test_each_test_sees_its_kind_of_structure(structured, telling_test):
 
 def test_rejection_levels_follow_benjamini_and_hochberg_in_each_stratum(spark):
     dice = np.random.default_rng(0)
-    strata = {"mixed": [*dice.random(500), *dice.random(500) ** 9], "random": [0.3, 0.9], "zero": [0]}
+    mixed = [*dice.random(500), *dice.random(500) ** 9]
+    strata = {"mixed": mixed, "random": [0.3, 0.9], "zero": [0]}
     rows = [(name, float(p)) for name, values in strata.items() for p in values]
     levels = randomness.rejection_levels(table(spark, "stratum string, p_value double", rows), 0.05)
     ranked = np.sort(strata["mixed"])
@@ -86,7 +87,7 @@ def test_unknown_secrets_are_found_among_identifiers(spark):
     dice = random.Random(1)
     names = ["".join(map(str.title, dice.choices(TERMS, k=6))) + "2" for _ in range(1000)]
     texts = [token(seed, 24 + seed % 30) for seed in range(200)] + names + ["4111111111111111"]
-    found = secret_scan.find_secrets(documents(spark, ((i, f"é {t}.") for i, t in enumerate(texts))))
+    found = secret_scan.find_secrets(documents(spark, enumerate(f"é {text}." for text in texts)))
     spans = [row[1] for row in tuples(found)]
     assert sum(s == [("random", 2, 2 + len(t))] for s, t in zip(spans[:200], texts)) >= 190
     assert sum(map(len, spans[200:])) <= 10

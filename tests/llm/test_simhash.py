@@ -47,7 +47,7 @@ def test_links_connect_exactly_what_comparing_all_pairs_does(spark, radius):
 def test_the_job_equals_brute_force(spark, tmp_path, either_route):
     texts = [None, "", " \t\n", "One", "one  TWO", "a b c d", "É É\x1cx y\x0bz", prose(9, 40_000)]
     texts += [f"{prose(seed % 4, 600)} {prose(seed, seed % 7)}" for seed in range(120)]
-    add_file(tmp_path, jobs.DOCUMENTS, [(i, text, None, None, None) for i, text in enumerate(texts)])
+    add_file(tmp_path, jobs.DOCUMENTS, [(*row, None, None, None) for row in enumerate(texts)])
     prints = list(map(plain_fingerprint, texts))
     labels = components_by_brute_force(prints, 2)
     assert len(set(labels)) < len(set(prints)) < len(prints)

@@ -48,7 +48,8 @@ def test_held_out_documents_get_their_grades(spark, model):
     truth = scored["doc_id"] % 4
     assert (scored["grade"] == truth).mean() >= 0.95
     assert (scored["toxic"] == (truth > 0)).all()
-    np.testing.assert_allclose(scored.groupby(truth)["expected_severity"].mean(), range(4), atol=0.2)
+    severities = scored.groupby(truth)["expected_severity"].mean()
+    np.testing.assert_allclose(severities, range(4), atol=0.2)
 
 
 def test_held_out_accuracy_on_the_generated_corpus(spark, data_root):
@@ -58,8 +59,8 @@ def test_held_out_accuracy_on_the_generated_corpus(spark, data_root):
     fitted = toxicity.fit(toxicity.graded_by_intensity(examples))
     assert list(fitted.grades) == [0, 1, 2, 3]
     scored = toxicity.severity(docs.where(is_held_out), fitted)
-    shares = scored.join(rated.toDF("doc_id", "label"), "doc_id").toPandas().groupby("label")["toxic"]
-    false_alarms, recall = shares.mean()
+    judged = scored.join(rated.toDF("doc_id", "label"), "doc_id").toPandas()
+    false_alarms, recall = judged.groupby("label")["toxic"].mean()
     assert false_alarms <= 0.01 and recall >= 0.85
 
 

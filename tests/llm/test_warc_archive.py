@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from macropanel.llm import archive, jobs, warc
 from macropanel.sources.store import Store
 from tests.llm.corpus import prose, table, with_clashing_columns
-from tests.support import add_file, assert_same_rows, run_sql, tuples
+from tests.support import add_file, assert_same_rows, run_sql
 
 LARGE, TRICKY = "é" * 500, "\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\nPage-ID: 9\r\n\r\n\0" * 30
 PAGES = [
@@ -71,7 +71,8 @@ def test_foreign_files_are_added_once_and_share_their_payloads(spark, tmp_path):
         # The payload is altered on purpose, so that it no longer has its declared digest.
         foreign_record("response", b"HTTP/1.1 200 OK\r\n\r\naltered", http, digest),
     ]
-    second = [foreign_record("resource", body), foreign_record("revisit", b"", "WARC-Refers-To: <x>")]
+    dangling = foreign_record("revisit", b"", "WARC-Refers-To: <x>")
+    second = [foreign_record("resource", body), dangling]
     store = Store(spark, tmp_path / "archive")
     (tmp_path / "a.warc").write_bytes(b"".join(first))
     archive.add_records(store, warc.read_warc(spark, f"{tmp_path}/*.warc*"))
