@@ -24,8 +24,9 @@ def release_reactions(
         F.col("indicator").isin(*STORED_INDICATORS) & F.col("year").isNotNull() & is_finite("value")
     )
     entries = registry.select("wb_code", "ordinal", "currency_code")
+    distinct = usable.distinct()
     rows = materialize(
-        lookup_join(usable.distinct(), entries, ["wb_code"], "inner", spread_by="obs_id", census=usable)
+        lookup_join(distinct, entries, ["wb_code"], "inner", spread_by="obs_id", census=usable)
     )
     released = F.col("published_at")
     moments = {"before": released, "after": released + F.make_dt_interval(hours=F.lit(hours))}

@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from typing import get_args, get_origin
 
@@ -15,14 +15,14 @@ from macropanel.sources.store import Store
 from macropanel.streaming import landing
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Runs one command."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(jobs).parse_args(argv))
     command, run = arguments.pop("command"), arguments.pop("run")
     run(SparkSession.getActiveSession() or build_session(f"macropanel {command}"), **arguments)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="macropanel")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
@@ -34,11 +34,12 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    add_command("starter", _starter, _starter)
-    add_command("ingest", _ingest, _ingest).add_argument(
-        "landing_dir", help="folder with the subfolders fx and indicator of JSON-lines files"
-    )
-    for name, job in JOBS.items():
+    if jobs is JOBS:
+        add_command("starter", _starter, _starter)
+        add_command("ingest", _ingest, _ingest).add_argument(
+            "landing_dir", help="folder with the subfolders fx and indicator of JSON-lines files"
+        )
+    for name, job in jobs.items():
         command = add_command(name, job, _run_job)
         command.set_defaults(job=job)
         command.add_argument("--save", metavar="FOLDER", help="write the result to a new folder")

@@ -77,13 +77,14 @@ def _links(paths: DataFrame) -> DataFrame:
 
 
 def _directions(daily: DataFrame) -> DataFrame:
-    """Per year, the eleven moves between a currency's monthly medians at length 1, or its `lack`."""
+    """Per year, the eleven moves between the monthly medians, at length 1, or else the `lack`."""
     months = daily.groupBy(
         "currency_code", F.year("rate_date").alias("year"), F.month("rate_date").alias("month")
     ).agg(F.sort_array(F.collect_list("fx_rate")).alias("rates"))
     level = F.struct("month", F.log(array_median("rates")).alias("level"))
     steps = F.zip_with(F.slice("levels", 1, 11), F.slice("levels", 2, 11), lambda a, b: b - a)
-    lack = F.when(F.size("levels") < 12, "incomplete").when(F.col("length") < _MIN_MOVEMENT, "pegged")
+    lack = F.when(F.size("levels") < 12, "incomplete")
+    lack = lack.when(F.col("length") < _MIN_MOVEMENT, "pegged")
     direction = F.transform("moves", lambda move: move / F.col("length"))
     return (
         months.groupBy("currency_code", "year")
@@ -101,7 +102,8 @@ def _nearest_partners(paths: DataFrame) -> DataFrame:
     nearest = nearest_within(points, radius=math.sqrt(2 - 2 * LINKED_SIMILARITY))
     codes = paths.selectExpr("id AS neighbour", "currency_code AS partner_code")
     named = lookup_join(nearest, codes, ["neighbour"], "inner", spread_by="id")
-    return materialize(paths.join(named, "id", "left").select("currency_code", "year", "partner_code"))
+    partners = paths.join(named, "id", "left")
+    return materialize(partners.select("currency_code", "year", "partner_code"))
 
 
 def _dot(one: Column, other: Column) -> Column:

@@ -63,7 +63,7 @@ def outlook(facts: DataFrame, horizon: int = 3, coverage: float = 0.8) -> DataFr
 
 
 def _up_to_origin(facts: DataFrame) -> DataFrame:
-    """The facts that hold a figure, and an empty one in the origin year where a country has none."""
+    """The facts with a figure, and an empty one in the origin year where a country has none."""
     known = facts.dropna(how="all", subset=list(MEASURES))
     origin = F.lit(known.agg(F.max("year")).first()[0]).cast("int")
     countries = known.groupBy("country_key", "currency_code").agg(F.max("year").alias("year"))
@@ -149,7 +149,7 @@ def _error_bands(rows: DataFrame, coverage: float) -> DataFrame:
     shocks = materialize(rows.groupBy(*group, "year").agg(*map(shock, MEASURES)))
 
     def shared(name: str) -> Column:
-        """A prediction interval from few draws: Student's quantile, and their mean is fitted too."""
+        """A prediction interval from few draws: Student's quantile, around a fitted mean."""
         draws = F.count(f"{name}_shock")
         quantile = normal + F.try_divide(F.lit(normal**3 + normal), 4 * (draws - 1))
         spread = F.stddev(f"{name}_shock") * F.sqrt(1 + F.try_divide(F.lit(1), draws))

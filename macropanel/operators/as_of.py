@@ -10,8 +10,8 @@ def greatest_known(events: DataFrame, probes: DataFrame, series: str) -> DataFra
     """For each distinct `series` and `moment` of `probes`, the greatest `value` known by then.
 
     `events` have the same two columns and a `value`; one at the very moment counts. A series is cut
-    into days, each of which runs through its own events and starts from the best of the days before.
-    Only days with a probe are sorted.
+    into days, each of which runs through its own events and starts from the best of the days
+    before. Only days with a probe are sorted.
     """
     day, best = F.col("moment").cast("date").alias("day"), F.max("value").alias("value")
     with temporary_tables(events.sparkSession) as keep:
@@ -26,8 +26,8 @@ def greatest_known(events: DataFrame, probes: DataFrame, series: str) -> DataFra
             merged = rows.unionByName(marked, allowMissingColumns=True).groupBy(*group, order)
             so_far = Window.partitionBy(*group).orderBy(order)
             value = F.max("value").over(so_far.rowsBetween(Window.unboundedPreceding, last))
-            answers = merged.agg(best, F.max("is_asked").alias("is_asked")).withColumn("value", value)
-            return answers.where("is_asked").drop("is_asked")
+            answers = merged.agg(best, F.max("is_asked").alias("is_asked"))
+            return answers.withColumn("value", value).where("is_asked").drop("is_asked")
 
         carried = running(dated, asked_days, last=-1)
         openings = carried.withColumn("moment", F.col("day").cast(asked.schema["moment"].dataType))

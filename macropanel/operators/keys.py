@@ -53,7 +53,8 @@ def require_known_keys(
     rows: DataFrame, dimension: DataFrame, keys: Sequence[str], dimension_name: str
 ) -> None:
     """Raises `KeyViolationError` unless `dimension` holds the `keys` of every row."""
-    examples = rows.select(*keys).join(dimension, list(keys), "left_anti").take(_EXAMPLES_IN_MESSAGE)
+    unknown = rows.select(*keys).join(dimension, list(keys), "left_anti")
+    examples = unknown.take(_EXAMPLES_IN_MESSAGE)
     if examples:
         listed = ", ".join(str(row.asDict()) for row in examples)
         raise KeyViolationError(f"{dimension_name} lacks keys such as {listed}")

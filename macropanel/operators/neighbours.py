@@ -50,7 +50,8 @@ def nearest_neighbours(
         )
 
     def rank(*ties: str) -> Column:
-        return F.row_number().over(Window.partitionBy("id").orderBy("distance", *ties)).alias("rank")
+        nearest_first = Window.partitionBy("id").orderBy("distance", *ties)
+        return F.row_number().over(nearest_first).alias("rank")
 
     spark, schema = points.sparkSession, "id long, neighbour long, distance double, curve int"
     with temporary_tables(spark) as keep:
@@ -60,8 +61,8 @@ def nearest_neighbours(
             curves = range(n_curves, n_curves := n_curves + _CURVES_PER_PASS)
             blocks = across_all_cores(_blocks(points, curves, max(block_rows, k + 1)), "block")
             offers = blocks.groupBy("block").applyInArrow(closest, schema).union(best)
-            firsts = offers.groupBy("id", "neighbour", "distance").agg(F.min("curve").alias("curve"))
-            ranked = firsts.select("*", rank("curve", "neighbour"))
+            pairs = offers.groupBy("id", "neighbour", "distance").agg(F.min("curve").alias("curve"))
+            ranked = pairs.select("*", rank("curve", "neighbour"))
             best = materialize(ranked.where(F.col("rank") <= k).drop("rank"))
             is_late = (F.col("curve") >= n_curves // 2).cast("int")
             late_share = best.agg(F.avg(is_late)).first()[0] or 0.0

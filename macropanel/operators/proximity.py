@@ -52,9 +52,12 @@ def _cube_of(point: str, distance: float) -> Column:
     return F.transform(point, index)
 
 
-def _near(one: Column, other: Column, dimensions: int, distance: float) -> Column:
-    gaps = (F.abs(one[axis] - other[axis]) for axis in range(dimensions))
-    return F.greatest(F.lit(0.0), *gaps) <= distance
+def _near_any(one: Column, others: Column, dimensions: int, distance: float) -> Column:
+    def is_near(other: Column) -> Column:
+        gaps = (F.abs(one[axis] - other[axis]) for axis in range(dimensions))
+        return F.greatest(F.lit(0.0), *gaps) <= distance
+
+    return F.exists(others, is_near)
 
 
 def _summarise(points: DataFrame, part: list[str], dimensions: int) -> DataFrame:
@@ -112,10 +115,12 @@ def _may_link(dimensions: int, distance: float) -> Column:
 
 def _is_proven(dimensions: int, distance: float) -> Column:
     """Whether an outermost point of `here` is linked with one of `there`."""
-    here, there = (
-        F.array_distinct(F.concat(f"{part}.lowest", f"{part}.highest")) for part in ("here", "there")
-    )
-    return F.exists(here, lambda one: F.exists(there, lambda to: _near(one, to, dimensions, distance)))
+
+    def outermost(part: str) -> Column:
+        return F.array_distinct(F.concat(f"{part}.lowest", f"{part}.highest"))
+
+    there = outermost("there")
+    return F.exists(outermost("here"), lambda one: _near_any(one, there, dimensions, distance))
 
 
 def _candidate_pairs(cubes: DataFrame, dimensions: int, distance: float) -> DataFrame:
@@ -142,9 +147,9 @@ def _search(pairs: DataFrame, points: DataFrame, dimensions: int, distance: floa
     outermost points or by brute force if a side is small, or else makes four cases of its halves.
     """
     case = ["a", "b", "case"]
-    sides = pairs.select("a", "b", "cubes", F.posexplode("cubes").alias("side", "cube"))
+    sides = pairs.selectExpr("a", "b", "xxhash64(cubes) AS case", "posexplode(cubes) (side, cube)")
     rows = lookup_join(points, sides, ["cube"], "inner", spread_by="id")
-    rows = materialize(rows.select("a", "b", F.xxhash64("cubes").alias("case"), "side", "id", "point"))
+    rows = materialize(rows.select(*case, "side", "id", "point"))
     links = pairs.select("a", "b").limit(0)
     while not rows.isEmpty():
         cases = materialize(_open_cases(rows, case, dimensions, distance))
@@ -152,10 +157,11 @@ def _search(pairs: DataFrame, points: DataFrame, dimensions: int, distance: floa
         unproven = cases.join(proven, ["a", "b"], "left_anti")
         rows = table_join(rows, unproven, case, "inner", spread_by="id")
 
-        few = rows.where("side = small_side").groupBy(case).agg(F.collect_list("point").alias("few"))
+        few = rows.where("side = small_side").groupBy(case)
+        few = few.agg(F.collect_list("point").alias("few"))
         met = lookup_join(rows.where("side != small_side"), few, case, "inner", spread_by="id")
-        is_linked = F.exists("few", lambda to: _near(F.col("point"), to, dimensions, distance))
-        links = materialize(met.where(is_linked).select("a", "b").union(proven).union(links).distinct())
+        linked = met.where(_near_any(F.col("point"), F.col("few"), dimensions, distance))
+        links = materialize(linked.select("a", "b").union(proven).union(links).distinct())
 
         side, beside = F.col("side"), F.col("beside")
         half = (F.col("point")[F.col("axis")] > F.col("cuts")[side]).cast("int")

@@ -15,5 +15,6 @@ SELECT response_id, obs_date, currency_code, fetched_at,
        CASE WHEN old_rate IS NULL THEN 'added' WHEN new_rate IS NULL THEN 'removed'
             ELSE 'changed' END AS action,
        old_rate, new_rate
-FROM quotes_now FULL JOIN quotes_before USING (response_id, obs_date) JOIN usable USING (response_id)
+FROM quotes_now FULL JOIN quotes_before USING (response_id, obs_date)
+JOIN usable USING (response_id)
 WHERE old_rate IS DISTINCT FROM new_rate

@@ -51,7 +51,8 @@ def cycle_report(warehouse: Snapshot, facts_before: DataFrame) -> DataFrame:
     otherwise `kept`.
     """
     rows = report_rows(Star.of(warehouse), "currency_code", "time_key")
-    for flag, keys in (("stored", facts_before), ("delivered", warehouse.read(load.REFRESHED_KEYS))):
+    flagged = {"stored": facts_before, "delivered": warehouse.read(load.REFRESHED_KEYS)}
+    for flag, keys in flagged.items():
         rows = rows.join(keys.select(*FACTS.key, F.lit(True).alias(flag)), list(FACTS.key), "left")
     action = F.when(F.col("stored").isNull(), "inserted").when(F.col("delivered"), "replaced")
     return rows.select(

@@ -18,7 +18,9 @@ from macropanel.warehouse.dimensions import keys_by_name
 from macropanel.warehouse.star import STAR_TABLES, Star
 
 # Each repair adds to these tables under the number of its commit, so a later one erases nothing.
-FACT_QUARANTINE = Table("fact_quarantine", {**FACTS.columns, "reason": "string", "repair": "bigint"})
+FACT_QUARANTINE = Table(
+    "fact_quarantine", {**FACTS.columns, "reason": "string", "repair": "bigint"}
+)
 MERGED_KEYS = Table("merged_keys", dict.fromkeys(("source_key", "country_key", "repair"), "bigint"))
 REPAIR_LOG = Table(
     "repair_log",

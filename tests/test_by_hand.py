@@ -177,13 +177,15 @@ def test_regional_weights_are_positive_dollar_outputs(run):
 def test_an_empty_override_is_told_from_a_year_without_one(run):
     rates = {2019: 1, 2020: 101, 2021: 103, 2022: None, 2023: NAN}
     feed = quotes(*((f"{year}-01-01", 100) for year in range(2020, 2025)))
-    found = run("override_drift", fx_overrides=[("A", *row) for row in rates.items()], fx_daily=feed)
+    overrides = [("A", *row) for row in rates.items()]
+    found = run("override_drift", fx_overrides=overrides, fx_daily=feed)
     verdicts = ["no_feed", "match", "drifted", "empty_override", "empty_override", "not_overridden"]
     assert [row[-1] for row in found] == verdicts
 
 
 def test_new_years_change_no_key_and_take_none_from_an_orphaned_fact(run):
-    staged = [(n, at(1), "W", "N", year, 1, 1, 1, None) for n, year in enumerate([2021, 2019, None])]
+    years = enumerate([2021, 2019, None])
+    staged = [(row_id, at(1), "W", "N", year, 1, 1, 1, None) for row_id, year in years]
     tables = {"dim_time": [(200, 2020)], "fact_macro_indicators": [(1, 205, 1, 1, 1)]}
     found = run("year_dimension", staged_panel=staged, **tables)
     assert found == [(200, 2020), (206, 2019), (207, 2021)]
@@ -194,8 +196,8 @@ def test_the_change_log_skips_rejected_responses_and_sees_withdrawn_quotes(run):
         days = {f"2024-{name}": {"A": rate} for name, rate in rates.items()}
         return number, at(day), "A", 200, json.dumps({"rates": days})
 
-    archive = [response(9, 1, x=1, y=2, z=3), response(1, 2, x="bad"), *[response(2, 3, x=1, y=0)] * 2]
-    archive.append(response(3, 3, x=None, y=0))
+    archive = [response(9, 1, x=1, y=2, z=3), response(1, 2, x="bad")]
+    archive += [response(2, 3, x=1, y=0)] * 2 + [response(3, 3, x=None, y=0)]
     found = run("fx_archive_changes", fx_responses=archive)
     assert [(row[0], row[1][-1], *row[4:]) for row in found] == [
         (2, "y", "changed", 2, 0),

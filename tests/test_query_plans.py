@@ -128,4 +128,5 @@ def test_the_date_texts_of_one_currency_are_spread_over_the_tasks(spark, monkeyp
         means = daily.annual_means(quotes)
         assert count_of("Window", explain(means)) == 0
         assert tuple(means.first()) == ("HOT", 2024, 2.0, 300_000, 300_000)
-        assert chosen[0].groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 110_000
+        shares = chosen[0].groupBy(F.spark_partition_id()).count()
+        assert shares.agg(F.max("count")).first()[0] < 110_000

@@ -62,7 +62,8 @@ def test_upserts_behave_like_a_dictionary_whatever_the_bucket_setting_becomes(sp
     dice, expected = random.Random(1), {1: 1.0, 2: 2.0}
     for step in range(7):
         *written, deleted = dice.sample(range(5), 3)
-        with configured(spark, {BUCKETS_SETTING: str(step + 1)}), store.transaction() as transaction:
+        other_buckets = configured(spark, {BUCKETS_SETTING: str(step + 1)})
+        with other_buckets, store.transaction() as transaction:
             rows = frame(spark, PRICES, [(key, float(step)) for key in written])
             replaced = frame(spark, PRICES, [(deleted, None), (written[0], None)])
             transaction.upsert(PRICES, rows, replacing=replaced)

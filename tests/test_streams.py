@@ -84,7 +84,7 @@ def test_a_day_and_an_old_correction_rewrite_only_their_own_months(spark, inbox,
     days = (date(2020, 12, 31) + timedelta(days=5 * n) for n in range(200))
     before = partitions_after(*(quote(n, str(day), 1 + n % 2) for n, day in enumerate(days)))
     after = partitions_after(quote(500, "2023-09-25", 9.0), quote(501, "2020-12-31", 2.0))
-    rewritten = [{name for name in new if new[name] != old[name]} for old, new in zip(before, after)]
+    rewritten = [{key for key in new if new[key] != old[key]} for old, new in zip(before, after)]
     assert rewritten == [{"202012", "202309"}, {"2021", "2023"}]
 
 

@@ -44,7 +44,8 @@ def test_a_repair_is_whole_logged_and_needed_only_once(spark, tmp_path):
     assert contents(warehouse) == repaired
     assert tuples(warehouse.read(DIM_COUNTRIES)) == countries[:1]
     assert tuples(warehouse.read(repair.MERGED_KEYS)) == [(2, 1, 1)]
-    assert tuples(warehouse.read(repair.REPAIR_LOG)) == [(1, 20, 1, 1, True, 1), (1, 21, 2, 7, False, 1)]
+    logged = tuples(warehouse.read(repair.REPAIR_LOG))
+    assert logged == [(1, 20, 1, 1, True, 1), (1, 21, 2, 7, False, 1)]
     assert tuples(warehouse.read(repair.FACT_QUARANTINE).drop("repair")) == [
         (*orphans[0], "unknown_time"),
         (*facts[2], "lost_to_lower_key"),
@@ -52,7 +53,7 @@ def test_a_repair_is_whole_logged_and_needed_only_once(spark, tmp_path):
     ]
 
 
-def test_a_stopped_cycle_is_completed_and_its_warehouse_outlives_the_inputs(spark, odd_dir, tmp_path):
+def test_a_stopped_cycle_is_completed_and_outlives_its_inputs(spark, odd_dir, tmp_path):
     inputs = shutil.copytree(odd_dir, tmp_path / "inputs")
     warehouse = Store(spark, tmp_path / "warehouse")
     with pytest.raises(Stopped), stop_at_commit(4):
