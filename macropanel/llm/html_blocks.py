@@ -16,6 +16,9 @@ _TEXT_TAGS = frozenset(
     """address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre
     table tbody td tfoot th thead tr ul""".split()
 )
+_ANCESTOR_TAGS = frozenset(
+    "article aside blockquote figure footer form header main nav ol section table ul".split()
+)
 _UNSEEN_TAGS = frozenset(
     "button iframe noscript object script select style svg template textarea title".split()
 )
@@ -49,12 +52,16 @@ class _Element:
     tag: str
     names: frozenset[str]
     parent: "_Element | None"
-    # What the element holds: characters of text, and whether the page's headline.
+    # What the element holds: characters of text, leaves, and whether the page's headline.
     size: int = 0
+    n_leaves: int = 0
     has_headline: bool = False
     # What it and its ancestors say: all their signals, and the innermost verdict among them.
     signals: frozenset[str] = frozenset()
     verdict: str = "none"
+    # The nearest element, from this one up, that groups blocks, and where it lies on the page.
+    container: "_Element | None" = None
+    place: str = "outside"
 
 
 class Block(NamedTuple):
@@ -69,7 +76,6 @@ class _Leaf(NamedTuple):
     text: str
     link_share: float
     element: _Element
-    container: _Element
 
 
 class _LeafParser(HTMLParser):
@@ -79,7 +85,7 @@ class _LeafParser(HTMLParser):
         super().__init__()
         self.elements = [_Element("root", frozenset(), None)]
         self.leaves: list[_Leaf] = []
-        self._open = [(self.elements[0], self.elements[0])]
+        self._open = self.elements[:]
         self._open_tags: Counter[str] = Counter()
         self._unseen: str | None = None
         self._in_link, self._texts, self._link_size = False, [], 0
@@ -89,12 +95,11 @@ class _LeafParser(HTMLParser):
             return
         if tag in _BLOCK_TAGS:
             self.end_leaf()
-            while tag in _CLOSED_BY.get(top := self._open[-1][0].tag, ()):
+            while tag in _CLOSED_BY.get(top := self._open[-1].tag, ()):
                 self._close(top)
-            parent, container = self._open[-1]
-            element = _Element(tag, _names(attrs) if attrs else frozenset(), parent)
+            element = _Element(tag, _names(attrs) if attrs else frozenset(), self._open[-1])
             self.elements.append(element)
-            self._open.append((element, container if tag in _TEXT_TAGS else element))
+            self._open.append(element)
             self._open_tags[tag] += 1
         elif tag == "a":
             self._in_link = any(name == "href" for name, _ in attrs)
@@ -124,13 +129,13 @@ class _LeafParser(HTMLParser):
 
     def end_leaf(self) -> None:
         if text := " ".join("".join(self._texts).split()):
-            self.leaves.append(_Leaf(text, min(1, self._link_size / len(text)), *self._open[-1]))
+            self.leaves.append(_Leaf(text, min(1, self._link_size / len(text)), self._open[-1]))
         self._texts, self._link_size = [], 0
 
     def _close(self, tag: str) -> None:
         closed = None
         while closed != tag:
-            closed = self._open.pop()[0].tag
+            closed = self._open.pop().tag
             self._open_tags[closed] -= 1
 
 
@@ -144,30 +149,32 @@ def leaf_blocks(html: str | None) -> list[Block]:
     leaves = parser.leaves
     if not leaves:
         return []
-    headlines = (i for i, leaf in enumerate(leaves) if leaf.element.tag == "h1")
-    headline = min(headlines, key=lambda i: leaves[i].link_share, default=None)
-    _pass_signals_down(parser.elements, leaves, headline)
-    in_core = _core(parser.elements, leaves)
-    declares_content = any(leaf.element.verdict == "content" for leaf in leaves)
-
-    blocks = []
-    for i, (text, link_share, element, container) in enumerate(leaves):
-        place = "core" if in_core.get(container) else "below" if container in in_core else "outside"
+    headline = _measure(parser.elements, leaves)
+    _pass_signals_down(parser.elements)
+    _mark_places(parser.elements, leaves)
+    declared = [leaf.element for leaf in leaves if leaf.element.verdict == "content"]
+    has_article = any("in:article" in element.signals for element in declared)
+
+    blocks, previous = [], None
+    for i, (text, link_share, element) in enumerate(leaves):
+        place = element.container.place
         side = "none" if headline is None else (i > headline) - (i < headline)
         words, links = min((text.count(" ") + 1).bit_length(), 7), round(3 * link_share)
         features = [
             *element.signals,
-            f"tag:{element.tag}",
-            f"verdict:{element.verdict}:{declares_content}",
+            f"tag:{element.tag}:{place}",
+            f"verdict:{element.verdict}:{bool(declared)}",
+            f"article:{'in:article' in element.signals}:{has_article}",
             f"place:{place}:{element.verdict}",
-            f"headline:{side}:{container.has_headline}",
+            f"headline:{side}:{place}",
             f"words:{words}:{place}",
             f"links:{links}:{place}",
             f"sentence:{text[-1] in '.!?。'}:{place}",
         ]
         if words < 7 and _FURNITURE_WORDS.search(text.lower()):
             features.append(f"furniture words:{place}")
-        blocks.append(Block(text, features, i > 0 and leaves[i - 1].container is container))
+        blocks.append(Block(text, features, element.container is previous))
+        previous = element.container
     return blocks
 
 
@@ -176,48 +183,86 @@ def _names(attributes: list[tuple[str, str | None]]) -> frozenset[str]:
     labels = " ".join(given.get(name) or "" for name in ("class", "id", "role"))
     if "hidden" in given or re.search(r"display:\s*none", given.get("style") or ""):
         labels += " hidden"
-    return frozenset(word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", labels))
+    # A name such as `has-sidebar` says nothing about the element itself.
+    own = re.sub(r"\b(?:has|no|with)[-_]\S+", "", labels)
+    return frozenset(word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", own))
+
 
+def _measure(elements: list[_Element], leaves: list[_Leaf]) -> int | None:
+    """Adds up what each element holds, and returns which leaf is the headline.
 
-def _pass_signals_down(elements: list[_Element], leaves: list[_Leaf], headline: int | None) -> None:
-    """Gives each element its ancestors' tags and names. Parents come before their children."""
-    for leaf in leaves:
-        leaf.element.size += len(leaf.text)
-    if headline is not None:
-        leaves[headline].element.has_headline = True
+    That is the highest heading that is neither a link nor part of the furniture. Parents come
+    before their children in `elements`.
+    """
+    for text, _, element in leaves:
+        element.size += len(text)
+        element.n_leaves += 1
     for element in reversed(elements[1:]):
         element.parent.size += element.size
-        element.parent.has_headline |= element.has_headline
+        element.parent.n_leaves += element.n_leaves
+
+    # Only a heading of the first rank can clear the elements around it of being furniture.
+    verdicts = {tag: {elements[0]: "none"} for tag in ("h1", "h2")}
+    for tag, given in verdicts.items():
+        for element in elements[1:]:
+            given[element] = _verdict(element, given[element.parent], has_headline=tag == "h1")
+    headings = (
+        (link_share > 0.5 or verdicts[element.tag][element] == "furniture", element.tag, i)
+        for i, (_, link_share, element) in enumerate(leaves)
+        if element.tag in verdicts
+    )
+    is_unlikely, _, headline = min(headings, default=(True, "", 0))
+    element = None if is_unlikely else leaves[headline].element
+    while element:
+        element.has_headline, element = True, element.parent
+    return None if is_unlikely else headline
+
 
+def _verdict(element: _Element, inherited: str, has_headline: bool) -> str:
+    """What tag and names say. Neither a page wrapper nor an article's header is furniture."""
+    names = element.names | {element.tag}
+    if element.tag in ("html", "body") or inherited == "furniture":
+        return inherited
+    if names.isdisjoint(_FURNITURE_NAMES):
+        return inherited if names.isdisjoint(_CONTENT_NAMES) else "content"
+    is_wrapper = element.tag in ("div", "form") and element.size > 0.8 * element.parent.size
+    return inherited if has_headline and (is_wrapper or inherited == "content") else "furniture"
+
+
+def _pass_signals_down(elements: list[_Element]) -> None:
     kinds = Counter((element.parent, element.tag, element.names) for element in elements)
+    elements[0].container = elements[0]
     for element in elements[1:]:
-        parent, names, own = element.parent, element.names | {element.tag}, set()
-        element.verdict = parent.verdict
-        # Neither a wrapper such as `has-sidebar` nor the article's own header is furniture.
-        share = element.size / elements[0].size
-        wraps = share == 1 and element.tag in ("html", "body", "form", "div")
-        wraps |= element.has_headline and (share > 0.5 or parent.verdict == "content")
-        if not names.isdisjoint(_FURNITURE_NAMES):
-            if not wraps:
-                element.verdict, own = "furniture", {"in:furniture", f"in:{element.tag}"}
-        elif element.tag != "body" and not names.isdisjoint(_CONTENT_NAMES):
-            if parent.verdict != "furniture":
-                element.verdict, own = "content", {f"in:{element.tag}"}
-        elif element.tag in _TEXT_TAGS:
-            own = {f"in:{element.tag}"}
-        elif element.names and kinds[parent, element.tag, element.names] > 1:
-            own = {"in:repeated"}
+        parent, tag = element.parent, element.tag
+        element.verdict = _verdict(element, parent.verdict, element.has_headline)
+        # A division or a cell is a paragraph if it holds one block, and else lays out the page.
+        groups = element.n_leaves > 1 if tag in ("div", "td") else tag not in _TEXT_TAGS
+        is_container = groups or element.verdict != parent.verdict
+        element.container = element if is_container else parent.container
+
+        own = {f"in:{tag}"} if tag in _ANCESTOR_TAGS else set()
+        if element.verdict == "furniture":
+            own.add("in:furniture")
+        if groups and not element.has_headline and kinds[parent, tag, element.names] > 1:
+            own.add(f"in:repeated {tag}")
         element.signals = parent.signals | own
 
 
-def _core(elements: list[_Element], leaves: list[_Leaf]) -> dict[_Element, bool]:
-    """The container with the most prose (True), and the elements below it (False)."""
+def _mark_places(elements: list[_Element], leaves: list[_Leaf]) -> None:
+    """Finds the `core`, the container with the most prose, what lies `below` it, and the rest of
+    the `story`: the nearest element around it that is an article or holds the headline.
+    """
     prose: Counter[_Element] = Counter()
-    for text, link_share, element, container in leaves:
+    for text, link_share, element in leaves:
         weight = {"furniture": 0.01, "none": 1, "content": 10}[element.verdict]
-        prose[container] += len(text) * (1 - link_share) * weight * (1 + container.has_headline)
-    within = {prose.most_common(1)[0][0]: True}
-    for element in elements:
-        if element.parent in within:
-            within[element] = False
-    return within
+        weight *= 4 if element.container.has_headline else 1
+        prose[element.container] += len(text) * (1 - link_share) * weight
+    core = story = prose.most_common(1)[0][0]
+    while story and story.tag != "article" and not story.has_headline:
+        story = story.parent
+    if story:
+        story.place = "story"
+    core.place = "core"
+    for element in elements[1:]:
+        if element.place == "outside":
+            element.place = "below" if element.parent is core else element.parent.place

@@ -16,6 +16,7 @@ _PARTS = {
     "advert": ("div", ("ad", "advert", "sponsored", "promo")),
     "sidebar": ("aside", ("sidebar", "widget", "related-posts")),
     "form": ("form", ("newsletter", "search", "signup")),
+    "teasers": ("section", ("related", "recommended", "more")),
     "share": ("div", ("share", "social", "tags")),
     "comments": ("section", ("comments", "discussion", "replies")),
     "comment": ("article", ("comment", "reply", "comment-body")),
@@ -31,7 +32,7 @@ _SYLLABLES = "ba de fi go ku la me ni po ru sa te".split()
 def labelled_page(seed: int) -> tuple[str, str]:
     """The html of a page and its main text."""
     page = _Page(seed)
-    return page.html(), "\n".join(page.main_text)
+    return page.html() if seed % 10 else page.table_html(), "\n".join(page.main_text)
 
 
 class _Page:
@@ -39,20 +40,37 @@ class _Page:
         self.main_text: list[str] = []
         self._dice = random.Random(seed)
         self._style = self._dice.choice(["tags", "names", "bare", "mixed"])
+        self._paragraph = self._dice.choice(["p", "p", "p", "p", "div"])
+        self._plain_tag = self._dice.choice(["div", "div", "div", "section"])
+        self._has_classes = self._chance(0.6)
         self._names = {part: self._dice.choice(names) for part, (_, names) in _PARTS.items()}
 
     def html(self) -> str:
         top = self._some(self._notice, self._header, self._menu, self._advert, self._sidebar)
         middle = self._some(self._article, chance=0.95)
         if middle:
-            middle += self._some(self._share, self._comments, self._sidebar)
+            middle = self._some(self._advert, self._notice, chance=0.2) + middle
+            middle += self._some(self._share, self._teasers, self._comments, self._sidebar)
         if self._chance(0.5):
             middle = self._part("main", middle)
         bottom = self._some(self._advert, self._form, self._footer, self._footer, self._notice)
         return f"<html><head><title>x</title></head><body>{top}{middle}{bottom}</body></html>"
 
+    def table_html(self) -> str:
+        side = self._some(lambda: self._line(3, 30), lambda: self._links(4))
+        rows = (
+            [self._line(2, 8)],
+            [self._links(2), self._headline() + self._passages(), side],
+            [self._line(3, 20, self._dice.choice(["&copy; ", ""]))],
+        )
+        return f"<table>{''.join('<tr><td>' + '<td>'.join(cells) for cells in rows)}</table>"
+
+    def _headline(self) -> str:
+        tag = self._dice.choice(["h1", "h1", "h1", "h1", "h2"])
+        return self._some(lambda: self._kept(tag, self._words(2, 10)), chance=0.9)
+
     def _article(self) -> str:
-        headline = self._kept("h1", self._words(2, 10)) if self._chance(0.85) else ""
+        headline = self._headline()
         if self._chance(0.15):
             headline = self._part("header", headline)
         sections = [self._passages() for _ in range(self._dice.choice([1, 1, 1, 1, 2, 4]))]
@@ -73,9 +91,9 @@ class _Page:
             return f'<p>{before} <a href="/x">{link}</a> <em>{after}</em></p>'
 
         weights = {
-            lambda: self._kept("p", self._prose(15, 120)): 12,
-            lambda: self._kept("p", self._prose(1, 15)): 5,
-            lambda: self._kept("p", self._words(1, 60)): 2,
+            lambda: self._kept(self._paragraph, self._prose(15, 120)): 12,
+            lambda: self._kept(self._paragraph, self._prose(1, 15)): 5,
+            lambda: self._kept(self._paragraph, self._words(1, 60)): 2,
             lambda: self._kept("p", f"{self._words(0, 20)} privacy {self._prose(1, 9)}".strip()): 1,
             lambda: self._kept(self._dice.choice(["h2", "h3"]), self._words(1, 8)): 2,
             lambda: self._kept(self._dice.choice(_SET_OFF_TAGS), self._prose(4, 60)): 2,
@@ -86,11 +104,12 @@ class _Page:
         }
         count = self._dice.choice([1, 2, 4, 6, 12])
         makers = self._dice.choices(list(weights), list(weights.values()), k=count)
-        return self._kept("p", self._prose(5, 90)) + "".join(make() for make in makers)
+        return self._kept(self._paragraph, self._prose(5, 90)) + "".join(make() for make in makers)
 
     def _header(self) -> str:
         logo = self._dice.choice(["div", "p", "h1"])
-        title = f'<{logo}><a href="/">{self._words(1, 3)}</a></{logo}>'
+        name = self._dice.choice(['<a href="/">{}</a>', "{}"]).format(self._words(1, 3))
+        title = f"<{logo}>{name}</{logo}>"
         return self._part("header", title + self._some(lambda: self._line(2, 9), self._menu))
 
     def _menu(self) -> str:
@@ -99,6 +118,13 @@ class _Page:
     def _share(self) -> str:
         return self._part("share", self._links(2))
 
+    def _teasers(self) -> str:
+        def teaser() -> str:
+            heading = self._heading(f'<a href="/x">{self._words(2, 8)}</a>')
+            return self._part("article", f"{heading}<p>{self._prose(5, 30)}</p>")
+
+        return self._part("teasers", self._several(2, 4, teaser))
+
     def _notice(self) -> str:
         cue = self._dice.choice(["cookies ", "privacy ", ""])
         return self._part("notice", f"{self._line(6, 35, cue)}<button>OK</button>")
@@ -109,7 +135,7 @@ class _Page:
         return self._part("advert", f'<a href="/x">{content}</a>' if self._chance(0.4) else content)
 
     def _sidebar(self) -> str:
-        heading = f"<h3>{self._words(1, 3)}</h3>"
+        heading = self._heading(self._words(1, 3))
         rest = self._some(lambda: self._line(8, 60), lambda: self._links(9), chance=0.7)
         return self._part("sidebar", heading + rest)
 
@@ -121,7 +147,7 @@ class _Page:
             author = self._some(lambda: f"<div><b>{self._words(1, 3)}</b></div>", chance=0.7)
             return self._part("comment", f"{author}<p>{self._prose(3, 70)}</p>")
 
-        heading = self._some(lambda: "<h3>Comments</h3>")
+        heading = self._some(lambda: self._heading(self._dice.choice(["Comments", "Your say"])))
         return self._part("comments", heading + self._several(1, 6, comment))
 
     def _footer(self) -> str:
@@ -132,15 +158,21 @@ class _Page:
         style = self._style
         if style == "mixed":
             style = self._dice.choice(["tags", "names", "bare"])
-        tag = _PARTS[part][0] if style == "tags" else "div"
+        tag = _PARTS[part][0] if style == "tags" else self._plain_tag
         name = f"x{list(_PARTS).index(part) * 'q'}" if style == "bare" else self._names[part]
-        attribute = f' class="{name}"' if tag in ("div", "section") or part == "comment" else ""
+        is_named = tag in ("div", "section") or part == "comment"
+        is_named &= style != "bare" or self._has_classes
+        attribute = f' class="{name}"' if is_named else ""
         return f"<{tag}{attribute}>{content}</{tag}>"
 
     def _kept(self, tag: str, text: str) -> str:
         self.main_text.append(text)
         return f"<{tag}>{escape(text)}</{tag}>"
 
+    def _heading(self, content: str) -> str:
+        rank = self._dice.randint(2, 4)
+        return f"<h{rank}>{content}</h{rank}>"
+
     def _line(self, fewest: int, most: int, cue: str = "") -> str:
         text = cue + self._dice.choice([self._prose, self._words])(fewest, most)
         return f"<p>{text}</p>" if self._chance(0.6) else f"{text}<br>"
