@@ -20,6 +20,7 @@ _SPACING_PROBE = "It's  one,\ttwo\n3 ."
 _WORDS_PER_CALL = 256
 _SEPARATOR = "~"
 _MAX_REMEMBERED_BYTES = 64 * 2**20
+_SPLIT_AT_ONCE_BYTES = 8 * 2**20
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_length: int) -> DataFrame:
@@ -88,7 +89,7 @@ class _Encoder:
 
     def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list]]:
         """Small batches of the rows, each with the ids of its texts."""
-        for batch in batches:
+        for batch in small_batches(batches, "text", _SPLIT_AT_ONCE_BYTES):
             documents = self._documents(batch["text"].fill_null(""))
             for rows in small_batches([batch], "text"):
                 yield rows, [next(documents) for _ in range(len(rows))]
@@ -105,7 +106,9 @@ class _Encoder:
     def _ids_of_words(self, words: pa.Array) -> pa.ListArray:
         if self._words.nbytes + self._word_ids.nbytes > _MAX_REMEMBERED_BYTES:
             self._forget()
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy()
+        # Looked up this way round, the hash table holds the batch's words and not all known ones.
+        found, places = pc.index_in(self._words, words), np.full(len(words), -1)
+        places[found.drop_null()] = pc.indices_nonzero(found.is_valid())
         new = words.filter(places < 0).cast(pa.string())
         groups = pa.ListArray.from_arrays([*range(0, len(new), _WORDS_PER_CALL), len(new)], new)
         encoded = map(self._encode_group, groups, pc.binary_join(groups, f" {_SEPARATOR} "))

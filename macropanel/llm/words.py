@@ -60,16 +60,18 @@ class Words:
         return positions[positions + span <= self.bounds[self.text_of(positions) + 1]]
 
 
-def chunks(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive stretches of whole texts, of about a megabyte, which bound a task's memory."""
+def chunks(texts: pa.Array, size: int = _CHUNK_BYTES) -> Iterator[slice]:
+    """Consecutive stretches of whole texts, of about `size` bytes, which bound a task's memory."""
     filled = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(filled // _CHUNK_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(filled // size)) + 1
     return (slice(*ends) for ends in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+def small_batches(
+    batches: Iterable[pa.RecordBatch], column: str, size: int = _CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
     """`batches` cut into the `chunks` of one of their columns."""
-    return (batch[chunk] for batch in batches for chunk in chunks(batch[column]))
+    return (batch[chunk] for batch in batches for chunk in chunks(batch[column], size))
 
 
 def _hash_spans(content: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
