@@ -26,18 +26,23 @@ from macropanel.llm.words import Words, small_batches
 from macropanel.operators.skew import broadcast_if_small
 from macropanel.session import materialize, temporary_tables
 
-# The Bloom filter takes from 1 to 64 MB. Each hash sets four bits of one 64-bit cell.
-_FILTER_CELL_BITS = range(17, 24)
+# The Bloom filter has a 64-bit cell per seed, within limits. Each seed sets four bits of one cell.
+_CELLS_PER_MB = 2**17
 _PROBE_SHIFTS = (32, 38, 44, 50)
 
 
 @dataclass(frozen=True)
 class SpacedSeeds:
-    """What counts as an overlap, and masks that are checked to find every such overlap."""
+    """What counts as an overlap, and masks that are checked to find every such overlap.
+
+    `max_filter_mb` bounds the Bloom filter that every task gets. It affects speed only; raise it
+    for benchmarks of many million words.
+    """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("1111111", "1110010111", "10101110011")
+    max_filter_mb: int = 64
 
     def __post_init__(self) -> None:
         placements = [
@@ -70,7 +75,7 @@ def overlaps(
             .groupBy("seed", F.col("context").alias("item_context"), needed.alias("needed"))
             .agg(F.min("item_id").alias("item_id"))
         )
-        bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(test))
+        bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(test, seeds.max_filter_mb))
         training = _seeded(docs, "doc_id", seeds, padding=0, bloom=bloom)
         # Both sides of a shuffled join are plain exchanges, so Spark splits a hot passage's seeds.
         hits = training.join(broadcast_if_small(test), "seed")
@@ -167,10 +172,10 @@ def _verified_span(seeds: SpacedSeeds) -> Column:
     return bind(bind(agreeing, dense_stretches), enclosing)
 
 
-def _bloom_filter(test: DataFrame) -> np.ndarray:
+def _bloom_filter(test: DataFrame, max_mb: int) -> np.ndarray:
     """A filter that passes all test seeds. An overfull one only lets more seeds reach the join."""
-    cell_bits = min(max(test.count().bit_length(), _FILTER_CELL_BITS[0]), _FILTER_CELL_BITS[-1])
-    cells = np.zeros(2**cell_bits, np.int64)
+    at_most = min(max(2 * test.count(), _CELLS_PER_MB), max_mb * _CELLS_PER_MB)
+    cells = np.zeros(2 ** (at_most.bit_length() - 1), np.int64)
     bits = " | ".join(f"shiftleft(1L, int((seed >> {shift}) & 63))" for shift in _PROBE_SHIFTS)
     cell = F.col("seed").bitwiseAND(len(cells) - 1).alias("cell")
     filled = test.groupBy(cell).agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()

@@ -1,5 +1,6 @@
 """The abusive words and the credential in this file are made up for the test."""
 
+import runpy
 from collections import Counter
 
 import pytest
@@ -65,3 +66,10 @@ def test_the_run_packs_what_the_filters_keep(spark, corpus):
 
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).count() == 0
+
+
+def test_the_jobs_run_from_the_command_line(spark, corpus, tmp_path, monkeypatch):
+    saved = str(tmp_path / "spans")
+    monkeypatch.setattr("sys.argv", ["llm", "secret_spans", corpus, "--save", saved])
+    runpy.run_module("macropanel.llm", run_name="__main__")
+    assert tuples(spark.read.parquet(saved).where("n_assign = 1").select("doc_id")) == [(3,)]
