@@ -114,7 +114,8 @@ class Transaction(Snapshot):
         touched = self.partitions(table, beside=keys)
         staying = self._read(table, touched).join(keys, list(table.key), "left_anti")
         kept = {name: old for name, old in self.partitions(table).items() if name not in touched}
-        self._tables[table.name] = kept | self._write(table, staying.unionByName(rows))
+        self._tables[table.name] = kept
+        self.append(table, staying.unionByName(rows))
 
     def upsert(
         self, table: Table, rows: DataFrame, replacing: DataFrame | None = None

@@ -84,8 +84,10 @@ def test_an_upsert_reads_and_rewrites_only_the_partitions_of_its_keys(spark, sto
 
 
 def test_plain_parquet_is_partitioned_by_its_first_upsert(spark, tmp_path):
-    add_file(tmp_path, PRICES, [(key, 0.0) for key in range(20)])
+    add_file(tmp_path, PRICES, [(key, 0.0) for key in range(10)])
     store = Store(spark, tmp_path)
+    with store.transaction() as transaction:
+        transaction.append(PRICES, frame(spark, PRICES, [(key, 0.0) for key in range(10, 20)]))
     for key in (1, 2):
         with store.transaction() as transaction:
             transaction.upsert(PRICES, frame(spark, PRICES, [(key, 1.0)]))
