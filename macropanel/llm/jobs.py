@@ -20,6 +20,7 @@ from macropanel.llm import (
     warc,
 )
 from macropanel.session import scratch_folder
+from macropanel.sources import files
 from macropanel.sources.inputs import read_table
 from macropanel.sources.store import Store
 from macropanel.sources.tables import Table
@@ -90,11 +91,18 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Writes the pages as WARC files, archives those by content, and describes what comes back."""
-    folder = output_dir or scratch_folder(spark, "output")
+    """Writes the pages as WARC files, archives those by content, and describes what comes back.
+
+    With an `output_dir`, both stay there, in `warc` and `archive`. Otherwise the files are an
+    intermediate result, which is released once the archive holds them.
+    """
+    scratch = scratch_folder(spark, "output")
+    folder = output_dir or scratch
     warc.write_warc(warc.page_records(read_table(spark, data_dir, PAGES)), f"{folder}/warc")
     store = Store(spark, f"{folder}/archive")
     archive.add_records(store, warc.read_warc(spark, f"{folder}/warc"))
+    if not output_dir:
+        files.discard(spark, f"{scratch}/warc")
     return archive.resolved_records(store.snapshot()).select(
         warc.field("Page-ID").cast("long").alias("page_id"),
         F.length("payload").cast("long").alias("payload_bytes"),
