@@ -6,7 +6,9 @@
 3. Codes, not vectors, go to the buckets of several bands of random hyperplanes. Crowded buckets
    are cut into blocks, and nothing is capped.
 4. In a bucket, an estimate and its confidence bound rule out almost all pairs.
-5. The remaining pairs get their exact cosine in double precision, which alone decides.
+5. The remaining pairs get their exact cosine in double precision, which alone decides. Where two
+   blocks leave many of them, their vectors meet instead and give only counts and a spanning tree,
+   so the pairs of a group are never listed. A pair counts in the first band in which it collides.
 
 No pair below the threshold is linked. A pair right at it is missed with a chance of about
 `miss_rate`, and closer pairs far more rarely. A vector that is null, empty, zero, has a null or
@@ -18,12 +20,14 @@ import math
 from collections.abc import Iterator
 from functools import cache
 from statistics import NormalDist
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from macropanel.llm import binary_codes
 from macropanel.llm.binary_codes import Codes, Quantizer
@@ -37,12 +41,35 @@ MISS_RATE = 0.002
 _BUCKET_ROWS = 1024
 _BLOCK_ROWS = 2048
 _MIN_BAND_BITS = 4
+_LISTED_PAIRS_PER_ROW = 2
+_TILE = ["bucket", "low_block", "high_block"]
 # Cliques form around one member of each of the most crowded cells of the codes' first 32 bits.
-# Any other group holds less than a 4,096th of the rows, and is paired in the ordinary way.
+# Any other group holds less than a 4,096th of the rows, and is compared block by block.
 _MAX_CLIQUES = 4096
 _MIN_CLIQUE_CELL = 3
 
 
+class _Bound(NamedTuple):
+    """A pair stays open while its estimate is within so many standard errors of the cosine."""
+
+    min_cosine: float
+    standard_errors: float
+
+    def open_pairs(self, tile: pa.Table) -> tuple[pa.Table, pa.Table, np.ndarray]:
+        """The tile's two blocks, and which of their pairs are open and not of one clique."""
+        left, right = (tile.filter(pc.equal(tile["block"], tile[end])) for end in _TILE[1:])
+        if not len(left) or not len(right):
+            return left, right, np.zeros((len(left), len(right)), bool)
+        codes, queries = Codes.from_arrow(left), Codes.from_arrow(right)
+        margins = self.standard_errors * codes.standard_errors(queries, self.min_cosine)
+        is_open = codes.estimates(queries) >= (self.min_cosine - margins).astype("f4")[:, None]
+        own, other = left["clique"].fill_null(-1), right["clique"].fill_null(-2)
+        is_open &= own.to_numpy()[:, None] != other.to_numpy()
+        if len(left) == len(tile):
+            is_open &= left["id"].to_numpy()[:, None] < right["id"].to_numpy()
+        return left, right, is_open
+
+
 def near_duplicates(
     embeddings: DataFrame,
     min_cosine: float = MIN_COSINE,
@@ -65,11 +92,15 @@ def near_duplicates(
         )
         coded = materialize(_with_codes(distinct, seed))
         index = materialize(_indexed(coded, min_cosine, miss_rate / 2, seed))
-        candidates = materialize(_candidates(index, min_cosine, miss_rate / 2))
+        bound = _Bound(min_cosine, NormalDist().inv_cdf(1 - miss_rate / 2))
+        undecided = materialize(_undecided(index, bound))
 
         nodes = _with_groups(index)
-        links = materialize(_verified(candidates, coded.select("id", "vector"), min_cosine))
-        classes = keep(_classes(nodes, links))
+        involved = undecided.selectExpr("explode(array(a, b)) AS id").dropna().distinct()
+        needed = materialize(nodes.join(broadcast_if_small(involved), "id", "left_semi"))
+        links = _links_of_pairs(undecided.where("b IS NOT NULL"), needed, min_cosine)
+        links = links.union(_links_of_blocks(undecided.where("b IS NULL"), needed, bound))
+        classes = keep(_classes(nodes, materialize(links)))
     joined = table_join(rows.drop("embedding"), classes, ["digest"], "left", spread_by="vec_id")
     return joined.select(
         "vec_id",
@@ -91,8 +122,16 @@ def _unit_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Record
             alike = batch.filter(pc.equal(dimensions, dimension))
             for start in range(0, len(alike), _BUCKET_ROWS):
                 rows = alike.slice(start, _BUCKET_ROWS)
-                vectors = rows["vector"].flatten().to_numpy().astype(float).reshape(len(rows), -1)
-                yield rows, vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+                yield rows, _normalised(rows["vector"])
+
+
+def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
+
+
+def _normalised(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    matrix = _matrix(vectors).astype(float)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
 def _with_codes(distinct: DataFrame, seed: int) -> DataFrame:
@@ -106,7 +145,7 @@ def _with_codes(distinct: DataFrame, seed: int) -> DataFrame:
 
 
 def _indexed(coded: DataFrame, min_cosine: float, miss_rate: float, seed: int) -> DataFrame:
-    """Replaces each vector by its `clique`, if it has one, and its bucket in every band."""
+    """Adds each vector's `clique`, if it has one, and its bucket in every band."""
     bits = max(_MIN_BAND_BITS, (coded.count() // _BUCKET_ROWS).bit_length())
     same_bucket = (1 - math.acos(min_cosine) / math.pi) ** bits
     bands = math.ceil(math.log(miss_rate) / math.log(max(1 - same_bucket, miss_rate)))
@@ -127,10 +166,10 @@ def _indexed(coded: DataFrame, min_cosine: float, miss_rate: float, seed: int) -
             is_near = units @ centres.value.get(dimension, np.zeros((1, dimension))).T >= in_reach
             first_near = dimension * _MAX_CLIQUES + is_near.argmax(axis=1)
             clique = pa.array(first_near, mask=~is_near.any(axis=1))
-            placed = rows.drop_columns("vector").append_column("clique", clique)
+            placed = rows.append_column("clique", clique)
             yield placed.append_column("buckets", pa.array(list(buckets)))
 
-    schema = f"{coded.drop('vector').schema.toDDL()}, clique long, buckets array<long>"
+    schema = f"{coded.schema.toDDL()}, clique long, buckets array<long>"
     return coded.mapInArrow(place, schema)
 
 
@@ -187,38 +226,75 @@ def _tiles(index: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(index: DataFrame, min_cosine: float, miss_rate: float) -> DataFrame:
-    """The pairs `a` and `b`, not of one clique, whose upper confidence bound reaches the cosine."""
-    confidence = NormalDist().inv_cdf(1 - miss_rate)
-
-    def undecided(key: tuple, tile: pa.Table) -> pa.Table:
-        left, right = (tile.filter(pc.equal(tile["block"], block)) for block in key[1:])
-        a = b = np.zeros(0, np.int64)
-        if len(left) and len(right):
-            codes, queries = Codes.from_arrow(left), Codes.from_arrow(right)
-            least = min_cosine - confidence * codes.standard_errors(queries, min_cosine)
-            is_open = codes.estimates(queries) >= least.astype(np.float32)[:, None]
-            own, other = left["clique"].fill_null(-1), right["clique"].fill_null(-2)
-            rows, columns = np.nonzero(is_open & (own.to_numpy()[:, None] != other.to_numpy()))
-            a, b = left["id"].to_numpy()[rows], right["id"].to_numpy()[columns]
-            if key[1] == key[2]:
-                a, b = a[a < b], b[a < b]
-        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
-
-    tiles = _tiles(index).groupBy("bucket", "low_block", "high_block")
-    return tiles.applyInArrow(undecided, "a long, b long").distinct()
-
-
-def _verified(candidates: DataFrame, vectors: DataFrame, min_cosine: float) -> DataFrame:
-    involved = candidates.select(F.explode(F.array("a", "b")).alias("id"))
-    needed = vectors.join(broadcast_if_small(involved), "id", "left_semi")
-    needed = materialize(needed.withColumn("norm", F.sqrt(_dot("vector", "vector"))))
-    pairs = candidates
-    for end, other in ("ab", "ba"):
-        side = needed.toDF(end, f"vector_{end}", f"norm_{end}")
-        pairs = table_join(pairs, side, [end], "inner", spread_by=other)
-    cosine = _dot("vector_a", "vector_b") / (F.col("norm_a") * F.col("norm_b"))
-    return pairs.where(cosine >= min_cosine).select("a", "b")
+def _undecided(index: DataFrame, bound: _Bound) -> DataFrame:
+    """Per tile: its open pairs `a` and `b` if they are few, or else each `a` that is in any."""
+    schema = pa.schema(dict.fromkeys([*_TILE, "block", "a", "b"], pa.int64()))
+
+    def screen(tile: pa.Table) -> pa.Table:
+        left, right, is_open = bound.open_pairs(tile)
+        if np.count_nonzero(is_open) <= _LISTED_PAIRS_PER_ROW * len(tile):
+            rows, columns = np.nonzero(is_open)
+            found, partners = left.take(rows), right["id"].take(columns)
+        else:
+            ids = left["id"].filter(is_open.any(axis=1)), right["id"].filter(is_open.any(axis=0))
+            found = tile.filter(np.isin(tile["id"], np.concatenate(ids)))
+            partners = pa.nulls(len(found), pa.int64())
+        return pa.table([*found.select([*_TILE, "block", "id"]).columns, partners], schema=schema)
+
+    return _tiles(index).groupBy(_TILE).applyInArrow(screen, from_arrow_schema(schema))
+
+
+def _links_of_pairs(pairs: DataFrame, nodes: DataFrame, min_cosine: float) -> DataFrame:
+    """For both ends of each true pair: the `id`, its `group`, the `other` and its `n_links`."""
+    pairs = pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    pairs = pairs.agg(F.min("bucket").alias("bucket"))
+    node = F.struct("id", "group", "copies", "vector", "buckets")
+    for end, other, name in (("a", "b", "x"), ("b", "a", "y")):
+        side = nodes.select(F.col("id").alias(end), "group", "copies", "vector", "buckets")
+        joined = table_join(pairs, side, [end], "inner", spread_by=other)
+        pairs = joined.withColumn("id", F.col(end)).select(*pairs.columns, node.alias(name))
+    norms = F.sqrt(_dot("x.vector", "x.vector")) * F.sqrt(_dot("y.vector", "y.vector"))
+    is_first = F.array_min(F.array_intersect("x.buckets", "y.buckets")) == F.col("bucket")
+    return pairs.where(is_first & (_dot("x.vector", "y.vector") / norms >= min_cosine)).selectExpr(
+        "stack(2, x.id, x.group, y.group, y.copies, y.id, y.group, x.group, x.copies)"
+        " AS (id, group, other, n_links)"
+    )
+
+
+def _links_of_blocks(members: DataFrame, nodes: DataFrame, bound: _Bound) -> DataFrame:
+    """The same for the tiles with many open pairs, in one row for each linked vector of a block."""
+    schema = pa.schema(dict.fromkeys(["id", "group", "other", "n_links"], pa.int64()))
+
+    def count_links(tile: pa.Table) -> pa.Table:
+        left, right, is_linked = bound.open_pairs(tile)
+        for own, other in zip(_matrix(left["buckets"]).T, _matrix(right["buckets"]).T):
+            if own[0] < tile["bucket"][0].as_py():
+                is_linked &= own[:, None] != other
+        cosines = _normalised(left["vector"]) @ _normalised(right["vector"]).T
+        is_linked &= cosines >= bound.min_cosine
+
+        counts = is_linked @ right["copies"].to_numpy(), left["copies"].to_numpy() @ is_linked
+        groups = left["group"].to_numpy()
+        return pa.concat_tables(
+            pa.table([side["id"], side["group"], groups[hubs], count], schema.names).filter(count > 0)
+            for side, hubs, count in zip((left, right), _hubs(is_linked), counts)
+        )
+
+    rows = members.select(*_TILE, "block", F.col("a").alias("id")).join(nodes, "id")
+    return rows.groupBy(_TILE).applyInArrow(count_links, from_arrow_schema(schema))
+
+
+def _hubs(is_linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row and each column, the first row that it is connected with."""
+    of_row, of_column = (np.full(size, -1) for size in is_linked.shape)
+    for hub in np.flatnonzero(is_linked.any(axis=1)):
+        rows = [hub] if of_row[hub] < 0 else []
+        while len(rows):
+            of_row[rows] = hub
+            columns = np.flatnonzero(is_linked[rows].any(axis=0) & (of_column < 0))
+            of_column[columns] = hub
+            rows = np.flatnonzero(is_linked[:, columns].any(axis=1) & (of_row < 0))
+    return of_row, of_column
 
 
 def _with_groups(index: DataFrame) -> DataFrame:
@@ -226,9 +302,7 @@ def _with_groups(index: DataFrame) -> DataFrame:
     cliques = index.dropna(subset="clique").groupBy("clique")
     cliques = cliques.agg(F.min("id").alias("first_id"), F.sum("copies").alias("clique_rows"))
     return index.join(F.broadcast(materialize(cliques)), "clique", "left").select(
-        "id",
-        "digest",
-        "copies",
+        *index.columns,
         F.coalesce("first_id", "id").alias("group"),
         F.coalesce("clique_rows", "copies").alias("group_rows"),
     )
@@ -236,18 +310,9 @@ def _with_groups(index: DataFrame) -> DataFrame:
 
 def _classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """The `n_links` and the component, as `group`, of each `digest` that has any link."""
-    arcs = links.selectExpr("stack(2, a, b, b, a) AS (source, id)")
-    targets = nodes.select("id", "copies", "group")
-    arcs = table_join(arcs, targets, ["id"], "inner", spread_by="source")
-    reached = materialize(
-        arcs.groupBy(F.col("source").alias("id"), F.col("group").alias("b")).agg(
-            F.sum("copies").alias("rows")
-        )
-    )
-    edges = reached.join(nodes.select("id", F.col("group").alias("a")), "id")
-    labels = connected_components(edges.where("a < b").select("a", "b").distinct())
-
-    outer = reached.groupBy("id").agg(F.sum("rows").alias("outer_links"))
+    edges = links.where("group != other").selectExpr("group AS a", "other AS b")
+    labels = connected_components(edges.distinct())
+    outer = links.groupBy("id").agg(F.sum("n_links").alias("outer_links"))
     n_links = F.col("group_rows") - 1 + F.zeroifnull("outer_links")
     counted = nodes.join(outer, "id", "left").withColumn("n_links", n_links).where("n_links > 0")
     return relabel(counted, "group", labels, spread_by="id").select("digest", "n_links", "group")

@@ -76,19 +76,22 @@ def test_copies_clouds_and_chains_equal_brute_force(spark, either_route, monkeyp
     np.testing.assert_array_equal(classes(spark, vectors), classes_by_brute_force(vectors))
 
 
-def test_a_large_group_of_near_copies_is_counted_without_its_pairs(spark, monkeypatch):
-    recomputed, verified = [], embedding_dedup._verified
+@pytest.mark.parametrize("cosine_to_centre", [0.995, 0.955], ids=["clique", "loose cloud"])
+def test_a_large_group_is_counted_without_listing_its_pairs(spark, monkeypatch, cosine_to_centre):
+    listed, links_of_pairs = [], embedding_dedup._links_of_pairs
 
-    def counting(candidates, *rest):
-        recomputed.append(candidates.count())
-        return verified(candidates, *rest)
+    def counting(pairs, *rest):
+        listed.append(pairs.count())
+        return links_of_pairs(pairs, *rest)
 
-    monkeypatch.setattr(embedding_dedup, "_verified", counting)
+    monkeypatch.setattr(embedding_dedup, "_links_of_pairs", counting)
     dice = np.random.default_rng(3)
-    group = at_cosine(dice, np.eye(64)[:1].repeat(3000, axis=0), 0.995)
-    found = classes(spark, np.vstack([group, dice.standard_normal((3000, 64))]))
-    assert (found[:3000, 1:] == [2999, 0]).all() and not found[3000:, 1].any()
-    assert recomputed[0] < 3000
+    group = at_cosine(dice, np.eye(64)[:1].repeat(3000, axis=0), cosine_to_centre)
+    vectors = np.vstack([group, dice.standard_normal((2000, 64))])
+    found, expected = classes(spark, vectors), classes_by_brute_force(vectors)
+    assert (found[:, 2] == expected[:, 2]).all() and (found[:, 1] <= expected[:, 1]).all()
+    assert found[:, 1].sum() >= 0.995 * expected[:, 1].sum() > 5_000_000
+    assert listed[0] < 20_000
 
 
 def test_odd_rows(spark):
