@@ -8,7 +8,8 @@ A passage counts if `window` aligned words differ in at most `substitutions` pla
 punctuation do not matter. An item too short for that must occur whole, and one shorter than every
 mask never matches, as it cannot be told from ordinary language. Null and empty texts match nothing
 and long ones are searched whole. Rows that share an id, null included, are one document. Items that
-are alike all around a hit are reported as the one with the lowest id.
+are alike all around a hit are reported as the one with the lowest id. Other columns, whatever their
+names, play no part. No documents give no rows, and an empty benchmark leaves all of them clean.
 """
 
 from collections.abc import Iterator

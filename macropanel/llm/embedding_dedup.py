@@ -13,7 +13,7 @@
 No pair below the threshold is linked. A pair right at it is missed with a chance of about
 `miss_rate`, and closer pairs far more rarely. A vector that is null, empty, zero, has a null or
 non-finite component or has no id links with nothing; nor do vectors of different lengths. Repeated
-rows count as copies of each other.
+rows count as copies of each other. Other columns are ignored, and an empty table gives no rows.
 """
 
 import math

@@ -144,7 +144,9 @@ def leaf_blocks(html: str | None) -> list[Block]:
     parser = _LeafParser()
     # Python refuses to convert thousands of digits, and any such number is no character anyway.
     parser.feed(re.sub(r"&#\d{99,};?", "�", html or ""))
-    parser.close()
+    # A tag or comment that the end of the page cuts off is not text.
+    if not re.fullmatch(r"(?s)<!--.*|<[!/a-zA-Z][^>]*", parser.rawdata):
+        parser.close()
     parser.end_leaf()
     leaves = parser.leaves
     if not leaves:

@@ -8,7 +8,8 @@ bigrams count as often as they occur.
 
 Case, punctuation and spelling variants do not matter. Texts are scanned whole; null and empty ones
 have no licence. Rows that share an id, null included, are one document. Of templates that match a
-passage equally well, that with the first `license_id` wins.
+passage equally well, that with the first `license_id` wins. Other columns are ignored, and an empty
+table gives no rows.
 """
 
 import math

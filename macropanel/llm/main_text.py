@@ -5,6 +5,7 @@ sample of labelled pages and then decodes all pages in one pass without a shuffl
 
 Each row is read whole and on its own, whatever its id and however often it is repeated. A null or
 empty page, like one without an article, has an empty text. Broken markup is read as far as it goes.
+A block whose labels tie is left out. Other columns are ignored, and an empty table gives no rows.
 """
 
 from collections.abc import Iterator
@@ -74,7 +75,7 @@ def layout_pages(spark: SparkSession, count: int = LAYOUT_PAGES, first_seed: int
 
 
 def declared_pages(pages: DataFrame, count: int = DECLARED_PAGES) -> DataFrame:
-    """Of `count` pages chosen by a hash of their ids, those that an `<article>` element labels."""
+    """Of `count` pages chosen by a hash of their ids, those that a single `<article>` labels."""
 
     def declared(batch: pa.Array) -> pa.Array:
         texts = []
@@ -85,6 +86,7 @@ def declared_pages(pages: DataFrame, count: int = DECLARED_PAGES) -> DataFrame:
 
     ids = pages.select("page_id").orderBy(F.xxhash64("page_id")).limit(count)
     chosen = pages.select("page_id", "html").join(F.broadcast(ids), "page_id", "left_semi")
+    chosen = chosen.where(F.regexp_count("html", F.lit(r"(?i)<article\b")) == 1)
     # Marked nondeterministic, the labelling is not moved below the join and onto all pages.
     label = F.arrow_udf(declared, "string").asNondeterministic()
     return chosen.select("html", label("html").alias("main_text")).dropna()

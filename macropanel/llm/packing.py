@@ -66,6 +66,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     Pieces need a `doc_id`, a `start` and a `length` from 1 to `capacity`; other columns are carried
     along. Every row gets a place of its own, also if it is repeated or its id is null. Ties in
     length are broken by id and start, so places do not depend on how the rows are partitioned.
+    Columns that have one of the two new names are replaced, and an empty table gives no rows.
     """
     spark = pieces.sparkSession
     pieces = pieces.drop("sequence_id", "offset")

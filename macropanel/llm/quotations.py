@@ -8,7 +8,8 @@ later, and otherwise the message before it. Replies follow what they answer, dep
 
 Everything runs as Spark SQL, and no conversation has to fit in one task. Repeated rows count once.
 Messages are ordered by `turn`, null last, and then by a hash of role and text. A null role is
-`unknown`, a null text is empty, and rows without a `conv_id` form one conversation.
+`unknown`, a null text is empty, and rows without a `conv_id` form one conversation. Texts are read
+whole. Other columns are ignored, and an empty table gives no rows.
 """
 
 from pyspark.sql import Column, DataFrame

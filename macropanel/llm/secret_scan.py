@@ -7,7 +7,8 @@ cleared tokens is random. The others are reported with the kind `random`.
 
 One pass counts the tests and a second applies the levels, so no text is shuffled. Each row is
 scanned whole and on its own, whatever its id and however often it is repeated. Null and empty texts
-have no spans. Offsets are code points, and ends are exclusive.
+have no spans. Offsets are code points, and ends are exclusive. Other columns, whatever their names,
+play no part, and an empty table gives no rows.
 """
 
 import re

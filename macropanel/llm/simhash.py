@@ -7,6 +7,7 @@ way of reaching it (65 for radius 2), however large a group of copies or near co
 
 Texts are read whole. Null and blank ones have the fingerprint zero and link like any other. Rows
 that share an id are one document. A row without an id links with nothing and is never dropped.
+A tied bit is 0. Other columns, whatever their names, play no part. An empty table gives no rows.
 """
 
 from itertools import combinations, islice, repeat

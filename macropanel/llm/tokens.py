@@ -28,8 +28,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_length:
 
     A piece has its `doc_id`, its `start` and `length` in tokens, the document's `doc_tokens` and
     its `ids` as little-endian unsigned 32-bit numbers. A null or empty text is the end id alone.
-    Every row is encoded, whatever its id and however often it is repeated. `tokenizer_file` is a
-    JSON file of the `tokenizers` library; executors need not have it.
+    Every row is encoded whole, whatever its id and however often it is repeated. Other columns are
+    ignored. `tokenizer_file` is a JSON file of the `tokenizers` library; executors do not need it.
     """
     definition = Path(tokenizer_file).read_text("utf-8")
     per_worker = docs.sparkSession.sparkContext.broadcast({"definition": definition})

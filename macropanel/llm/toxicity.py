@@ -5,7 +5,8 @@ the k-th is `sigmoid(score - threshold[k])`: all grades share the weights. The m
 bounded sample of labelled documents and then scores the corpus in one pass without a shuffle.
 
 Each row is scored whole and on its own, whatever its id and however often it is repeated. A null
-text is an empty one. Without labels above grade 0, nothing is toxic.
+text is an empty one. Without labels above grade 0, nothing is toxic; a chance exactly at the limit
+is. Other columns, whatever their names, play no part, and an empty table gives no rows.
 """
 
 from collections.abc import Iterator

@@ -57,6 +57,7 @@ def page_records(
     Of pages with equal payloads of at least `revisit_from` bytes, that with the largest `page_id`
     is a response and the others revisit it. Repeated rows give repeated records. A null html is an
     empty payload, a null url is written as `about:blank`, and a page without an id is a response.
+    Pages of any length are stored whole. Other columns are ignored, and no pages give no records.
     """
     uri = F.coalesce("url", F.lit("about:blank"))
     for unsafe in "\r\n\t ":

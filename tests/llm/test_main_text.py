@@ -36,6 +36,8 @@ def test_blocks_survive_broken_markup():
     )
     assert [block.text for block in leaf_blocks(html)] == ["a b", "c A<p>", "d", "e"]
     assert [block.text for block in leaf_blocks(f"&#{'9' * 5000};")] == ["�"]
+    for cut_off in ('<a href="/x', "<!-- <p>c</p>", "</"):
+        assert [block.text for block in leaf_blocks(f"<p>a < b {cut_off}")] == ["a < b"]
     assert len(leaf_blocks("<div>x" * 20_000)) == 20_000
 
 
