@@ -4,6 +4,7 @@ One start of Lloyd's algorithm often ends far from the best clustering of heavy-
 several starts compete. Each is fitted on all rows.
 """
 
+import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -14,8 +15,8 @@ from pyspark.sql import functions as F
 
 STARTS = 16
 MAX_PASSES = 500
-# A start has converged once no centre moves further than this, in standard deviations.
-_TOLERANCE = 1e-9
+# A start has converged once no centre moves by more than this share of a typical row's distance.
+_TOLERANCE = 0.001
 _STARTS_AT_ONCE = 8
 # Seeds alone give k-means|| much the same centres, so the starts also differ in how they begin.
 _BEGINNINGS = ({"initSteps": 2}, {"initMode": "random"}, {"initSteps": 1}, {"initSteps": 3})
@@ -32,8 +33,8 @@ def with_cluster(
 
     Raises `RuntimeError` if the best start has not converged within `max_passes`.
     """
-    means, deviations = rows.agg(
-        F.array(*map(F.avg, features)), F.array(*map(F.stddev_pop, features))
+    n_rows, means, deviations = rows.agg(
+        F.count("*"), F.array(*map(F.avg, features)), F.array(*map(F.stddev_pop, features))
     ).first()
     if not any(deviations):
         return rows.withColumn("cluster", F.lit(0))
@@ -43,13 +44,16 @@ def with_cluster(
     )
     points = rows.withColumn("_point", array_to_vector(F.array(*axes)))
 
-    def fit(seed: int) -> KMeansModel:
+    def fit(seed: int, passes: int, tolerance: float) -> KMeansModel:
         beginning = _BEGINNINGS[seed % len(_BEGINNINGS)]
-        start = KMeans(k=k, seed=seed, maxIter=max_passes, tol=_TOLERANCE, **beginning)
+        start = KMeans(k=k, seed=seed, maxIter=passes, tol=tolerance, **beginning)
         return start.setFeaturesCol("_point").setPredictionCol("cluster").fit(points)
 
+    # An outlier can inflate the deviations, so a short trial measures how far rows really lie.
+    typical = math.sqrt(fit(0, passes=3, tolerance=0).summary.trainingCost / n_rows) + 1e-9
     with ThreadPoolExecutor(_STARTS_AT_ONCE) as pool:
-        best = min(pool.map(fit, range(starts)), key=lambda model: model.summary.trainingCost)
+        models = pool.map(lambda seed: fit(seed, max_passes, _TOLERANCE * typical), range(starts))
+        best = min(models, key=lambda model: model.summary.trainingCost)
     if best.summary.numIter >= max_passes:
         raise RuntimeError(f"K-means has not converged after {max_passes} passes")
     return best.transform(points).drop("_point")

@@ -25,7 +25,7 @@ _TO_BOX = "greatest(low[{0}] - point[{0}], point[{0}] - high[{0}], 0)"
 
 
 def nearest_neighbours(
-    points: DataFrame, k: int, settled_share: float = 0.02, block_rows: int = 512
+    points: DataFrame, k: int, settled_share: float = 0.05, block_rows: int = 512
 ) -> DataFrame:
     """For each `id` with its `point`: up to `k` rows of `rank`, `neighbour` and true `distance`.
 

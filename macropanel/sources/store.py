@@ -19,9 +19,9 @@ from macropanel.session import materialize, temporary_tables
 from macropanel.sources import files
 from macropanel.sources.tables import Table
 
-# The number of partitions of the tables that go by key. A store keeps the one it began with.
+# The number of partitions of the tables that go by key; by default one for each of the cluster's
+# cores. A store keeps the number that it began with.
 BUCKETS_SETTING = "spark.macropanel.keyBuckets"
-DEFAULT_BUCKETS = 8
 
 # The only partition of a table that has none.
 _WHOLE = "all"
@@ -38,7 +38,7 @@ class Snapshot:
         self.batch_id: int | None = manifest.get("batch_id")
         self._tables: dict[str, dict[str, list[str]]] = manifest.get("tables", {})
         self._buckets = manifest.get("buckets") or int(
-            self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))
+            self.spark.conf.get(BUCKETS_SETTING, str(self.spark.sparkContext.defaultParallelism))
         )
 
     def has(self, table: Table) -> bool:

@@ -41,7 +41,7 @@ def latest_fx_responses(responses: DataFrame, overrides: DataFrame | None = None
     winners = latest_ids(responses, FX_SERIES_KEY)
     if overrides is not None:
         winners = winners.join(overrides, "currency_code", "left_anti")
-    return _chosen(responses, winners.select("response_id"), FX_SERIES_KEY)
+    return _chosen(responses, winners, FX_SERIES_KEY)
 
 
 def response_rates(responses: DataFrame) -> DataFrame:
@@ -103,8 +103,8 @@ def with_indicator_name(
 
 def latest_indicator_responses(responses: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The latest response per country and catalogued indicator, under the catalogue's name."""
-    winners = latest_ids(with_indicator_name(responses, catalogue), INDICATOR_SERIES_KEY)
-    return _chosen(responses, winners.select("response_id", "indicator"), INDICATOR_SERIES_KEY)
+    winners = latest_ids(responses, ("wb_code", "indicator_code"))
+    return _chosen(with_indicator_name(responses, catalogue), winners, INDICATOR_SERIES_KEY)
 
 
 def indicator_values(responses: DataFrame) -> DataFrame:
@@ -138,7 +138,8 @@ def extract_indicators(responses: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 def _chosen(responses: DataFrame, winners: DataFrame, key: Sequence[str]) -> DataFrame:
     """One copy of each winning response. The other bodies are dropped where they are read."""
-    return without_repeats(responses.join(broadcast_if_small(winners), "response_id"), key)
+    ids = broadcast_if_small(winners.select("response_id"))
+    return without_repeats(responses.join(ids, "response_id", "left_semi"), key)
 
 
 def _last_listed() -> Column:
