@@ -19,9 +19,9 @@ from macropanel.session import materialize, temporary_tables
 _CURVE_BITS = 24
 _CURVES_PER_PASS = 12
 _BOXES_PER_BOX = 16
-# How far a point is, along one axis, from another point and from a box.
-_TO_POINT = "point[{0}] - other[{0}]"
-_TO_BOX = "greatest(low[{0}] - point[{0}], point[{0}] - high[{0}], 0)"
+# How far a point `x` is, along one axis, from a point `y` and from a box.
+_TO_POINT = "x{0} - y{0}"
+_TO_BOX = "greatest(low_x{0} - x{0}, x{0} - high_x{0}, 0)"
 
 
 def nearest_neighbours(
@@ -78,31 +78,35 @@ def nearest_within(points: DataFrame, radius: float, block_rows: int = 32) -> Da
     with temporary_tables(points.sparkSession) as keep:
         points = materialize(points.select("id", "point", "space"))
         axes = range(_dimensions(points))
-        blocks = _blocks(points, range(1), block_rows).drop("curve")
-        members = blocks.toDF("neighbour", "other", "space", "block")
+        # As plain columns, coordinates give the joins far faster code than as an array.
+        coordinates = {f"x{axis}": F.col("point")[axis] for axis in axes}
+        blocks = _blocks(points, range(1), block_rows).withColumns(coordinates)
+        blocks = blocks.select("id", "space", "block", *coordinates)
+        members = blocks.toDF("neighbour", "space", "block", *(f"y{axis}" for axis in axes))
 
         def length(gap: str) -> Column:
-            gaps = (gap.format(axis) for axis in axes)
-            return F.expr(f"sqrt({' + '.join(f'({gap}) * ({gap})' for gap in gaps)})")
+            return F.expr(f"sqrt({' + '.join(f'pow({gap.format(axis)}, 2)' for axis in axes)})")
 
         def nearest(offers: DataFrame) -> DataFrame:
             best = offers.groupBy("id").agg(F.min(F.struct("distance", "neighbour")).alias("best"))
             return best.select("id", "best.neighbour", "best.distance")
 
         def meetings(visits: DataFrame) -> DataFrame:
-            pairs = visits.join(members, ["space", "block"]).where("id != neighbour")
-            pairs = pairs.withColumn("distance", length(_TO_POINT)).where("distance < bound")
+            pairs = across_all_cores(visits).join(members, ["space", "block"])
+            pairs = pairs.withColumn("distance", length(_TO_POINT))
+            pairs = pairs.where("id != neighbour AND distance < bound")
             return pairs.select("id", "neighbour", "distance")
 
         limit = F.lit(math.nextafter(radius, math.inf))
         at_home = materialize(nearest(meetings(blocks.withColumn("bound", limit))))
-        visits = across_all_cores(points, "id").join(at_home, "id", "left")
-        visits = visits.withColumns({"bound": F.coalesce("distance", limit), "block": F.lit(0)})
-        for boxes in _box_levels(blocks, axes):
-            seekers = visits.selectExpr("id", "point", "space", "bound", "bigint(block) AS parent")
-            visits = table_join(seekers, boxes, ["parent"], "inner", spread_by="id")
+        visits = blocks.join(at_home, "id", "left")
+        visits = visits.withColumns({"bound": F.coalesce("distance", limit), "block": F.expr("0L")})
+        for boxes in _box_levels(blocks, ["space", *coordinates]):
+            seekers = visits.selectExpr("id", "space", "bound", "block AS parent", *coordinates)
+            visits = table_join(across_all_cores(seekers), boxes, ["parent"], "inner", spread_by="id")
             visits = visits.where("space BETWEEN low_space AND high_space")
             visits = visits.where(length(_TO_BOX) < F.col("bound"))
+            visits = materialize(visits.select("id", "space", "bound", "block", *coordinates))
         return keep(nearest(meetings(visits).union(at_home)))
 
 
@@ -134,28 +138,29 @@ def _blocks(points: DataFrame, curves: range, block_rows: int) -> DataFrame:
 
 
 def _grid_cell(curve: int, centre: np.ndarray, scale: float) -> str:
-    """SQL for a point's cell in a randomly turned and shifted grid that outliers cannot stretch."""
-    dice = np.random.default_rng(curve)
-    directions = np.linalg.qr(dice.standard_normal((len(centre), len(centre)))).Q / scale
+    """SQL for a point's cell in a grid that outliers cannot stretch.
 
-    def index(direction: np.ndarray) -> str:
+    The grid of curve 0 follows the axes, which keeps boxes tight. Others are turned and shifted.
+    """
+    dice, size = np.random.default_rng(curve), len(centre)
+    directions = np.linalg.qr(dice.standard_normal((size, size))).Q if curve else np.eye(size)
+    shifts = dice.random(size) if curve else np.zeros(size)
+
+    def index(direction: np.ndarray, shift: float) -> str:
         along = " + ".join(f"{weight}D * point[{axis}]" for axis, weight in enumerate(direction))
-        share = f"atan({along} - ({direction @ centre}D)) / pi() + {0.5 + dice.random()}D"
+        share = f"atan({along} - ({direction @ centre}D)) / pi() + {0.5 + shift}D"
         return f"bigint(({share}) * {2**_CURVE_BITS})"
 
-    return f"array({', '.join(map(index, directions))})"
+    return f"array({', '.join(map(index, directions / scale, shifts))})"
 
 
-def _box_levels(blocks: DataFrame, axes: range) -> list[DataFrame]:
+def _box_levels(blocks: DataFrame, axes: list[str]) -> list[DataFrame]:
     """The bounding boxes of runs of blocks, each with its `parent`, the longest runs first."""
-    corners = [
-        F.array(*(extreme(F.col(name)[axis]) for axis in axes)).alias(name)
-        for name, extreme in (("low", F.min), ("high", F.max))
-    ]
-    corners += [F.min("low_space").alias("low_space"), F.max("high_space").alias("high_space")]
+    ends = {"low": F.min, "high": F.max}
+    corners = [ends[end](f"{end}_{axis}").alias(f"{end}_{axis}") for end in ends for axis in axes]
     parent, levels = F.floor(F.col("block") / _BOXES_PER_BOX), []
-    inner = blocks.select("block", "point", "point", "space", "space")
-    inner = inner.toDF("parent", "low", "high", "low_space", "high_space")
+    inner = blocks.withColumns({f"{end}_{axis}": F.col(axis) for end in ends for axis in axes})
+    inner = inner.withColumnRenamed("block", "parent")
     while not levels or inner.count() > _BOXES_PER_BOX:
         boxes = inner.groupBy(F.col("parent").alias("block")).agg(*corners)
         inner = materialize(boxes.withColumn("parent", parent))
