@@ -40,8 +40,10 @@ PATTERNS = {
 }
 RANDOM = "random"
 
-_TOKEN = f"[A-Za-z0-9+/_-]{{{min(encoding.shortest for encoding in randomness.ENCODINGS)},}}"
-_ANY_SUSPECT = "|".join([_TOKEN, *(f"(?:{pattern})" for pattern, _ in PATTERNS.values())])
+_SHORTEST = min(encoding.shortest for encoding in randomness.ENCODINGS)
+_TOKEN = re.compile(f"[A-Za-z0-9+/_-]{{{_SHORTEST},}}")
+_PART = re.compile(f"[A-Za-z0-9]{{{_SHORTEST},}}")
+_ANY_SUSPECT = "|".join([_TOKEN.pattern, *(f"(?:{pattern})" for pattern, _ in PATTERNS.values())])
 
 
 class Span(NamedTuple):
@@ -53,7 +55,7 @@ class Span(NamedTuple):
 def find_secrets(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
     """Each row's `doc_id` and `spans`, by start and then in the order of `PATTERNS`.
 
-    Spans of different kinds may overlap. A random token that the patterns cover is not repeated.
+    Spans of different kinds may overlap. A random token that other spans cover is not repeated.
     """
     levels = randomness.rejection_levels(token_tests(docs), rate)
     spans = _per_suspect_text(
@@ -114,10 +116,13 @@ def _per_suspect_text(scan: Callable[[str], Any], result_type: str, otherwise: A
 
 
 def _tested_tokens(text: str) -> Iterator[tuple[int, int, str, float]]:
-    for match in re.finditer(_TOKEN, text):
-        if encoding := randomness.infer_encoding(match[0]):
-            p_value = randomness.battery(match[0], encoding.alphabet).p_value
-            yield *match.span(), randomness.stratum(encoding, len(match[0])), p_value
+    """Tests each token whole, and then its long parts, as a key may follow a prefix or a path."""
+    for token in _TOKEN.finditer(text):
+        parts = (part.span() for part in _PART.finditer(text, *token.span()))
+        for start, end in dict.fromkeys([token.span(), *parts]):
+            if encoding := randomness.infer_encoding(text[start:end]):
+                p_value = randomness.battery(text[start:end], encoding.alphabet).p_value
+                yield start, end, randomness.stratum(encoding, end - start), p_value
 
 
 def _spans(text: str, levels: Mapping[str, float]) -> list[Span]:
@@ -130,9 +135,8 @@ def _spans(text: str, levels: Mapping[str, float]) -> list[Span]:
     covered = np.zeros(len(text), bool)
     for span in spans:
         covered[span.start : span.end] = True
-    spans += [
-        Span(RANDOM, start, end)
-        for start, end, stratum, p_value in _tested_tokens(text)
-        if p_value > levels.get(stratum, 0.0) and not covered[start:end].all()
-    ]
+    for start, end, stratum, p_value in _tested_tokens(text):
+        if p_value > levels.get(stratum, 0.0) and not covered[start:end].all():
+            spans.append(Span(RANDOM, start, end))
+            covered[start:end] = True
     return sorted(spans, key=lambda span: span.start)

@@ -93,6 +93,12 @@ def test_unknown_secrets_are_found_among_identifiers(spark):
     assert sum(map(len, spans[200:])) <= 10
 
 
+def test_a_key_at_the_end_of_a_path_is_found(spark):
+    path = "https://example.org/web-hooks/send_message/"
+    found = secret_scan.find_secrets(documents(spark, [(1, path + token(3))]))
+    assert tuples(found) == [(1, [("random", len(path), len(path) + 40)])]
+
+
 def test_redaction_merges_overlaps_and_changes_nothing_else(spark):
     secret, long = f'😀 token="{"0a" * 20}" and {token(3)}', prose(0, 300_000)
     rows = [(1, secret), (1, secret), (2, None), (3, ""), (None, f"{long} {token(2)}"), (4, "fine")]
