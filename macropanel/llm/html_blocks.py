@@ -52,8 +52,8 @@ class _Element:
     tag: str
     names: frozenset[str]
     parent: "_Element | None"
-    # What the element holds: characters of text, leaves, and whether the page's headline.
-    size: int = 0
+    # What the element holds: its share of the page's text, leaves, and whether the headline.
+    share: float = 0.0
     n_leaves: int = 0
     has_headline: bool = False
     # What it and its ancestors say: all their signals, and the innermost verdict among them.
@@ -93,7 +93,7 @@ class _LeafParser(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self._unseen:
             return
-        if tag in _BLOCK_TAGS:
+        if tag in _BLOCK_TAGS or self._stands_alone(tag, attrs):
             self.end_leaf()
             while tag in _CLOSED_BY.get(top := self._open[-1].tag, ()):
                 self._close(top)
@@ -113,7 +113,7 @@ class _LeafParser(HTMLParser):
             self._unseen = None if tag == self._unseen else self._unseen
         elif tag == "a":
             self._in_link = False
-        elif tag in _BLOCK_TAGS:
+        elif tag in _BLOCK_TAGS or self._open_tags[tag]:
             self.end_leaf()
             if self._open_tags[tag]:
                 self._close(tag)
@@ -132,6 +132,12 @@ class _LeafParser(HTMLParser):
             self.leaves.append(_Leaf(text, min(1, self._link_size / len(text)), self._open[-1]))
         self._texts, self._link_size = [], 0
 
+    def _stands_alone(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        """Whether an inline element is furniture between the blocks, as many adverts are."""
+        if tag not in ("ins", "span") or self._open[-1].tag in _TEXT_TAGS:
+            return False
+        return not any(map(str.strip, self._texts)) and bool(_names(attrs) & _FURNITURE_NAMES)
+
     def _close(self, tag: str) -> None:
         closed = None
         while closed != tag:
@@ -196,11 +202,12 @@ def _measure(elements: list[_Element], leaves: list[_Leaf]) -> int | None:
     That is the highest heading that is neither a link nor part of the furniture. Parents come
     before their children in `elements`.
     """
+    page_size = sum(len(leaf.text) for leaf in leaves)
     for text, _, element in leaves:
-        element.size += len(text)
+        element.share += len(text) / page_size
         element.n_leaves += 1
     for element in reversed(elements[1:]):
-        element.parent.size += element.size
+        element.parent.share += element.share
         element.parent.n_leaves += element.n_leaves
 
     # Only a heading of the first rank can clear the elements around it of being furniture.
@@ -209,15 +216,16 @@ def _measure(elements: list[_Element], leaves: list[_Leaf]) -> int | None:
         for element in elements[1:]:
             given[element] = _verdict(element, given[element.parent], has_headline=tag == "h1")
     headings = (
-        (link_share > 0.5 or verdicts[element.tag][element] == "furniture", element.tag, i)
+        (element.tag, verdict != "content", i)
         for i, (_, link_share, element) in enumerate(leaves)
-        if element.tag in verdicts
+        if element.tag in verdicts and link_share <= 0.5
+        if (verdict := verdicts[element.tag][element]) != "furniture"
     )
-    is_unlikely, _, headline = min(headings, default=(True, "", 0))
-    element = None if is_unlikely else leaves[headline].element
+    *_, headline = min(headings, default=[None])
+    element = None if headline is None else leaves[headline].element
     while element:
         element.has_headline, element = True, element.parent
-    return None if is_unlikely else headline
+    return headline
 
 
 def _verdict(element: _Element, inherited: str, has_headline: bool) -> str:
@@ -227,7 +235,7 @@ def _verdict(element: _Element, inherited: str, has_headline: bool) -> str:
         return inherited
     if names.isdisjoint(_FURNITURE_NAMES):
         return inherited if names.isdisjoint(_CONTENT_NAMES) else "content"
-    is_wrapper = element.tag in ("div", "form") and element.size > 0.8 * element.parent.size
+    is_wrapper = element.tag in ("div", "form") and element.share > 0.5
     return inherited if has_headline and (is_wrapper or inherited == "content") else "furniture"
 
 

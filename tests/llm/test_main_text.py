@@ -20,6 +20,9 @@ LAYOUTS = [
     f'<body class="has-sidebar"><form id="page"><div id="cookieBar">We use cookies.</div>{MENU}'
     f'<div class="postBody">{ARTICLE}<div class="ad-slot">Buy our fine umbrellas now.</div></div>'
     f'<div class="comment">{REMARK}</div><div id="foot">&copy; Weather</div></form>',
+    f"<table><tr><td>Weather<tr><td>{MENU}<td>{ARTICLE}<tr><td>&copy; Weather</table>",
+    f'<div><header><h1>Weather</h1></header></div><article>{ARTICLE}<span class="ad">Buy.</span>'
+    f'</article><section><article><h2><a href="/b">Snow</a></h2>{REMARK}</article></section>',
     f'<div class="k1">{MENU}</div><div class="k2">{ARTICLE}</div><div class="z">&copy; 2026</div>',
 ]
 
