@@ -276,8 +276,8 @@ def _links_of_blocks(members: DataFrame, nodes: DataFrame, bound: _Bound) -> Dat
         counts = is_linked @ right["copies"].to_numpy(), left["copies"].to_numpy() @ is_linked
         groups = left["group"].to_numpy()
         return pa.concat_tables(
-            pa.table([side["id"], side["group"], groups[hubs], count], schema.names).filter(count > 0)
-            for side, hubs, count in zip((left, right), _hubs(is_linked), counts)
+            pa.table([side["id"], side["group"], groups[hubs], n], schema.names).filter(n > 0)
+            for side, hubs, n in zip((left, right), _hubs(is_linked), counts)
         )
 
     rows = members.select(*_TILE, "block", F.col("a").alias("id")).join(nodes, "id")
