@@ -102,8 +102,8 @@ def nearest_within(points: DataFrame, radius: float, block_rows: int = 32) -> Da
         visits = blocks.join(at_home, "id", "left")
         visits = visits.withColumns({"bound": F.coalesce("distance", limit), "block": F.expr("0L")})
         for boxes in _box_levels(blocks, ["space", *coordinates]):
-            seekers = visits.selectExpr("id", "space", "bound", "block AS parent", *coordinates)
-            visits = table_join(across_all_cores(seekers), boxes, ["parent"], "inner", spread_by="id")
+            seekers = across_all_cores(visits.withColumnRenamed("block", "parent"))
+            visits = table_join(seekers, boxes, ["parent"], "inner", spread_by="id")
             visits = visits.where("space BETWEEN low_space AND high_space")
             visits = visits.where(length(_TO_BOX) < F.col("bound"))
             visits = materialize(visits.select("id", "space", "bound", "block", *coordinates))

@@ -42,6 +42,16 @@ def quotes(*dated_rates: tuple, code: str = "A", first_id: int = 0) -> list[tupl
     ]
 
 
+def star_of(*facts: tuple, names: str = "N", regions: tuple = (None, None, None)) -> dict:
+    """A star schema whose countries, one per letter of `names`, have the keys 1, 2 and so on."""
+    countries = [(key, name, "A", regions[key - 1]) for key, name in enumerate(names, 1)]
+    return {"fact_macro_indicators": facts, "dim_countries": countries, "dim_time": YEARS}
+
+
+def staged_row(row_id: int, name: str, year: int | None, *measures: float | None) -> tuple:
+    return row_id, at(1), "W", name, year, *(measures or (1, 1, 1)), "feed"
+
+
 def test_annual_means_take_any_text_with_a_year_and_let_a_gap_supersede_a_rate(run):
     feed = quotes((1, 9), (1, NAN), (2, -1), ("2024-02-30", 4), ("04-03-2021", 0), ("n/a", 1))
     assert run("fx_annual_mean", fx_daily=feed + feed + quotes((None, 1), first_id=9)) == [
@@ -142,8 +152,7 @@ def test_revisions_can_cancel_out_and_a_confirmation_is_none(run):
 
 def test_an_index_chain_breaks_at_a_missing_year(run):
     facts = [(1, 19, 1, 1, 1), (1, 20, 2, None, 7), (1, 21, 3, 10, 50), (1, 22, 0, -200, -100)]
-    star = {"dim_time": YEARS, "dim_countries": [(1, "N", "A", None)]}
-    assert run("macro_index_levels", fact_macro_indicators=[*facts, (1, 24, 4, 1, 1)], **star) == [
+    assert run("macro_index_levels", **star_of(*facts, (1, 24, 4, 1, 1))) == [
         (1, 2020, 100, 100, 100, 100),
         (1, 2021, 110, 150, 150, 100),
         (1, 2022, -110, 0, None, None),
@@ -154,8 +163,7 @@ def test_an_index_chain_breaks_at_a_missing_year(run):
 def test_coverage_counts_zero_as_a_value_and_only_inner_gaps(run):
     facts = [(1, 18, 0, None, None), (1, 19, NAN, 1, None), (1, 20, 1, None, None)]
     facts += [(1, 24, 1, None, math.inf), (1, 99, 1, 1, 1)]
-    star = {"dim_time": YEARS, "dim_countries": [(1, "N", "A", None)]}
-    assert run("panel_coverage", fact_macro_indicators=facts, **star) == [
+    assert run("panel_coverage", **star_of(*facts)) == [
         (1, "fx_rate", 3, 2018, 2024, 2, 3),
         (1, "gdp_growth_pct", 1, 2019, 2019, 0, 0),
         (1, "inflation_rate_pct", 0, None, None, None, None),
@@ -184,8 +192,7 @@ def test_an_empty_override_is_told_from_a_year_without_one(run):
 
 
 def test_new_years_change_no_key_and_take_none_from_an_orphaned_fact(run):
-    years = enumerate([2021, 2019, None])
-    staged = [(row_id, at(1), "W", "N", year, 1, 1, 1, None) for row_id, year in years]
+    staged = [staged_row(row_id, "N", year) for row_id, year in enumerate([2021, 2019, None])]
     tables = {"dim_time": [(200, 2020)], "fact_macro_indicators": [(1, 205, 1, 1, 1)]}
     found = run("year_dimension", staged_panel=staged, **tables)
     assert found == [(200, 2020), (206, 2019), (207, 2021)]
@@ -217,3 +224,154 @@ def test_a_reaction_uses_only_what_was_known_and_no_correction_of_an_older_day(r
         (on(3), 2, on(9), 3, 50),
         (on(9), 3, on(9), 3, None),
     ]
+
+
+def test_a_streak_needs_three_rises_and_ends_at_an_equal_rate(run):
+    years = zip(range(18, 25), [1, 2, 3, 4, 4, 5, 6], [99, 2, None, 4, 99, 99, 99])
+    facts = ((1, year, rate, None, inflation) for year, rate, inflation in years)
+    assert run("depreciation_streaks", **star_of(*facts)) == [(1, 2019, 2021, 3, 300, 3)]
+
+
+def test_interpolation_replaces_a_zero_and_never_extrapolates(run):
+    star = star_of((1, 20, 1, 0, 0), (1, 21, 0, 0, 0), (1, 23, 7, 0, 0))
+    assert [row[2:] for row in run("fx_gap_interpolation", **star)[1:7]] == [
+        (None, "missing"),
+        (1, "stored"),
+        (3, "interpolated"),
+        (5, "interpolated"),
+        (7, "stored"),
+        (None, "missing"),
+    ]
+
+
+def test_a_correlation_needs_five_pairs_and_no_constant_side(run):
+    years = list(zip(range(20, 26), [1, 2, 2, 4, 4, 8], [0, 1, 5, 1, 5, 1]))
+    opposed = [(1, year, rate, None, inflation) for year, rate, inflation in years]
+    constant = [(2, year, rate, None, 0.1) for year, rate, _ in years]
+    assert run("fx_inflation_correlation", **star_of(*opposed, *constant, names="NM")) == [
+        (1, 5, -1, 4, None),
+        (2, 5, None, 4, None),
+    ]
+
+
+def test_the_panel_as_of_a_moment_excludes_that_moment_and_skips_empty_releases(run):
+    published = [(at(1), 1), (at(1), 2), (at(2), NAN), (datetime(2025, 7, 1), 9)]
+    releases = [(n, moment, "W", "gdp", 2020, value) for n, (moment, value) in enumerate(published)]
+    found = run("indicator_panel_as_of", indicator_obs=releases)
+    assert found == [("W", 2020, 2, *[None] * 5, at(1))]
+
+
+def test_zeros_make_a_year_complete_and_nan_does_not(run):
+    star = star_of((1, 20, 0, 0, 0), (1, 25, 1, NAN, 1), (2, 23, 1, 2, 3), names="NNM")
+    assert run("latest_complete_kpis", **star) == [
+        (1, "N", 2020, 0, 0, 0, 3),
+        (2, "N", 2023, 1, 2, 3, 0),
+        (3, "M", *[None] * 5),
+    ]
+
+
+def test_tied_depreciations_each_take_a_place_and_a_flat_rate_none(run):
+    rates = {1: (2, 3), 2: (4, 6), 3: (5, 5)}
+    facts = ((key, 20 + i, rates[key][i], None, None) for key in rates for i in (0, 1))
+    assert run("top_depreciations", **star_of(*facts, names="ZYX")) == [
+        (2021, 1, 1, "Z", 3, 50, None),
+        (2021, 2, 2, "Y", 6, 50, None),
+    ]
+
+
+def test_a_null_region_is_told_from_a_subtotal(run):
+    facts = [(1, 20, 1, 1, None), (1, 21, 2, 3, None), (2, 20, 2, 8, None), (2, 21, 1, None, None)]
+    found = run("region_year_rollup", **star_of(*facts, names="NM", regions=(None, "East")))
+    assert found[:3] == [
+        ("all", None, None, 4, 2, 1, 25, 4, None),
+        ("region", None, None, 2, 1, 1, 100, 2, None),
+        ("region", "East", None, 2, 1, 0, -50, 8, None),
+    ]
+
+
+def test_the_preview_takes_nan_for_null_and_counts_what_would_be_erased(run):
+    staged = [staged_row(year, "N", 2000 + year, 2, NAN, None) for year in (20, 21, 22)]
+    star = star_of((1, 20, 2, None, NAN), (1, 21, 3, 4, None), names="NN")
+    assert run("load_change_preview", staged_panel=staged, **star) == [
+        (1, 20, 20, "unchanged", 0, 0, 2, 2),
+        (1, 21, 21, "update", 2, 1, 3, 2),
+        (1, 22, 22, "insert", 1, 0, None, 2),
+    ]
+
+
+def test_a_stored_rate_two_percent_off_still_matches(run):
+    stored = enumerate([1, 98, 102, 102.1, NAN, None], 19)
+    star = star_of(*((1, year, rate, 0, 0) for year, rate in stored))
+    feed = quotes(*((f"{year}-01-01", 100) for year in range(2019, 2024)))
+    found = run("stored_rate_reconciliation", fx_daily=feed, **star)
+    assert [row[-1] for row in found] == ["match", "match", "mismatch", "no_stored", "no_feed"]
+
+
+def test_a_fact_can_fail_several_health_checks(run):
+    star = star_of((9, 99, 1, 0, 0), (1, 20, 1, 0, 0), (1, 21, 0, 0, 0), names="NNM")
+    star["fact_macro_indicators"] += ((1, 99, -math.inf, NAN, None),)
+    assert run("warehouse_health_audit", **star) == [
+        ("country_without_facts", 3, 2),
+        ("no_measures", 4, 1),
+        ("rate_not_positive", 4, 1),
+        ("shared_name", 3, 2),
+        ("stand_in_rate", 4, 1),
+        ("unknown_country", 4, 1),
+        ("unknown_time", 4, 2),
+        ("year_without_facts", 9, 7),
+    ]
+
+
+def test_an_empty_text_is_a_key_and_a_null_is_not(run):
+    feed = quotes((1, 1), (1, 2), ("", 1), (None, 1))
+    assert run("key_violations", fx_daily=feed + feed[:1]) == [
+        ("fx_daily", "A", None, None, 1, 1, True),
+        ("fx_daily", "A", "2024-01-01", None, 3, 2, False),
+    ]
+
+
+def test_an_unmapped_row_gets_the_first_reason_that_applies(run):
+    keys = [("n", None), ("N ", 1999), ("N", 1999), ("N", 2020)]
+    staged = [staged_row(row_id, *key) for row_id, key in enumerate(keys)]
+    found = run("unmapped_rows", staged_panel=staged * 2, **star_of(names="NN"))
+    assert [row[-1] for row in found] == ["null_year", "unknown_country", "unknown_year"]
+
+
+FAILING_FEEDS = {
+    "registry": [(n, "N", None, code, "W") for n, code in enumerate(["A", "B", "C", "USD"])],
+    "fx_overrides": [("C", 2020, None)],
+    "fx_responses": [
+        (1, at(1), "A", 200, '{"rates": {"2020-01-02": {"A": 1}}}'),
+        (2, at(1), "A", None, None),
+        (3, at(1), "B", 200, '{"rates": {}}'),
+    ],
+}
+
+
+def test_only_good_rates_of_the_lowest_key_are_at_risk_from_a_fallback(run):
+    facts = [(1, 19, 5, 0, 0), (1, 20, 7, 0, 0), (1, 21, 1, 0, 0), (2, 20, 5, 0, 0)]
+    assert run("fallback_overwrite_audit", **FAILING_FEEDS, **star_of(*facts, names="NN")) == [
+        (0, 2020, 1, "A", "bad_status", 7),
+        (1, 2020, 1, "B", "bad_body", 7),
+        (3, 2020, 1, "USD", "no_response", 7),
+    ]
+
+
+def test_neither_the_dollar_nor_an_overridden_currency_is_fetched_again(run):
+    catalogue = [("G", "gdp"), ("U", "unemployment")]
+    assert run("refetch_list", indicators=catalogue, **FAILING_FEEDS) == [
+        ("fx", "A", None, "bad_status", None, at(1), 1),
+        ("fx", "B", None, "no_rates", 200, at(1), 1),
+        ("indicator", "W", "G", "no_response", None, None, 4),
+    ]
+
+
+def test_a_sync_updates_every_key_of_a_name_and_numbers_past_orphaned_facts(run):
+    registry = [(1, "N", "West", "B", "W"), (2, "n", None, "C", "W"), (3, "N", None, "A", "W")]
+    star = star_of((7, 20, 1, 1, 1), names="NNM", regions=("East", None, None))
+    assert run("dim_country_sync", registry=registry, **star) == [
+        (1, "N", "A", None, "updated"),
+        (2, "N", "A", None, "unchanged"),
+        (3, "M", "A", None, "unlisted"),
+        (8, "n", "C", None, "added"),
+    ]
