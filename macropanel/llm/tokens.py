@@ -19,7 +19,7 @@ _SPACING_PROBE = "It's  one,\ttwo\n3 ."
 # New words are encoded this many at a time, with a rare word of one token between them.
 _WORDS_PER_CALL = 256
 _SEPARATOR = "~"
-_MAX_REMEMBERED_BYTES = 64 * 2**20
+_MAX_REMEMBERED_BYTES = 32 * 2**20
 _SPLIT_AT_ONCE_BYTES = 8 * 2**20
 
 

@@ -64,7 +64,9 @@ def chunks(texts: pa.Array, size: int = _CHUNK_BYTES) -> Iterator[slice]:
     """Consecutive stretches of whole texts, of about `size` bytes, which bound a task's memory."""
     filled = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
     cuts = np.flatnonzero(np.diff(filled // size)) + 1
-    return (slice(*ends) for ends in pairwise([0, *cuts.tolist(), len(texts)]))
+    yield from (slice(*ends) for ends in pairwise([0, *cuts.tolist(), len(texts)]))
+    # Arrow would otherwise hold on to the freed memory for the life of the worker.
+    pa.default_memory_pool().release_unused()
 
 
 def small_batches(
