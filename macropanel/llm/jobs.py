@@ -70,7 +70,10 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of those that patterns find, and all spans."""
+    """Each document's secrets: counts and a digest of those that patterns find, and all spans.
+
+    A pattern's span is its whole match, so that of an assignment starts at the name.
+    """
 
     def listed(spans: Column | str) -> Column:
         entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
@@ -81,7 +84,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(of_kind).cast("long").alias(f"n_{kind}")
 
     by_pattern = F.filter("spans", lambda span: span["kind"] != secret_scan.RANDOM)
-    return secret_scan.find_secrets(read_table(spark, data_dir, DOCUMENTS)).select(
+    docs = read_table(spark, data_dir, DOCUMENTS)
+    return secret_scan.find_secrets(docs, with_names=True).select(
         "doc_id",
         *map(count, secret_scan.PATTERNS),
         F.sha2(listed(by_pattern), 256).alias("base_sha256"),

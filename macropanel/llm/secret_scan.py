@@ -52,14 +52,19 @@ class Span(NamedTuple):
     end: int
 
 
-def find_secrets(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE, with_names: bool = False
+) -> DataFrame:
     """Each row's `doc_id` and `spans`, by start and then in the order of `PATTERNS`.
 
     Spans of different kinds may overlap. A random token that other spans cover is not repeated.
+    An `assign` span holds the value. `with_names` makes it the whole match, from the name on.
     """
     levels = randomness.rejection_levels(token_tests(docs), rate)
     spans = _per_suspect_text(
-        lambda text: _spans(text, levels), "array<struct<kind: string, start: long, end: long>>", []
+        lambda text: _spans(text, levels, with_names),
+        "array<struct<kind: string, start: long, end: long>>",
+        [],
     )
     return docs.select("doc_id", spans.alias("spans"))
 
@@ -125,9 +130,9 @@ def _tested_tokens(text: str) -> Iterator[tuple[int, int, str, float]]:
                 yield start, end, randomness.stratum(encoding, end - start), p_value
 
 
-def _spans(text: str, levels: Mapping[str, float]) -> list[Span]:
+def _spans(text: str, levels: Mapping[str, float], with_names: bool = False) -> list[Span]:
     spans = [
-        Span(kind, *match.span(match.lastindex))
+        Span(kind, *match.span(0 if with_names else match.lastindex))
         for kind, (pattern, shortest) in PATTERNS.items()
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[match.lastindex]) >= shortest

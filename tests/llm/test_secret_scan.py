@@ -21,8 +21,9 @@ def token(seed: int, length: int = 40, alphabet: str = BASE62.alphabet) -> str:
 
 def spans_by_plain_patterns(text: str) -> list[tuple]:
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    assignments = re.finditer(assign, text, re.I | re.A)
     found = [
-        *((m.start(2), 0, m.end(2), 8) for m in re.finditer(assign, text, re.I | re.A)),
+        *((m.start(), 0, m.end(), 8) for m in assignments if len(m[2]) >= 8),
         *((m.start(), 1, m.end(), 16) for m in re.finditer("AKIA[A-Z0-9]+", text)),
         *((m.start(), 2, m.end(), 32) for m in re.finditer("[0-9a-f]+", text)),
     ]
@@ -45,6 +46,20 @@ def test_the_job_lists_what_plain_patterns_find(spark, tmp_path):
         assert re.findall(r"(?:assign|access|hex):\d+:\d+", spans) == listed
 
 
+def test_the_job_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    text = f'😀 Token = "{"0a" * 16}" password=1234567 api_key:AKIA{"A" * 12}'
+    add_file(tmp_path, jobs.DOCUMENTS, [(1, text, None, None, None)])
+    spans = "assign:2:43,hex:11:43,assign:62:86,access:70:86"
+    digest = hashlib.sha256(spans.encode()).hexdigest()
+    assert tuples(jobs.secret_spans(spark, str(tmp_path))) == [(1, 2, 1, 1, digest, spans, 0)]
+
+
+def test_a_span_holds_only_the_value_unless_names_are_asked_for(spark):
+    docs = documents(spark, [(1, "my passwd: 12345678")])
+    assert tuples(secret_scan.find_secrets(docs)) == [(1, [("assign", 11, 19)])]
+    assert tuples(secret_scan.find_secrets(docs, with_names=True)) == [(1, [("assign", 3, 19)])]
+
+
 @pytest.mark.parametrize("encoding", randomness.ENCODINGS, ids=lambda encoding: encoding.name)
 def test_random_tokens_get_their_encoding_and_are_rarely_rejected(encoding):
     assert randomness.infer_encoding(encoding.alphabet * 4) == encoding
