@@ -29,13 +29,18 @@ def suggest_names(staged: DataFrame, countries: DataFrame) -> DataFrame:
     which covers a missing, extra, wrong or swapped letter. `n_left_out` counts those characters.
     The fewest win, then the lowest key. Each form keeps only its best known name before the join,
     so look-alike names never multiply into pairs.
+
+    Both joins sort and merge. Spark would size a broadcast by the dimension's compressed files,
+    and does not see that each name turns into as many forms as it has characters.
     """
     known = keys_by_name(countries)
     names = staged.groupBy("country_name").agg(F.count_distinct("row_id").alias("n_rows"))
-    unknown = names.join(known, "country_name", "left_anti")
+    # An anti join would be moved before the count, and send all rows of one name to one task.
+    marks = known.select("country_name", F.lit(True).alias("is_known")).hint("merge")
+    unknown = names.join(marks, "country_name", "left").where("is_known IS NULL").drop("is_known")
 
     offer = F.struct("n_left_out", "country_key", F.col("country_name").alias("suggested_name"))
-    offers = _forms(known).groupBy("form").agg(F.min(offer).alias("offer"))
+    offers = _forms(known).groupBy("form").agg(F.min(offer).alias("offer")).hint("merge")
     matches = lookup_join(_forms(unknown), offers, ["form"], "left", spread_by="country_name")
     total = F.col("offer").withField("n_left_out", F.col("n_left_out") + F.col("offer.n_left_out"))
     best = matches.groupBy("country_name", "n_rows").agg(F.min(total).alias("best"))

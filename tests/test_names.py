@@ -2,8 +2,11 @@ import unicodedata
 
 import pytest
 
+from macropanel.operators.skew import DEFAULT_GROUP_LIMIT, GROUP_LIMIT_SETTING
 from macropanel.plans import auditing
-from tests.support import run_sql, tuples
+from macropanel.quality import names
+from macropanel.session import materialize
+from tests.support import configured, run_sql, tuples
 
 
 def forms(name: str) -> dict[str, int]:
@@ -37,3 +40,23 @@ def test_suggestions_match_a_comparison_of_all_pairs(
 
     assert tuples(auditing.unmapped_name_suggestions(spark, folder)) == expected
     assert any(row[2] is not None for row in expected)
+
+
+@pytest.mark.parametrize("group_limit", [DEFAULT_GROUP_LIMIT, 1], ids=["plain", "crowded"])
+def test_known_names_are_not_broadcast_however_small_their_files(spark, capsys, group_limit):
+    known = [(7, "Aldora"), (3, "Aldora"), (5, "Belvia")]
+    rows = list(enumerate(["Aldora", "ALDORA", "ALDORA", "aldora", "Belva", "Nowhere"]))
+    countries = materialize(spark.createDataFrame(known, "country_key long, country_name string"))
+    staged = materialize(spark.createDataFrame(rows * 2, "row_id long, country_name string"))
+    with configured(spark, {GROUP_LIMIT_SETTING: str(group_limit)}):
+        suggestions = names.suggest_names(staged, countries)
+        assert sorted(suggestions.collect()) == [
+            ("ALDORA", 2, "Aldora", 3, 0),
+            ("Belva", 1, "Belvia", 5, 1),
+            ("Nowhere", 1, None, None, None),
+            ("aldora", 1, "Aldora", 3, 0),
+        ]
+        suggestions.explain()
+    plan = capsys.readouterr().out
+    assert "isFinalPlan=true" in plan and "Broadcast" not in plan
+    assert ("_salt" in plan) == (group_limit == 1)
