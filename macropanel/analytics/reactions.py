release_fx_reaction: shuffle the quotes once

Symptom: release_fx_reaction wrote 751 MB of shuffle and read 764 MB for 0.08 GB of input.
Evidence: The point-in-time lookup moved nearly every quote three times (176, 194 and 184 MB), as grouping daily quotes by day shrinks nothing; its answers then took two joins to get back to the releases.
Fix: Quotes and release times share one shuffle and one running maximum per currency, and both answers of a release come back in one join. Only crowded currencies are still cut into days. No broadcast is asked for.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1368 -> 652 s, shuffle 8.07 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 2.28 -> 1.59 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 604 -> 369 MB; at 6 GB of input CPU 6090 -> 2528 s, shuffle 50.04 -> 12.09 GB, spill 0.00 -> 0.00 GB, read 13.21 -> 9.21 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 604 -> 352 MB; with hot keys, at 1 GB of input CPU 1102 -> 686 s, shuffle 6.86 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 2.24 -> 1.53 GB, longest task 25 -> 14 s, peak JVM execution memory of a task 604 -> 369 MB.

@@ -1,6 +1,6 @@
 """How currencies moved after indicator releases, by the quotes that were known at the time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.functions.dates import iso_date
@@ -9,7 +9,6 @@ from macropanel.operators.as_of import greatest_known
 from macropanel.operators.skew import lookup_join
 from macropanel.session import materialize
 from macropanel.settings import STORED_INDICATORS
-from macropanel.sources.schemas import QUOTE_ORDER
 
 
 def release_reactions(
@@ -33,29 +32,27 @@ def release_reactions(
 
     valid = quotes.where(is_positive("fx_rate")).withColumn("rate_date", iso_date("obs_date"))
     events = valid.dropna(subset="rate_date").select(
-        "currency_code",
-        released.alias("moment"),
-        F.struct("rate_date", *QUOTE_ORDER, "fx_rate").alias("value"),
+        "quote_id", released.alias("moment"), "currency_code", "rate_date", "fx_rate"
     )
-    probes = rows.select("currency_code", F.explode(F.array(*moments.values())).alias("moment"))
-    known = greatest_known(events, probes, "currency_code")
-
-    joined, key = rows, ["currency_code", "moment"]
-    for name, moment in moments.items():
-        joined = lookup_join(
-            joined.withColumn("moment", moment),
-            known.select(*key, F.col("value").alias(name)),
-            key,
-            "left",
-            spread_by="obs_id",
-            census=rows.withColumn("moment", moment),
-        )
-    has_moved_on = F.col("after.rate_date") > F.col("before.rate_date")
-    return joined.select(
+    quote = F.struct("rate_date", "moment", "quote_id", "fx_rate")
+    key = ["currency_code", "published_at"]
+    asked = rows.select(*key).distinct()
+    probes = asked.withColumn("moment", F.explode(F.array(*moments.values())))
+    currencies = quotes.select("currency_code").union(rows.select("currency_code"))
+    known = greatest_known(events, probes, "currency_code", quote, census=currencies)
+
+    def known_at(name: str, field: str) -> Column:
+        return F.max(F.when(F.col("moment") == moments[name], F.col("value")[field]))
+
+    both = known.groupBy(*key).agg(
+        known_at("before", "rate_date").alias("date_before"),
+        known_at("before", "fx_rate").alias("rate_before"),
+        known_at("after", "rate_date").alias("date_after"),
+        known_at("after", "fx_rate").alias("rate_after"),
+    )
+    has_moved_on = F.col("date_after") > F.col("date_before")
+    return lookup_join(rows, both, key, "left", spread_by="obs_id").select(
         *("obs_id", "ordinal", "indicator", "year", "value", "published_at", "currency_code"),
-        F.col("before.rate_date").alias("date_before"),
-        F.col("before.fx_rate").alias("rate_before"),
-        F.col("after.rate_date").alias("date_after"),
-        F.col("after.fx_rate").alias("rate_after"),
-        F.when(has_moved_on, percent_change("after.fx_rate", "before.fx_rate")).alias("change_pct"),
+        *("date_before", "rate_before", "date_after", "rate_after"),
+        F.when(has_moved_on, percent_change("rate_after", "rate_before")).alias("change_pct"),
     )

@@ -1,35 +1,64 @@
-"""Point-in-time lookups that never need a whole series in one task."""
+"""Point-in-time lookups that never need a crowded series in one task."""
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from macropanel.functions import as_column
+from macropanel.operators.skew import crowded_groups
 from macropanel.session import materialize, temporary_tables
 
+# Cutting a series costs only one more row per day, so it pays well below the usual group limit.
+_CROWDING_WEIGHT = 4
+
 
-def greatest_known(events: DataFrame, probes: DataFrame, series: str) -> DataFrame:
-    """For each distinct `series` and `moment` of `probes`, the greatest `value` known by then.
+def greatest_known(
+    events: DataFrame,
+    probes: DataFrame,
+    series: str,
+    value: Column | str = "value",
+    census: DataFrame | None = None,
+) -> DataFrame:
+    """Each row of `probes` with the greatest `value` of its `series` known by its `moment`.
 
-    `events` have the same two columns and a `value`; one at the very moment counts. A series is cut
-    into days, each of which runs through its own events and starts from the best of the days
-    before. Only days with a probe are sorted.
+    `events` have those two columns and the ones that `value` is made of; one at the very moment
+    counts. They are shuffled once, together with the probes. A crowded series is cut into days,
+    each of which runs through its own events and is then compared with the best of the days before.
+    `census` is a cheaper table to look for crowded series in than the events and probes.
     """
-    day, best = F.col("moment").cast("date").alias("day"), F.max("value").alias("value")
+    is_probe = reduce(and_, map(F.isnull, events.drop(series, "moment").columns))
+    rows = events.where(~is_probe).unionByName(probes, allowMissingColumns=True)
+    crowded = crowded_groups(rows if census is None else census, [series], _CROWDING_WEIGHT)
+    group = [series] if crowded is None else [series, F.when(crowded, F.to_date("moment"))]
+
+    # Left to the window, the shuffle and the sort would carry `value` beside its own columns.
+    ordered = rows.repartition(*group).sortWithinPartitions(*group, "moment")
+    so_far = Window.partitionBy(*group).orderBy("moment")
+    running = ordered.select(
+        *probes.columns,
+        F.max(F.when(~is_probe, as_column(value))).over(so_far).alias("value"),
+        is_probe.alias("_is_probe"),
+        F.lead(F.lit(False), default=True).over(so_far).alias("_is_last"),
+    )
     with temporary_tables(events.sparkSession) as keep:
-        asked = materialize(probes.select(series, day, "moment").distinct())
-        asked_days = asked.select(series, "day").distinct()
-        dated = events.select(series, day, "moment", "value")
-
-        def running(rows: DataFrame, questions: DataFrame, last: int) -> DataFrame:
-            """At each question, the best value in its group, by the order of its last column."""
-            *group, order = questions.columns
-            marked = questions.withColumn("is_asked", F.lit(True))
-            merged = rows.unionByName(marked, allowMissingColumns=True).groupBy(*group, order)
-            so_far = Window.partitionBy(*group).orderBy(order)
-            value = F.max("value").over(so_far.rowsBetween(Window.unboundedPreceding, last))
-            answers = merged.agg(best, F.max("is_asked").alias("is_asked"))
-            return answers.withColumn("value", value).where("is_asked").drop("is_asked")
-
-        carried = running(dated, asked_days, last=-1)
-        openings = carried.withColumn("moment", F.col("day").cast(asked.schema["moment"].dataType))
-        same_day = dated.join(asked_days, [series, "day"], "left_semi")
-        return keep(running(same_day.unionByName(openings), asked, last=Window.currentRow))
+        if crowded is not None:
+            running = _with_earlier_days(running, series, crowded)
+        return keep(running.where("_is_probe").select(*probes.columns, "value"))
+
+
+def _with_earlier_days(running: DataFrame, series: str, crowded: Column) -> DataFrame:
+    """The probes. Those of a crowded series take the best of the days before, if it is greater."""
+    ends_day = crowded & F.col("_is_last")
+    needed = materialize(running.where(F.col("_is_probe") | ends_day))
+    day = F.to_date("moment")
+    # As a struct, the key also matches where the series or the moment is null.
+    keyed = needed.withColumn("_key", F.struct(series, day.alias("day")))
+    before = Window.partitionBy(series).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    openings = keyed.where(ends_day).select("_key", F.max("value").over(before).alias("_opening"))
+
+    probes = keyed.where("_is_probe")
+    cut = probes.where(crowded).join(openings, "_key", "left")
+    completed = cut.withColumn("value", F.greatest("value", "_opening")).drop("_opening")
+    return probes.where(~crowded).unionByName(completed)

@@ -7,7 +7,7 @@ from datetime import date, datetime
 import pytest
 
 from macropanel.plans.catalogue import JOBS
-from tests.support import INPUT_TABLES, add_file, tuples
+from tests.support import AS_AT_SCALE, INPUT_TABLES, add_file, configured, tuples
 
 NAN, LN2 = math.nan, math.log(2)
 YEARS = [(year - 2000, year) for year in range(2018, 2027)]
@@ -226,6 +226,27 @@ def test_a_reaction_uses_only_what_was_known_and_no_correction_of_an_older_day(r
     ]
 
 
+@pytest.mark.parametrize("settings", [{}, AS_AT_SCALE], ids=["plain", "crowded"])
+def test_reactions_to_null_keys_missing_times_and_repeated_rows(spark, run, settings):
+    feed = [
+        (None, None, "A", str(on(2)), 2),
+        (1, at(3), "A", str(on(1)), 99),
+        (2, at(9), "A", str(on(9)), 1),
+        (2, at(9), "A", str(on(9)), 3),
+        (3, at(9), "A", None, 99),
+        (4, at(1), None, str(on(1)), 99),
+    ]
+    releases = [(1, at(3, 9), "W", "gdp", 2023, 1), (2, None, "W", "gdp", 2023, 1)]
+    registry = [(1, "N", None, "A", "W")] * 2 + [(2, "M", None, None, "W")]
+    tables = {"fx_daily": feed * 2, "indicator_obs": releases * 2, "registry": registry}
+    with configured(spark, settings):
+        found = run("release_fx_reaction", **tables)
+    assert [(*row[:2], *row[7:]) for row in found] == [
+        *[(1, 1, on(2), 2, on(9), 3, 50)] * 2,
+        *((*key, None, None, None, None, None) for key in [(1, 2), (2, 1), (2, 1), (2, 2)]),
+    ]
+
+
 def test_a_streak_needs_three_rises_and_ends_at_an_equal_rate(run):
     years = zip(range(18, 25), [1, 2, 3, 4, 4, 5, 6], [99, 2, None, 4, 99, 99, 99])
     facts = ((1, year, rate, None, inflation) for year, rate, inflation in years)

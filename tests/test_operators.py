@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from macropanel.operators import kmeans, proximity
+from macropanel.operators import as_of, kmeans, proximity
 from macropanel.operators.components import connected_components
 from macropanel.operators.medians import exact_medians
 from macropanel.operators.neighbours import nearest_neighbours, nearest_within
@@ -67,6 +67,24 @@ def test_a_salted_join_spreads_the_hot_key_and_keeps_every_row(spark, skewed):
         assert joined.exceptAll(rows.join(lookup, "key", "left")).isEmpty()
 
 
+def test_a_point_in_time_lookup_spreads_a_crowded_series_over_its_days(spark, skewed, monkeypatch):
+    timed = skewed.withColumn("moment", F.timestamp_seconds(F.floor(F.col("id") / 4) * 200))
+    events = timed.select("key", "moment", (F.hash("id") % 9000 + F.col("id")).alias("value"))
+    probes = timed.where("id % 5 = 0").select("key", "moment", "id")
+    sorted_rows = []
+    monkeypatch.setattr(
+        as_of, "materialize", lambda rows: sorted_rows.append(rows) or materialize(rows)
+    )
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        known = as_of.greatest_known(events, probes, "key")
+        shares = sorted_rows[0].where("key IS NULL").groupBy(F.spark_partition_id()).count()
+        assert shares.agg(F.max("count") / F.sum("count")).first()[0] < 1 / 4
+
+    so_far = F.expr("max(value) OVER (PARTITION BY key ORDER BY moment)")
+    best = {row[:2]: row["value"] for row in events.withColumn("value", so_far).collect()}
+    assert tuples(known) == [(*probe, best[probe[:2]]) for probe in tuples(probes)]
+
+
 def test_the_crowded_route_gives_what_a_window_gives(skewed):
     def both(crowded):
         rows = with_previous(skewed, ["key"], ["id"], "id", "previous", crowded)

@@ -7,6 +7,7 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import functions as F
 
+from macropanel import session
 from macropanel.analytics import daily
 from macropanel.operators.latest import latest
 from macropanel.operators.skew import BROADCAST_LIMIT_SETTING
@@ -130,3 +131,17 @@ def test_the_date_texts_of_one_currency_are_spread_over_the_tasks(spark, monkeyp
         assert tuple(means.first()) == ("HOT", 2024, 2.0, 300_000, 300_000)
         shares = chosen[0].groupBy(F.spark_partition_id()).count()
         assert shares.agg(F.max("count")).first()[0] < 110_000
+
+
+@pytest.mark.parametrize("settings", [{}, AS_AT_SCALE], ids=["plain", "crowded"])
+def test_reactions_shuffle_and_sort_the_quotes_once(spark, plan_of, monkeypatch, settings):
+    steps, stored = [], session._stored
+    monkeypatch.setattr(
+        session, "_stored", lambda rows, folder: steps.append(explain(rows)) or stored(rows, folder)
+    )
+    with configured(spark, settings):
+        last_step = plan_of("release_fx_reaction")
+    (lookup,) = (plan for plan in steps if "fx_daily.parquet" in plan)
+    assert lookup.count("fx_daily.parquet") == count_of("Sort", lookup) == 1
+    assert len(re.findall(r"\) Exchange\nInput .*fx_rate", lookup)) == 1
+    assert count_of(r"\w+Join", last_step) == 1
