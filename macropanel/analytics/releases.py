@@ -22,9 +22,9 @@ def usable_releases(releases: DataFrame) -> DataFrame:
 
 
 def current_values(releases: DataFrame, indicators: Sequence[str]) -> DataFrame:
-    """The latest usable release per country, year and one of `indicators`."""
+    """The `value` of the latest usable release per country, year and one of `indicators`."""
     wanted = usable_releases(releases).where(F.col("indicator").isin(*indicators))
-    return latest(wanted, FIGURE_KEY, RELEASE_ORDER)
+    return latest(wanted, FIGURE_KEY, RELEASE_ORDER, "value")
 
 
 def indicator_panel(

@@ -69,8 +69,10 @@ def report_from_flat_feeds(
     settings: LoadSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """The report per registry entry, straight from daily quotes and indicator releases."""
+    # Quotes of other years cannot be dropped early: they still keep a currency off the fallback.
     rates = series.with_overrides(series.pack_rates(annual_means(quotes)), overrides)
-    indicators = series.pack_indicators(current_values(releases, STORED_INDICATORS))
+    reported = releases.where(in_years(settings.years))
+    indicators = series.pack_indicators(current_values(reported, STORED_INDICATORS))
     aligned = panel.align_years(panel.attach_series(registry, rates, indicators, settings))
     rows = aligned.where(in_years(settings.years)).select(
         "ordinal",

@@ -60,6 +60,33 @@ def test_annual_means_take_any_text_with_a_year_and_let_a_gap_supersede_a_rate(r
     ]
 
 
+@pytest.mark.parametrize("settings", [{}, AS_AT_SCALE], ids=["plain", "crowded"])
+def test_the_flat_report_with_null_keys_missing_dates_and_repeated_rows(spark, run, settings):
+    feed = quotes(("2023-05-05", 2), (1, 9), (1, 2), (2, 4), (None, 99), ("", 99)) * 2
+    feed += [(20, None, "A", str(on(2)), 99), (None, at(1), "A", str(on(2)), 99)]
+    feed += quotes((1, 7), (1, 8), code=None) + quotes(("1999-01-01", 5), code="OLD")
+    registry = [(1, "N", None, "A", "W"), (2, "M", None, "OLD", "W"), (3, "L", None, None, None)]
+    figures = [(at(1), 2019, 9), (at(2), 2024, 5), (None, 2024, 9), (at(3), 2024, None)]
+    releases = [(n, t, "W", "gdp", year, value) for n, (t, year, value) in enumerate(figures)]
+    releases += [(8, at(1), None, "gdp", 2024, 9), (9, at(1), "W", "gdp", None, 9)]
+    tables = {"fx_daily": feed, "registry": registry, "indicator_obs": releases * 2}
+    with configured(spark, settings):
+        report = run("flat_feeds_yoy_report", **tables)
+        means = run("fx_annual_mean")
+    assert [(*row[1:5], row[6]) for row in report] == [
+        ("N", 2023, 2, None, None),
+        ("N", 2024, 3, 1, 5),
+        ("M", 2024, None, None, 5),
+        *(("L", year, 1, 0 if year > 2020 else None, None) for year in range(2020, 2027)),
+    ]
+    assert means == [
+        (None, 2024, 8, 1, 1),
+        ("A", 2023, 2, 1, 1),
+        ("A", 2024, 3, 2, 2),
+        ("OLD", 1999, 5, 1, 1),
+    ]
+
+
 def test_the_calendar_carries_the_last_valid_rate_up_to_the_last_valid_day(run):
     assert run("fx_calendar_fill", fx_daily=quotes((1, 2), (1, 0), (2, NAN), (3, 5), (4, -1))) == [
         ("A", on(1), 2, 0),

@@ -87,6 +87,12 @@ def test_filters_and_projections_reach_the_scans(plan_of):
     assert "body" not in plan_of("feed_outages") + plan_of("key_violations")
 
 
+def test_the_flat_report_shuffles_only_the_columns_and_release_years_that_it_uses(plan_of):
+    plan = plan_of("flat_feeds_yoy_report")
+    assert sorted(re.findall(r"partial_max_by\((\w+)", plan)) == ["fx_rate", "value"]
+    assert re.search(r"indicator_obs.*\nPushedFilters: .*GreaterThanOrEqual\(year,2020\)", plan)
+
+
 def test_top_lists_are_cut_before_the_shuffle(plan_of):
     assert count_of("WindowGroupLimit", plan_of("top_depreciations")) == 2
     assert count_of("TakeOrderedAndProject", plan_of("report_head")) == 1
