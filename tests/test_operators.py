@@ -16,7 +16,7 @@ from macropanel.operators.medians import exact_medians
 from macropanel.operators.neighbours import nearest_neighbours, nearest_within
 from macropanel.operators.ordering import with_count_before, with_position, with_previous
 from macropanel.operators.regression import fit_linear
-from macropanel.operators.skew import GROUP_LIMIT_SETTING, crowded_groups, lookup_join
+from macropanel.operators.skew import GROUP_LIMIT_SETTING, crowded_groups, lookup_join, set_aside
 from macropanel.session import materialize
 from tests.support import assert_good_clusters, configured, tuples
 
@@ -53,6 +53,14 @@ def test_only_the_hot_group_is_found_crowded(spark, skewed):
     assert crowded_groups(skewed, ["id"]) is None
 
 
+def test_setting_rows_aside_keeps_them_all_and_samples_the_others(skewed):
+    aside, census = set_aside(skewed, F.col("id") % 100 == 1)
+    assert tuples(aside) == tuples(skewed.where("id % 100 = 1"))
+    assert census.rows.count() < 2000
+    found = skewed.where(crowded_groups(census.rows, ["key"], census.weight))
+    assert tuples(found.select("key").distinct()) == [(None,)]
+
+
 def test_a_salted_join_spreads_the_hot_key_and_keeps_every_row(spark, skewed):
     rows = skewed.fillna({"key": -1})
     lookup = spark.range(-1, 20_000).select(

@@ -8,12 +8,22 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from macropanel.plans import streams
 from macropanel.sources import schemas
+from macropanel.sources.inputs import stream_table
 from macropanel.sources.store import Store
 from macropanel.streaming import landing, quotes
-from tests.support import INPUT_TABLES, add_file, assert_matches_sql, stop_at_commit, tuples
+from tests.support import (
+    AS_AT_SCALE,
+    INPUT_TABLES,
+    add_file,
+    assert_matches_sql,
+    configured,
+    stop_at_commit,
+    tuples,
+)
 
 RESPONSES = (schemas.FX_RESPONSES, schemas.INDICATOR_RESPONSES)
 STREAMED_TABLES = {
@@ -100,6 +110,38 @@ def test_rejected_quotes_are_set_aside_once_in_spite_of_a_replay(spark, inbox, o
     assert tuples(rejected) == [(2, "late"), (3, "invalid_rate"), (4, "invalid_date")]
 
 
+@pytest.mark.parametrize(("days", "passes"), [(2, 2), (9, 3)], ids=["plain", "crowded"])
+def test_one_pass_finds_rejected_quotes_and_crowded_currencies(
+    spark, as_at_scale, inbox, output, days, passes
+):
+    arrivals = [quote(day, f"2024-01-0{day}", 1.0) for day in range(days + 1)]
+    add_file(inbox, schemas.FX_DAILY, arrivals)
+    rows_read = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: rows_read.add(1) or True, "boolean").asNondeterministic()
+    stream = stream_table(spark, str(inbox), schemas.FX_DAILY, 1).where(counted())
+    quotes.maintain_annual_means(stream, output)
+    assert rows_read.value == passes * len(arrivals)
+    assert [row["n_days"] for row in output.read(quotes.ANNUAL_MEANS).collect()] == [days]
+
+
+@pytest.mark.parametrize("settings", [{}, AS_AT_SCALE], ids=["plain", "crowded"])
+def test_yearly_means_of_null_keys_missing_times_and_repeated_rows(spark, inbox, output, settings):
+    published = datetime(2024, 1, 20)
+    arrivals = [quote(day, f"2024-01-0{day}", float(day)) for day in (1, 2, 3)]
+    arrivals += [quote(None, "2024-01-01", 9.0), (4, published, None, "2024-01-04", 4.0)]
+    arrivals += [(5, None, "ALD", "2024-01-05", 9.0), quote(6, None, 9.0), quote(7, "", None)]
+    add_file(inbox, schemas.FX_DAILY, arrivals * 2)
+    add_file(inbox, schemas.FX_DAILY, [])
+    with configured(spark, settings):
+        means = streams.stream_fx_annual_mean(spark, str(inbox), output.path, files_per_batch=1)
+    assert tuples(means) == [
+        (None, 2024, 4.0, 1, date(2024, 1, 4)),
+        ("ALD", 2024, 2.0, 3, date(2024, 1, 3)),
+    ]
+    rejected = output.read(quotes.REJECTED_QUOTES).select("quote_id", "reason")
+    assert tuples(rejected) == [(6, "invalid_date")] * 2 + [(7, "invalid_rate")] * 2
+
+
 def test_the_load_starts_from_fallbacks_and_rewrites_only_revised_countries(spark, inbox, output):
     add_file(inbox, schemas.REGISTRY, [(1, "A", None, "AAA", "WA"), (2, "B", None, "BBB", "WB")])
     add_file(inbox, schemas.INDICATORS, [])
